@@ -1,0 +1,74 @@
+"""Small files and listings on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from functools import cached_property
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through Hadoop so that the session's credentials apply."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _locate(self, name: str = "") -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+
+    @cached_property
+    def _file_system(self) -> Any:
+        return self._locate().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> Folder:
+        """The same folder under its absolute name, scheme included."""
+        return Folder(self.spark, self._file_system.makeQualified(self._locate()).toString())
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._locate())
+
+    def create_for_this_run(self, prefix: str) -> Folder:
+        """Make a new, uniquely named subfolder that goes away when the application exits."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        folder.create()
+        folder._file_system.deleteOnExit(folder._locate())
+        return folder
+
+    def contains(self, name: str) -> bool:
+        return self._file_system.exists(self._locate(name))
+
+    def matches_anything(self) -> bool:
+        """Whether the path, read as a glob pattern, names any file."""
+        return bool(self._file_system.globStatus(self._locate()))
+
+    def names(self) -> list[str]:
+        """The visible entries, ascending; none if the folder does not exist."""
+        if not self.contains(""):
+            return []
+        entries = self._file_system.listStatus(self._locate())
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith("."))
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._locate(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Add a new file, which appears whole or not at all."""
+        draft = self._locate(f".{name}.draft")
+        stream = self._file_system.create(draft, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft, self._locate(name)):
+            raise OSError(f"could not write {self.path}/{name}")

@@ -1,0 +1,33 @@
+"""Intermediate results on storage that outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millwright.sources.files import Folder
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder under `spark.checkpoint.dir`, kept until the application exits."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return Folder(spark, shared).create_for_this_run("millwright")
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` once and read them back.
+
+    This cuts the lineage, lets several consumers share one computation with column pruning, and
+    gives the planner the true size of the result.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark).path
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
