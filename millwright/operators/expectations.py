@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from millwright.contracts import Contract
 from millwright.functions.delimited import parse_number
@@ -60,25 +60,43 @@ def reading_expectations(contract: Contract) -> dict[str, str]:
     return {name: quote(flag) for name, flag in named.items() if flag in flags}
 
 
-def expectation_metrics(rows: DataFrame, expectations: Mapping[str, str]) -> DataFrame:
-    """One row per expectation, from a single pass. A null result counts as a failure."""
-    passes = records(
-        {"expectation": literal(name), "passed": f"count_if({predicate})"}
-        for name, predicate in expectations.items()
-    )
+def _metrics(totals: DataFrame, rows_checked: str, passed: Mapping[str, str]) -> DataFrame:
+    passes = records({"expectation": literal(name), "passed": sql} for name, sql in passed.items())
     return (
-        rows.selectExpr("count(*) AS rows_checked", f"{passes} AS passes")
+        totals.selectExpr(f"{rows_checked} AS rows_checked", f"{passes} AS passes")
         .selectExpr("rows_checked", "inline(passes)")
         .selectExpr(
-            "expectation",
-            "rows_checked",
-            "passed",
+            *("expectation", "rows_checked", "passed"),
             "rows_checked - passed AS failed",
             "try_divide(passed, rows_checked) AS pass_rate",
         )
     )
 
 
+def expectation_metrics(rows: DataFrame, expectations: Mapping[str, str]) -> DataFrame:
+    """One row per expectation, from a single pass. A null result counts as a failure."""
+    passed = {name: f"count_if({predicate})" for name, predicate in expectations.items()}
+    return _metrics(rows, "count(*)", passed)
+
+
+def observe_expectations(
+    rows: DataFrame, expectations: Mapping[str, str]
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Count expectations on the way, without a pass of their own.
+
+    Returns the rows to write, and a function that gives their metrics once they are written.
+    """
+    counts = Observation()
+    counters = (f"count_if({sql}) AS {quote(name)}" for name, sql in expectations.items())
+
+    def metrics() -> DataFrame:
+        seen = counts.get
+        passed = {name: f"{seen.get(name, 0)}L" for name in expectations}
+        return _metrics(rows.sparkSession.sql("SELECT 1"), f"{seen.get('_rows', 0)}L", passed)
+
+    return rows.observe(counts, *exprs("count(*) AS _rows", *counters)), metrics
+
+
 def _rule_failures(raw: DataFrame, contract: Contract) -> dict[tuple[str, str, str], str]:
     """For each (column, rule, severity), SQL that is true for a row that fails it."""
     values = typed_values(raw, contract)

@@ -33,26 +33,24 @@ def _measurements(rows: DataFrame, prefix: str = "") -> list[str]:
     return [name for name in HEALTH_COLUMNS if f"{prefix}{name}" in rows.columns]
 
 
-def bucket_sums(mapped: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Per component and bucket: `readings`, and `sum_` and `n_` of each measurement in `mapped`.
+def bucket_terms(mapped: DataFrame, width: timedelta = MINUTE) -> DataFrame:
+    """What each reading adds to its bucket: `readings`, and `sum_` and `n_` of each measurement.
 
     Unlike means, these can be added up across batches and into wider buckets.
     """
-    totals = [
-        total
-        for name in _measurements(mapped)
-        for value in [_AS_NUMBER.get(name, name)]
-        for total in (f"sum({value}) AS sum_{name}", f"count({value}) AS n_{name}")
-    ]
-    buckets = exprs("component_key", f"{floor_time('event_ts', width)} AS time_bucket")
-    return mapped.groupBy(*buckets).agg(*exprs("count(*) AS readings", *totals))
+    terms = []
+    for name in _measurements(mapped):
+        value = _AS_NUMBER.get(name, name)
+        terms += [f"coalesce({value}, 0D) AS sum_{name}", f"IF({value} IS NULL, 0L, 1L) AS n_{name}"]
+    bucket = f"{floor_time('event_ts', width)} AS time_bucket"
+    return mapped.selectExpr("component_key", bucket, "1L AS readings", *terms)
 
 
-def add_sums(sums: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """Add up rows of `bucket_sums` that share `keys`, with any further aggregates in `also`."""
-    parts = [f"{part}_{name}" for name in _measurements(sums, "sum_") for part in ("sum", "n")]
+def add_sums(terms: DataFrame, keys: Sequence[str] = BUCKET, also: Sequence[str] = ()) -> DataFrame:
+    """Add up `bucket_terms`, or sums of them, per key, with any further aggregates in `also`."""
+    parts = [f"{part}_{name}" for name in _measurements(terms, "sum_") for part in ("sum", "n")]
     totals = (f"sum({column}) AS {column}" for column in ("readings", *parts))
-    return sums.groupBy(*keys).agg(*exprs(*totals, *also))
+    return terms.groupBy(*keys).agg(*exprs(*totals, *also))
 
 
 def mean_columns(sums: DataFrame) -> list[str]:
@@ -68,7 +66,7 @@ def align(mapped: DataFrame, width: timedelta = MINUTE) -> DataFrame:
 
     `power_on_ratio` is the share of power readings that are ON, by count and not by time.
     """
-    sums = bucket_sums(mapped, width)
+    sums = add_sums(bucket_terms(mapped, width))
     return sums.selectExpr(*BUCKET, *mean_columns(sums))
 
 
@@ -81,7 +79,7 @@ def align_grains(mapped: DataFrame, grains: Mapping[str, timedelta] = GRAINS) ->
         {"grain": literal(grain), "time_bucket": floor_time("time_bucket", width)}
         for grain, width in grains.items()
     )
-    narrow = bucket_sums(mapped, narrowest)
+    narrow = add_sums(bucket_terms(mapped, narrowest))
     regrouped = narrow.selectExpr("* EXCEPT (time_bucket)", f"inline({buckets})")
     sums = add_sums(regrouped, ("grain", *BUCKET))
     fact_rows = " + ".join(f"n_{name}" for name in _measurements(mapped))

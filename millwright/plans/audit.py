@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import literal
 from millwright.kinds import STANDARD_KINDS, SensorKind
 from millwright.operators.conform import combine_registries, sensor_map
-from millwright.operators.expectations import expectation_metrics
+from millwright.operators.expectations import observe_expectations
 from millwright.operators.reconciliation import Layers, model_checks, reconcile
 from millwright.session import concurrently
 from millwright.sources.catalog import store
@@ -24,14 +25,17 @@ class ReconciliationError(RuntimeError):
     """Rows went missing between layers, or the conformed model is inconsistent."""
 
 
-def record_expectations(
+@contextmanager
+def expecting(
     lake: Lake, table: Table, rows: DataFrame, expectations: Mapping[str, str], batch: int = 0
-) -> None:
-    """Count `expectations` on the `rows` of one batch of `table`.
+) -> Iterator[DataFrame]:
+    """Yield `rows` to be written once, then record their expectation metrics for `table`.
 
     Batch 0 starts a table afresh, so it also replaces the counts recorded for it before.
     """
-    counts = expectation_metrics(rows, expectations).selectExpr(
+    observed, metrics = observe_expectations(rows, expectations)
+    yield observed
+    counts = metrics().selectExpr(
         "*", "current_timestamp() AS recorded_at", f"{literal(table.name)} AS table_name"
     )
     if batch == 0:

@@ -1,101 +1,120 @@
-"""Minutes and baselines updated one ingest date at a time, at a cost that history does not raise."""
+"""Minutes and baselines updated one ingest date at a time, without rereading old minutes."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import exprs, literal
 from millwright.functions.statistics import snapped
 from millwright.operators.anomalies import BASELINE_SIGNALS
-from millwright.operators.health import BUCKET, add_sums, bucket_sums, mean_columns, with_event_day
-from millwright.session import persisted
+from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
+from millwright.session import together
 from millwright.sources.lake import Lake
-from millwright.sources.merge import begin_merge, fold
+from millwright.sources.merge import fold, merged_steps
 
 _BASELINE = [f"{part}_{signal}" for signal in BASELINE_SIGNALS for part in ("mean", "std")]
+_CHANGES = ("inserted_minutes", "updated_minutes")
 
 
 class IncrementalGold:
-    """Four tables, each much smaller than the one before.
+    """The minute table and the baselines, with two small tables between them.
 
-    `minutes` holds sums beside its means, so that late readings can revise a minute. `days` holds
-    count, mean and variance per component and day, recomputed for the days that a merge touches.
-    `baselines` are pooled from those, and `history` records what each date changed.
+    `minutes` holds sums beside its means, so that late readings can revise a minute. `days` logs
+    count, mean and variance of each component day that a date touched. A baseline is pooled from
+    the newest entry for each of its days, logged in `history` and merged into `baselines`.
     """
 
     def __init__(self, lake: Lake) -> None:
-        by_day = ("event_day",)
+        by_date = ("_ingest_date",)
         self.minutes = lake.table(
-            "gold", "component_health_merged", "Sums and means per component and minute.", by_day
-        )
-        self.days = lake.table(
-            "gold", "component_day_moments", "Moments of each day's minute means.", by_day
+            "gold", "component_health_merged", "Sums and means per minute.", ("event_day",)
         )
+        self.days = lake.table("gold", "component_day_moments", "Moments per day.", by_date)
+        self.history = lake.table("audit", "baseline_history", "What each date changed.", by_date)
         self.baselines = lake.table("gold", "component_stats_merged", "The current baselines.")
-        self.history = lake.table(
-            "audit", "baseline_history", "The baselines after each date.", ("_ingest_date",)
-        )
+        self._spark = lake.spark
 
-    def merge(self, ingest_date: str, mapped: DataFrame) -> None:
-        """Merge that date's mapped readings. Dates must come in ascending order.
+    def merge(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Merge the mapped readings of each ingest date, in ascending order.
 
-        `baselines` is written last and marks the date as done; the writes before can be repeated.
+        `baselines` is written last and marks a date as done. Done dates are skipped, and the writes
+        before that one can be repeated. When catching up on several dates, one date's baselines
+        are updated while the next one's minutes are merged.
         """
-        if not begin_merge(self.baselines, ingest_date):
+        done = merged_steps(self.baselines)
+        dates = sorted(set(deliveries) - set(done))
+        if dates and done and dates[0] < max(done):
+            raise ValueError(f"{dates[0]} comes after the later date {max(done)} was merged")
+        pending = []
+        for date in dates:
+            together(self._spark, partial(self._merge_minutes, date, deliveries[date]), *pending)
+            pending = [partial(self._update_baselines, date)]
+        together(self._spark, *pending)
+
+    def _merge_minutes(self, ingest_date: str, mapped: DataFrame) -> None:
+        if any(step > ingest_date for step in merged_steps(self.minutes)):
             return
         date = literal(ingest_date)
-        sums = with_event_day(bucket_sums(mapped))
-        with persisted(sums.selectExpr("*", f"{date} AS inserted_on", f"{date} AS revised_on")) as new:
-            days = self.minutes.partitions_of(new)
-            fold(self.minutes, ingest_date, new, _revise_minutes, lambda _: days)
-        self.days.replace_partitions(days, _day_moments(self.minutes.read(days), date))
-        self.history.replace_partition(ingest_date, _touched_baselines(self.days.read(), date))
-        changed = self.history.read([ingest_date]).drop("inserted_minutes", "updated_minutes")
+        terms = with_event_day(bucket_terms(mapped)).selectExpr(
+            "*", f"{date} AS inserted_on", f"{date} AS revised_on"
+        )
+        days = self.minutes.partitions_of(terms)
+        fold(self.minutes, ingest_date, terms, _revise_minutes, lambda _: days)
+        self.days.replace_partition(ingest_date, _touched_days(self.minutes.read(days), date))
+
+    def _update_baselines(self, ingest_date: str) -> None:
+        date = literal(ingest_date)
+        days = self.days.read().where(f"_ingest_date <= {date}")
+        self.history.replace_partition(ingest_date, _touched_baselines(days, date))
+        changed = self.history.read([ingest_date]).drop(*_CHANGES)
         fold(self.baselines, ingest_date, changed, _newest_baselines)
 
 
-def _revise_minutes(sums: DataFrame) -> DataFrame:
+def _revise_minutes(terms: DataFrame) -> DataFrame:
     dates = ("min(inserted_on) AS inserted_on", "max(revised_on) AS revised_on")
-    merged = add_sums(sums, (*BUCKET, "event_day"), dates)
+    merged = add_sums(terms, (*BUCKET, "event_day"), dates)
     return merged.selectExpr("*", *mean_columns(merged))
 
 
-def _day_moments(minutes: DataFrame, date: str) -> DataFrame:
+def _touched_days(minutes: DataFrame, date: str) -> DataFrame:
     moments = (
         f"{function}(avg_{signal}) AS {name}_{signal}"
         for signal in BASELINE_SIGNALS
         for name, function in (("n", "count"), ("mean", "avg"), ("var", "var_pop"))
     )
-    return minutes.groupBy("component_key", "event_day").agg(
+    days = minutes.groupBy("component_key", "event_day").agg(
         *exprs(
             *moments,
-            "max(revised_on) AS revised_on",
             f"count_if(inserted_on = {date}) AS inserted_minutes",
             f"count_if(inserted_on != {date} AND revised_on = {date}) AS updated_minutes",
+            f"{date} AS _ingest_date",
         )
     )
+    return days.where("inserted_minutes + updated_minutes > 0")
 
 
 def _touched_baselines(days: DataFrame, date: str) -> DataFrame:
     """Pool each touched component's days: the variance within them plus that between them."""
     whole = "OVER (PARTITION BY component_key)"
-    centred = days.selectExpr(
-        "*",
-        *(
-            f"try_divide(sum(n_{s} * mean_{s}) {whole}, sum(n_{s}) {whole}) AS pooled_{s}"
-            for s in BASELINE_SIGNALS
-        ),
+    next_day = "lead(event_day) OVER (PARTITION BY component_key ORDER BY event_day, _ingest_date)"
+    means = (
+        f"try_divide(sum(n_{s} * mean_{s}) {whole}, sum(n_{s}) {whole}) AS pooled_{s}"
+        for s in BASELINE_SIGNALS
     )
     statistics = []
     for s in BASELINE_SIGNALS:
-        variance = f"try_divide(sum(n_{s} * (var_{s} + power(mean_{s} - pooled_{s}, 2))), sum(n_{s}))"
-        statistics += [f"max(pooled_{s}) AS mean_{s}", f"{snapped(f'sqrt({variance})')} AS std_{s}"]
-    changes = (
-        f"sum(IF(revised_on = {date}, {count}, 0)) AS {count}"
-        for count in ("inserted_minutes", "updated_minutes")
-    )
+        squares = f"sum(n_{s} * (var_{s} + power(mean_{s} - pooled_{s}, 2)))"
+        deviation = snapped(f"sqrt(try_divide({squares}, sum(n_{s})))")
+        statistics += [f"max(pooled_{s}) AS mean_{s}", f"{deviation} AS std_{s}"]
+    changes = (f"sum(IF(_ingest_date = {date}, {count}, 0)) AS {count}" for count in _CHANGES)
     return (
-        centred.groupBy("component_key")
+        days.selectExpr("*", f"event_day <=> {next_day} AS superseded")
+        .where("NOT superseded")
+        .selectExpr("*", *means)
+        .groupBy("component_key")
         .agg(*exprs(*changes, *statistics, f"{date} AS _ingest_date"))
         .where("inserted_minutes + updated_minutes > 0")
     )
@@ -103,4 +122,5 @@ def _touched_baselines(days: DataFrame, date: str) -> DataFrame:
 
 def _newest_baselines(versions: DataFrame) -> DataFrame:
     newest = f"max(struct(_ingest_date, {', '.join(_BASELINE)})) AS newest"
-    return versions.groupBy("component_key").agg(*exprs(newest)).selectExpr("component_key", "newest.*")
+    merged = versions.groupBy("component_key").agg(*exprs(newest))
+    return merged.selectExpr("component_key", "newest.*")

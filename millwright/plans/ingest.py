@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,24 +11,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.contracts import LINEAGE, Contract
 from millwright.operators.joins import lookup_join
-from millwright.session import concurrently, persisted
+from millwright.session import concurrently
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
 from millwright.sources.landing import (
     ALL_DATES,
-    added_header_names,
+    delivery_summary,
     file_headers,
     parse_lines,
     read_lines,
     resolve_ingest_date,
     stream_lines,
 )
+from millwright.sources.scratch import materialize
 from millwright.sources.table import BATCH, Table, in_batch
 from millwright.streaming.runner import catch_up
 
 HISTORY_BATCH = "history"
 RELOAD_BATCH = "reload"
 
+# Keeps many tiny drops, such as registry updates, from becoming as many tiny raw files.
+MIN_BYTES_PER_TASK = 4 * 2**20
+
 _HEADER_NAME = "header_name"
 
 
@@ -64,13 +67,13 @@ def _widen(raw: Table, contract: Contract, header_names: Iterable[str] = ()) ->
     return schema
 
 
-@contextmanager
-def _raw_rows(
-    raw: Table, contract: Contract, lines: DataFrame, headers: DataFrame
-) -> Iterator[DataFrame]:
-    with persisted(headers):
-        schema = _widen(raw, contract, added_header_names(headers))
-        yield parse_lines(lines, headers, contract, added_columns(raw, contract)).to(schema).drop(BATCH)
+def _raw_rows(raw: Table, contract: Contract, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Widen the raw table for the files in `headers`, and parse their lines to fit it."""
+    headers = materialize(headers)
+    header_names, size = delivery_summary(headers)
+    schema = _widen(raw, contract, header_names)
+    rows = parse_lines(lines, headers, contract, added_columns(raw, contract))
+    return rows.to(schema).drop(BATCH).coalesce(1 + size // MIN_BYTES_PER_TASK)
 
 
 def ingest_feed(
@@ -91,8 +94,7 @@ def ingest_feed(
         if raw.edition:
             reloaded = raw.read().where(f"{BATCH} = '{RELOAD_BATCH}'").select("_source_file")
             headers = lookup_join(headers, reloaded.distinct(), ["_source_file"], "left_anti")
-        with _raw_rows(raw, contract, lines, headers) as rows:
-            raw.append(rows, batch)
+        raw.append(_raw_rows(raw, contract, lines, headers), batch)
 
     _widen(raw, contract)
     catch_up(stream_lines(raw.spark, landing, contract, ingest_date), raw.checkpoint, load)
@@ -125,9 +127,9 @@ def reload_date(lake: Lake, landing: str, contracts: Collection[Contract], inges
     def reload(contract: Contract) -> None:
         raw = lake.raw(contract)
         lines = read_lines(lake.spark, landing, contract, ingest_date)
+        rows = _raw_rows(raw, contract, lines, file_headers(lines, contract, feeds))
         raw.start_edition(f"reload of {ingest_date}")
-        with _raw_rows(raw, contract, lines, file_headers(lines, contract, feeds)) as rows:
-            raw.replace_partition(ingest_date, in_batch(rows, RELOAD_BATCH))
+        raw.replace_partition(ingest_date, in_batch(rows, RELOAD_BATCH))
         publish(raw)
 
     concurrently(lake.spark, reload, contracts)

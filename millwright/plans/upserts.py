@@ -58,10 +58,10 @@ class UniqueReadings:
         )
 
         def touched(arrivals: DataFrame) -> list[str]:
-            known = self.table.read().join(arrivals, self._key, "left_semi")
+            known = self.table.read().join(arrivals.select(self._key).distinct(), self._key)
             return sorted({ingest_date, *self.table.partitions_of(known)})
 
-        fold(self.table, ingest_date, self._latest(deliveries), self._latest, touched)
+        fold(self.table, ingest_date, deliveries, self._latest, touched)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         merged = versions.groupBy(*self._key).agg(

@@ -53,8 +53,7 @@ def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     mapped = Telemetry(spark, folder).mapped.drop("kind", "uid", "sensor_id", "_source_file")
     mapped = materialize(mapped, _BY_DATE)
     gold = IncrementalGold(Lake.temporary(spark))
-    for ingest_date in _ingest_dates(mapped):
-        gold.merge(ingest_date, _delivered_on(mapped, ingest_date))
+    gold.merge({date: _delivered_on(mapped, date) for date in _ingest_dates(mapped)})
     return gold.history.read().selectExpr("_ingest_date", "* EXCEPT (_ingest_date)")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
@@ -46,8 +47,8 @@ def publish(table: Table) -> None:
     elif added := {column: stored[column] for column in stored if column not in listed}:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
     if table.partition_by:
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    elif listed:
+        _sync_partitions(table, name, is_new=not listed)
+    if listed:
         spark.catalog.refreshTable(name)
 
 
@@ -58,6 +59,25 @@ def store(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _sync_partitions(table: Table, name: str, is_new: bool) -> None:
+    """Add and drop only what changed. `REPAIR TABLE` would list every data file each time."""
+
+    def clauses(folders: Iterable[str]) -> list[str]:
+        specs = ((part.split("=") for part in folder.split("/")) for folder in folders)
+        return [
+            f"PARTITION ({', '.join(f'{key} = {literal(unquote(value))}' for key, value in spec)})"
+            for spec in specs
+        ]
+
+    spark = table.spark
+    stored = set(table.data.glob("/".join(f"{column}=*" for column in table.partition_by)))
+    listed = set() if is_new else {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if gone := clauses(listed - stored):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
+    if new := clauses(stored - listed):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+
+
 def _register(table: Table, name: str, types: Mapping[str, str]) -> None:
     create_schema(table.spark, table.schema_name, table.data.path.rpartition("/")[0])
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""

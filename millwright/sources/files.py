@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from copy import copy
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[!.]*"
+
 
 class Folder:
     """A folder, reached through Hadoop so that the session's credentials apply."""
@@ -15,16 +17,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     def _locate(self, name: str = "") -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-
-    @cached_property
-    def _file_system(self) -> Any:
-        return self._locate().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def qualified(self) -> Folder:
         """The same folder under its absolute name, scheme included."""
@@ -37,23 +39,25 @@ class Folder:
         """Make a new, uniquely named subfolder that goes away when the application exits."""
         folder = self / f"{prefix}-{uuid4().hex}"
         folder.create()
-        folder._file_system.deleteOnExit(folder._locate())
+        self._file_system.deleteOnExit(folder._locate())
         return folder
 
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a glob pattern, names any file."""
-        return bool(self._file_system.globStatus(self._locate()))
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match `pattern`, ascending; none if the folder is missing."""
+        matches = self._file_system.globStatus(self._locate(pattern)) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def names(self) -> list[str]:
-        """The visible entries, ascending; none if the folder does not exist."""
-        if not self.contains(""):
-            return []
-        entries = self._file_system.listStatus(self._locate())
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith("."))
+        """The entries that are not hidden, ascending."""
+        return self.glob(_VISIBLE)
+
+    def count(self) -> int:
+        """The number of `names`, without fetching them."""
+        return len(self._file_system.globStatus(self._locate(_VISIBLE)) or ())
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))

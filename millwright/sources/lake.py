@@ -39,12 +39,7 @@ class Lake:
             create_schema(self.spark, self.schema_name(layer), (self.root / layer).path)
 
     def table(
-        self,
-        layer: str,
-        name: str,
-        comment: str = "",
-        partition_by: tuple[str, ...] = (),
-        clustered: bool = False,
+        self, layer: str, name: str, comment: str = "", partition_by: tuple[str, ...] = ()
     ) -> Table:
         return Table(
             schema_name=self.schema_name(layer),
@@ -53,7 +48,6 @@ class Lake:
             state=self.root / "state" / layer / name,
             comment=comment,
             partition_by=partition_by,
-            clustered=clustered,
         )
 
     def raw(self, feed: Contract) -> Table:
@@ -80,7 +74,7 @@ class Lake:
     @property
     def health(self) -> Table:
         comment = "All signals of a component side by side, per minute."
-        return self.table("gold", "component_health_1m", comment, ("event_day",), clustered=True)
+        return self.table("gold", "component_health_1m", comment, ("event_day",))
 
     @property
     def baselines(self) -> Table:

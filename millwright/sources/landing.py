@@ -42,8 +42,14 @@ def feed_of(file_path: str, feeds: Iterable[str]) -> str:
     return f"IF(endswith({name}, '.csv'), coalesce({', '.join([*matches, 'string(NULL)'])}), NULL)"
 
 
-def _pattern(landing: str, contract: Contract, ingest_date: str | None) -> str:
-    return f"{landing.rstrip('/')}/{resolve_ingest_date(ingest_date)}/{contract.name}*.csv"
+def _folder_pattern(ingest_date: str | None) -> str:
+    ingest_date = resolve_ingest_date(ingest_date)
+    # Always a glob, since Spark would reject a plain folder name that does not exist yet.
+    return "[0-9]*" if ingest_date == ALL_DATES else f"{{{ingest_date}}}"
+
+
+def _text_options(contract: Contract) -> dict[str, str]:
+    return {"pathGlobFilter": f"{contract.name}*.csv", "lineSep": "\n"}
 
 
 def _non_empty_lines(text: DataFrame, contract: Contract) -> DataFrame:
@@ -61,18 +67,17 @@ def read_lines(
     spark: SparkSession, landing: str, contract: Contract, ingest_date: str | None
 ) -> DataFrame:
     """The non-empty lines of a feed's files. A missing folder gives no lines."""
-    pattern = _pattern(landing, contract, ingest_date)
-    paths = [pattern] if Folder(spark, pattern).matches_anything() else []
-    return _non_empty_lines(spark.read.text(paths, lineSep="\n"), contract)
+    area = Folder(spark, landing)
+    folders = [(area / name).path for name in area.glob(_folder_pattern(ingest_date))]
+    return _non_empty_lines(spark.read.options(**_text_options(contract)).text(folders), contract)
 
 
 def stream_lines(
     spark: SparkSession, landing: str, contract: Contract, ingest_date: str | None
 ) -> DataFrame:
     """Like `read_lines`, but each file is delivered once. A file never spans micro-batches."""
-    reader = spark.readStream.options(**EVERY_FILE_IN_BATCHES)
-    text = reader.text(_pattern(landing, contract, ingest_date), lineSep="\n")
-    return _non_empty_lines(text, contract)
+    reader = spark.readStream.options(**_text_options(contract), **EVERY_FILE_IN_BATCHES)
+    return _non_empty_lines(reader.text(f"{landing}/{_folder_pattern(ingest_date)}"), contract)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -125,10 +130,12 @@ def _is_own_file(feed: str, other_feeds: Iterable[str]) -> str:
     return f"{feed_of('file_uri', rivals)} IS NULL" if rivals else "true"
 
 
-def added_header_names(headers: DataFrame) -> list[str]:
-    """The distinct undeclared column names in `headers`, which the raw schema has to take up."""
-    names = headers.selectExpr("explode(added_columns)").distinct()
-    return sorted(name for (name,) in names.collect())
+def delivery_summary(headers: DataFrame) -> tuple[list[str], int]:
+    """The distinct undeclared column names in the files of `headers`, and the files' bytes."""
+    names, size = headers.selectExpr(
+        "array_distinct(flatten(collect_set(added_columns)))", "coalesce(sum(_source_file_size), 0)"
+    ).first()
+    return names, size
 
 
 def parse_lines(

@@ -15,7 +15,6 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from millwright.session import persisted
 from millwright.sources.table import Table
 
 Step = int | str
@@ -56,7 +55,7 @@ def merged_steps(table: Table) -> list[str]:
 
 def has_merges(table: Table) -> bool:
     """Whether any step has been merged. Until then, whatever the table holds is unfinished."""
-    return (table.state / "merged" / "step-*").matches_anything()
+    return (table.state / "merged").count() > 0
 
 
 def commit_first(table: Table, step: Step, rows: DataFrame) -> None:
@@ -98,13 +97,6 @@ def fold(
     if not has_merges(table):
         commit_first(table, step, combine(arrivals))
         return
-
-    def merge_into(partitions: list[str] | None) -> None:
-        stored = table.read(partitions).selectExpr(*arrivals.columns)
-        commit_merge(table, step, combine(stored.union(arrivals)), partitions)
-
-    if not table.partition_by:
-        merge_into(None)
-        return
-    with persisted(arrivals):
-        merge_into((touched or table.partitions_of)(arrivals))
+    partitions = (touched or table.partitions_of)(arrivals) if table.partition_by else None
+    stored = table.read(partitions).selectExpr(*arrivals.columns)
+    commit_merge(table, step, combine(stored.union(arrivals)), partitions)

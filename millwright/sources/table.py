@@ -31,9 +31,8 @@ class Table:
     """Parquet files in `data`; their schema and the progress of their writer in `state`.
 
     A "partition" below is a value, as text, of the first column of `partition_by`. Tables that
-    are appended to have `BATCH` as their last partition column. With `clustered`, rows are
-    shuffled by partition before a write, which keeps files large when every task holds rows of
-    every partition. Each partition has one writer at a time.
+    are appended to have `BATCH` as their last partition column. Each partition has one writer at
+    a time.
     """
 
     schema_name: str
@@ -42,7 +41,6 @@ class Table:
     state: Folder
     comment: str = ""
     partition_by: tuple[str, ...] = ()
-    clustered: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -74,7 +72,7 @@ class Table:
         self.data.create()
         schemas = self.state / "schemas"
         with _DECLARING:
-            schemas.write_text(f"{len(schemas.names()):06d}.json", schema.json())
+            schemas.write_text(f"{schemas.count():06d}.json", schema.json())
 
     def _schema(self) -> StructType:
         schema = self.stored_schema()
@@ -118,8 +116,6 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, partition: Folder | None = None) -> None:
         columns = self.partition_by[1:] if partition else self.partition_by
-        if self.clustered:
-            rows = rows.hint("rebalance", self.partition_by[0])
         if partition:
             rows = rows.drop(self.partition_by[0])
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
@@ -142,9 +138,9 @@ class Table:
         written = Observation()
         filled = exprs(f"collect_set(string({self.partition_by[0]})) AS filled")
         self._write(rows.observe(written, *filled), "dynamic")
-        for value in set(values) - set(written.get.get("filled", ())):
-            if value in self._partition_folders():
-                self.replace_partition(value, rows.limit(0))
+        if unfilled := set(values) - set(written.get.get("filled", ())):
+            for value in unfilled.intersection(self.partitions()):
+                self.replace_partition(value, self.read([]))
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add a batch, replacing whatever an earlier attempt at the same batch left behind."""
@@ -155,14 +151,13 @@ class Table:
     @property
     def edition(self) -> int:
         """Rises whenever stored rows are taken back, so that readers know to start over."""
-        return len((self.state / "editions").names())
+        return (self.state / "editions").count()
 
     @property
     def edition_basis(self) -> str | None:
         """What the current edition was started from."""
-        editions = self.state / "editions"
-        names = editions.names()
-        return editions.read_text(names[-1]) if names else None
+        edition = self.edition
+        return (self.state / "editions").read_text(f"{edition - 1:06d}") if edition else None
 
     def start_edition(self, basis: str) -> None:
         """Announce, before doing it, that stored rows are about to be replaced."""

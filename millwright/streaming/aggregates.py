@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.sql import exprs, literal
 from millwright.functions.times import MINUTE, micros, shift_time, utc_day, utc_days_between
-from millwright.operators.health import BUCKET, add_sums, bucket_sums, mean_columns, with_event_day
+from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
 from millwright.operators.series import merge_spans
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
@@ -55,7 +55,7 @@ def maintain_health(lake: Lake, mapped: DataFrame) -> DataFrame:
         return merged.selectExpr("*", *mean_columns(merged))
 
     values = mapped.drop("kind", "uid", "sensor_id", "_ingest_date", "_source_file")
-    minutes = _maintain(table, values, lambda rows: with_event_day(bucket_sums(rows)), combine)
+    minutes = _maintain(table, values, lambda rows: with_event_day(bucket_terms(rows)), combine)
     return minutes.drop("event_day", *(c for c in minutes.columns if c.startswith(("sum_", "n_"))))
 
 

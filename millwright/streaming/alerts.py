@@ -13,8 +13,7 @@ from millwright.operators.anomalies import (
     component_baselines,
     score_minutes,
 )
-from millwright.operators.health import BUCKET, add_sums, bucket_sums, mean_columns, with_event_day
-from millwright.session import persisted
+from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
 from millwright.sources.catalog import publish, store
 from millwright.sources.lake import Lake
 from millwright.sources.merge import fold
@@ -44,15 +43,15 @@ class AnomalyAlerts:
         readings = mapped.selectExpr("component_key", "event_ts", *SCORE_COLUMNS)
         catch_up(readings, self.minutes.checkpoint, self._update)
         if self.alerts.stored_schema() is None:
-            self.alerts.declare(self._alerts(with_event_day(bucket_sums(no_rows(readings)))).schema)
+            self.alerts.declare(self._alerts(with_event_day(bucket_terms(no_rows(readings)))).schema)
         publish(self.alerts)
         return self.alerts.read().drop("event_day")
 
     def _update(self, readings: DataFrame, batch: int) -> None:
-        with persisted(with_event_day(bucket_sums(readings))) as sums:
-            days = self.minutes.partitions_of(sums)
-            key = (*BUCKET, "event_day")
-            fold(self.minutes, batch, sums, lambda rows: add_sums(rows, key), lambda _: days)
+        terms = with_event_day(bucket_terms(readings))
+        days = self.minutes.partitions_of(terms)
+        key = (*BUCKET, "event_day")
+        fold(self.minutes, batch, terms, lambda rows: add_sums(rows, key), lambda _: days)
         self.alerts.replace_partitions(days, self._alerts(self.minutes.read(days)))
 
     def _alerts(self, sums: DataFrame) -> DataFrame:
