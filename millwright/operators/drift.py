@@ -7,9 +7,15 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from millwright.contracts import Contract
-from millwright.functions.delimited import rescued_entries, split_fields
+from millwright.functions.delimited import header_differences, rescued_entries, split_fields
 from millwright.functions.sql import exprs, literal, literals, quote, records
-from millwright.sources.landing import feed_of, header_differences
+
+
+def _feed_of(file_path: str, feeds: Collection[str]) -> str:
+    """SQL for the feed that a file belongs to, or null. The longest matching name wins."""
+    name = f"substring_index({file_path}, '/', -1)"
+    matches = f"filter(array({literals(feeds)}), feed -> startswith({name}, feed))"
+    return f"IF(endswith({name}, '.csv'), array_max({matches}), NULL)"
 
 
 def header_drift(files: DataFrame, contracts: Collection[Contract]) -> DataFrame:
@@ -29,7 +35,7 @@ def header_drift(files: DataFrame, contracts: Collection[Contract]) -> DataFrame
         WHEN header != declared THEN 'reordered'
         ELSE 'ok' END"""
     return (
-        files.selectExpr("*", f"{feed_of('file_path', [c.name for c in contracts])} AS feed")
+        files.selectExpr("*", f"{_feed_of('file_path', [c.name for c in contracts])} AS feed")
         .selectExpr(
             "*", f"coalesce({header}, array()) AS header", f"coalesce({declared}, array()) AS declared"
         )

@@ -102,8 +102,10 @@ def signal_series(health: DataFrame, signals: Sequence[str]) -> DataFrame:
 
 
 def latest_minutes(health: DataFrame, count: int = 50) -> DataFrame:
-    """The newest minutes over all components; ties go to the smaller key."""
-    return top_rows(health, [F.desc("time_bucket"), F.asc("component_key")], count)
+    """The newest described minutes over all components; ties go to the smaller key."""
+    signals = ("avg_speed_hz", "avg_temp_c", "avg_vibration_velocity")
+    shown = health.selectExpr(*BUCKET, "uns_machine", "uns_component", *signals)
+    return top_rows(shown, [F.desc("time_bucket"), F.asc("component_key")], count)
 
 
 def completeness(health: DataFrame) -> DataFrame:

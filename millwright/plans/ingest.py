@@ -3,26 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.contracts import LINEAGE, Contract
-from millwright.operators.joins import lookup_join
 from millwright.session import concurrently
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
-from millwright.sources.landing import (
-    ALL_DATES,
-    delivery_summary,
-    file_headers,
-    parse_lines,
-    read_lines,
-    resolve_ingest_date,
-    stream_lines,
-)
+from millwright.sources.landing import ALL_DATES, LandingFeed, resolve_ingest_date
 from millwright.sources.scratch import materialize
 from millwright.sources.table import BATCH, Table, in_batch
 from millwright.streaming.runner import catch_up
@@ -67,54 +58,42 @@ def _widen(raw: Table, contract: Contract, header_names: Iterable[str] = ()) ->
     return schema
 
 
-def _raw_rows(raw: Table, contract: Contract, lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _raw_rows(raw: Table, feed: LandingFeed, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Widen the raw table for the files in `headers`, and parse their lines to fit it."""
     headers = materialize(headers)
-    header_names, size = delivery_summary(headers)
-    schema = _widen(raw, contract, header_names)
-    rows = parse_lines(lines, headers, contract, added_columns(raw, contract))
+    header_names, size = headers.selectExpr(
+        "array_distinct(flatten(collect_set(added_columns)))", "coalesce(sum(_source_file_size), 0)"
+    ).first()
+    schema = _widen(raw, feed.contract, header_names)
+    rows = feed.parse(lines, headers, added_columns(raw, feed.contract))
     return rows.to(schema).drop(BATCH).coalesce(1 + size // MIN_BYTES_PER_TASK)
 
 
-def ingest_feed(
-    raw: Table,
-    landing: str,
-    contract: Contract,
-    ingest_date: str | None = None,
-    feeds: Collection[str] = (),
-) -> None:
+def ingest_feed(raw: Table, feed: LandingFeed, ingest_date: str | None = None) -> None:
     """Append the feed's files that have not been loaded yet, each exactly once.
 
-    `ingest_date` names one folder, is `ALL_DATES`, or is empty for today. `feeds` are the names of
-    all contracted feeds, needed where one name starts with another.
+    `ingest_date` names one folder, is `ALL_DATES`, or is empty for today.
     """
 
     def load(lines: DataFrame, batch: int) -> None:
-        headers = file_headers(lines, contract, feeds)
+        headers = feed.headers(lines)
         if raw.edition:
             reloaded = raw.read().where(f"{BATCH} = '{RELOAD_BATCH}'").select("_source_file")
-            headers = lookup_join(headers, reloaded.distinct(), ["_source_file"], "left_anti")
-        raw.append(_raw_rows(raw, contract, lines, headers), batch)
+            headers = headers.join(reloaded.distinct(), "_source_file", "left_anti")
+        raw.append(_raw_rows(raw, feed, lines, headers), batch)
 
-    _widen(raw, contract)
-    catch_up(stream_lines(raw.spark, landing, contract, ingest_date), raw.checkpoint, load)
+    _widen(raw, feed.contract)
+    catch_up(feed.stream_lines(ingest_date), raw.checkpoint, load)
     publish(raw)
 
 
-def run_ingest(
-    lake: Lake, landing: str, contracts: Collection[Contract], ingest_date: str | None = None
-) -> None:
+def run_ingest(lake: Lake, feeds: Iterable[LandingFeed], ingest_date: str | None = None) -> None:
     """Load all feeds side by side, each with its own progress, and wait for every one."""
-    ingest_date = resolve_ingest_date(ingest_date)
-    feeds = [contract.name for contract in contracts]
-    concurrently(
-        lake.spark,
-        lambda contract: ingest_feed(lake.raw(contract), landing, contract, ingest_date, feeds),
-        contracts,
-    )
+    folder = resolve_ingest_date(ingest_date)
+    concurrently(lake.spark, lambda feed: ingest_feed(lake.raw(feed.contract), feed, folder), feeds)
 
 
-def reload_date(lake: Lake, landing: str, contracts: Collection[Contract], ingest_date: str) -> None:
+def reload_date(lake: Lake, feeds: Iterable[LandingFeed], ingest_date: str) -> None:
     """Replace one ingest date's raw rows by those of the files now in its folder.
 
     Other dates are not touched. Later ingest runs skip the reloaded files, and the layers above
@@ -122,17 +101,17 @@ def reload_date(lake: Lake, landing: str, contracts: Collection[Contract], inges
     """
     if not ingest_date or resolve_ingest_date(ingest_date) == ALL_DATES:
         raise ValueError("a reload needs one ingest date")
-    feeds = [contract.name for contract in contracts]
 
-    def reload(contract: Contract) -> None:
-        raw = lake.raw(contract)
-        lines = read_lines(lake.spark, landing, contract, ingest_date)
-        rows = _raw_rows(raw, contract, lines, file_headers(lines, contract, feeds))
+    def reload(feed: LandingFeed) -> None:
+        if ingest_date not in feed.folders():
+            raise FileNotFoundError(f"no landing folder {ingest_date} to reload the rows from")
+        raw, lines = lake.raw(feed.contract), feed.read_lines(ingest_date)
+        rows = _raw_rows(raw, feed, lines, feed.headers(lines))
         raw.start_edition(f"reload of {ingest_date}")
         raw.replace_partition(ingest_date, in_batch(rows, RELOAD_BATCH))
         publish(raw)
 
-    concurrently(lake.spark, reload, contracts)
+    concurrently(lake.spark, reload, feeds)
 
 
 def import_history(lake: Lake, contract: Contract, history: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +13,12 @@ from millwright.operators.standardize import enforce_contract
 from millwright.session import concurrently, persisted, together
 from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
-from millwright.sources.landing import ALL_DATES, read_landing
+from millwright.sources.landing import ALL_DATES, LandingFeed
 
 
 def promote_landing(
     lake: Lake,
-    landing: str,
-    contracts: Collection[Contract],
+    feeds: Iterable[LandingFeed],
     ingest_date: str | None = ALL_DATES,
     fail_on_missing_column: bool = False,
 ) -> DataFrame:
@@ -29,16 +28,14 @@ def promote_landing(
     the columns that were dropped. Rejected rows stay as they were sent. With
     `fail_on_missing_column`, a file that lacks a required column stops its feed before any write.
     """
-    feeds = [contract.name for contract in contracts]
 
-    def promote(contract: Contract) -> DataFrame:
-        landed = read_landing(lake.spark, landing, contract, ingest_date, feeds)
-        with persisted(enforce_contract(landed, contract)) as judged:
+    def promote(feed: LandingFeed) -> DataFrame:
+        with persisted(enforce_contract(feed.read(ingest_date), feed.contract)) as judged:
             if fail_on_missing_column:
                 _refuse_missing_columns(judged)
-            return _store_outcomes(lake, contract, judged)
+            return _store_outcomes(lake, feed.contract, judged)
 
-    return union_all(concurrently(lake.spark, promote, contracts))
+    return union_all(concurrently(lake.spark, promote, feeds))
 
 
 def _refuse_missing_columns(judged: DataFrame) -> None:

@@ -15,9 +15,8 @@ from millwright.plans.promotion import promote_landing
 from millwright.plans.silver import build_facts
 from millwright.session import concurrently
 from millwright.sources.archive import first_lines
-from millwright.sources.files import Folder
 from millwright.sources.lake import Lake
-from millwright.sources.landing import ALL_DATES, read_landing
+from millwright.sources.landing import ALL_DATES
 from millwright.sources.snapshot import Snapshot
 from millwright.sources.table import BATCH
 
@@ -34,8 +33,8 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_landing_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Load every contracted feed's files into its raw table, and account for each file."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
+    run_ingest(lake, snapshot.restored_feeds().values(), ALL_DATES)
     contracts = snapshot.contracts.values()
-    run_ingest(lake, snapshot.restored_landing(), contracts, ALL_DATES)
     return union_all(loaded_files(lake.raw(contract).read(), contract) for contract in contracts)
 
 
@@ -47,7 +46,7 @@ def ingest_one_day(
 ) -> DataFrame:
     """Ingest one daily folder for all feeds, and show the rows that it gave for `feed`."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
-    run_ingest(lake, snapshot.restored_landing(), snapshot.contracts.values(), ingest_date)
+    run_ingest(lake, snapshot.restored_feeds().values(), ingest_date)
     contract = snapshot.contracts[feed]
     return lake.raw(contract).read().select(*contract.column_names, "_ingest_date", "_source_file")
 
@@ -55,14 +54,14 @@ def ingest_one_day(
 def raw_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landing folders in turn to the raw readings, and show how new columns fill."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
-    landing, contracts = snapshot.restored_landing(), snapshot.contracts
+    feeds = snapshot.restored_feeds()
 
     def evolve(kind: SensorKind) -> DataFrame:
-        contract = contracts[kind.readings.name]
-        raw = lake.raw(contract)
+        feed = feeds[kind.readings.name]
+        contract, raw = feed.contract, lake.raw(feed.contract)
         import_history(lake, contract, snapshot.raw(contract))
-        for ingest_date in Folder(spark, landing).names():
-            ingest_feed(raw, landing, contract, ingest_date, contracts)
+        for ingest_date in feed.folders():
+            ingest_feed(raw, feed, ingest_date)
         return added_column_fill(raw.read(), contract, added_columns(raw, contract))
 
     return union_all(concurrently(spark, evolve, STANDARD_KINDS))
@@ -70,14 +69,10 @@ def raw_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescued_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed value that did not fit its schema, with the text as it was sent."""
-    snapshot = Snapshot(spark, folder)
-    landing, contracts = snapshot.restored_landing(), snapshot.contracts
-
-    def rescued(feed: str) -> DataFrame:
-        landed = read_landing(spark, landing, contracts[feed], ALL_DATES, contracts)
-        return rescued_values(landed, contracts[feed])
-
-    return union_all(concurrently(spark, rescued, contracts))
+    feeds = Snapshot(spark, folder).restored_feeds().values()
+    return union_all(
+        concurrently(spark, lambda feed: rescued_values(feed.read(ALL_DATES), feed.contract), feeds)
+    )
 
 
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,16 +85,16 @@ def enforce_contract_columns(
     spark: SparkSession, folder: str, fail_on_missing_column: bool = False
 ) -> DataFrame:
     """Promote the landed rows that have every required value, and give each row's outcome."""
-    snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
-    landing, contracts = snapshot.restored_landing(), snapshot.contracts.values()
-    return promote_landing(lake, landing, contracts, ALL_DATES, fail_on_missing_column)
+    feeds = Snapshot(spark, folder).restored_feeds().values()
+    return promote_landing(Lake.temporary(spark), feeds, ALL_DATES, fail_on_missing_column)
 
 
 def onboard_sensor_kind(spark: SparkSession, folder: str, name: str = "pressure") -> DataFrame:
     """The numeric facts of a sensor kind that the library knows only from its two contracts."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
     kind = SensorKind.from_contracts(name, snapshot.contracts)
-    run_ingest(lake, snapshot.restored_landing(), [kind.readings, kind.registry], ALL_DATES)
+    feeds = snapshot.restored_feeds()
+    run_ingest(lake, [feeds[kind.readings.name], feeds[kind.registry.name]], ALL_DATES)
     run_bronze(lake, [kind])
     readings = combine_readings({kind: lake.bronze(kind.readings).stream()})
     registry = combine_registries({kind: lake.bronze(kind.registry).read()})

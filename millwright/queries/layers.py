@@ -147,7 +147,4 @@ def top_components_report(spark: SparkSession, folder: str, count: int = 20) ->
 def latest_health_report(spark: SparkSession, folder: str, count: int = 50) -> DataFrame:
     """The newest aligned minutes, with speed, temperature and vibration side by side."""
     telemetry = Telemetry(spark, folder)
-    names = ("uns_machine", "uns_component")
-    health = describe_components(telemetry.minutes, telemetry.dimension, names)
-    signals = ("avg_speed_hz", "avg_temp_c", "avg_vibration_velocity")
-    return latest_minutes(health.selectExpr(*BUCKET, *names, *signals), count)
+    return latest_minutes(describe_components(telemetry.minutes, telemetry.dimension), count)

@@ -18,12 +18,12 @@ _BY_DELIVERY = ("_ingest_date", BATCH)
 
 
 class Lake:
-    """Tables under `<root>/<layer>/`, known to the catalog as `<domain>_<layer>.<table>`."""
+    """Tables under `<root>/<layer>/`, known to the catalog as `<schema_prefix>_<layer>.<table>`."""
 
-    def __init__(self, spark: SparkSession, root: str, domain: str = "iot") -> None:
+    def __init__(self, spark: SparkSession, root: str, schema_prefix: str = "iot") -> None:
         self.spark = spark
         self.root = Folder(spark, root).qualified()
-        self.domain = domain
+        self.schema_prefix = schema_prefix
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -31,7 +31,7 @@ class Lake:
         return cls(spark, scratch_folder(spark).path, f"iot_{uuid4().hex[:12]}")
 
     def schema_name(self, layer: str) -> str:
-        return f"{self.domain}_{layer}"
+        return f"{self.schema_prefix}_{layer}"
 
     def create_layers(self) -> None:
         """Create the five schemas where they are absent."""

@@ -14,14 +14,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract
-from millwright.functions.delimited import parse_number, split_fields
-from millwright.functions.sql import exprs, literal, literals, quote
+from millwright.functions.delimited import header_differences, parse_number, split_fields
+from millwright.functions.sql import exprs, literal, literals, quote, records
 from millwright.operators.joins import lookup_join
 from millwright.sources.files import Folder
 from millwright.sources.table import EVERY_FILE_IN_BATCHES
 
 ALL_DATES = "*"
 
+_FILE_FACTS = ("_source_file_mod_time", "_source_file_size")
+
 
 def resolve_ingest_date(ingest_date: str | None) -> str:
     """A folder name or `ALL_DATES`. An empty date means today, in UTC."""
@@ -32,180 +34,156 @@ def resolve_ingest_date(ingest_date: str | None) -> str:
     return ingest_date
 
 
-def feed_of(file_path: str, feeds: Iterable[str]) -> str:
-    """SQL for the feed that a file belongs to, or null. The longest matching name wins."""
-    name = f"substring_index({file_path}, '/', -1)"
-    matches = [
-        f"IF(startswith({name}, {literal(feed)}), {literal(feed)}, NULL)"
-        for feed in sorted(feeds, key=len, reverse=True)
-    ]
-    return f"IF(endswith({name}, '.csv'), coalesce({', '.join([*matches, 'string(NULL)'])}), NULL)"
-
-
 def _folder_pattern(ingest_date: str | None) -> str:
     ingest_date = resolve_ingest_date(ingest_date)
     # Always a glob, since Spark would reject a plain folder name that does not exist yet.
     return "[0-9]*" if ingest_date == ALL_DATES else f"{{{ingest_date}}}"
 
 
-def _text_options(contract: Contract) -> dict[str, str]:
-    return {"pathGlobFilter": f"{contract.name}*.csv", "lineSep": "\n"}
-
-
-def _non_empty_lines(text: DataFrame, contract: Contract) -> DataFrame:
-    decoded = "decode(binary(value), 'iso-8859-1')" if contract.encoding == "iso-8859-1" else "value"
-    return text.where(r"value NOT IN ('', '\r')").selectExpr(
-        rf"IF(endswith(value, '\r'), left({decoded}, length({decoded}) - 1), {decoded}) AS line",
-        "_metadata.file_path AS file_uri",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS _source_file_mod_time",
-        "_metadata.file_size AS _source_file_size",
-    )
-
-
-def read_lines(
-    spark: SparkSession, landing: str, contract: Contract, ingest_date: str | None
-) -> DataFrame:
-    """The non-empty lines of a feed's files. A missing folder gives no lines."""
-    area = Folder(spark, landing)
-    folders = [(area / name).path for name in area.glob(_folder_pattern(ingest_date))]
-    return _non_empty_lines(spark.read.options(**_text_options(contract)).text(folders), contract)
-
-
-def stream_lines(
-    spark: SparkSession, landing: str, contract: Contract, ingest_date: str | None
-) -> DataFrame:
-    """Like `read_lines`, but each file is delivered once. A file never spans micro-batches."""
-    reader = spark.readStream.options(**_text_options(contract), **EVERY_FILE_IN_BATCHES)
-    return _non_empty_lines(reader.text(f"{landing}/{_folder_pattern(ingest_date)}"), contract)
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Ids that rise within a split. The same scan gives the same ids, also when a task is rerun."""
-    return lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
-
-
-def header_differences(header: str, declared: str) -> list[str]:
-    """Select-list entries that compare two arrays of column names."""
-    return [
-        f"sort_array(array_except(array_remove({header}, ''), {declared})) AS added_columns",
-        f"sort_array(array_except({declared}, {header})) AS missing_columns",
-    ]
+class LandingFeed:
+    """One feed's files in the folder `landing`.
 
+    `all_feeds` names every contracted feed. It matters only where one name starts with another:
+    a file then belongs to the longest name that it matches.
+    """
 
-def file_headers(lines: DataFrame, contract: Contract, other_feeds: Iterable[str] = ()) -> DataFrame:
-    """One row per file that has data lines: its header, how that differs, and its lineage.
+    def __init__(
+        self, spark: SparkSession, landing: str, contract: Contract, all_feeds: Iterable[str] = ()
+    ) -> None:
+        self.contract = contract
+        self._spark = spark
+        self._area = Folder(spark, landing).qualified()
+        self._longer_names = [
+            name for name in all_feeds if name != contract.name and name.startswith(contract.name)
+        ]
+        # The recursive lookup is not wanted for its depth. Without it, one file with a bracket in
+        # its name makes Spark's file stream deliver all the other files of its batch twice.
+        self._options = {
+            "pathGlobFilter": f"{contract.name}*.csv",
+            "recursiveFileLookup": "true",
+            "lineSep": "\n",
+        }
+
+    def folders(self) -> list[str]:
+        """The ingest dates that have a folder, ascending."""
+        return self._area.glob(_folder_pattern(ALL_DATES))
+
+    def read(self, ingest_date: str | None) -> DataFrame:
+        """The parsed rows of one folder, or of all, without storing anything."""
+        lines = self.read_lines(ingest_date)
+        return self.parse(lines, self.headers(lines))
+
+    def read_lines(self, ingest_date: str | None) -> DataFrame:
+        """The files' non-empty lines. A missing folder has none."""
+        folders = [(self._area / name).path for name in self._area.glob(_folder_pattern(ingest_date))]
+        return self._non_empty_lines(self._spark.read.options(**self._options).text(folders))
+
+    def stream_lines(self, ingest_date: str | None) -> DataFrame:
+        """Like `read_lines`, but each file is delivered once. A file never spans micro-batches."""
+        reader = self._spark.readStream.options(**self._options, **EVERY_FILE_IN_BATCHES)
+        return self._non_empty_lines(reader.text((self._area / _folder_pattern(ingest_date)).path))
+
+    def _non_empty_lines(self, text: DataFrame) -> DataFrame:
+        is_latin = self.contract.encoding == "iso-8859-1"
+        line = "decode(binary(value), 'iso-8859-1')" if is_latin else "make_valid_utf8(value)"
+        return text.where(r"value NOT IN ('', '\r')").selectExpr(
+            rf"IF(endswith(value, '\r'), left({line}, length({line}) - 1), {line}) AS line",
+            "_metadata.file_path AS file_uri",
+            "_metadata.file_block_start AS split_start",
+            "_metadata.file_modification_time AS _source_file_mod_time",
+            "_metadata.file_size AS _source_file_size",
+        )
 
-    Files that belong to one of `other_feeds`, whose name extends this feed's, are left out.
-    """
-    declared = f"array({literals(contract.column_names)})"
-    first_lines = (
-        _numbered(lines)
-        .groupBy("file_uri", "_source_file_mod_time", "_source_file_size")
-        .agg(*exprs("min(struct(split_start, line_id, line)) AS first", "count(*) AS lines"))
-    )
-    if contract.has_header:
-        first_lines = first_lines.where("lines > 1")
-        header, header_id = split_fields("first.line", contract.delimiter), "first.line_id"
-    else:
-        header, header_id = declared, "-1L"
-    # Spark reports paths as URIs; a plus sign in one is literal, not an encoded space.
-    relative_path = "url_decode(replace(substring_index(file_uri, '/', -2), '+', '%2B'))"
-    return (
-        first_lines.selectExpr(
+    def headers(self, lines: DataFrame) -> DataFrame:
+        """One row per file that has data lines: its header, how that differs, and its lineage."""
+        declared = f"array({literals(self.contract.column_names)})"
+        files = (
+            _numbered(lines)
+            .groupBy("file_uri", *_FILE_FACTS)
+            .agg(*exprs("min(struct(split_start, line_id, line)) AS first", "count(*) AS lines"))
+        )
+        if self.contract.has_header:
+            files = files.where("lines > 1")
+            header, header_id = split_fields("first.line", self.contract.delimiter), "first.line_id"
+        else:
+            header, header_id = declared, "-1L"
+        belongs = [
+            f"size(split(file_uri, '/')) = {len(self._area.path.split('/')) + 2}",
+            *(f"NOT startswith(split_part(file_uri, '/', -1), '{n}')" for n in self._longer_names),
+        ]
+        # Spark reports paths as URIs; a plus sign in one is literal, not an encoded space.
+        relative_path = "url_decode(replace(substring_index(file_uri, '/', -2), '+', '%2B'))"
+        described = files.where(" AND ".join(belongs)).selectExpr(
             "file_uri",
             f"{header} AS header",
             f"{header_id} AS header_id",
             f"{relative_path} AS _source_file",
-            "_source_file_mod_time",
-            "_source_file_size",
+            *_FILE_FACTS,
         )
-        .selectExpr("*", *header_differences("header", declared))
-        .where(_is_own_file(contract.name, other_feeds))
-    )
-
-
-def _is_own_file(feed: str, other_feeds: Iterable[str]) -> str:
-    rivals = [other for other in other_feeds if other != feed and other.startswith(feed)]
-    return f"{feed_of('file_uri', rivals)} IS NULL" if rivals else "true"
-
-
-def delivery_summary(headers: DataFrame) -> tuple[list[str], int]:
-    """The distinct undeclared column names in the files of `headers`, and the files' bytes."""
-    names, size = headers.selectExpr(
-        "array_distinct(flatten(collect_set(added_columns)))", "coalesce(sum(_source_file_size), 0)"
-    ).first()
-    return names, size
-
-
-def parse_lines(
-    lines: DataFrame,
-    headers: DataFrame,
-    contract: Contract,
-    added: Mapping[str, str] | None = None,
-    ingest_ts: datetime | None = None,
-) -> DataFrame:
-    """Raw rows: declared columns, `added` ones (header name to column name), and lineage.
-
-    Text that is no number where one is declared, and fields beyond the header, go to
-    `_rescued_data`. Two more columns, `_added_columns` and `_missing_columns`, describe the header.
-    """
-    columns = {**{name: name for name in contract.column_names}, **(added or {})}
-    slots = {name: slot for slot, name in enumerate(columns)}
-    numbers = {c.name: slots[c.name] for c in contract.columns if c.lands_as_number}
-
-    layouts = headers.selectExpr(
-        "* EXCEPT (header)",
-        "size(header) AS width",
-        "substring_index(_source_file, '/', 1) AS _ingest_date",
-        *(f"int(array_position(header, {literal(name)})) - 1 AS at_{n}" for name, n in slots.items()),
-    )
-    data_lines = lookup_join(
-        _numbered(lines).select("file_uri", "line_id", "line"), layouts, ["file_uri"]
-    ).where("line_id != header_id")
-    values = (
-        data_lines.selectExpr("*", f"{split_fields('line', contract.delimiter)} AS fields")
-        .selectExpr("*", *(f"nullif(get(fields, at_{n}), '') AS text_{n}" for n in slots.values()))
-        .selectExpr("*", *(f"{parse_number(f'text_{n}')} AS number_{n}" for n in numbers.values()))
-    )
-    return values.selectExpr(
-        *(
+        return described.selectExpr("*", *header_differences("header", declared))
+
+    def parse(
+        self, lines: DataFrame, headers: DataFrame, added: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Raw rows: declared columns, `added` ones (header name to column name), and lineage.
+
+        Text that is no number where one is declared, and fields beyond the header, go to
+        `_rescued_data`. `_added_columns` and `_missing_columns` describe the row's header.
+        """
+        declared = self.contract.columns
+        columns = {**{column.name: column.name for column in declared}, **(added or {})}
+        slots = {name: slot for slot, name in enumerate(columns)}
+        numbers = {column.name: slots[column.name] for column in declared if column.lands_as_number}
+
+        positions = (f"int(array_position(header, {literal(c)})) AS at_{n}" for c, n in slots.items())
+        layouts = headers.selectExpr(
+            "* EXCEPT (header)",
+            "size(header) AS width",
+            "substring_index(_source_file, '/', 1) AS _ingest_date",
+            *positions,
+        )
+        texts = (f"nullif(get(fields, at_{n} - 1), '') AS text_{n}" for n in slots.values())
+        parsed = (f"{parse_number(f'text_{n}')} AS number_{n}" for n in numbers.values())
+        values = (
             f"{'number' if name in numbers else 'text'}_{slots[name]} AS {quote(column)}"
             for name, column in columns.items()
-        ),
-        f"{_rescued_data(numbers)} AS _rescued_data",
-        f"{literal(ingest_ts) if ingest_ts else 'current_timestamp()'} AS _ingest_ts",
-        "_ingest_date",
-        "_source_file",
-        "_source_file_mod_time",
-        "_source_file_size",
-        "added_columns AS _added_columns",
-        "missing_columns AS _missing_columns",
-    )
+        )
+        return (
+            lookup_join(_numbered(lines).drop(*_FILE_FACTS), layouts, ["file_uri"])
+            .where("line_id != header_id")
+            .selectExpr("*", f"{split_fields('line', self.contract.delimiter)} AS fields")
+            .selectExpr("*", *texts)
+            .selectExpr("*", *parsed)
+            .selectExpr(
+                *values,
+                f"{_rescued_data(numbers)} AS _rescued_data",
+                "current_timestamp() AS _ingest_ts",
+                *("_ingest_date", "_source_file", *_FILE_FACTS),
+                "added_columns AS _added_columns",
+                "missing_columns AS _missing_columns",
+            )
+        )
+
+
+def landing_feeds(
+    spark: SparkSession, landing: str, contracts: Mapping[str, Contract]
+) -> dict[str, LandingFeed]:
+    """The files of each of `contracts`, by feed name."""
+    return {name: LandingFeed(spark, landing, contracts[name], contracts) for name in contracts}
 
 
-def read_landing(
-    spark: SparkSession,
-    landing: str,
-    contract: Contract,
-    ingest_date: str | None,
-    feeds: Iterable[str] = (),
-) -> DataFrame:
-    """The declared columns and lineage of a feed's files, without storing anything."""
-    lines = read_lines(spark, landing, contract, ingest_date)
-    return parse_lines(lines, file_headers(lines, contract, feeds), contract)
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Ids that rise within a split. The same scan gives the same ids, also in a rerun task."""
+    return lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
 
 
 def _rescued_data(numbers: Mapping[str, int]) -> str:
     misfits = {name: f"IF(number_{n} IS NULL, text_{n}, NULL)" for name, n in numbers.items()}
+    not_numbers = records({"name": literal(name), "text": text} for name, text in misfits.items())
     surplus = (
         "transform(fields, (text, at) -> "
         "struct(concat('_c', at) AS name, IF(at >= width, text, NULL) AS text))"
     )
-    entries = [
-        *(f"array(struct({literal(name)} AS name, {text} AS text))" for name, text in misfits.items()),
-        surplus,
-    ]
-    kept = f"filter(concat({', '.join(entries)}), entry -> entry.text != '')"
+    entries = f"filter(concat({not_numbers}, {surplus}), entry -> entry.text != '')"
     suspect = " OR ".join(["size(fields) > width", *(f"{t} IS NOT NULL" for t in misfits.values())])
-    return f"IF({suspect}, nullif(to_json(map_from_entries({kept})), '{{}}'), NULL)"
+    return f"IF({suspect}, nullif(to_json(map_from_entries({entries})), '{{}}'), NULL)"

@@ -10,6 +10,7 @@ from millwright.contracts import Contract, parse_contracts
 from millwright.session import concurrently
 from millwright.sources.archive import restore_landing
 from millwright.sources.files import Folder
+from millwright.sources.landing import LandingFeed, landing_feeds
 from millwright.sources.scratch import scratch_folder
 from millwright.sources.table import EVERY_FILE_IN_BATCHES, empty_frame
 
@@ -71,5 +72,9 @@ class Snapshot:
         restore_landing(self.landing_archive(), landing)
         return landing
 
+    def restored_feeds(self) -> dict[str, LandingFeed]:
+        """The files of every contracted feed, in a newly restored landing area."""
+        return landing_feeds(self.spark, self.restored_landing(), self.contracts)
+
     def work_orders(self) -> DataFrame:
         return self.spark.read.schema(_WORK_ORDERS).parquet(self._path("work_orders"))
