@@ -33,6 +33,8 @@ from millwright.sources.table import empty_frame
 
 Options = argparse.Namespace
 
+_REFRESHABLE = ("bronze", "silver", "gold")
+
 
 def _lake(options: Options) -> Lake:
     return Lake(build_session(), options.lake, options.schema_prefix)
@@ -51,7 +53,7 @@ def _job(options: Options) -> DailyJob:
     lake = _lake(options)
     limits = Limits(options.temp_limit, options.vibration_limit)
     documents = read_documents(lake.spark, options.contracts)
-    return DailyJob(lake, options.landing, documents, options.kinds, limits, options.advice)
+    return DailyJob(lake, options.landing, documents, _kinds(options), limits, options.advice)
 
 
 def _read_advice(path: str) -> list[Advice]:
@@ -65,7 +67,7 @@ def _show(rows: DataFrame, count: int = 50) -> None:
 
 def daily(options: Options) -> None:
     """Take new landing files through raw, bronze, silver and gold, then apply the tags."""
-    refresh = FullRefresh(*(layer in options.full_refresh for layer in ("bronze", "silver", "gold")))
+    refresh = FullRefresh(**{layer: layer in options.full_refresh for layer in _REFRESHABLE})
     _show(top_components(_job(options).run(options.ingest_date, refresh)))
 
 
@@ -127,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="the folder that holds all tables")
     on_lake.add_argument("--schema-prefix", default="iot", help="as in iot_raw, iot_bronze, ...")
-    on_lake.add_argument("--contracts", help="a folder of JSON contracts; default: the bundled ones")
+    on_lake.add_argument("--contracts", help="a folder of JSON contracts; default: bundled")
     on_lake.add_argument(
         "--kinds", nargs="+", default=list(STANDARD_MEASURES), help="sensor kinds to take past raw"
     )
@@ -158,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     for_daily.add_argument(
         "--full-refresh",
         nargs="*",
-        choices=("bronze", "silver", "gold"),
+        choices=_REFRESHABLE,
         default=["silver", "gold"],
         help="the layers to rebuild; default: silver gold; name none to extend all three",
     )

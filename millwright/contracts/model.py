@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -160,6 +160,10 @@ class Contract:
         _require(clocks, f"{self.name} declares no timestamp column")
         return clocks[0]
 
+    def parsed_names(self, names: Iterable[str]) -> list[str]:
+        """Column names with `event_ts` in place of the device clock, to compare times by value."""
+        return ["event_ts" if name == self.time_column.name else name for name in names]
+
     @property
     def retention_days(self) -> int | None:
         """The number in a retention tag such as `365d`."""

@@ -17,17 +17,24 @@ _NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def split_fields(line: str, delimiter: str) -> str:
-    """Array of the line's fields, without their quoting and not trimmed."""
+def fields_as_written(line: str, delimiter: str) -> str:
+    """Array of the line's fields, still in their quotes and not trimmed."""
     separator = re.escape(delimiter)
     field_pattern = literal(f"({_QUOTED_FIELD}|[^{separator}]*+){separator}")
-    as_written = f"regexp_extract_all(concat({line}, {literal(delimiter)}), {field_pattern}, 1)"
-    inner_text = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"IF({full_match('field', _QUOTED_FIELD)}, {inner_text}, field)"
-    return (
-        f"""IF(contains({line}, '"'), transform({as_written}, field -> {unquoted}), """
-        f"split({line}, {literal(separator)}, -1))"
-    )
+    with_quotes = f"regexp_extract_all(concat({line}, {literal(delimiter)}), {field_pattern}, 1)"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, {literal(separator)}, -1))"""
+
+
+def unquoted(field: str) -> str:
+    """The text of a field. Quotes that do not enclose it properly are part of the text."""
+    is_quoted = f"""startswith({field}, '"') AND {full_match(field, _QUOTED_FIELD)}"""
+    inner_text = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"IF({is_quoted}, {inner_text}, {field})"
+
+
+def split_fields(line: str, delimiter: str) -> str:
+    """Array of the texts of all the line's fields."""
+    return f"transform({fields_as_written(line, delimiter)}, field -> {unquoted('field')})"
 
 
 def header_differences(header: str, declared: str) -> list[str]:

@@ -74,3 +74,4 @@ def _standard_kind(name: str) -> SensorKind:
 
 STANDARD_KINDS = tuple(_standard_kind(name) for name in STANDARD_MEASURES)
 POWER, SPEED, TEMP, VIBRATION = STANDARD_KINDS
+STANDARD_FEEDS = tuple(feed for kind in STANDARD_KINDS for feed in (kind.readings, kind.registry))

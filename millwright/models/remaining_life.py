@@ -67,7 +67,9 @@ def fit_life_model(cases: DataFrame, as_of: date, history_days: int = 365) -> Li
         f"NOT broke_down AND datediff({literal(as_of)}, event_day) <= {history_days}"
     )
     failures, exposure, spread = training.selectExpr(
-        "coalesce(sum(failed), 0)", "coalesce(sum(lasted), 0)", "stddev(IF(failed = 1, lasted, NULL))"
+        "coalesce(sum(failed), 0)",
+        "coalesce(sum(lasted), 0)",
+        "stddev(IF(failed = 1, lasted, NULL))",
     ).first()
     if failures < MIN_OBSERVED_FAILURES or not spread:
         return LifeModel(intercept=math.log((exposure + 1) / (failures + 0.5)))

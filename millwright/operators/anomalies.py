@@ -160,7 +160,7 @@ def episodes(anomalies: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame:
     merged = merge_spans(minutes, ["component_key"], "episode_start", "episode_end", gap, totals)
     reasons = labels_where({REASONS[s]: f"{peak} IS NOT NULL" for s, peak in peaks.items()})
     return merged.selectExpr(
-        *("component_key", "episode_start", "episode_end", "anomalous_minutes"),
+        "component_key", "episode_start", "episode_end", "anomalous_minutes",
         f"{reasons} AS reasons",
         *peaks.values(),
     )

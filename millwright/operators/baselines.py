@@ -111,7 +111,8 @@ def clipped_baselines(series: DataFrame, limit: float = 3.0, max_passes: int = 1
             break
         settled.append(state.where("NOT unsettled"))
         bounds = unsettled.selectExpr(*SERIES, "minute_count", "keep_from", "keep_to")
-        kept = lookup_join(series, bounds, SERIES).where("minute_value BETWEEN keep_from AND keep_to")
+        bounded = lookup_join(series, bounds, SERIES)
+        kept = bounded.where("minute_value BETWEEN keep_from AND keep_to")
         minute_count = "max(minute_count)"
     return union_all(settled).selectExpr(
         *SERIES, "minute_count", "kept_minutes", "rounds", "clipped_mean", "clipped_std"

@@ -35,7 +35,7 @@ def combine_readings(readings: Mapping[SensorKind, DataFrame]) -> DataFrame:
     return union_all(
         rows.selectExpr(
             f"{literal(kind.name)} AS kind",
-            *("uid", "sensor_id", "event_ts", "_ingest_date", "_source_file"),
+            "uid", "sensor_id", "event_ts", "_ingest_date", "_source_file",
             *(f"{quote(measure.column)} AS {quote(measure.name)}" for measure in kind.measures),
         )
         for kind, rows in readings.items()

@@ -59,7 +59,7 @@ def missed_drops(readings: DataFrame, first_day: date, last_day: date) -> DataFr
         lookup_join(gateways, feeds, ["feed"])
         .selectExpr("*", f"explode(array_except({expected}, delivered)) AS missing_date")
         .selectExpr(
-            *("feed", "gateway", "missing_date"),
+            "feed", "gateway", "missing_date",
             "NOT array_contains(delivered_by_any, missing_date) AS whole_feed",
             "array_min(filter(delivered, day -> day > missing_date)) AS next_delivery",
         )
@@ -88,7 +88,7 @@ def arrival_delays(readings: DataFrame, late_after: timedelta = DAY) -> DataFram
     medians = exact_medians(delays, FEED_DAY, "delay", "median_delay_minutes")
     return summary.join(medians, list(FEED_DAY)).selectExpr(
         *FEED_DAY,
-        *("readings", "ahead", "late", "median_delay_minutes", "max_delay_minutes", "ingest_dates"),
+        "readings", "ahead", "late", "median_delay_minutes", "max_delay_minutes", "ingest_dates",
     )
 
 
@@ -116,9 +116,9 @@ def time_form_drift(readings: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            *("feed", "_ingest_date", "time_format", "readings"),
+            "feed", "_ingest_date", "time_format", "readings",
             "readings / sum(readings) OVER (PARTITION BY feed, _ingest_date) AS share",
-            *("sensors", "switched_sensors"),
+            "sensors", "switched_sensors",
         )
     )
 

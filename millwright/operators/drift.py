@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +21,17 @@ def _feed_of(file_path: str, feeds: Collection[str]) -> str:
 def header_drift(files: DataFrame, contracts: Collection[Contract]) -> DataFrame:
     """Judge each file, given as `file_path` and `first_line`, against its feed's contract."""
 
-    def by_feed(choices: Mapping[str, str]) -> str:
-        branches = " ".join(f"WHEN feed = {literal(feed)} THEN {sql}" for feed, sql in choices.items())
-        return f"CASE WHEN first_line IS NULL THEN CAST(array() AS array<string>) {branches} END"
+    def declared_names(contract: Contract) -> str:
+        return f"array({literals(contract.column_names)})"
+
+    def header_names(contract: Contract) -> str:
+        written = split_fields("first_line", contract.delimiter)
+        return written if contract.has_header else declared_names(contract)
+
+    def by_feed(names: Callable[[Contract], str]) -> str:
+        branches = " ".join(f"WHEN feed = {literal(c.name)} THEN {names(c)}" for c in contracts)
+        return f"CASE WHEN first_line IS NULL THEN array() {branches} ELSE array() END"
 
-    header = by_feed({c.name: split_fields("first_line", c.delimiter) for c in contracts})
-    declared = by_feed({c.name: f"array({literals(c.column_names)})" for c in contracts})
     status = """CASE
         WHEN feed IS NULL THEN 'unmatched'
         WHEN first_line IS NULL THEN 'empty'
@@ -37,7 +42,7 @@ def header_drift(files: DataFrame, contracts: Collection[Contract]) -> DataFrame
     return (
         files.selectExpr("*", f"{_feed_of('file_path', [c.name for c in contracts])} AS feed")
         .selectExpr(
-            "*", f"coalesce({header}, array()) AS header", f"coalesce({declared}, array()) AS declared"
+            "*", f"{by_feed(header_names)} AS header", f"{by_feed(declared_names)} AS declared"
         )
         .selectExpr("*", *header_differences("header", "declared"))
         .selectExpr("file_path", "feed", f"{status} AS status", "added_columns", "missing_columns")
@@ -50,7 +55,9 @@ def loaded_files(raw: DataFrame, contract: Contract) -> DataFrame:
     file = ("_source_file", "_ingest_date", "_source_file_mod_time", "_source_file_size")
     return raw.groupBy(*exprs(f"{literal(contract.name)} AS feed", *file)).agg(
         *exprs(
-            "count(*) AS row_count", "count(_rescued_data) AS rescued_rows", f"{nulls} AS null_cells"
+            "count(*) AS row_count",
+            "count(_rescued_data) AS rescued_rows",
+            f"{nulls} AS null_cells",
         )
     )
 
@@ -84,7 +91,7 @@ def rescued_values(raw: DataFrame, contract: Contract) -> DataFrame:
     declared = f"column_name IN ({literals(contract.column_names)})"
     fields = raw.selectExpr("*", f"explode({rescued_entries()}) AS (column_name, raw_text)")
     return fields.selectExpr(
-        *(f"{literal(contract.name)} AS feed", "_source_file", "uid", "column_name"),
+        f"{literal(contract.name)} AS feed", "_source_file", "uid", "column_name",
         f"IF({declared}, 'not_a_number', 'surplus') AS cause",
         "raw_text",
     )

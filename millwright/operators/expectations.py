@@ -66,7 +66,7 @@ def _metrics(totals: DataFrame, rows_checked: str, passed: Mapping[str, str]) ->
         totals.selectExpr(f"{rows_checked} AS rows_checked", f"{passes} AS passes")
         .selectExpr("rows_checked", "inline(passes)")
         .selectExpr(
-            *("expectation", "rows_checked", "passed"),
+            "expectation", "rows_checked", "passed",
             "rows_checked - passed AS failed",
             "try_divide(passed, rows_checked) AS pass_rate",
         )

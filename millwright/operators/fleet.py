@@ -57,7 +57,7 @@ def risk_ranks(recommendations: DataFrame) -> DataFrame:
     ranked = with_dense_rank(recommendations, LEVEL_COLUMNS[:2], "anomaly_count", "site")
     ranked = with_dense_rank(ranked, LEVEL_COLUMNS[:4], "anomaly_count", "machine")
     return ranked.selectExpr(
-        *("component_key", "path", "anomaly_count", "site_rank", "machine_rank"),
+        "component_key", "path", "anomaly_count", "site_rank", "machine_rank",
         "anomaly_count / site_total AS site_share",
     )
 
@@ -74,7 +74,7 @@ def compare_with_peers(baselines: DataFrame) -> DataFrame:
     machine = ("machine_path", "signal_name")
     machines = own.groupBy(*machine).agg(*exprs("count(*) - 1 AS peers", "sum(own_mean) AS total"))
     return lookup_join(own, machines, machine).selectExpr(
-        *("component_key", "signal_name", "machine_path", "own_mean", "peers"),
+        "component_key", "signal_name", "machine_path", "own_mean", "peers",
         "try_divide(total - own_mean, peers) AS peer_mean",
         f"{snapped('own_mean - peer_mean')} AS difference",
     )

@@ -41,7 +41,8 @@ def bucket_terms(mapped: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     terms = []
     for name in _measurements(mapped):
         value = _AS_NUMBER.get(name, name)
-        terms += [f"coalesce({value}, 0D) AS sum_{name}", f"IF({value} IS NULL, 0L, 1L) AS n_{name}"]
+        terms.append(f"coalesce({value}, 0D) AS sum_{name}")
+        terms.append(f"IF({value} IS NULL, 0L, 1L) AS n_{name}")
     bucket = f"{floor_time('event_ts', width)} AS time_bucket"
     return mapped.selectExpr("component_key", bucket, "1L AS readings", *terms)
 
@@ -93,7 +94,9 @@ def with_event_day(rows: DataFrame, time: str = "time_bucket") -> DataFrame:
 
 def signal_series(health: DataFrame, signals: Sequence[str]) -> DataFrame:
     """One row per component, signal and minute that has a `minute_value`."""
-    values = records({"signal_name": literal(s), "minute_value": HEALTH_COLUMNS[s]} for s in signals)
+    values = records(
+        {"signal_name": literal(name), "minute_value": HEALTH_COLUMNS[name]} for name in signals
+    )
     return (
         health.selectExpr(*BUCKET, f"inline({values})")
         .where("minute_value IS NOT NULL")

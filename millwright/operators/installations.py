@@ -52,10 +52,10 @@ def installation_stays(registry: DataFrame) -> DataFrame:
     # that date is always another sensor's.
     place = ["kind", "path", "valid_from"]
     next_arrival = "lead(valid_from) OVER (PARTITION BY kind, path ORDER BY valid_from)"
-    arrivals = stays.selectExpr(*place).distinct().selectExpr("*", f"{next_arrival} AS next_arrival")
+    arrivals = stays.select(place).distinct().selectExpr("*", f"{next_arrival} AS next_arrival")
     return stays.join(arrivals, place).selectExpr(
         *SENSOR,
-        *("valid_from", "valid_to", "path"),
+        "valid_from", "valid_to", "path",
         "IF(next_arrival > valid_to, NULL, next_arrival) AS replaced_on",
     )
 
@@ -87,7 +87,7 @@ def locate_at_reading_time(readings: DataFrame, registry: DataFrame) -> DataFram
         .where("current_path IS NOT NULL")
     )
     return lookup_join(dated, places, sensor_day).selectExpr(
-        *("kind", "uid", "sensor_id", "event_ts", "current_path", "path_then"),
+        "kind", "uid", "sensor_id", "event_ts", "current_path", "path_then",
         "(path_then != current_path) IS TRUE AS moved",
     )
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from millwright.sources.scratch import materialize
 
-SALTS = 32
+MIN_SALTS = 4
+MAX_SALTS = 32
+_NEGLIGIBLE_BYTES = 64 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,9 +19,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _salt_count(rows: DataFrame, lookup_bytes: int) -> int:
+    if rows.isStreaming or lookup_bytes * MAX_SALTS <= _NEGLIGIBLE_BYTES:
+        return MAX_SALTS
+    return max(MIN_SALTS, min(MAX_SALTS, _estimated_bytes(rows) // lookup_bytes))
 
 
 def lookup_join(
@@ -30,18 +37,23 @@ def lookup_join(
     A lookup within `spark.sql.autoBroadcastJoinThreshold` is left for Spark to broadcast, and the
     rows are not shuffled. Size estimates of aggregates are far too high, so a lookup that seems
     too large is first written out and measured. If it really is too large, the rows of each key
-    are spread over `SALTS` reducers. Salting also gives both sides a shuffle of their own, which
-    adaptive execution needs before it will split a partition that is still too large.
+    are spread over up to `MAX_SALTS` reducers; fewer, where the lookup's copies would outweigh
+    the rows. Salting also gives both sides a shuffle of their own, which adaptive execution needs
+    before it will split a partition that is still too large.
 
     The salt is the input partition. It spreads even identical rows, and it does not depend on row
     order, so a recomputed task sends every row where it went before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if not _fits_broadcast(lookup):
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = _estimated_bytes(lookup)
+    if size > limit:
         lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
+        size = _estimated_bytes(lookup)
+    if size <= limit:
         return rows.join(lookup, list(keys), how)
-    salted = rows.selectExpr("*", f"spark_partition_id() % {SALTS} AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    salts = _salt_count(rows, size)
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.sql import exprs, quote
+from millwright.contracts import Contract
+from millwright.functions.sql import exprs, literal, quote
+from millwright.operators.joins import lookup_join
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +22,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], details: Sequence[str] =
 
 
 def resent_records(raw: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Repeated record ids. `versions` is 1 for a plain resend, more if the sent columns differ."""
+    """Repeated record ids. `versions` is 1 for a plain resend, more if the sent columns differ.
+
+    Nearly all ids are unique, so a first pass counts only their hashes, and whole rows are compared
+    only where a hash repeats. A collision merely lets an id through that is then counted exactly.
+    """
+    hashed = raw.dropna(subset=list(key)).selectExpr("*", f"xxhash64({', '.join(key)}) AS _hash")
+    repeated = repeated_keys(hashed, ["_hash"]).select("_hash")
+    suspects = lookup_join(hashed, repeated, ["_hash"], "left_semi")
     sent = ", ".join(quote(name) for name in raw.columns if not name.startswith("_"))
     details = (
         f"count(DISTINCT struct({sent})) AS versions",
@@ -28,10 +37,11 @@ def resent_records(raw: DataFrame, key: Sequence[str]) -> DataFrame:
         "min(_ingest_date) AS first_ingest_date",
         "max(_ingest_date) AS last_ingest_date",
     )
-    return repeated_keys(raw, key, details)
+    return repeated_keys(suspects, key, details)
 
 
-def simultaneous_readings(readings: DataFrame) -> DataFrame:
-    """Instants at which one sensor of one `feed` has several readings, however each was written."""
+def shared_natural_keys(readings: DataFrame, contract: Contract) -> DataFrame:
+    """Declared natural keys that several readings hold, however each wrote its time."""
     details = ("count(DISTINCT uid) AS distinct_uids", "count(DISTINCT _source_file) AS file_count")
-    return repeated_keys(readings, ("feed", "sensor_id", "event_ts"), details)
+    shared = repeated_keys(readings, contract.parsed_names(contract.natural_key), details)
+    return shared.selectExpr(f"{literal(contract.name)} AS feed", "*")

@@ -44,12 +44,8 @@ def attach_power_state(anomalies: DataFrame, health: DataFrame) -> DataFrame:
 
     The as-of join is a union followed by running maxima, so no pairs of minutes are formed.
     """
-    timeline = union_all(
-        [
-            anomalies.selectExpr(*BUCKET, "anomaly_reason"),
-            health.where("power_on_ratio IS NOT NULL").selectExpr(*BUCKET, "power_on_ratio AS ratio"),
-        ]
-    )
+    ratios = health.selectExpr(*BUCKET, "power_on_ratio AS ratio").where("ratio IS NOT NULL")
+    timeline = union_all([anomalies.selectExpr(*BUCKET, "anomaly_reason"), ratios])
     latest = {
         "known": ("max", "IF(ratio IS NULL, NULL, struct(time_bucket, ratio))"),
         "last_off": ("max", "IF(ratio < 1, time_bucket, NULL)"),

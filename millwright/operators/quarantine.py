@@ -16,7 +16,7 @@ def reason_summary(checked: DataFrame) -> DataFrame:
     """
     by_reason = (
         checked.selectExpr(
-            *("feed", "_ingest_date", "sensor_id"),
+            "feed", "_ingest_date", "sensor_id",
             "size(_quarantine_reason) AS reasons",
             "posexplode_outer(_quarantine_reason) AS (position, reason)",
         )
@@ -65,4 +65,5 @@ def review_sample(checked: DataFrame, size: int = 25, seed: int = 0) -> DataFram
         .where(f"sample_no <= {size}")
     )
     sizes = distinct_rows.groupBy(*stratum).agg(*exprs("sum(count) AS stratum_rows"))
-    return drawn.join(sizes, list(stratum)).selectExpr(*stratum, "sample_no", "stratum_rows", *_SHOWN)
+    sized = drawn.join(sizes, list(stratum))
+    return sized.selectExpr(*stratum, "sample_no", "stratum_rows", *_SHOWN)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import exprs, literal, literals
 from millwright.kinds import SensorKind
-from millwright.operators.conform import attach_components, combine_readings
+from millwright.operators.conform import SENSOR, attach_components
 from millwright.operators.expectations import expectation_metrics
 from millwright.operators.joins import union_all
+from millwright.sources.scratch import materialize
 
 _FILE = ("feed", "_source_file")
 _COUNTS = ("raw_rows", "valid_rows", "quarantined_rows", "mapped_rows", "orphan_rows", "fact_rows")
@@ -32,40 +34,54 @@ class Layers:
     def kinds(self) -> list[SensorKind]:
         return list(self.raw)
 
+    @cached_property
+    def fact_counts(self) -> DataFrame:
+        """The facts counted per file, component and measurement, so that they are read once."""
+        counts = self.facts.groupBy("_source_file", "component_key", "measurement").count()
+        return materialize(counts)
+
 
 def _lookup(key: str, entries: Mapping[str, str | int]) -> str:
     return f"map({literals(part for entry in entries.items() for part in entry)})[{key}]"
 
 
-def _rows_per_file(layer: Mapping[SensorKind, DataFrame], name: str) -> DataFrame:
-    files = union_all(
-        rows.selectExpr(f"{literal(kind.readings.name)} AS feed", "_source_file")
+def _labelled(layer: Mapping[SensorKind, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.selectExpr(
+            f"{literal(kind.name)} AS kind",
+            f"{literal(kind.readings.name)} AS feed",
+            "sensor_id",
+            "_source_file",
+        )
         for kind, rows in layer.items()
     )
-    return files.groupBy(*_FILE).agg(*exprs(f"count(*) AS {name}"))
+
+
+def _per_file(rows: DataFrame, *counts: str) -> DataFrame:
+    return rows.groupBy(*_FILE).agg(*exprs(*counts))
 
 
 def reconcile(layers: Layers) -> DataFrame:
     """Per feed and source file, each layer's own row count, and whether they are `balanced`."""
-    feed_of_kind = _lookup("kind", {kind.name: kind.readings.name for kind in layers.kinds})
     feed_of_fact = _lookup(
         "measurement", {m.name: kind.readings.name for kind in layers.kinds for m in kind.measures}
     )
     facts_per_reading = _lookup("feed", {k.readings.name: len(k.measures) for k in layers.kinds})
 
-    looked_up = attach_components(combine_readings(layers.valid), layers.sensors, "left")
+    valid = _labelled(layers.valid).groupBy(*SENSOR, *_FILE).count()
     counts = [
-        _rows_per_file(layers.raw, "raw_rows"),
-        _rows_per_file(layers.valid, "valid_rows"),
-        _rows_per_file(layers.quarantined, "quarantined_rows"),
-        looked_up.groupBy(*exprs(f"{feed_of_kind} AS feed", "_source_file")).agg(
-            *exprs(
-                "count(component_key) AS mapped_rows",
-                "count_if(component_key IS NULL) AS orphan_rows",
-            )
+        _per_file(_labelled(layers.raw), "count(*) AS raw_rows"),
+        _per_file(_labelled(layers.quarantined), "count(*) AS quarantined_rows"),
+        _per_file(
+            attach_components(valid, layers.sensors, "left"),
+            "sum(count) AS valid_rows",
+            "sum(IF(component_key IS NULL, 0, count)) AS mapped_rows",
+            "sum(IF(component_key IS NULL, count, 0)) AS orphan_rows",
         ),
-        layers.facts.groupBy(*exprs(f"{feed_of_fact} AS feed", "_source_file")).agg(
-            *exprs("count(*) AS fact_rows", "count(DISTINCT component_key) AS components")
+        _per_file(
+            layers.fact_counts.selectExpr("*", f"{feed_of_fact} AS feed"),
+            "sum(count) AS fact_rows",
+            "count(DISTINCT component_key) AS components",
         ),
     ]
     totals = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in (*_COUNTS, "components")))
@@ -76,19 +92,19 @@ def reconcile(layers: Layers) -> DataFrame:
     return union_all(counts).groupBy(*_FILE).agg(*totals).selectExpr("*", f"{balanced} AS balanced")
 
 
-def model_checks(dimension: DataFrame, facts: DataFrame, kinds: Sequence[SensorKind]) -> DataFrame:
-    """Expectation metrics on the dimension's keys and on the facts' distinct references."""
-    keys = dimension.groupBy("component_key").agg(*exprs("count(*) AS dimension_rows"))
-    references = facts.selectExpr("component_key", "measurement").distinct()
-    known = literals(measure.name for kind in kinds for measure in kind.measures)
+def model_checks(layers: Layers) -> DataFrame:
+    """Expectation metrics on the dimension's keys and on what the facts point to."""
+    keys = layers.dimension.groupBy("component_key").agg(*exprs("count(*) AS dimension_rows"))
+    measured = layers.fact_counts.selectExpr("component_key", "measurement").distinct()
+    known = literals(measure.name for kind in layers.kinds for measure in kind.measures)
     on_keys = {
         "component_key_not_null": "component_key IS NOT NULL",
         "component_key_unique": "dimension_rows = 1",
     }
-    on_references = {
+    on_facts = {
         "measurement_known": f"measurement IN ({known})",
         "component_in_dimension": "dimension_rows IS NOT NULL",
     }
     return expectation_metrics(keys, on_keys).union(
-        expectation_metrics(references.join(keys, "component_key", "left"), on_references)
+        expectation_metrics(measured.join(keys, "component_key", "left"), on_facts)
     )

@@ -7,10 +7,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.sql import exprs, literal, records
+from millwright.functions.sql import exprs, literal, quote, records
 from millwright.functions.times import DAY, HOUR, MINUTE, elapsed, micros, micros_between
 from millwright.kinds import STANDARD_KINDS, SensorKind
-from millwright.operators.conform import SENSOR
+from millwright.operators.conform import SENSOR, attach_components
 from millwright.operators.joins import union_all
 from millwright.operators.series import block_number, value_runs, with_running
 from millwright.sources.scratch import materialize
@@ -84,18 +84,35 @@ def gaps_in_reporting(checked: DataFrame, limit: timedelta = DAY) -> DataFrame:
     )
 
 
-def frozen_runs(facts: DataFrame, min_length: int = 10) -> DataFrame:
-    """Runs of at least `min_length` consecutive times at which a sensor sent the very same value.
+def frozen_runs(
+    readings: DataFrame, sensors: DataFrame, kinds: Sequence[SensorKind], min_length: int = 10
+) -> DataFrame:
+    """Runs of at least `min_length` consecutive times at which a mapped sensor sent one value.
 
-    A time with differing values belongs to no run.
+    A time with differing values belongs to no run. Components are looked up only for the runs
+    found, which keeps the shuffled rows narrow.
     """
-    series = ("measurement", "sensor_id", "component_key")
-    sole_value = "IF(min(value_double) = max(value_double), min(value_double), NULL) AS value"
+
+    def sole_value(column: str) -> str:
+        return f"IF(min({column}) = max({column}), min({column}), NULL)"
+
+    per_kind = " ".join(
+        f"WHEN {literal(kind.name)} THEN "
+        + records(
+            {"measurement": literal(measure.name), "value": sole_value(quote(measure.name))}
+            for measure in kind.measures
+            if measure.numeric
+        )
+        for kind in kinds
+    )
     points = (
-        facts.where("value_double IS NOT NULL").groupBy(*series, "event_ts").agg(*exprs(sole_value))
+        readings.groupBy(*SENSOR, "event_ts")
+        .agg(*exprs(f"CASE kind {per_kind} END AS measured"))
+        .selectExpr(*SENSOR, "event_ts", "inline(measured)")
     )
-    return value_runs(points, series, "event_ts", "value", min_length).selectExpr(
-        *("measurement", "sensor_id", "run_start", "run_end"),
+    runs = value_runs(points, ("sensor_id", "measurement", "kind"), "event_ts", "value", min_length)
+    return attach_components(runs, sensors).selectExpr(
+        "measurement", "sensor_id", "run_start", "run_end",
         "run_length AS time_count",
         "run_value AS stuck_value",
         "component_key",

@@ -27,7 +27,7 @@ def block_number(instant: str, length: timedelta) -> str:
 
 
 def _within_block(keys: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {', '.join(keys)}, _block ORDER BY {order}"
+    return f"PARTITION BY _block, {', '.join(keys)} ORDER BY {order}"
 
 
 def _across_edges(keys: Sequence[str], order: str) -> str:
@@ -112,29 +112,38 @@ def value_runs(
     Returns the keys, `run_start`, `run_end`, `run_length` and `run_value`. A null value belongs to
     no run and ends the current one. Times must be distinct within a key.
     """
-    inside = _within_block(keys, time)
-    pieces = (
+    inside = f"OVER ({_within_block(keys, time)})"
+    ends = (
         points.selectExpr(*keys, time, f"{value} AS run_value")
         .selectExpr("*", f"{block_number(time, block)} AS _block")
         .selectExpr(
             "*",
-            f"(run_value = lag(run_value) OVER ({inside})) IS NOT TRUE AS _opens_piece",
-            f"lead({time}) OVER ({inside}) IS NULL AS _closes_block",
+            f"row_number() {inside} AS _position",
+            f"(run_value = lag(run_value) {inside}) IS NOT TRUE AS _opens",
+            f"(run_value = lead(run_value) {inside}) IS NOT TRUE AS _closes",
+            f"lead({time}) {inside} IS NULL AS _closes_block",
         )
-        .selectExpr("*", f"count_if(_opens_piece) OVER ({inside}) AS _piece")
-        .groupBy(*keys, "_block", "_piece", "run_value")
-        .agg(
-            *exprs(
-                f"min({time}) AS run_start",
-                f"max({time}) AS run_end",
-                "count(*) AS run_length",
-                "IF(_piece = 1 OR bool_or(_closes_block), NULL, _block) AS _inner_block",
-            )
+        .where("_opens OR _closes")
+        .where(f"_opens != _closes OR _position = 1 OR _closes_block OR {min_length} <= 1")
+    )
+    # Only the first and last point of each piece of a run are left, and become one row.
+    pieces = (
+        ends.selectExpr(
+            "*",
+            f"IF(_opens, {time}, lag({time}) {inside}) AS run_start",
+            f"IF(_opens, _position, lag(_position) {inside}) AS _start_position",
+        )
+        .where("_closes")
+        .selectExpr(
+            *keys, "run_value", "run_start", "_start_position",
+            f"{time} AS run_end",
+            "_position - _start_position + 1 AS run_length",
+            "IF(_start_position = 1 OR _closes_block, NULL, _block) AS _inner_block",
         )
         .where(f"_inner_block IS NULL OR run_length >= {min_length}")
     )
     across = _across_edges(keys, "run_start")
-    continues = f"_piece = 1 AND run_value = lag(run_value) OVER ({across})"
+    continues = f"_start_position = 1 AND run_value = lag(run_value) OVER ({across})"
     return (
         pieces.selectExpr("*", f"({continues}) IS NOT TRUE AS _opens_run")
         .selectExpr("*", f"count_if(_opens_run) OVER ({across}) AS _run")
@@ -176,6 +185,7 @@ def merge_spans(
             .selectExpr("*", f"count_if(_opens) OVER ({in_order}) AS _chain")
             .groupBy(*keys, scope, "_chain")
             .agg(*merged)
+            .drop("_chain")
         )
 
     # Spans that start within one gap-wide slot always join, so they are combined before shuffling.
@@ -185,12 +195,12 @@ def merge_spans(
     # A span appears in every block that it reaches into, but counts only in the first.
     first_block, last_block = block_number(start, block), block_number(end, block)
     by_block = slots.selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS _block")
-    counted_once = {column: F.expr(f"IF(_block = {first_block}, {column}, NULL)") for column in totals}
+    counted_once = {name: F.expr(f"IF(_block = {first_block}, {name}, NULL)") for name in totals}
     pieces = chain(by_block.withColumns(counted_once), "_block")
 
     near_edge = (
         f"unix_micros({start}) - {micros(gap)} < _block * {micros(block)} "
         f"OR unix_micros({end}) + {micros(gap)} >= (_block + 1) * {micros(block)}"
     )
-    pieces = pieces.selectExpr("* EXCEPT (_chain)", f"IF({near_edge}, NULL, _block) AS _inner_block")
+    pieces = pieces.selectExpr("*", f"IF({near_edge}, NULL, _block) AS _inner_block")
     return chain(pieces, "_inner_block").selectExpr(*keys, start, end, *totals)

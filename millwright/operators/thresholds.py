@@ -93,6 +93,7 @@ def calibrate_limits(
     def days_where(test: str) -> str:
         return f"aggregate(cells, 0L, (total, cell) -> total + IF({test}, cell.count, 0))"
 
+    f1 = "try_divide(2 * true_alerts, 2 * true_alerts + false_alerts + missed)"
     best_first = "ORDER BY f1 DESC, temp_limit DESC, vibration_limit DESC"
     return (
         histogram.selectExpr("cells", f"inline({grid})")
@@ -103,9 +104,6 @@ def calibrate_limits(
             f"{days_where(f'{alerts} AND cell.label = 0')} AS false_alerts",
             f"{days_where(f'NOT {alerts} AND cell.label = 1')} AS missed",
         )
-        .selectExpr(
-            "*",
-            "coalesce(try_divide(2 * true_alerts, 2 * true_alerts + false_alerts + missed), 0) AS f1",
-        )
+        .selectExpr("*", f"coalesce({f1}, 0) AS f1")
         .selectExpr("*", f"row_number() OVER ({best_first}) = 1 AS chosen")
     )

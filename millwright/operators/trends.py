@@ -165,7 +165,7 @@ def forecast_next_day(health: DataFrame, history_days: int = 7, min_days: int =
         f"max(day_mean) OVER ({by_day} 1 FOLLOWING AND 1 FOLLOWING) AS actual",
     )
     return fitted.selectExpr(
-        *("component_key", "event_day", "day_mean", "days_used"),
+        "component_key", "event_day", "day_mean", "days_used",
         f"{snapped('slope')} AS slope_per_day",
         f"{snapped('mean_value + slope * (day + 1 - mean_day)')} AS forecast",
         "actual",

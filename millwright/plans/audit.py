@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.sql import literal
+from millwright.functions.sql import exprs, literal
 from millwright.kinds import STANDARD_KINDS, SensorKind
 from millwright.operators.conform import combine_registries, sensor_map
 from millwright.operators.expectations import observe_expectations
 from millwright.operators.reconciliation import Layers, model_checks, reconcile
-from millwright.session import concurrently
+from millwright.session import together
 from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
 from millwright.sources.table import Table, in_batch
@@ -44,6 +45,17 @@ def expecting(
         lake.expectation_metrics.append(counts, batch)
 
 
+def expectation_totals(lake: Lake) -> DataFrame:
+    """The recorded metrics per table and expectation, added up over the table's batches."""
+    totals = (f"sum({count}) AS {count}" for count in ("rows_checked", "passed", "failed"))
+    return (
+        lake.expectation_metrics.read()
+        .groupBy("table_name", "expectation")
+        .agg(*exprs(*totals))
+        .selectExpr("*", "try_divide(passed, rows_checked) AS pass_rate")
+    )
+
+
 def stored_layers(lake: Lake, kinds: Sequence[SensorKind] = STANDARD_KINDS) -> Layers:
     """The layers as the lake holds them."""
     registry = combine_registries({kind: lake.bronze(kind.registry).read() for kind in kinds})
@@ -62,15 +74,13 @@ def audit_layers(lake: Lake, layers: Layers, strict: bool = False) -> DataFrame:
 
     Findings are logged as an error, or with `strict` raised.
     """
-    reports = {
-        lake.table("audit", "layer_reconciliation", "Rows per source file in each layer."): (
-            reconcile(layers)
-        ),
-        lake.table("audit", "model_checks", "Key and reference tests of the silver tables."): (
-            model_checks(layers.dimension, layers.facts, layers.kinds)
-        ),
-    }
-    counts, checks = concurrently(lake.spark, lambda table: store(table, reports[table]), reports)
+    counts_table = lake.table("audit", "layer_reconciliation", "Rows per file in each layer.")
+    checks_table = lake.table("audit", "model_checks", "Tests of the silver tables' keys.")
+    counts, checks = together(
+        lake.spark,
+        partial(store, counts_table, reconcile(layers)),
+        partial(store, checks_table, model_checks(layers)),
+    )
     findings = [
         f"{check.expectation} fails {check.failed} time(s)"
         for check in checks.where("failed > 0").collect()

@@ -11,9 +11,10 @@ from millwright.functions.sql import exprs, literal
 from millwright.functions.statistics import snapped
 from millwright.operators.anomalies import BASELINE_SIGNALS
 from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
-from millwright.session import together
+from millwright.session import concurrently, together
+from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
-from millwright.sources.merge import fold, merged_steps
+from millwright.sources.merge import fold, merged_steps, pending_in_order
 
 _BASELINE = [f"{part}_{signal}" for signal in BASELINE_SIGNALS for part in ("mean", "std")]
 _CHANGES = ("inserted_minutes", "updated_minutes")
@@ -44,17 +45,15 @@ class IncrementalGold:
         before that one can be repeated. When catching up on several dates, one date's baselines
         are updated while the next one's minutes are merged.
         """
-        done = merged_steps(self.baselines)
-        dates = sorted(set(deliveries) - set(done))
-        if dates and done and dates[0] < max(done):
-            raise ValueError(f"{dates[0]} comes after the later date {max(done)} was merged")
-        pending = []
-        for date in dates:
-            together(self._spark, partial(self._merge_minutes, date, deliveries[date]), *pending)
-            pending = [partial(self._update_baselines, date)]
-        together(self._spark, *pending)
+        unfinished = []
+        for date in pending_in_order(self.baselines, deliveries):
+            together(self._spark, partial(self._merge_minutes, date, deliveries[date]), *unfinished)
+            unfinished = [partial(self._update_baselines, date)]
+        together(self._spark, *unfinished)
+        concurrently(self._spark, publish, [self.minutes, self.history, self.baselines])
 
     def _merge_minutes(self, ingest_date: str, mapped: DataFrame) -> None:
+        # After a crash the minutes may be a date ahead; this date's days were logged before that.
         if any(step > ingest_date for step in merged_steps(self.minutes)):
             return
         date = literal(ingest_date)

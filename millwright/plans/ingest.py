@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.contracts import LINEAGE, Contract
-from millwright.session import concurrently
+from millwright.session import concurrently, setting
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
 from millwright.sources.landing import ALL_DATES, LandingFeed, resolve_ingest_date
@@ -25,6 +25,7 @@ RELOAD_BATCH = "reload"
 MIN_BYTES_PER_TASK = 4 * 2**20
 
 _HEADER_NAME = "header_name"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def added_columns(raw: Table, contract: Contract) -> dict[str, str]:
@@ -89,8 +90,11 @@ def ingest_feed(raw: Table, feed: LandingFeed, ingest_date: str | None = None) -
 
 def run_ingest(lake: Lake, feeds: Iterable[LandingFeed], ingest_date: str | None = None) -> None:
     """Load all feeds side by side, each with its own progress, and wait for every one."""
-    folder = resolve_ingest_date(ingest_date)
-    concurrently(lake.spark, lambda feed: ingest_feed(lake.raw(feed.contract), feed, folder), feeds)
+    spark, folder = lake.spark, resolve_ingest_date(ingest_date)
+    # By default Spark looks up each file of a batch in a task of its own, which for small files
+    # takes longer than loading them.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        concurrently(spark, lambda feed: ingest_feed(lake.raw(feed.contract), feed, folder), feeds)
 
 
 def reload_date(lake: Lake, feeds: Iterable[LandingFeed], ingest_date: str) -> None:

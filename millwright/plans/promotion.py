@@ -22,7 +22,7 @@ def promote_landing(
     ingest_date: str | None = ALL_DATES,
     fail_on_missing_column: bool = False,
 ) -> DataFrame:
-    """Rebuild `<feed>_promoted` and `<feed>_rejected` from landing files; return each row's outcome.
+    """Rebuild `<feed>_promoted` and `<feed>_rejected`, and return each landed row's outcome.
 
     Promoted rows keep only their declared columns, typed, and lineage, which includes the names of
     the columns that were dropped. Rejected rows stay as they were sent. With

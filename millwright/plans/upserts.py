@@ -1,12 +1,13 @@
 """Silver tables kept current one ingest date at a time, instead of being rebuilt.
 
-Each date is merged exactly once: handing in a finished date again does nothing, and one that was
-interrupted can simply be handed in again.
+Each job's `merge` takes `deliveries`, the complete rows of one or more ingest dates by date. A date
+is merged exactly once: handing in a finished date again does nothing, and one that was interrupted
+can simply be handed in again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +22,9 @@ from millwright.operators.conform import (
     to_long,
 )
 from millwright.session import persisted
+from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
-from millwright.sources.merge import begin_merge, commit_first, commit_merge, fold, has_merges
+from millwright.sources.merge import commit_first, commit_merge, fold, has_merges, pending_in_order
 from millwright.sources.table import BATCH
 
 WAITING = "waiting"
@@ -47,9 +49,14 @@ class UniqueReadings:
         values = [quote(name) for name in contract.column_names if name not in not_compared]
         self._precedence = ("_ingest_ts", "event_ts", *values)
 
-    def merge(self, ingest_date: str, valid: DataFrame) -> None:
-        """Merge that date's valid readings. Dates may come in any order."""
-        deliveries = valid.selectExpr(
+    def merge(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Merge each date's valid readings. Dates may come in any order."""
+        for ingest_date, valid in deliveries.items():
+            self._merge_date(ingest_date, valid)
+        publish(self.table)
+
+    def _merge_date(self, ingest_date: str, valid: DataFrame) -> None:
+        versions = valid.selectExpr(
             *self._key,
             *self._precedence,
             "_ingest_ts AS first_ingest_ts",
@@ -61,7 +68,7 @@ class UniqueReadings:
             known = self.table.read().join(arrivals.select(self._key).distinct(), self._key)
             return sorted({ingest_date, *self.table.partitions_of(known)})
 
-        fold(self.table, ingest_date, deliveries, self._latest, touched)
+        fold(self.table, ingest_date, versions, self._latest, touched)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         merged = versions.groupBy(*self._key).agg(
@@ -91,15 +98,17 @@ class TrackedDimension:
         self._kinds = kinds
         self._winners = [f"current_{kind.name}" for kind in kinds]
 
-    def merge(self, ingest_date: str, registry: DataFrame) -> None:
-        """Apply that date's registry rows. Dates must come in ascending order."""
-        arrivals = current_sensors(registry, self._kinds).selectExpr(
-            "*",
-            f"{literal(ingest_date)} AS first_seen",
-            f"{literal(ingest_date)} AS last_changed",
-            "0L AS versions",
-        )
-        fold(self.table, ingest_date, arrivals, self._apply)
+    def merge(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Apply each date's registry rows, in ascending order."""
+        for ingest_date in pending_in_order(self.table, deliveries):
+            arrivals = current_sensors(deliveries[ingest_date], self._kinds).selectExpr(
+                "*",
+                f"{literal(ingest_date)} AS first_seen",
+                f"{literal(ingest_date)} AS last_changed",
+                "0L AS versions",
+            )
+            fold(self.table, ingest_date, arrivals, self._apply)
+        publish(self.table)
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         """Reduce a path's stored row and its arriving one, which has no version yet, to one."""
@@ -129,7 +138,7 @@ class TrackedDimension:
 
 
 class HoldingFacts:
-    """A long fact that holds readings back until their sensor is registered, instead of dropping them.
+    """A long fact that keeps the readings of unknown sensors back until they are registered.
 
     `held` has one partition of the readings still waiting, and one per date of those released.
     """
@@ -149,13 +158,17 @@ class HoldingFacts:
         )
         self._kinds = kinds
 
-    def merge(self, ingest_date: str, readings: DataFrame, registry: DataFrame) -> None:
-        """Map that date's readings and all waiting ones. Dates must come in ascending order.
+    def merge(self, deliveries: Mapping[str, DataFrame], registry: DataFrame) -> None:
+        """Map each date's readings, and all that are waiting then, in ascending order.
 
-        Only the rows of `registry` that were ingested up to that date are used.
+        Each date sees only the rows of `registry` that were ingested up to it.
         """
-        if not begin_merge(self.held, ingest_date):
-            return
+        for ingest_date in pending_in_order(self.held, deliveries):
+            self._merge_date(ingest_date, deliveries[ingest_date], registry)
+        publish(self.facts)
+        publish(self.held)
+
+    def _merge_date(self, ingest_date: str, readings: DataFrame, registry: DataFrame) -> None:
         candidates = readings.selectExpr("*", "false AS waited")
         started = has_merges(self.held)
         if started:

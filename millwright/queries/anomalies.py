@@ -59,7 +59,8 @@ def peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Each baseline against the rest of its machine, revealing components that always run high."""
     telemetry = Telemetry(spark, folder, NUMERIC_KINDS)
     baselines = component_baselines(telemetry.minutes)
-    return compare_with_peers(materialize(describe_components(baselines, telemetry.dimension, ["path"])))
+    located = describe_components(baselines, telemetry.dimension, ["path"])
+    return compare_with_peers(materialize(located))
 
 
 def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

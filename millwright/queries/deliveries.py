@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.contracts import LINEAGE
 from millwright.functions.sql import literal
 from millwright.kinds import STANDARD_KINDS
 from millwright.operators.deliveries import (
@@ -40,7 +41,7 @@ def missing_deliveries(
     """The expected daily drops that never arrived, per feed and gateway."""
     snapshot = Snapshot(spark, folder)
     deliveries = union_all(
-        snapshot.raw(feed).selectExpr(f"{literal(feed.name)} AS feed", "_source_file", "_ingest_date")
+        snapshot.raw(feed).selectExpr(f"{literal(feed.name)} AS feed", *LINEAGE)
         for feed in (kind.readings for kind in STANDARD_KINDS)
     )
     return missed_drops(deliveries, first_day, last_day)

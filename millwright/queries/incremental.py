@@ -19,41 +19,35 @@ _BY_DATE = ("_ingest_date",)
 _NO_DATE = "00000000"
 
 
-def _ingest_dates(*inputs: DataFrame) -> list[str]:
-    dates = union_all(rows.select(*_BY_DATE) for rows in inputs).distinct()
-    return sorted(date for (date,) in dates.collect()) or [_NO_DATE]
-
-
-def _delivered_on(rows: DataFrame, ingest_date: str) -> DataFrame:
-    return rows.where(f"_ingest_date = {literal(ingest_date)}")
+def _deliveries(rows: DataFrame, *also_dated: DataFrame) -> dict[str, DataFrame]:
+    """`rows` by ingest date, for every date that occurs in them or in `also_dated`."""
+    dated = union_all(frame.select(*_BY_DATE) for frame in (rows, *also_dated))
+    dates = sorted(date for (date,) in dated.distinct().collect()) or [_NO_DATE]
+    return {date: rows.where(f"_ingest_date = {literal(date)}") for date in dates}
 
 
 def readings_upsert_by_uid(spark: SparkSession, folder: str) -> DataFrame:
     """Vibration readings merged by uid, so that resends collapse and corrections win."""
-    columns = ("uid", "sensor_id", "event_ts", "acceleration", "velocity", "peak_to_peak", "_ingest_ts")
+    feed = VIBRATION.readings
+    columns = (*feed.parsed_names(feed.column_names), "_ingest_ts")
     valid = Telemetry(spark, folder, [VIBRATION]).valid[VIBRATION]
-    valid = materialize(valid.selectExpr(*columns, *_BY_DATE), _BY_DATE)
-    unique = UniqueReadings(Lake.temporary(spark), VIBRATION.readings)
-    for ingest_date in _ingest_dates(valid):
-        unique.merge(ingest_date, _delivered_on(valid, ingest_date))
+    unique = UniqueReadings(Lake.temporary(spark), feed)
+    unique.merge(_deliveries(materialize(valid.selectExpr(*columns, *_BY_DATE), _BY_DATE)))
     return unique.table.read().selectExpr(*columns, "first_ingest_ts", "deliveries")
 
 
 def dim_component_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension merged from each day's registry rows, with when each component changed."""
-    registry = materialize(Telemetry(spark, folder).registry)
     dimension = TrackedDimension(Lake.temporary(spark))
-    for ingest_date in _ingest_dates(registry):
-        dimension.merge(ingest_date, _delivered_on(registry, ingest_date))
+    dimension.merge(_deliveries(materialize(Telemetry(spark, folder).registry)))
     return dimension.read()
 
 
 def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest date and component: the minutes inserted and revised, and the baseline after."""
     mapped = Telemetry(spark, folder).mapped.drop("kind", "uid", "sensor_id", "_source_file")
-    mapped = materialize(mapped, _BY_DATE)
     gold = IncrementalGold(Lake.temporary(spark))
-    gold.merge({date: _delivered_on(mapped, date) for date in _ingest_dates(mapped)})
+    gold.merge(_deliveries(materialize(mapped, _BY_DATE)))
     return gold.history.read().selectExpr("_ingest_date", "* EXCEPT (_ingest_date)")
 
 
@@ -62,8 +56,7 @@ def late_registration_repair(spark: SparkSession, folder: str) -> DataFrame:
     telemetry = Telemetry(spark, folder)
     readings, registry = materialize(telemetry.readings, _BY_DATE), materialize(telemetry.registry)
     facts = HoldingFacts(Lake.temporary(spark))
-    for ingest_date in _ingest_dates(readings, registry):
-        facts.merge(ingest_date, _delivered_on(readings, ingest_date), registry)
+    facts.merge(_deliveries(readings, registry), registry)
     return facts.released().selectExpr(
         "kind", "uid", "sensor_id", "event_ts", "_ingest_date", "released_on", "component_key"
     )

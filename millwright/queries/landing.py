@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.kinds import STANDARD_KINDS, VIBRATION, SensorKind
+from millwright.contracts import Contract
+from millwright.kinds import STANDARD_FEEDS, STANDARD_KINDS, VIBRATION, SensorKind
 from millwright.operators.conform import combine_readings, combine_registries
 from millwright.operators.drift import added_column_fill, header_drift, loaded_files, rescued_values
 from millwright.operators.joins import union_all
 from millwright.plans.bronze import run_bronze
 from millwright.plans.daily import DailyJob
-from millwright.plans.ingest import added_columns, import_history, ingest_feed, run_ingest
+from millwright.plans.ingest import added_columns, import_history, run_ingest
 from millwright.plans.promotion import promote_landing
 from millwright.plans.silver import build_facts
 from millwright.session import concurrently
@@ -24,9 +25,8 @@ from millwright.sources.table import BATCH
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Maintenance advice after taking all landing files, on top of the raw history, to gold."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
-    job = DailyJob(lake, snapshot.restored_landing(), snapshot.contract_documents())
-    feeds = [feed for kind in job.kinds for feed in (kind.readings, kind.registry)]
-    concurrently(spark, lambda feed: import_history(lake, feed, snapshot.raw(feed)), feeds)
+    job = DailyJob(lake, snapshot.restored_landing(), snapshot.contract_documents(), STANDARD_KINDS)
+    concurrently(spark, lambda feed: import_history(lake, feed, snapshot.raw(feed)), STANDARD_FEEDS)
     return job.run(ALL_DATES)
 
 
@@ -54,17 +54,18 @@ def ingest_one_day(
 def raw_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landing folders in turn to the raw readings, and show how new columns fill."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
-    feeds = snapshot.restored_feeds()
-
-    def evolve(kind: SensorKind) -> DataFrame:
-        feed = feeds[kind.readings.name]
-        contract, raw = feed.contract, lake.raw(feed.contract)
-        import_history(lake, contract, snapshot.raw(contract))
-        for ingest_date in feed.folders():
-            ingest_feed(raw, feed, ingest_date)
+    restored = snapshot.restored_feeds()
+    feeds = [restored[kind.readings.name] for kind in STANDARD_KINDS]
+    contracts = [feed.contract for feed in feeds]
+    concurrently(spark, lambda feed: import_history(lake, feed, snapshot.raw(feed)), contracts)
+    for ingest_date in feeds[0].folders():
+        run_ingest(lake, feeds, ingest_date)
+
+    def fill(contract: Contract) -> DataFrame:
+        raw = lake.raw(contract)
         return added_column_fill(raw.read(), contract, added_columns(raw, contract))
 
-    return union_all(concurrently(spark, evolve, STANDARD_KINDS))
+    return union_all(map(fill, contracts))
 
 
 def rescued_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def rescued_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landing file's header against its contract: additive or breaking changes, stray files."""
+    """Each landing file's header against its contract, to catch changes and stray files."""
     snapshot = Snapshot(spark, folder)
     return header_drift(first_lines(snapshot.landing_archive()), snapshot.contracts.values())
 

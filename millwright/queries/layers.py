@@ -21,7 +21,7 @@ from millwright.operators.anomalies import (
     top_components,
 )
 from millwright.operators.conform import describe_components
-from millwright.operators.health import BUCKET, HEALTH_COLUMNS, latest_minutes
+from millwright.operators.health import HEALTH_COLUMNS, latest_minutes
 from millwright.operators.joins import union_all
 from millwright.operators.validation import reading_checks
 from millwright.plans.bronze import build_readings, build_registry
@@ -55,7 +55,7 @@ def _routed_readings(spark: SparkSession, folder: str, kind: SensorKind) -> Data
     lake, feed = Lake.temporary(spark), kind.readings
     build_readings(lake, feed, Snapshot(spark, folder).stream(feed))
     columns = (
-        *("event_ts" if column == feed.time_column else column.name for column in feed.columns),
+        *feed.parsed_names(feed.column_names),
         *(entry.name for entry in feed.computed),
         *(check.flag for check in reading_checks(feed)),
         "_quarantine_reason",

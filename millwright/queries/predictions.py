@@ -47,7 +47,8 @@ def fault_cause_model(
     minutes, breakdowns = _history(Telemetry(spark, folder))
     cases = materialize(cause_cases(materialize(minutes), breakdowns))
     is_later = f"{utc_day('opened_at')} >= {literal(predict_from)}"
-    training, later = cases.where(f"NOT {is_later} AND fault_cause IS NOT NULL"), cases.where(is_later)
+    training = cases.where(f"NOT {is_later} AND fault_cause IS NOT NULL")
+    later = cases.where(is_later)
     if training.isEmpty():
         predicted = later.selectExpr("*", "string(NULL) AS predicted_cause")
     else:

@@ -2,74 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.contracts import Contract
 from millwright.functions.sql import literal
-from millwright.kinds import STANDARD_KINDS, SensorKind
-from millwright.operators.conform import attach_components, combine_readings, to_long
+from millwright.kinds import STANDARD_FEEDS, STANDARD_KINDS, SensorKind
 from millwright.operators.expectations import (
     REGISTRY_EXPECTATIONS,
     expectation_metrics,
     reading_expectations,
 )
 from millwright.operators.joins import union_all
-from millwright.operators.keys import resent_records, simultaneous_readings
+from millwright.operators.keys import resent_records, shared_natural_keys
 from millwright.operators.quarantine import reason_summary, review_sample
 from millwright.operators.reconciliation import Layers
-from millwright.operators.validation import quarantined_rows, valid_rows
-from millwright.plans.audit import audit_layers
+from millwright.operators.validation import quarantined_rows
+from millwright.plans.audit import audit_layers, expectation_totals
 from millwright.plans.bronze import build_readings, release_repaired, released_readings
+from millwright.plans.gold import refresh_health
+from millwright.plans.silver import build_facts, store_dimension
 from millwright.queries.telemetry import Telemetry
 from millwright.session import concurrently
 from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
-from millwright.sources.scratch import materialize
 from millwright.sources.snapshot import Snapshot
 
 
 def bronze_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Pass and fail counts of every bronze expectation, measured before the quarantine split."""
     telemetry = Telemetry(spark, folder)
-    subjects = [
-        *((k.readings, rows, reading_expectations(k.readings)) for k, rows in telemetry.checked.items()),
-        *((k.registry, rows, REGISTRY_EXPECTATIONS) for k, rows in telemetry.registries.items()),
+
+    def metrics(feed: Contract, rows: DataFrame, expectations: Mapping[str, str]) -> DataFrame:
+        counts = expectation_metrics(rows, expectations)
+        return counts.selectExpr(f"{literal(feed.name)} AS feed", "*")
+
+    readings = [
+        metrics(kind.readings, rows, reading_expectations(kind.readings))
+        for kind, rows in telemetry.checked.items()
     ]
-    metrics = union_all(
-        expectation_metrics(rows, expectations).selectExpr(f"{literal(feed.name)} AS feed", "*")
-        for feed, rows, expectations in subjects
+    registries = [
+        metrics(kind.registry, rows, REGISTRY_EXPECTATIONS)
+        for kind, rows in telemetry.registries.items()
+    ]
+    table = Lake.temporary(spark).table(
+        "audit", "feed_expectations", "Pass and fail counts over each whole raw table."
     )
-    comment = "Pass and fail counts over each whole raw table."
-    return store(Lake.temporary(spark).table("audit", "feed_expectations", comment), metrics)
+    return store(table, union_all([*readings, *registries]))
+
+
+def model_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The pass and fail counts recorded while building the dimension, fact and minute tables."""
+    lake, telemetry = Lake.temporary(spark), Telemetry(spark, folder, streaming=True)
+    store_dimension(lake, telemetry.registry)
+    build_facts(lake, telemetry.readings, telemetry.registry)
+    refresh_health(lake)
+    return expectation_totals(lake)
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Record ids that arrived more than once, telling plain resends from conflicting versions."""
-    feeds = [feed for kind in STANDARD_KINDS for feed in (kind.readings, kind.registry)]
-    return union_all(
-        resent_records(raw, feed.primary_key).selectExpr(f"{literal(feed.name)} AS feed", "*")
-        for feed, raw in Snapshot(spark, folder).raw_as_stored(feeds)
+    records = union_all(
+        raw.selectExpr(f"{literal(feed.name)} AS feed", "*")
+        for feed, raw in Snapshot(spark, folder).raw_as_stored(STANDARD_FEEDS)
     )
+    return resent_records(records, ("feed", "uid"))
 
 
 def natural_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that share their sensor and instant."""
-    columns = ("sensor_id", "event_ts", "uid", "_source_file")
-    return simultaneous_readings(Telemetry(spark, folder).all_feeds(*columns))
+    checked = Telemetry(spark, folder).checked
+    return union_all(shared_natural_keys(rows, kind.readings) for kind, rows in checked.items())
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file, its rows in each layer. Imbalances and model faults are logged."""
     telemetry = Telemetry(spark, folder)
-    *checked, sensors = concurrently(spark, materialize, [*telemetry.checked.values(), telemetry.sensors])
-    bronze = dict(zip(telemetry.kinds, checked))
-    valid = {kind: valid_rows(rows) for kind, rows in bronze.items()}
     layers = Layers(
-        raw={kind: telemetry.snapshot.raw(kind.readings) for kind in bronze},
-        valid=valid,
-        quarantined={kind: quarantined_rows(rows) for kind, rows in bronze.items()},
-        sensors=sensors,
+        raw={kind: telemetry.snapshot.raw(kind.readings) for kind in telemetry.kinds},
+        valid=telemetry.valid,
+        quarantined={kind: quarantined_rows(rows) for kind, rows in telemetry.checked.items()},
+        sensors=telemetry.sensors,
         dimension=telemetry.dimension,
-        facts=to_long(attach_components(combine_readings(valid), sensors)),
+        facts=telemetry.facts,
     )
     return audit_layers(Lake.temporary(spark), layers).drop("balanced")
 
@@ -99,6 +115,6 @@ def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
         return released_readings(lake, feed).selectExpr(f"{literal(feed.name)} AS feed", "*")
 
     return union_all(concurrently(spark, repair, STANDARD_KINDS)).selectExpr(
-        *("feed", "uid", "sensor_id", "event_ts", "status", "hertz", "degrees", "unit"),
-        *("acceleration", "velocity", "peak_to_peak", "_source_file"),
+        "feed", "uid", "sensor_id", "event_ts", "status", "hertz", "degrees", "unit",
+        "acceleration", "velocity", "peak_to_peak", "_source_file",
     )

@@ -33,12 +33,14 @@ def sensor_freshness(
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The periods of more than a day in which a sensor sent nothing valid."""
-    return gaps_in_reporting(Telemetry(spark, folder).all_feeds("sensor_id", "event_ts", "_is_valid"))
+    checked = Telemetry(spark, folder).all_feeds("sensor_id", "event_ts", "_is_valid")
+    return gaps_in_reporting(checked)
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors frozen on one value, which pass the range checks but flatten baselines."""
-    return frozen_runs(Telemetry(spark, folder, NUMERIC_KINDS).facts)
+    telemetry = Telemetry(spark, folder, NUMERIC_KINDS)
+    return frozen_runs(telemetry.readings, telemetry.sensors, telemetry.kinds)
 
 
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,9 @@ class Telemetry:
     @cached_property
     def checked(self) -> dict[SensorKind, DataFrame]:
         """Every raw reading with its flags."""
-        return {kind: check_readings(self._read(kind.readings), kind.readings) for kind in self.kinds}
+        return {
+            kind: check_readings(self._read(kind.readings), kind.readings) for kind in self.kinds
+        }
 
     @cached_property
     def valid(self) -> dict[SensorKind, DataFrame]:
@@ -117,5 +119,5 @@ def for_each_contracted_table(
 ) -> DataFrame:
     """`report(raw table, contract)` for every contract of the snapshot that has a raw table."""
     snapshot = Snapshot(spark, folder)
-    tables = snapshot.raw_as_stored(list(snapshot.contracts.values()))
+    tables = snapshot.raw_as_stored(snapshot.contracts.values())
     return union_all(report(raw, contract) for contract, raw in tables)

@@ -52,6 +52,20 @@ def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     return concurrently(spark, lambda job: job(), jobs)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one session setting for the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the block. Lineage is kept, so a lost executor only costs recomputation."""

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructField
 from millwright.functions.sql import literal, quote
 from millwright.sources.table import Table
 
+_OWN_LOCATION = "millwright.location"
+
 
 def catalog_name(schema_name: str, table_name: str) -> str:
     return f"{quote(schema_name)}.{quote(table_name)}"
@@ -38,7 +40,7 @@ def publish(table: Table) -> None:
         return
     name = catalog_name(table.schema_name, table.name)
     stored = _column_types(schema)
-    listed = _column_types(spark.table(name).schema) if spark.catalog.tableExists(name) else {}
+    listed = _listed_columns(table, name)
     if not listed.items() <= stored.items():
         spark.sql(f"DROP TABLE {name}")
         listed = {}
@@ -59,6 +61,16 @@ def store(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _listed_columns(table: Table, name: str) -> dict[str, str]:
+    """The columns in the table's catalog entry, if it has one. Others' entries are not touched."""
+    spark = table.spark
+    if not spark.catalog.tableExists(name):
+        return {}
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_OWN_LOCATION}')").first().value != table.data.path:
+        raise ValueError(f"{name} belongs to something else; choose another schema prefix")
+    return _column_types(spark.table(name).schema)
+
+
 def _sync_partitions(table: Table, name: str, is_new: bool) -> None:
     """Add and drop only what changed. `REPAIR TABLE` would list every data file each time."""
 
@@ -83,5 +95,6 @@ def _register(table: Table, name: str, types: Mapping[str, str]) -> None:
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     table.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(types)}) USING parquet {partitioning} "
-        f"COMMENT {literal(table.comment)} LOCATION {literal(table.data.path)}"
+        f"COMMENT {literal(table.comment)} LOCATION {literal(table.data.path)} "
+        f"TBLPROPERTIES ('{_OWN_LOCATION}' = {literal(table.data.path)})"
     )

@@ -14,7 +14,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract
-from millwright.functions.delimited import header_differences, parse_number, split_fields
+from millwright.functions.delimited import (
+    fields_as_written,
+    header_differences,
+    parse_number,
+    split_fields,
+    unquoted,
+)
 from millwright.functions.sql import exprs, literal, literals, quote, records
 from millwright.operators.joins import lookup_join
 from millwright.sources.files import Folder
@@ -75,8 +81,10 @@ class LandingFeed:
 
     def read_lines(self, ingest_date: str | None) -> DataFrame:
         """The files' non-empty lines. A missing folder has none."""
-        folders = [(self._area / name).path for name in self._area.glob(_folder_pattern(ingest_date))]
-        return self._non_empty_lines(self._spark.read.options(**self._options).text(folders))
+        names = self._area.glob(_folder_pattern(ingest_date))
+        folders = [(self._area / name).path for name in names]
+        text = self._spark.read.options(**self._options).text(folders)
+        return _with_fixed_splits(self._non_empty_lines(text))
 
     def stream_lines(self, ingest_date: str | None) -> DataFrame:
         """Like `read_lines`, but each file is delivered once. A file never spans micro-batches."""
@@ -135,14 +143,17 @@ class LandingFeed:
         slots = {name: slot for slot, name in enumerate(columns)}
         numbers = {column.name: slots[column.name] for column in declared if column.lands_as_number}
 
-        positions = (f"int(array_position(header, {literal(c)})) AS at_{n}" for c, n in slots.items())
+        positions = (
+            f"int(array_position(header, {literal(name)})) AS at_{n}" for name, n in slots.items()
+        )
         layouts = headers.selectExpr(
             "* EXCEPT (header)",
             "size(header) AS width",
             "substring_index(_source_file, '/', 1) AS _ingest_date",
             *positions,
         )
-        texts = (f"nullif(get(fields, at_{n} - 1), '') AS text_{n}" for n in slots.values())
+        picked = (f"get(fields, at_{n} - 1) AS field_{n}" for n in slots.values())
+        texts = (f"nullif({unquoted(f'field_{n}')}, '') AS text_{n}" for n in slots.values())
         parsed = (f"{parse_number(f'text_{n}')} AS number_{n}" for n in numbers.values())
         values = (
             f"{'number' if name in numbers else 'text'}_{slots[name]} AS {quote(column)}"
@@ -151,14 +162,15 @@ class LandingFeed:
         return (
             lookup_join(_numbered(lines).drop(*_FILE_FACTS), layouts, ["file_uri"])
             .where("line_id != header_id")
-            .selectExpr("*", f"{split_fields('line', self.contract.delimiter)} AS fields")
+            .selectExpr("*", f"{fields_as_written('line', self.contract.delimiter)} AS fields")
+            .selectExpr("*", *picked)
             .selectExpr("*", *texts)
             .selectExpr("*", *parsed)
             .selectExpr(
                 *values,
                 f"{_rescued_data(numbers)} AS _rescued_data",
                 "current_timestamp() AS _ingest_ts",
-                *("_ingest_date", "_source_file", *_FILE_FACTS),
+                "_ingest_date", "_source_file", *_FILE_FACTS,
                 "added_columns AS _added_columns",
                 "missing_columns AS _missing_columns",
             )
@@ -172,8 +184,18 @@ def landing_feeds(
     return {name: LandingFeed(spark, landing, contracts[name], contracts) for name in contracts}
 
 
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """Plan the scan once, as Spark does for a micro-batch.
+
+    Otherwise each pass would size its splits by the executors alive at that moment, and the line
+    ids of the header pass might not be those of the data pass.
+    """
+    spark, planned = lines.sparkSession, lines._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Ids that rise within a split. The same scan gives the same ids, also in a rerun task."""
+    """Ids that rise within a split. The same splits give the same ids, also in a rerun task."""
     return lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
 
 
@@ -181,8 +203,8 @@ def _rescued_data(numbers: Mapping[str, int]) -> str:
     misfits = {name: f"IF(number_{n} IS NULL, text_{n}, NULL)" for name, n in numbers.items()}
     not_numbers = records({"name": literal(name), "text": text} for name, text in misfits.items())
     surplus = (
-        "transform(fields, (text, at) -> "
-        "struct(concat('_c', at) AS name, IF(at >= width, text, NULL) AS text))"
+        "transform(fields, (field, at) -> "
+        f"struct(concat('_c', at) AS name, IF(at >= width, {unquoted('field')}, NULL) AS text))"
     )
     entries = f"filter(concat({not_numbers}, {surplus}), entry -> entry.text != '')"
     suspect = " OR ".join(["size(fields) > width", *(f"{t} IS NOT NULL" for t in misfits.values())])

@@ -9,7 +9,7 @@ merge has a `step` name, such as a batch number or an ingest date, and a finishe
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -53,6 +53,15 @@ def merged_steps(table: Table) -> list[str]:
     return [unquote(name.removeprefix("step-")) for name in (table.state / "merged").names()]
 
 
+def pending_in_order(table: Table, steps: Iterable[str]) -> list[str]:
+    """The `steps` still to be merged, ascending. Refuses to go back behind a finished one."""
+    done = merged_steps(table)
+    pending = sorted(set(steps) - set(done))
+    if pending and done and pending[0] < max(done):
+        raise ValueError(f"{pending[0]} comes after the later date {max(done)} was merged")
+    return pending
+
+
 def has_merges(table: Table) -> bool:
     """Whether any step has been merged. Until then, whatever the table holds is unfinished."""
     return (table.state / "merged").count() > 0

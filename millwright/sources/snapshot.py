@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ class Snapshot:
         # The file source takes a folder or a glob, so the braces let it take a single file too.
         return reader.parquet(self._path(f"{{{feed.name}}}"))
 
-    def raw_as_stored(self, feeds: list[Contract]) -> list[tuple[Contract, DataFrame]]:
+    def raw_as_stored(self, feeds: Iterable[Contract]) -> list[tuple[Contract, DataFrame]]:
         """Those of `feeds` that have a raw table, each with all its columns, declared or not."""
         present = [feed for feed in feeds if self.has_raw(feed)]
         return concurrently(

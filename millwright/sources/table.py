@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from threading import Lock
@@ -23,6 +24,9 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 # Splits a backlog into micro-batches, which bounds what is cached and what a failure costs.
 EVERY_FILE_IN_BATCHES = {**EVERY_FILE, "maxFilesPerTrigger": "20000"}
 
+# The characters that Spark percent-encodes in the names of partition folders.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 _DECLARING = Lock()
 
 
@@ -129,8 +133,8 @@ class Table:
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, whichever batches wrote it before."""
         self.declare(rows.schema)
-        new_folder = self.data / f"{self.partition_by[0]}={value}"
-        self._write(rows, "static", self._partition_folders().get(value, new_folder))
+        escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
+        self._write(rows, "static", self.data / f"{self.partition_by[0]}={escaped}")
 
     def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
         """Make `rows` the content of the partitions `values`, emptying those that get no row."""

@@ -68,7 +68,7 @@ def maintain_sliding_vibration(
     )
 
     def summarize(readings: DataFrame) -> DataFrame:
-        window = F.window("event_ts", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
+        window = F.window("event_ts", *(f"{micros(span)} microseconds" for span in (length, step)))
         terms = readings.withColumn("window", window).selectExpr(
             "component_key",
             "window.start AS window_start",
@@ -104,7 +104,8 @@ def maintain_latest_values(lake: Lake, facts: DataFrame) -> DataFrame:
 
     def combine(candidates: DataFrame) -> DataFrame:
         totals = (f"max(struct({', '.join(precedence)})) AS newest", "sum(readings) AS readings")
-        return candidates.groupBy(*key).agg(*exprs(*totals)).selectExpr(*key, "newest.*", "readings")
+        merged = candidates.groupBy(*key).agg(*exprs(*totals))
+        return merged.selectExpr(*key, "newest.*", "readings")
 
     candidates = facts.selectExpr(*key, *precedence, "1L AS readings")
     return _maintain(table, candidates, lambda rows: rows, combine)
@@ -142,7 +143,12 @@ def maintain_sessions(lake: Lake, mapped: DataFrame, gap: timedelta = 10 * MINUT
         "gold", "activity_sessions", "Periods of continuous reporting.", ("end_day",)
     )
     bounds = ("session_start", "session_end")
-    totals = {"readings": "sum", "sum_speed": "sum", "n_speed": "sum", "max_vibration_velocity": "max"}
+    totals = {
+        "readings": "sum",
+        "sum_speed": "sum",
+        "n_speed": "sum",
+        "max_vibration_velocity": "max",
+    }
 
     def combine(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, ["component_key"], *bounds, gap, totals).selectExpr(

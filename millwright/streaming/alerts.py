@@ -43,7 +43,8 @@ class AnomalyAlerts:
         readings = mapped.selectExpr("component_key", "event_ts", *SCORE_COLUMNS)
         catch_up(readings, self.minutes.checkpoint, self._update)
         if self.alerts.stored_schema() is None:
-            self.alerts.declare(self._alerts(with_event_day(bucket_terms(no_rows(readings)))).schema)
+            no_minutes = with_event_day(bucket_terms(no_rows(readings)))
+            self.alerts.declare(self._alerts(no_minutes).schema)
         publish(self.alerts)
         return self.alerts.read().drop("event_day")
 

@@ -23,8 +23,7 @@ def append_first_seen(lake: Lake, contract: Contract, valid: DataFrame) -> DataF
     table = lake.table(
         "silver", f"{contract.name}_distinct", "Each reading once.", ("event_day", BATCH)
     )
-    clock = contract.time_column.name
-    identity = ["event_ts" if name == clock else quote(name) for name in contract.column_names]
+    identity = [quote(name) for name in contract.parsed_names(contract.column_names)]
     readings = with_event_day(valid.selectExpr(*identity), "event_ts")
 
     def append(rows: DataFrame, batch: int) -> None:

@@ -26,7 +26,10 @@ def catch_up(
     with _STARTING:
         writer = stream.writeStream.foreachBatch(process)
     query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def prepare_target(

@@ -12,10 +12,10 @@ from millwright.operators.health import with_event_day
 from millwright.operators.joins import lookup_join
 from millwright.operators.power import power_states
 from millwright.operators.series import value_runs, with_neighbour
-from millwright.session import persisted
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
 from millwright.sources.merge import begin_merge, commit_first, commit_merge, fold, has_merges
+from millwright.sources.scratch import materialize
 from millwright.streaming.runner import catch_up, no_rows
 
 _STATE = ("sensor_id", "event_ts", "power_state")
@@ -54,28 +54,29 @@ class PowerTransitions:
         fold(self.states, batch, _states(readings), _states)
         if not has_merges(self.runs):
             commit_first(self.runs, batch, _runs(self.states.read()))
-            return
-        earliest = readings.groupBy("sensor_id").agg(*exprs("min(event_ts) AS since"))
-        with persisted(earliest), persisted(self._rederived(earliest)) as fresh:
-            stale = lookup_join(self.runs.read(), earliest, ["sensor_id"]).where("changed_at >= since")
-            days = self.runs.partitions_of(fresh.unionByName(stale.drop("since")))
-            stored = lookup_join(self.runs.read(days), earliest, ["sensor_id"], "left")
-            kept = stored.where("(changed_at >= since) IS NOT TRUE").drop("since")
-            commit_merge(self.runs, batch, kept.unionByName(fresh), days)
-
-    def _rederived(self, earliest: DataFrame) -> DataFrame:
-        """The runs that start at or after each sensor's time in `earliest`."""
-        first_day = min(self.states.partitions_of(with_event_day(earliest, "since")), default=None)
-        recent = [day for day in self.states.partitions() if first_day and day >= first_day]
-        states = lookup_join(self.states.read(recent), earliest, ["sensor_id"])
+        else:
+            self._revise_runs(readings, batch)
+
+    def _revise_runs(self, readings: DataFrame, batch: int) -> None:
+        earliest = materialize(readings.groupBy("sensor_id").agg(*exprs("min(event_ts) AS since")))
+
+        def where(rows: DataFrame, condition: str, how: str = "inner") -> DataFrame:
+            return lookup_join(rows, earliest, ["sensor_id"], how).where(condition).drop("since")
+
+        new_days = self.states.partitions_of(with_event_day(earliest, "since"))
+        recent = [day for day in self.states.partitions() if new_days and day >= new_days[0]]
+        states = where(self.states.read(recent), "event_ts >= since").selectExpr(*_STATE)
         open_runs = (
-            lookup_join(self.runs.read(), earliest, ["sensor_id"])
-            .where("changed_at < since")
+            where(self.runs.read(), "changed_at < since")
             .groupBy("sensor_id")
             .agg(*exprs("max(changed_at)", "max_by(new_state, changed_at)"))
         )
-        runs = _runs(states.where("event_ts >= since").selectExpr(*_STATE).union(open_runs))
-        return lookup_join(runs, earliest, ["sensor_id"]).where("changed_at >= since").drop("since")
+        fresh = materialize(where(_runs(states.union(open_runs)), "changed_at >= since"))
+        stale = where(self.runs.read(), "changed_at >= since")
+
+        days = self.runs.partitions_of(fresh.unionByName(stale))
+        kept = where(self.runs.read(days), "(changed_at >= since) IS NOT TRUE", "left")
+        commit_merge(self.runs, batch, kept.unionByName(fresh), days)
 
 
 def _states(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
+from millwright.queries.sql import with_shared_definitions
+
 
 def run_duckdb(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of `sql` over the Parquet files in `folder`."""
@@ -22,6 +24,11 @@ def run_duckdb(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def select(folder: str | Path, uses: str, sql: str) -> list[tuple]:
+    """The rows of `sql`, which may read the shared definitions named in `uses`."""
+    return run_duckdb(with_shared_definitions(f"-- uses: {uses}\n{sql}"), folder)[1]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, timestamps in UTC without a zone."""
     return [_plain(row) for row in frame.toArrow().to_pylist()]

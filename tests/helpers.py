@@ -52,16 +52,6 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: Any) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 @contextmanager
 def crash_after_writing(table: Table, lose_rows: bool = False) -> Iterator[None]:
     """Expect the block to die right after a write to `table`.

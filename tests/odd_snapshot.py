@@ -31,9 +31,9 @@ PATHS = (
 SENSORS = ("s0", "s1", "s2", "s3", "s4", "s5", "S5", "s6 ", "")
 
 BAD_TIMES = (
-    *(None, "", "11:59", "2025", "1743500000", "31/02/2025 10:00", "3/4/2025 1:05"),
-    *("01/04/2025 10:00:00", "01/04/2025 24:00", "2025-04-01 10:60", "2025-04-01T10:00Z"),
-    *("2025-04-01 10:00\n", " 2025-04-01", "2025-04-01 10:00:00.1234567", "２０２５-04-01"),
+    None, "", "11:59", "2025", "1743500000", "31/02/2025 10:00", "3/4/2025 1:05",
+    "01/04/2025 10:00:00", "01/04/2025 24:00", "2025-04-01 10:60", "2025-04-01T10:00Z",
+    "2025-04-01 10:00\n", " 2025-04-01", "2025-04-01 10:00:00.1234567", "２０２５-04-01",
 )
 ODD_TIMES = ("2000-01-01 00:03", "1969-12-31 23:59:59.5", "2025-04-01", "2025-04-07T00:00:00Z")
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -50.0, 100.0, 300.0, 500.0, 1000.01)
@@ -46,8 +46,8 @@ RESCUED = (
     "[1]",
 )
 INSTALLATION_DATES = (
-    *(None, "unknown", "30/02/2024", "01/01/2024", "2024-01-01", "2025-03-30 later", "2025-03-30x"),
-    *("31/03/2025", "2025-04-02T00:00", "2031-01-01"),
+    None, "unknown", "30/02/2024", "01/01/2024", "2024-01-01", "2025-03-30 later", "2025-03-30x",
+    "31/03/2025", "2025-04-02T00:00", "2031-01-01",
 )
 
 
@@ -147,23 +147,28 @@ def _readings(kind: SensorKind, rng: random.Random) -> list[dict]:
 _SPEED = "uid,sensor_id,event_time,hertz"
 _VIBRATION = "uid,sensor_id,event_time,acceleration,velocity,peak_to_peak"
 _PRESSURE = "uid\tsensor_id\tevent_time\tpressure\tunit"
-_NOT_QUITE_NUMBERS = ("1e3", "+.5", "5.", "NaN", "nan", "-Infinity", "inf", " 1", "1d", "0x1p3", ".")
+_NUMBER_LIKE = ("1e3", "+.5", "5.", "NaN", "nan", "-Infinity", "inf", " 1", "1d", "0x1p3", ".")
 
 LANDING_FILES = {
-    "20250408/speed_readings_gw1.csv": f"﻿\r\n\n{_SPEED}\r\na,s0,2025-04-07,1\r\n\r\n \n{_SPEED}",
+    "20250408/speed_readings_gw1.csv": (
+        f"\ufeff\r\n\n{_SPEED}\r\na,s0,2025-04-07,1\r\n\r\n \n{_SPEED}"
+    ),
     "20250408/speed_readings a+b%20[é].csv": (
         f'{_SPEED}\n"b,""1""",s0,"",\"4,5\",,"x,y",z\nc\nd,s\r0,,,\n,,,\n'
     ),
-    "20250408/speed_readings.csv": _SPEED + "".join(f"\ne,s0,2025-04-07,{n}" for n in _NOT_QUITE_NUMBERS),
+    "20250408/speed_readings.csv": (
+        _SPEED + "".join(f"\ne,s0,2025-04-07,{text}" for text in _NUMBER_LIKE)
+    ),
     "20250408/speed_readings_empty.csv": "",
-    "20250408/speed_readings_blank.csv": "﻿\r\n\n",
+    "20250408/speed_readings_blank.csv": "\ufeff\r\n\n",
     "20250408/speed_readings_only_header.csv": f"{_SPEED},never_filled\n",
     "20250408/Speed_readings.csv": f"{_SPEED}\nf,s0,2025-04-07,1",
     "20250408/speed_readings.csv.tmp": f"{_SPEED}\nf,s0,2025-04-07,1",
     "20250408/_speed_readings.csv": f"{_SPEED}\nf,s0,2025-04-07,1",
     "20250408/pressure_components.csv": (
         "uid\tpath\tinstallation_date\tsensor_id\tname\n"
-        f'p\ta/b\tunknown\tp0\t"{"long, " * 2000}"\np\ta/a\t01/01/2020\tp0\t\np\t\t01/01/2024\tp1\tx\n'
+        f'p\ta/b\tunknown\tp0\t"{"long, " * 2000}"\n'
+        "p\ta/a\t01/01/2020\tp0\t\np\t\t01/01/2024\tp1\tx\n"
     ),
     "20250409/speed_readings_gw1.csv": (
         'hertz,"uid",hertz,event_time,sensor_id,firmware,Firmware,UID,_source_file,a.b `c`,\n'
@@ -180,7 +185,9 @@ LANDING_FILES = {
         f"{_PRESSURE}\nl\tp0\t2025-04-08\t400\tbar\nl\tp0\t2025-04-08\t14.5\tpsi\n"
         "m\tp0\t2025-04-08\t401\tbar\nn\tp0\t2025-04-08\t1,5\tBAR\no\tp1\t2025-04-08\t1\tbar\n"
     ),
-    "20250410/temp_readings_gw1.csv": "uid,sensor_id,event_time,degrees,unit,fields\nq,s1,2025-03-29,290,C,1",
+    "20250410/temp_readings_gw1.csv": (
+        "uid,sensor_id,event_time,degrees,unit,fields\nq,s1,2025-03-29,290,C,1"
+    ),
 }
 
 
@@ -208,7 +215,7 @@ def write_odd_snapshot(folder: Path, source_contracts: Path, seed: int = 7) -> N
             "path": rng.choice((*PATHS, None, "misspelt")),
             "order_type": rng.choice(("breakdown", "breakdown", "planned")),
             "fault_cause": rng.choice(("bearing", "looseness", None)),
-            "opened_at": START + timedelta(days=rng.randrange(11), seconds=rng.choice((0, 30, 600))),
+            "opened_at": START + timedelta(rng.randrange(11), seconds=rng.choice((0, 30, 600))),
         }
         for number in range(40)
     ]

@@ -24,7 +24,9 @@ from tests.compare import assert_rows
 from tests.helpers import frame, minute
 
 REGISTRY = "kind string, path string, installation_date date, sensor_id string, name string"
-HEALTH = "component_key string, time_bucket timestamp, avg_temp_c double, avg_vibration_velocity double"
+HEALTH = (
+    "component_key string, time_bucket timestamp, avg_temp_c double, avg_vibration_velocity double"
+)
 
 
 def anomalies(spark, temps, velocities, limits=Limits()):
@@ -45,16 +47,17 @@ def test_a_replaced_sensor_leaves_the_dimension_but_still_maps(spark):
             ("speed", None, date(2026, 1, 1), "old", "nowhere"),
         ],
     )
-    dimension = build_dimension(registry).select("component_name", "sensor_id_speed", "sensor_id_temp")
-    assert_rows(dimension, [("second", "new", None)])
+    columns = ("component_name", "sensor_id_speed", "sensor_id_temp")
+    assert_rows(build_dimension(registry).select(*columns), [("second", "new", None)])
     readings = [("speed", "old"), ("speed", "new"), ("temp", "new")]
-    mapped = attach_components(frame(spark, "kind string, sensor_id string", readings), sensor_map(registry))
+    senders = frame(spark, "kind string, sensor_id string", readings)
+    mapped = attach_components(senders, sensor_map(registry))
     assert_rows(mapped.drop("component_key"), readings[:2])
 
 
 def test_the_power_ratio_counts_readings_and_gaps_stay_null(spark):
     schema = "component_key string, event_ts timestamp, power_state string, speed_hz double"
-    states = [("c", minute(at), state, None) for at, state in ((0, "ON"), (0.1, "ON"), (0.2, "OFF"))]
+    states = [("c", minute(n / 10), state, None) for n, state in enumerate(("ON", "ON", "OFF"))]
     health = align(frame(spark, schema, [*states, ("c", minute(5), None, 0.0)]))
     assert_rows(health, [("c", minute(0), None, 2 / 3), ("c", minute(5), 0.0, None)])
 

@@ -106,7 +106,7 @@ def test_derived_columns_follow_their_expressions_in_order(spark):
     feed = contract(
         FLOW,
         derived_columns=[{"name": "cubic", "type": "double", "expression": "litres / 1000"}],
-        standardization=[{"name": "sensor_id", "type": "int", "expression": "cubic * 2 -- doubled"}],
+        standardization=[{"name": "sensor_id", "type": "int", "expression": "cubic * 2 -- twice"}],
     )
     values = derived_values(raw_rows(spark, feed, {"litres": 1500.0}), feed)
     expected = [("s", "cubic", None, 1.5), ("s", "sensor_id", "3", None)]

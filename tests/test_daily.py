@@ -11,7 +11,12 @@ import pytest
 from millwright.cli import main
 from millwright.contracts import read_documents
 from millwright.kinds import SPEED, VIBRATION
-from millwright.plans.audit import ReconciliationError, audit_layers, stored_layers
+from millwright.plans.audit import (
+    ReconciliationError,
+    audit_layers,
+    expectation_totals,
+    stored_layers,
+)
 from millwright.plans.bronze import build_readings, release_repaired, released_readings, run_bronze
 from millwright.plans.daily import DailyJob, FullRefresh
 from millwright.plans.ingest import import_history, reload_date
@@ -34,7 +39,10 @@ def registration(sensor):
 FOLDERS = {
     "20250102/vibration_components.csv": registration("early"),
     "20250102/vibration_readings.csv": readings(
-        ("early", "01 10:00", 1), ("early", "01 10:01", 1), ("late", "01 10:00", 5), ("early", "01", '"1,0"')
+        ("early", "01 10:00", 1),
+        ("early", "01 10:01", 1),
+        ("late", "01 10:00", 5),
+        ("early", "01", '"1,0"'),
     ),
     "20250103/vibration_readings.csv": readings(("early", "02 10:00", 9), ("early", "01 10:01", 3)),
     "20250104/vibration_components.csv": registration("late"),
@@ -58,7 +66,7 @@ def landing(tmp_path):
 @pytest.fixture
 def job(spark, lake, landing):
     documents = read_documents(spark).where("contract_json LIKE '%vibration%'")
-    return DailyJob(lake, str(landing), documents, kinds=["vibration"])
+    return DailyJob(lake, str(landing), documents, kinds=[VIBRATION])
 
 
 def minutes(lake):
@@ -78,7 +86,7 @@ def test_folder_by_folder_with_a_crash_in_every_layer(lake, job):
     assert_rows(minutes(lake), MINUTES)
     assert_rows(advice.select("uns_component", "anomaly_count"), [("early", 1)])
     assert audit_layers(lake, stored_layers(lake, job.kinds), strict=True).count() == 3
-    metrics = lake.expectation_metrics.read().groupBy("table_name", "expectation").sum("passed", "failed")
+    metrics = expectation_totals(lake).select("table_name", "expectation", "passed", "failed")
     recorded = {(table, name): counts for table, name, *counts in rows_of(metrics)}
     assert recorded["vibration_readings", "vel_numeric"] == [6, 1]
     assert recorded["vibration_components", "name_not_null"] == [0, 2]
@@ -127,7 +135,8 @@ def test_repair_moves_rows_once_even_if_interrupted(spark, lake):
 
 
 def test_the_command_line(spark, lake, landing, tmp_path, capsys):
-    on_lake = ["--lake", lake.root.path, "--schema-prefix", lake.schema_prefix, "--kinds", "vibration"]
+    on_lake = ["--lake", lake.root.path, "--schema-prefix", lake.schema_prefix]
+    on_lake += ["--kinds", "vibration"]
     write_files(tmp_path, {"advice.json": '[{"reasons": [], "text": "Call the fitter."}]'})
     on_job = [*on_lake, "--landing", str(landing), "--advice", str(tmp_path / "advice.json")]
 

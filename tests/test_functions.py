@@ -13,7 +13,14 @@ from millwright.functions.assets import ancestor_path, hierarchy_levels
 from millwright.functions.delimited import parse_decimal_comma, parse_number, split_fields
 from millwright.functions.sql import labels_where, literal
 from millwright.functions.statistics import correlation, deviation, exceeds, z_score
-from millwright.functions.times import MINUTE, floor_time, folder_day, parse_date, parse_time, utc_day
+from millwright.functions.times import (
+    MINUTE,
+    floor_time,
+    folder_day,
+    parse_date,
+    parse_time,
+    utc_day,
+)
 from tests.compare import assert_rows, rows_of
 from tests.helpers import frame
 from tests.odd_snapshot import BAD_TIMES
@@ -26,8 +33,8 @@ def assert_maps(spark, expression, cases):
 
 def test_every_time_form_names_the_same_instant(spark):
     texts = (
-        *("03/02/2026 11:59", "2026-02-03 11:59", "2026-02-03T11:59:00", "2026-02-03 11:59:00.000"),
-        *("2026-02-03T11:59:00Z", "2026-02-03 13:29:00.0+01:30", "2026-02-03T00:59:00-11:00"),
+        "03/02/2026 11:59", "2026-02-03 11:59", "2026-02-03T11:59:00", "2026-02-03 11:59:00.000",
+        "2026-02-03T11:59:00Z", "2026-02-03 13:29:00.0+01:30", "2026-02-03T00:59:00-11:00",
     )
     assert_maps(spark, parse_time("text"), dict.fromkeys(texts, datetime(2026, 2, 3, 11, 59)))
 
@@ -59,10 +66,10 @@ def test_a_declared_format_replaces_the_day_first_form(spark):
 def test_dates(spark):
     good = ("02/01/2025", "2025-01-02", "2025-01-02T", "2025-01-02 what\never")
     bad = ("unknown", "2/1/2025", "30/02/2025", "02/01/2025 10:00", "2025-01-02x", "2025", None)
-    cases = {**dict.fromkeys(good, date(2025, 1, 2)), **dict.fromkeys(bad)}
-    assert_maps(spark, parse_date("text"), cases)
-    assert_maps(spark, parse_date("text", "dd.MM.yyyy"), {"02.01.2025": date(2025, 1, 2), "x": None})
-    assert_maps(spark, folder_day("text"), {"20250102": date(2025, 1, 2), "20250230": None, "": None})
+    day = date(2025, 1, 2)
+    assert_maps(spark, parse_date("text"), {**dict.fromkeys(good, day), **dict.fromkeys(bad)})
+    assert_maps(spark, parse_date("text", "dd.MM.yyyy"), {"02.01.2025": day, "x": None})
+    assert_maps(spark, folder_day("text"), {"20250102": day, "20250230": None, "": None})
 
 
 def test_buckets_and_days_are_utc_also_before_1970(spark):
@@ -116,7 +123,8 @@ def test_labels_skip_false_and_null_conditions(spark):
 def test_a_constant_series_has_no_deviation_score_or_correlation(spark):
     rows = frame(spark, "x double, y double", [(0.1 + 0.2, 1.0), (0.3, 2.0), (0.3, 4.0)])
     score = z_score("max(x)", "avg(x)", deviation("x"))
-    assert rows_of(rows.selectExpr(deviation("x"), score, correlation("x", "y"))) == [(0, None, None)]
+    found = rows.selectExpr(deviation("x"), score, correlation("x", "y"))
+    assert rows_of(found) == [(0, None, None)]
 
 
 def test_a_score_on_its_limit_does_not_exceed_it(spark):

@@ -12,10 +12,12 @@ from millwright.contracts import ContractError, DeclaredColumn
 from millwright.kinds import SPEED
 from millwright.plans.ingest import added_columns, ingest_feed, reload_date, run_ingest
 from millwright.plans.promotion import promote_landing
+from millwright.session import setting
 from millwright.sources.archive import restore_landing
 from millwright.sources.landing import ALL_DATES, LandingFeed, landing_feeds
+from millwright.sources.scratch import materialize
 from tests.compare import assert_rows
-from tests.helpers import crash_after_writing, frame, minute, setting, write_files
+from tests.helpers import crash_after_writing, frame, minute, write_files
 
 CONTRACT = SPEED.readings
 HEADER = "uid,sensor_id,event_time,hertz\n"
@@ -44,13 +46,15 @@ def test_each_file_is_loaded_once_across_runs_and_crashes(lake, feed, tmp_path):
         ingest_feed(raw, feed, ingest_date)
     first_day = ("a", 1.0, None, None, "20250101")
     expected = [first_day, first_day, ("b", None, "2.10", '{"hertz":"abc"}', "20250102")]
+    columns = ["uid", "hertz", "firmware", "_rescued_data", "_ingest_date"]
     for rows in (raw.read(), lake.spark.table(f"{raw.schema_name}.{raw.name}")):
-        assert_rows(rows.select("uid", "hertz", "firmware", "_rescued_data", "_ingest_date"), expected)
+        assert_rows(rows.select(columns), expected)
 
 
 def test_an_empty_ingest_date_means_today(lake, feed, tmp_path):
     today = datetime.now(timezone.utc).strftime("%Y%m%d")
-    write_files(tmp_path, {f"{day}/speed_readings.csv": HEADER + "a" for day in (today, "20200101")})
+    for day in (today, "20200101"):
+        write_files(tmp_path, {f"{day}/speed_readings.csv": HEADER + "a"})
     run_ingest(lake, [feed], "")
     assert lake.raw(CONTRACT).partitions() == [today]
     with pytest.raises(ValueError, match="yyyyMMdd"):
@@ -68,10 +72,19 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, lake, feed, tmp_
             assert_rows(rows.select("uid"), [(line.split(",")[1],) for line in lines])
 
 
+def test_headers_still_fit_when_the_cluster_changes_between_the_passes(spark, feed, tmp_path):
+    write_files(tmp_path, {f"20250101/speed_readings_{n}.csv": HEADER + "a\nb" for n in range(8)})
+    lines = feed.read_lines(ALL_DATES)
+    headers = materialize(feed.headers(lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 20):
+        assert_rows(feed.parse(lines, headers).select("uid"), [("a",), ("b",)] * 8)
+
+
 def test_files_belong_to_one_feed_and_lie_directly_in_their_folder(spark, tmp_path):
     names = ("speed_readings[1].csv", "speed_readings_fast.csv", "old/speed_readings.csv")
     landing = write_files(tmp_path, {f"20250101/{name}": HEADER + "a" for name in names})
-    contracts = {name: replace(CONTRACT, name=name) for name in (CONTRACT.name, "speed_readings_fast")}
+    feeds = ("speed_readings", "speed_readings_fast")
+    contracts = {name: replace(CONTRACT, name=name) for name in feeds}
     for feed, name in zip(landing_feeds(spark, landing, contracts).values(), names):
         assert_rows(feed.read(ALL_DATES).select("_source_file"), [(f"20250101/{name}",)])
 
@@ -113,8 +126,8 @@ def test_reloading_a_date(lake, feed, tmp_path):
     ingest_feed(raw, feed, ALL_DATES)
     other_date = raw.read(["20250101"]).inputFiles()
 
-    corrections = {"1": "corrected", "3": "never seen"}
-    write_files(tmp_path, {f"20250102/speed_readings_{n}.csv": HEADER + u for n, u in corrections.items()})
+    write_files(tmp_path, {"20250102/speed_readings_1.csv": HEADER + "corrected"})
+    write_files(tmp_path, {"20250102/speed_readings_3.csv": HEADER + "never seen"})
     for _ in range(2):
         reload_date(lake, [feed], "20250102")
     write_files(tmp_path, {"20250102/speed_readings_4.csv": HEADER + "afterwards"})
@@ -128,12 +141,14 @@ def test_reloading_a_date(lake, feed, tmp_path):
 
 
 def test_promotion_can_fail_on_a_missing_column(lake, feed, tmp_path):
-    write_files(tmp_path, {"20250101/speed_readings.csv": "uid,sensor_id,event_time\na,s,2025-01-01"})
+    text = "uid,sensor_id,event_time\na,s,2025-01-01"
+    write_files(tmp_path, {"20250101/speed_readings.csv": text})
     with pytest.raises(ContractError, match="hertz"):
         promote_landing(lake, [feed], fail_on_missing_column=True)
 
 
 def test_an_archive_cannot_write_outside_the_landing_area(spark, tmp_path):
     schema = "file_path string, modified_at timestamp, file_text string"
+    archive = frame(spark, schema, [("../x.csv", minute(0), "")])
     with pytest.raises(Exception, match="leaves the landing area"):
-        restore_landing(frame(spark, schema, [("../x.csv", minute(0), "")]), str(tmp_path / "landing"))
+        restore_landing(archive, str(tmp_path / "landing"))

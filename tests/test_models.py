@@ -18,13 +18,13 @@ from millwright.queries.predictions import (
     operating_modes,
     remaining_life_estimate,
 )
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, select
 from tests.helpers import frame, minute
-from tests.test_numerics import select
 
 HEALTH = (
-    "component_key string, time_bucket timestamp, avg_temp_c double, avg_vibration_velocity double, "
-    "avg_vibration_acceleration double, avg_vibration_peak_to_peak double"
+    "component_key string, time_bucket timestamp, avg_temp_c double, "
+    "avg_vibration_velocity double, avg_vibration_acceleration double, "
+    "avg_vibration_peak_to_peak double"
 )
 BREAKDOWNS = "work_order_id bigint, component_key string, fault_cause string, opened_at timestamp"
 OPENED = "make_timestamp(epoch_us(opened_at))"
@@ -37,7 +37,8 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
 
 def warming_up(spark, *further):
     rows = [("c", minute(720 * n), 20.0 + n, 1.0, 0.0, None) for n in range(10)]
-    return frame(spark, HEALTH, [*rows, *(("c", minute(at), 99.0, 9.0, 9.0, 9.0) for at in further)])
+    rows += [("c", minute(at), 99.0, 9.0, 9.0, 9.0) for at in further]
+    return frame(spark, HEALTH, rows)
 
 
 def test_risk_separates_held_out_days(spark, data_dir):
@@ -53,9 +54,10 @@ def test_risk_covers_every_case_and_is_repeatable(spark, odd_snapshot):
                 AND {OPENED}::DATE - time_bucket::DATE IN (1, 2)
         )::INT
         FROM health WHERE day >= DATE '2025-04-02'"""
-    scored = breakdown_risk_model(spark, str(odd_snapshot))
-    assert_rows(scored.where("risk BETWEEN 0 AND 1").drop("risk"), select(odd_snapshot, "health", sql))
-    assert sorted(rows_of(breakdown_risk_model(spark, str(odd_snapshot)))) == sorted(rows_of(scored))
+    scored, again = (breakdown_risk_model(spark, str(odd_snapshot)) for _ in range(2))
+    cases = scored.where("risk BETWEEN 0 AND 1").drop("risk")
+    assert_rows(cases, select(odd_snapshot, "health", sql))
+    assert sorted(rows_of(again)) == sorted(rows_of(scored))
 
 
 def test_causes_are_mostly_right_on_held_out_breakdowns(spark, data_dir):
@@ -83,7 +85,8 @@ def test_features_ignore_later_readings(spark):
 
 
 def test_models_train_on_a_single_class(spark, tmp_path):
-    health, risk_path, cause_path = warming_up(spark), str(tmp_path / "risk"), str(tmp_path / "cause")
+    health = warming_up(spark)
+    risk_path, cause_path = str(tmp_path / "risk"), str(tmp_path / "cause")
     quiet_days = risk_cases(health, frame(spark, BREAKDOWNS, []))
     train_risk_model(quiet_days, risk_path)
     assert score_risk(quiet_days, risk_path).where("risk < 0.5").count() == 5
@@ -114,8 +117,8 @@ def test_modes_are_a_settled_clustering(spark, data_dir, odd_snapshot, snapshot)
     folder = str(data_dir / "sf0.01" if snapshot == "plant data" else odd_snapshot)
     modes = operating_modes(spark, folder)
     sql = """
-        SELECT component_key, time_bucket, (avg_speed_hz - mean_speed_hz) / nullif(std_speed_hz, 0) AS z,
-            z_vibration_velocity
+        SELECT component_key, time_bucket,
+            (avg_speed_hz - mean_speed_hz) / nullif(std_speed_hz, 0) AS z, z_vibration_velocity
         FROM scored WHERE z + z_vibration_velocity IS NOT NULL"""
     assert_rows(modes.select(modes.columns[:4]), select(folder, "scored", sql))
     assert_rows(operating_modes(spark, folder), modes)
@@ -132,6 +135,7 @@ def test_modes_are_a_settled_clustering(spark, data_dir, odd_snapshot, snapshot)
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 6])
 def test_points_too_close_for_the_grid_still_get_their_own_modes(spark, distinct):
-    points = frame(spark, "z_speed double, z_vibration_velocity double", [(n / 1000, 0.0) for n in range(distinct)] * 2)
+    rows = [(n / 1000, 0.0) for n in range(distinct)] * 2
+    points = frame(spark, "z_speed double, z_vibration_velocity double", rows)
     modes = assign_modes(points, learn_centres(points))
     assert modes.select("mode_id").distinct().count() == min(distinct, 4)

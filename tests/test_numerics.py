@@ -22,8 +22,7 @@ from millwright.queries.signals import (
     vibration_change_points,
     vibration_ewma,
 )
-from millwright.queries.sql import with_shared_definitions
-from tests.compare import assert_rows, rows_of, run_duckdb
+from tests.compare import assert_rows, rows_of, select
 from tests.helpers import frame, minute, raw_rows
 
 VELOCITIES = "component_key string, time_bucket timestamp, avg_vibration_velocity double"
@@ -34,10 +33,6 @@ def folder(request, data_dir, odd_snapshot):
     return str(data_dir / "sf0.01" if request.param == "plant data" else odd_snapshot)
 
 
-def select(folder, uses, sql):
-    return run_duckdb(with_shared_definitions(f"-- uses: {uses}\n{sql}"), folder)[1]
-
-
 def component_series(folder, *columns):
     """Per component: the minutes that have all `columns`, and their values as a matrix."""
     listed = ", ".join(columns)
@@ -118,7 +113,10 @@ def test_temperature_regression(spark, folder):
 
 
 def test_regression_on_perfect_and_collinear_data(spark):
-    schema = "component_key string, avg_speed_hz double, avg_vibration_velocity double, avg_temp_c double"
+    schema = (
+        "component_key string, avg_speed_hz double, avg_vibration_velocity double, "
+        "avg_temp_c double"
+    )
     exact = [("exact", n * 9.1, n + n % 2 / 2, 250 - 7 * (n + n % 2 / 2)) for n in range(30)]
     collinear = [("collinear", n * 2.0, n * 1.0, n % 3 * 1.0) for n in range(30)]
     expected = [("exact", 30, 250.0, 0.0, -7.0, 0.0), ("collinear", 30, None, None, None, None)]

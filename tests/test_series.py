@@ -12,8 +12,9 @@ from millwright.functions.times import DAY, MINUTE
 from millwright.operators.joins import lookup_join
 from millwright.operators.ranking import exact_medians
 from millwright.operators.series import merge_spans, value_runs, with_neighbour, with_running
+from millwright.session import setting
 from tests.compare import assert_rows
-from tests.helpers import frame, minute, setting
+from tests.helpers import frame, minute
 
 each_block = pytest.mark.parametrize("block", [MINUTE, 7 * MINUTE, DAY], ids=str)
 
@@ -88,7 +89,8 @@ def test_merging_spans(spark, block):
 @pytest.mark.parametrize("accuracy", [20, 5_000])
 def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     rng = random.Random(3)
-    groups = {size: [rng.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 5, 4000, 4001)}
+    sizes = (1, 2, 5, 4000, 4001)
+    groups = {size: [rng.lognormvariate(0, 3) for _ in range(size)] for size in sizes}
     groups[0] = [1.0] * 500 + [2.0] * 500
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     values = frame(spark, "key int, value double", rows).repartition(5)
@@ -98,7 +100,8 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    rows = spark.range(0, 300, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, nullif(id, 7)) AS key")
+    skewed_key = "IF(id % 3 = 0, 0, nullif(id, 7)) AS key"
+    rows = spark.range(0, 300, numPartitions=6).selectExpr(skewed_key)
     lookup = spark.range(50).selectExpr("id AS key", "-id AS value")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))

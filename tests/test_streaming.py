@@ -16,7 +16,13 @@ from millwright.queries.sql import duckdb_sql
 from millwright.queries.telemetry import SCORED_KINDS, Telemetry
 from millwright.sources.lake import Lake
 from millwright.sources.table import Table
-from millwright.streaming import aggregates
+from millwright.streaming.aggregates import (
+    maintain_health,
+    maintain_latest_values,
+    maintain_quality_alerts,
+    maintain_sessions,
+    maintain_sliding_vibration,
+)
 from millwright.streaming.alerts import AnomalyAlerts
 from millwright.streaming.dedup import append_first_seen
 from millwright.streaming.transitions import PowerTransitions
@@ -27,19 +33,21 @@ from tests.helpers import frame, minute, run_selected_ahead
 INSTALMENTS = (slice(0, 400), slice(400, -6), slice(-6, None))
 
 JOBS = {
-    "stream_health_1m": lambda lake, read: aggregates.maintain_health(lake, read().mapped),
-    "stream_latest_values": lambda lake, read: aggregates.maintain_latest_values(lake, read().facts),
-    "stream_activity_sessions": lambda lake, read: aggregates.maintain_sessions(lake, read().mapped),
-    "stream_sliding_vibration": lambda lake, read: aggregates.maintain_sliding_vibration(
+    "stream_health_1m": lambda lake, read: maintain_health(lake, read().mapped),
+    "stream_latest_values": lambda lake, read: maintain_latest_values(lake, read().facts),
+    "stream_activity_sessions": lambda lake, read: maintain_sessions(lake, read().mapped),
+    "stream_sliding_vibration": lambda lake, read: maintain_sliding_vibration(
         lake, read([VIBRATION]).mapped
     ),
-    "stream_quality_alerts": lambda lake, read: aggregates.maintain_quality_alerts(
+    "stream_quality_alerts": lambda lake, read: maintain_quality_alerts(
         lake, read().all_feeds("sensor_id", "_ingest_date", "_is_valid")
     ),
     "stream_dedup_readings": lambda lake, read: append_first_seen(
         lake, SPEED.readings, read([SPEED]).valid[SPEED]
     ),
-    "stream_power_transitions": lambda lake, read: PowerTransitions(lake).run(read([POWER]).readings),
+    "stream_power_transitions": lambda lake, read: PowerTransitions(lake).run(
+        read([POWER]).readings
+    ),
     "stream_anomaly_alerts": lambda lake, read: AnomalyAlerts(lake).run(
         read(SCORED_KINDS).mapped.where("_ingest_date > '20250331'")
     ),
@@ -69,7 +77,8 @@ def in_instalments(request, spark, odd_snapshot, tmp_path_factory):
         for number, instalment in enumerate(INSTALMENTS):
             for feed in odd_snapshot.glob("*_readings.parquet"):
                 (folder / feed.name).mkdir(exist_ok=True)
-                pq.write_table(pq.read_table(feed)[instalment], folder / feed.name / f"{number}.parquet")
+                rows = pq.read_table(feed)[instalment]
+                pq.write_table(rows, folder / feed.name / f"{number}.parquet")
             if number == 1:
                 doomed_lakes.add(lake.schema_prefix)
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -101,8 +110,8 @@ def deliver(spark, tmp_path):
 def test_a_late_reading_joins_two_sessions_across_midnight(lake, deliver):
     schema = "component_key string, event_ts timestamp, speed_hz double, vibration_velocity double"
     apart = deliver(schema, ("c", minute(-10), 1.0, None), ("c", minute(10), 2.0, None))
-    assert aggregates.maintain_sessions(lake, apart).count() == 2
-    joined = aggregates.maintain_sessions(lake, deliver(schema, ("c", minute(0), None, 3.0)))
+    assert maintain_sessions(lake, apart).count() == 2
+    joined = maintain_sessions(lake, deliver(schema, ("c", minute(0), None, 3.0)))
     assert_rows(joined, [("c", minute(-10), minute(10), 3, 1.5, 3.0)])
 
 

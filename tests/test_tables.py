@@ -8,7 +8,8 @@ import pytest
 
 from millwright.functions.sql import exprs
 from millwright.session import concurrently
-from millwright.sources.catalog import publish
+from millwright.sources.catalog import publish, store
+from millwright.sources.lake import Lake
 from millwright.sources.merge import fold
 from millwright.sources.scratch import scratch_folder
 from millwright.sources.table import BATCH
@@ -78,6 +79,20 @@ def test_the_catalog_follows_columns_and_partitions(spark, lake):
     assert spark.catalog.getTable(name).description == "What's counted."
 
 
+def test_a_second_lake_cannot_take_over_a_catalog_name(spark, lake, tmp_path):
+    rows = frame(spark, COUNTS, [(1, 1, "a")])
+    store(lake.dimension, rows)
+    with pytest.raises(ValueError, match="another schema prefix"):
+        store(Lake(spark, str(tmp_path), lake.schema_prefix).dimension, rows)
+
+
+def test_a_partition_value_cannot_lead_out_of_the_table(spark, lake):
+    table = lake.table("gold", "counts", partition_by=("day",))
+    rows = frame(spark, COUNTS, [(1, 1, "/../..")])
+    table.replace_partition("/../..", rows)
+    assert_rows(table.read(), rows)
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None

@@ -29,35 +29,39 @@ def by_date(rows):
     return {date: stored.where(f"_ingest_date = '{date}'") for date in INGEST_DATES}
 
 
+def only(deliveries, *dates):
+    return {date: deliveries[date] for date in dates}
+
+
 def test_unique_readings(lake, telemetry, odd_snapshot):
-    unique, deliveries = UniqueReadings(lake, VIBRATION.readings), by_date(telemetry.valid[VIBRATION])
-    unique.merge(THIRD, deliveries[THIRD])
+    unique = UniqueReadings(lake, VIBRATION.readings)
+    deliveries = by_date(telemetry.valid[VIBRATION])
+    unique.merge(only(deliveries, THIRD))
     with crash_after_writing(unique.table, lose_rows=True):
-        unique.merge(SECOND, deliveries[SECOND])
-    for date in (FOURTH, FIRST, SECOND, THIRD):
-        unique.merge(date, deliveries[date])
+        unique.merge(only(deliveries, SECOND))
+    unique.merge(only(deliveries, FOURTH, FIRST, SECOND, THIRD))
     columns, expected = run_duckdb(duckdb_sql("readings_upsert_by_uid"), odd_snapshot)
     assert_rows(unique.table.read().select(columns), expected)
 
 
 def test_tracked_dimension(lake, telemetry, odd_snapshot):
     dimension, deliveries = TrackedDimension(lake), by_date(telemetry.registry)
-    dimension.merge(FIRST, deliveries[FIRST])
+    dimension.merge(only(deliveries, FIRST))
     with crash_after_writing(dimension.table, lose_rows=True):
-        dimension.merge(SECOND, deliveries[SECOND])
-    for date in (*INGEST_DATES, SECOND):
-        dimension.merge(date, deliveries[date])
+        dimension.merge(deliveries)
+    dimension.merge(deliveries)
+    dimension.merge(only(deliveries, SECOND))
     assert_matches_sql(dimension.read(), duckdb_sql("dim_component_upsert"), odd_snapshot)
 
 
 def test_every_reading_ends_in_the_fact_once_or_keeps_waiting(lake, telemetry):
     holding, deliveries = HoldingFacts(lake), by_date(telemetry.readings)
-    holding.merge(FIRST, deliveries[FIRST], telemetry.registry)
+    holding.merge(only(deliveries, FIRST), telemetry.registry)
     for table in (holding.facts, holding.held):
         with crash_after_writing(table, lose_rows=True):
-            holding.merge(SECOND, deliveries[SECOND], telemetry.registry)
-    for date in (*INGEST_DATES, SECOND):
-        holding.merge(date, deliveries[date], telemetry.registry)
+            holding.merge(deliveries, telemetry.registry)
+    holding.merge(deliveries, telemetry.registry)
+    holding.merge(only(deliveries, SECOND), telemetry.registry)
     facts = telemetry.facts.drop("component_key")
     assert_rows(holding.facts.read().select(facts.columns), facts)
     orphans = orphaned_readings(telemetry.readings, telemetry.sensors)
@@ -67,12 +71,12 @@ def test_every_reading_ends_in_the_fact_once_or_keeps_waiting(lake, telemetry):
 
 def test_incremental_gold_ends_like_a_rebuild(lake, telemetry, odd_snapshot):
     gold, deliveries = IncrementalGold(lake), by_date(telemetry.mapped)
-    gold.merge({FIRST: deliveries[FIRST]})
+    gold.merge(only(deliveries, FIRST))
     for table in (gold.minutes, gold.days, gold.history, gold.baselines):
         with crash_after_writing(table, lose_rows=True):
             gold.merge(deliveries)
     gold.merge(deliveries)
-    gold.merge({SECOND: deliveries[SECOND]})
+    gold.merge(only(deliveries, SECOND))
 
     assert_rows(gold.minutes.read().select(telemetry.minutes.columns), telemetry.minutes)
     baselines = component_baselines(telemetry.minutes)

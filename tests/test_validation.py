@@ -43,7 +43,7 @@ def test_temperature_is_range_checked_before_conversion(spark):
         (300.0, "C", 300.0, True),
         (20.0, "K", None, False),
     ]
-    rows = checked(spark, TEMP, *({"degrees": degrees, "unit": unit} for degrees, unit, *_ in cases))
+    rows = checked(spark, TEMP, *({"degrees": case[0], "unit": case[1]} for case in cases))
     assert_rows(rows.select("degrees", "unit", "degrees_c", "_is_valid"), cases)
 
 
