@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from millwright.functions.predicates import contains, in_range, matches, one_of
 from millwright.functions.times import ALL_TIME_FORMS, USUAL_DATE_FORMAT, USUAL_TIME_FORMAT
 
 # The columns that ingest adds to every raw row.
@@ -68,6 +69,13 @@ class Rule:
         """The limits of a `between` rule; a limit that is left out is infinite."""
         return float(self.argument.get("min", -math.inf)), float(self.argument.get("max", math.inf))
 
+    def predicate(self, value: str) -> str:
+        """SQL for whether `value` satisfies the rule; null for a null value."""
+        if self.name == "between":
+            return in_range(value, *self.bounds)
+        test = {"in": one_of, "regex": matches, "contains": contains}[self.name]
+        return test(value, self.argument)
+
 
 @dataclass(frozen=True)
 class DeclaredColumn:

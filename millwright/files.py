@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Nothing reads `_SUCCESS` files, and the many small writes of a merge are faster without them.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _VISIBLE = "[!.]*"
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from millwright.contracts import Rule
 from millwright.functions.sql import Scalar, full_match, literal, literals
 
 
@@ -18,12 +17,11 @@ def one_of(value: str, allowed: Sequence[Scalar]) -> str:
     return f"{value} IN ({literals(allowed)})" if allowed else f"{value} != {value}"
 
 
-def satisfies(value: str, rule: Rule) -> str:
-    """The predicate that a contract's quality rule stands for."""
-    if rule.name == "between":
-        return in_range(value, *rule.bounds)
-    if rule.name == "in":
-        return one_of(value, rule.argument)
-    if rule.name == "regex":
-        return full_match(f"string({value})", rule.argument)
-    return f"contains(string({value}), {literal(rule.argument)})"
+def matches(value: str, pattern: str) -> str:
+    """The whole value, as text, fits the regular expression."""
+    return full_match(f"string({value})", pattern)
+
+
+def contains(value: str, part: str) -> str:
+    """The value, as text, holds `part`, case-sensitively."""
+    return f"contains(string({value}), {literal(part)})"

@@ -17,7 +17,7 @@ from millwright.operators.health import SERIES
 from millwright.operators.joins import lookup_join, union_all
 from millwright.operators.ranking import exact_medians
 from millwright.operators.series import block_number
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize, materialize_with_totals
 
 # Makes the median absolute deviation of normal data equal its standard deviation.
 MAD_TO_DEVIATION = 1.4826
@@ -104,13 +104,13 @@ def clipped_baselines(series: DataFrame, limit: float = 3.0, max_passes: int = 1
     kept, minute_count = series, "count(*)"
     for passes in range(max_passes + 1):
         progress = exprs(f"{minute_count} AS minute_count", f"{passes} AS rounds")
-        state = materialize(kept.groupBy(*SERIES).agg(*progress, *description))
-        unsettled = state.where("unsettled")
-        if passes == max_passes or unsettled.isEmpty():
+        described = kept.groupBy(*SERIES).agg(*progress, *description)
+        state, totals = materialize_with_totals(described, unsettled="count_if(unsettled)")
+        if passes == max_passes or not totals["unsettled"]:
             settled.append(state)
             break
         settled.append(state.where("NOT unsettled"))
-        bounds = unsettled.selectExpr(*SERIES, "minute_count", "keep_from", "keep_to")
+        bounds = state.where("unsettled").select(*SERIES, "minute_count", "keep_from", "keep_to")
         bounded = lookup_join(series, bounds, SERIES)
         kept = bounded.where("minute_value BETWEEN keep_from AND keep_to")
         minute_count = "max(minute_count)"

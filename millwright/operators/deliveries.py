@@ -14,7 +14,7 @@ from millwright.functions.sql import exprs, literal, quote
 from millwright.functions.times import DAY, MINUTE, elapsed, folder_day, time_form, utc_day
 from millwright.operators.joins import lookup_join
 from millwright.operators.ranking import exact_medians
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 
 FEED_DAY = ("feed", "event_day")
 

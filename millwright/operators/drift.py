@@ -19,7 +19,7 @@ def _feed_of(file_path: str, feeds: Collection[str]) -> str:
 
 
 def header_drift(files: DataFrame, contracts: Collection[Contract]) -> DataFrame:
-    """Judge each file, given as `file_path` and `first_line`, against its feed's contract."""
+    """Compare each file, given as `file_path` and `first_line`, with its feed's contract."""
 
     def declared_names(contract: Contract) -> str:
         return f"array({literals(contract.column_names)})"

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation
 
 from millwright.contracts import Contract
 from millwright.functions.delimited import parse_number
-from millwright.functions.predicates import satisfies
 from millwright.functions.sql import exprs, literal, quote, records
 from millwright.operators.standardize import typed_values
 from millwright.operators.validation import reading_checks
@@ -109,7 +108,7 @@ def _rule_failures(raw: DataFrame, contract: Contract) -> dict[tuple[str, str, s
             subject = typed if column.type == "double" else as_sent
             if rule.name == "between" and column.type != "double":
                 subject = parse_number(as_sent)
-            broken = f"{as_sent} IS NOT NULL AND ({satisfies(subject, rule)}) IS NOT TRUE"
+            broken = f"{as_sent} IS NOT NULL AND ({rule.predicate(subject)}) IS NOT TRUE"
             failures[column.name, rule.name, rule.severity].append(broken)
     return {key: " OR ".join(tests) for key, tests in failures.items()}
 

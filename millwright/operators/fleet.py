@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.assets import LEVEL_COLUMNS, LEVELS, ancestor_path
+from millwright.functions.assets import LEVELS, LEVEL_COLUMNS, ancestor_path
 from millwright.functions.sql import exprs, literal, records
 from millwright.functions.statistics import snapped
 from millwright.operators.anomalies import BASELINE_SIGNALS, DEFAULT_LIMITS, SCORED_SIGNALS, Limits

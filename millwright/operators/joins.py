@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 
 MIN_SALTS = 4
 MAX_SALTS = 32

@@ -13,7 +13,7 @@ from millwright.kinds import SensorKind
 from millwright.operators.conform import SENSOR, attach_components
 from millwright.operators.expectations import expectation_metrics
 from millwright.operators.joins import union_all
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 
 _FILE = ("feed", "_source_file")
 _COUNTS = ("raw_rows", "valid_rows", "quarantined_rows", "mapped_rows", "orphan_rows", "fact_rows")

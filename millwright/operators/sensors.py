@@ -13,7 +13,7 @@ from millwright.kinds import STANDARD_KINDS, SensorKind
 from millwright.operators.conform import SENSOR, attach_components
 from millwright.operators.joins import union_all
 from millwright.operators.series import block_number, value_runs, with_running
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 
 
 def silent_sensors(

@@ -90,7 +90,7 @@ def standardize_registry(raw: DataFrame, contract: Contract) -> DataFrame:
 
 
 def enforce_contract(landed: DataFrame, contract: Contract) -> DataFrame:
-    """Judge freshly parsed landing rows by structure alone; quality rules play no part.
+    """Check freshly parsed landing rows by structure alone; quality rules play no part.
 
     Adds `typed`, a struct of the declared columns in their types; `failed_columns`, the required
     ones that are null there; and `outcome`: 'missing_column' if the file's header lacks a required

@@ -1,4 +1,4 @@
-"""Tuning the two anomaly limits. A whole grid of limits is judged in one pass over the minutes."""
+"""Tuning the two anomaly limits. A whole grid of limits is scored in one pass over the minutes."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from millwright.functions.times import DAY, MINUTE
 from millwright.operators.health import BUCKET, with_event_day
 from millwright.operators.joins import lookup_join
 from millwright.operators.series import block_number, with_running
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 
 # Weights grow like exp(this) within a block, which stays far from overflowing a double.
 _MAX_LOG_WEIGHT = 500

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from millwright.contracts import Contract, DeclaredColumn, Rule
 from millwright.functions.delimited import parse_decimal_comma, rescued_entries
-from millwright.functions.predicates import satisfies
 from millwright.functions.sql import labels_where, literal, quote
 from millwright.operators.standardize import derive_columns, standardize_readings
 
@@ -40,7 +39,7 @@ def _rules(column: DeclaredColumn, name: str) -> list[Rule]:
 
 
 def _all_hold(column: DeclaredColumn, rules: Sequence[Rule]) -> str:
-    return " AND ".join(satisfies(quote(column.name), rule) for rule in rules)
+    return " AND ".join(rule.predicate(quote(column.name)) for rule in rules)
 
 
 def _flag(column: DeclaredColumn, suffix: str) -> str:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.contracts import LINEAGE, Contract
+from millwright.scratch import materialize_with_totals
 from millwright.session import concurrently, setting
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
 from millwright.sources.landing import ALL_DATES, LandingFeed, resolve_ingest_date
-from millwright.sources.scratch import materialize
 from millwright.sources.table import BATCH, Table, in_batch
 from millwright.streaming.runner import catch_up
 
@@ -61,13 +61,14 @@ def _widen(raw: Table, contract: Contract, header_names: Iterable[str] = ()) ->
 
 def _raw_rows(raw: Table, feed: LandingFeed, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Widen the raw table for the files in `headers`, and parse their lines to fit it."""
-    headers = materialize(headers)
-    header_names, size = headers.selectExpr(
-        "array_distinct(flatten(collect_set(added_columns)))", "coalesce(sum(_source_file_size), 0)"
-    ).first()
-    schema = _widen(raw, feed.contract, header_names)
+    headers, files = materialize_with_totals(
+        headers,
+        added_names="flatten(collect_set(added_columns))",
+        size="coalesce(sum(_source_file_size), 0)",
+    )
+    schema = _widen(raw, feed.contract, files["added_names"])
     rows = feed.parse(lines, headers, added_columns(raw, feed.contract))
-    return rows.to(schema).drop(BATCH).coalesce(1 + size // MIN_BYTES_PER_TASK)
+    return rows.to(schema).drop(BATCH).coalesce(1 + files["size"] // MIN_BYTES_PER_TASK)
 
 
 def ingest_feed(raw: Table, feed: LandingFeed, ingest_date: str | None = None) -> None:

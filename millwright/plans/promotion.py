@@ -30,30 +30,30 @@ def promote_landing(
     """
 
     def promote(feed: LandingFeed) -> DataFrame:
-        with persisted(enforce_contract(feed.read(ingest_date), feed.contract)) as judged:
+        with persisted(enforce_contract(feed.read(ingest_date), feed.contract)) as assessed:
             if fail_on_missing_column:
-                _refuse_missing_columns(judged)
-            return _store_outcomes(lake, feed.contract, judged)
+                _refuse_missing_columns(assessed)
+            return _store_outcomes(lake, feed.contract, assessed)
 
     return union_all(concurrently(lake.spark, promote, feeds))
 
 
-def _refuse_missing_columns(judged: DataFrame) -> None:
-    if row := judged.where("outcome = 'missing_column'").first():
+def _refuse_missing_columns(assessed: DataFrame) -> None:
+    if row := assessed.where("outcome = 'missing_column'").first():
         raise ContractError(f"{row['_source_file']} lacks the columns {row['_missing_columns']}")
 
 
-def _store_outcomes(lake: Lake, contract: Contract, judged: DataFrame) -> DataFrame:
+def _store_outcomes(lake: Lake, contract: Contract, assessed: DataFrame) -> DataFrame:
     lineage = (*LINEAGE, "_added_columns AS _dropped_columns")
     promoted, rejected = together(
         lake.spark,
         lambda: store(
             lake.table("bronze", f"{contract.name}_promoted", "Rows that have the declared shape."),
-            judged.where("outcome = 'promoted'").selectExpr("typed.*", *lineage),
+            assessed.where("outcome = 'promoted'").selectExpr("typed.*", *lineage),
         ),
         lambda: store(
             lake.table("bronze", f"{contract.name}_rejected", "Rows that lack a required value."),
-            judged.where("outcome != 'promoted'")
+            assessed.where("outcome != 'promoted'")
             .drop("typed")
             .withColumnRenamed("_added_columns", "_dropped_columns"),
         ),

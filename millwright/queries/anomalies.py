@@ -22,7 +22,7 @@ from millwright.operators.power import attach_power_state
 from millwright.operators.thresholds import calibrate_limits, threshold_sweep
 from millwright.operators.work_orders import breakdown_orders
 from millwright.queries.telemetry import NUMERIC_KINDS, SCORED_KINDS, Telemetry
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 
 
 def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Anomalies traced back to their files, to judge what a suspect file affected."""
+    """Anomalies traced back to their files, to see what a suspect file affected."""
     telemetry = Telemetry(spark, folder, SCORED_KINDS)
     return evidence_by_file(flag_anomalies(telemetry.scored_minutes()), telemetry.mapped)
 
@@ -69,7 +69,7 @@ def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """The two anomaly limits judged against recorded breakdowns, with the best pair chosen."""
+    """The two anomaly limits scored against recorded breakdowns, with the best pair chosen."""
     telemetry = Telemetry(spark, folder)
     breakdowns = breakdown_orders(telemetry.snapshot.work_orders())
     return calibrate_limits(telemetry.scored_minutes(), breakdowns)

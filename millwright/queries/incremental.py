@@ -10,8 +10,8 @@ from millwright.operators.joins import union_all
 from millwright.plans.incremental_gold import IncrementalGold
 from millwright.plans.upserts import HoldingFacts, TrackedDimension, UniqueReadings
 from millwright.queries.telemetry import Telemetry
+from millwright.scratch import materialize
 from millwright.sources.lake import Lake
-from millwright.sources.scratch import materialize
 
 _BY_DATE = ("_ingest_date",)
 

@@ -17,7 +17,7 @@ from millwright.operators.anomalies import component_baselines
 from millwright.operators.conform import describe_components
 from millwright.operators.work_orders import breakdown_orders
 from millwright.queries.telemetry import Telemetry
-from millwright.sources.scratch import materialize, scratch_folder
+from millwright.scratch import materialize, scratch_folder
 
 
 def _history(telemetry: Telemetry) -> tuple[DataFrame, DataFrame]:

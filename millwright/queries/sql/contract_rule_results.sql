@@ -20,7 +20,7 @@ rules AS (
     FROM declared, unnest(quality) AS t (entry)
     GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT *, list_bool_or(list_transform(arguments, lambda argument: CASE rule
         WHEN 'not_null' THEN text IS NULL
         WHEN 'between' THEN try_cast(text AS DOUBLE)
@@ -39,5 +39,5 @@ SELECT
     count(_source_file) AS rows_checked,
     count(_source_file) FILTER (fails) AS failed,
     count(DISTINCT _source_file) FILTER (fails) AS files_affected
-FROM judged
+FROM assessed
 GROUP BY ALL

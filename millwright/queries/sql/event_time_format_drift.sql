@@ -15,7 +15,7 @@ WITH usage AS (
     FROM checked
     GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT *, sum(n) OVER (PARTITION BY feed, _ingest_date) AS total, (
         SELECT bool_and(earlier.time_format != usage.time_format)
         FROM usage AS earlier
@@ -30,5 +30,5 @@ SELECT
     sum(n) / any_value(total) AS share,
     count(sensor_id) AS sensors,
     count(*) FILTER (switched) AS switched_sensors
-FROM judged
+FROM assessed
 GROUP BY ALL

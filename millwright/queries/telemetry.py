@@ -23,7 +23,7 @@ from millwright.operators.health import BUCKET, align
 from millwright.operators.joins import union_all
 from millwright.operators.standardize import standardize_registry
 from millwright.operators.validation import check_readings, valid_rows
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 from millwright.sources.snapshot import Snapshot
 
 NUMERIC_KINDS = (SPEED, TEMP, VIBRATION)

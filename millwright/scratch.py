@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from millwright.sources.files import Folder
+from millwright.files import WRITE_OPTIONS, Folder
+from millwright.functions.sql import exprs
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
@@ -29,5 +31,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark).path
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also the values of some SQL aggregates, computed during the write."""
+    observation = Observation()
+    named = exprs(*(f"{aggregate} AS {name}" for name, aggregate in totals.items()))
+    return materialize(rows.observe(observation, *named)), observation.get

@@ -8,8 +8,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 
+from millwright.files import Folder
 from millwright.functions.sql import literal
-from millwright.sources.files import Folder
 
 
 def restore_landing(archive: DataFrame, landing: str) -> None:

@@ -7,9 +7,9 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from millwright.contracts import Contract
+from millwright.files import Folder
+from millwright.scratch import scratch_folder
 from millwright.sources.catalog import create_schema
-from millwright.sources.files import Folder
-from millwright.sources.scratch import scratch_folder
 from millwright.sources.table import BATCH, Table
 
 LAYERS = ("raw", "bronze", "silver", "gold", "audit")

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract
+from millwright.files import Folder
 from millwright.functions.delimited import (
     fields_as_written,
     header_differences,
@@ -23,7 +24,6 @@ from millwright.functions.delimited import (
 )
 from millwright.functions.sql import exprs, literal, literals, quote, records
 from millwright.operators.joins import lookup_join
-from millwright.sources.files import Folder
 from millwright.sources.table import EVERY_FILE_IN_BATCHES
 
 ALL_DATES = "*"

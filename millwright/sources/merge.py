@@ -15,6 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from millwright.files import WRITE_OPTIONS
 from millwright.sources.table import Table
 
 Step = int | str
@@ -78,7 +79,7 @@ def commit_merge(
 ) -> None:
     """Replace `partitions`, or the whole table, by `rows`, which may be computed from them."""
     staging = table.state / "staging"
-    rows.write.mode("overwrite").parquet(staging.path)
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).parquet(staging.path)
     staged = {
         "step": step,
         "edition": table.edition,

@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract, parse_contracts
+from millwright.files import Folder
+from millwright.scratch import scratch_folder
 from millwright.session import concurrently
 from millwright.sources.archive import restore_landing
-from millwright.sources.files import Folder
 from millwright.sources.landing import LandingFeed, landing_feeds
-from millwright.sources.scratch import scratch_folder
 from millwright.sources.table import EVERY_FILE_IN_BATCHES, empty_frame
 
 _DOCUMENTS = "feed string, contract_json string"

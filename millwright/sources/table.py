@@ -12,8 +12,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from millwright.files import WRITE_OPTIONS, Folder
 from millwright.functions.sql import exprs, literal
-from millwright.sources.files import Folder
 
 BATCH = "_batch"
 
@@ -122,7 +122,7 @@ class Table:
         columns = self.partition_by[1:] if partition else self.partition_by
         if partition:
             rows = rows.drop(self.partition_by[0])
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=mode, **WRITE_OPTIONS)
         writer.partitionBy(*columns).parquet((partition or self.data).path)
 
     def replace(self, rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millwright.sources.files import Folder
+from millwright.files import Folder
 from millwright.sources.table import BATCH, Table, empty_frame, in_batch
 
 # PySpark sets up its callback channel on the first `foreachBatch`, which is not thread-safe.

@@ -12,10 +12,10 @@ from millwright.operators.health import with_event_day
 from millwright.operators.joins import lookup_join
 from millwright.operators.power import power_states
 from millwright.operators.series import value_runs, with_neighbour
+from millwright.scratch import materialize
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
 from millwright.sources.merge import begin_merge, commit_first, commit_merge, fold, has_merges
-from millwright.sources.scratch import materialize
 from millwright.streaming.runner import catch_up, no_rows
 
 _STATE = ("sensor_id", "event_ts", "power_state")

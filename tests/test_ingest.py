@@ -12,10 +12,10 @@ from millwright.contracts import ContractError, DeclaredColumn
 from millwright.kinds import SPEED
 from millwright.plans.ingest import added_columns, ingest_feed, reload_date, run_ingest
 from millwright.plans.promotion import promote_landing
+from millwright.scratch import materialize
 from millwright.session import setting
 from millwright.sources.archive import restore_landing
 from millwright.sources.landing import ALL_DATES, LandingFeed, landing_feeds
-from millwright.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.helpers import crash_after_writing, frame, minute, write_files
 
@@ -61,6 +61,13 @@ def test_an_empty_ingest_date_means_today(lake, feed, tmp_path):
         run_ingest(lake, [feed], "2020-01-01")
 
 
+def test_a_delivery_of_only_empty_files_adds_nothing(lake, feed, tmp_path):
+    for name, text in (("empty", ""), ("header", HEADER)):
+        write_files(tmp_path, {f"20250101/speed_readings_{name}.csv": text})
+        ingest_feed(lake.raw(CONTRACT), feed, ALL_DATES)
+    assert lake.raw(CONTRACT).read().isEmpty()
+
+
 def test_a_large_file_is_split_and_loses_only_its_header(spark, lake, feed, tmp_path):
     lines = [f"{number},{number}" if number % 100 else "hertz,uid" for number in range(1, 2000)]
     text = "\n" * 3000 + "hertz,uid\n" + "\n".join(lines)

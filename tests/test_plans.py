@@ -11,8 +11,8 @@ from millwright.operators.conform import from_long
 from millwright.queries.index import QUERIES
 from millwright.queries.sql import duckdb_sql
 from millwright.queries.telemetry import Telemetry
+from millwright.scratch import materialize
 from millwright.session import setting
-from millwright.sources.scratch import materialize
 from tests.compare import assert_matches_sql
 from tests.helpers import run_selected_ahead
 

@@ -7,11 +7,11 @@ from unittest import mock
 import pytest
 
 from millwright.functions.sql import exprs
+from millwright.scratch import scratch_folder
 from millwright.session import concurrently
 from millwright.sources.catalog import publish, store
 from millwright.sources.lake import Lake
 from millwright.sources.merge import fold
-from millwright.sources.scratch import scratch_folder
 from millwright.sources.table import BATCH
 from tests.compare import assert_rows
 from tests.helpers import crash_after_writing, frame

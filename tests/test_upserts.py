@@ -11,7 +11,7 @@ from millwright.plans.incremental_gold import IncrementalGold
 from millwright.plans.upserts import HoldingFacts, TrackedDimension, UniqueReadings
 from millwright.queries.sql import duckdb_sql
 from millwright.queries.telemetry import Telemetry
-from millwright.sources.scratch import materialize
+from millwright.scratch import materialize
 from tests.compare import assert_matches_sql, assert_rows, run_duckdb
 from tests.helpers import crash_after_writing
 from tests.odd_snapshot import INGEST_DATES
