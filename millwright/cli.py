@@ -26,9 +26,11 @@ from millwright.operators.joins import union_all
 from millwright.plans.audit import audit_layers, stored_layers
 from millwright.plans.bronze import release_repaired
 from millwright.plans.daily import DailyJob, FullRefresh
+from millwright.plans.ingest import run_ingest
 from millwright.queries.index import QUERIES
 from millwright.session import build_session, concurrently
 from millwright.sources.lake import Lake
+from millwright.sources.landing import landing_feeds
 from millwright.sources.table import empty_frame
 
 Options = argparse.Namespace
@@ -71,6 +73,13 @@ def daily(options: Options) -> None:
     _show(top_components(_job(options).run(options.ingest_date, refresh)))
 
 
+def ingest(options: Options) -> None:
+    """Only load new landing files into the raw tables."""
+    lake = _lake(options)
+    feeds = landing_feeds(lake.spark, options.landing, _contracts(options))
+    run_ingest(lake, feeds.values(), options.ingest_date)
+
+
 def backfill(options: Options) -> None:
     """Load one ingest date again from its files and rebuild the layers above."""
     _show(top_components(_job(options).backfill(options.ingest_date)))
@@ -134,8 +143,13 @@ def _parser() -> argparse.ArgumentParser:
         "--kinds", nargs="+", default=list(STANDARD_MEASURES), help="sensor kinds to take past raw"
     )
 
-    on_job = argparse.ArgumentParser(add_help=False, parents=[on_lake])
-    on_job.add_argument("--landing", required=True, help="the folder of yyyyMMdd folders")
+    on_landing = argparse.ArgumentParser(add_help=False, parents=[on_lake])
+    on_landing.add_argument("--landing", required=True, help="the folder of yyyyMMdd folders")
+
+    on_date = argparse.ArgumentParser(add_help=False)
+    on_date.add_argument("--ingest-date", help="yyyyMMdd, or * for all folders; default: today")
+
+    on_job = argparse.ArgumentParser(add_help=False, parents=[on_landing])
     on_job.add_argument("--temp-limit", type=float, default=DEFAULT_LIMITS.temp_c)
     on_job.add_argument("--vibration-limit", type=float, default=DEFAULT_LIMITS.vibration_velocity)
     on_job.add_argument(
@@ -155,15 +169,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for_daily = add(daily, on_job)
-    for_daily.add_argument("--ingest-date", help="yyyyMMdd, or * for all folders; default: today")
-    for_daily.add_argument(
+    add(daily, on_job, on_date).add_argument(
         "--full-refresh",
         nargs="*",
         choices=_REFRESHABLE,
         default=["silver", "gold"],
         help="the layers to rebuild; default: silver gold; name none to extend all three",
     )
+    add(ingest, on_landing, on_date)
     add(backfill, on_job).add_argument("--ingest-date", required=True, help="yyyyMMdd")
     add(repair, on_lake)
     add(reconcile, on_lake)

@@ -38,6 +38,7 @@ def _bounded(change: str, low: float = -1.0) -> str:
 
 
 def with_feature_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the `features` vector that MLlib expects, from SQL expressions."""
     return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(columns)})")))
 
 
@@ -64,6 +65,18 @@ def daily_condition(health: DataFrame) -> DataFrame:
     )
 
 
+def _rise_between_probes(name: str) -> str:
+    def mean_until(probe: str) -> str:
+        return f"try_divide({probe}.sum_{name}, {probe}.n_{name})"
+
+    def mean_since(probe: str) -> str:
+        total = f"now.sum_{name} - coalesce({probe}.sum_{name}, 0D)"
+        return f"try_divide({total}, now.n_{name} - {probe}.n_{name})"
+
+    lately = f"coalesce({mean_since('recent')}, {mean_since('earlier')})"
+    return _bounded(f"{lately} - coalesce({mean_until('earlier')}, {mean_until('recent')})")
+
+
 def condition_before(breakdowns: DataFrame, health: DataFrame, within: timedelta) -> DataFrame:
     """The breakdowns with a minute in the `within` before them, and the rises that led up to each.
 
@@ -104,18 +117,6 @@ def condition_before(breakdowns: DataFrame, health: DataFrame, within: timedelta
         .groupBy(*breakdowns.columns)
         .agg(*exprs(*(f"first({so_far}) FILTER (WHERE probe = '{p}') AS {p}" for p in offsets)))
     )
-
-    def rise(name: str) -> str:
-        def mean_until(probe: str) -> str:
-            return f"try_divide({probe}.sum_{name}, {probe}.n_{name})"
-
-        def mean_since(probe: str) -> str:
-            total = f"now.sum_{name} - coalesce({probe}.sum_{name}, 0D)"
-            return f"try_divide({total}, now.n_{name} - {probe}.n_{name})"
-
-        lately = f"coalesce({mean_since('recent')}, {mean_since('earlier')})"
-        return _bounded(f"{lately} - coalesce({mean_until('earlier')}, {mean_until('recent')})")
-
-    return probed.where(f"started.last_minute >= {shift_time('opened_at', -within)}").selectExpr(
-        *breakdowns.columns, *(f"{rise(name)} AS {column}" for name, column in zip(LEVELS, RISES))
-    )
+    rises = (f"{_rise_between_probes(name)} AS {column}" for name, column in zip(LEVELS, RISES))
+    reported = probed.where(f"started.last_minute >= {shift_time('opened_at', -within)}")
+    return reported.selectExpr(*breakdowns.columns, *rises)

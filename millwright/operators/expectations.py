@@ -44,6 +44,7 @@ _RULE_RESULT = (
 
 
 def not_null_expectations(*columns: str) -> dict[str, str]:
+    """An expectation `<column>_not_null` for each column."""
     return {f"{column}_not_null": f"{column} IS NOT NULL" for column in columns}
 
 

@@ -99,23 +99,13 @@ def with_neighbour(
     )
 
 
-def value_runs(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    min_length: int = 1,
-    block: timedelta = HOUR,
+def _run_pieces(
+    values: DataFrame, keys: Sequence[str], time: str, min_length: int, block: timedelta
 ) -> DataFrame:
-    """The longest sequences of consecutive points with one value, if `min_length` or longer.
-
-    Returns the keys, `run_start`, `run_end`, `run_length` and `run_value`. A null value belongs to
-    no run and ends the current one. Times must be distinct within a key.
-    """
+    """The runs within each block that are long enough, or that may go on beyond its edge."""
     inside = f"OVER ({_within_block(keys, time)})"
     ends = (
-        points.selectExpr(*keys, time, f"{value} AS run_value")
-        .selectExpr("*", f"{block_number(time, block)} AS _block")
+        values.selectExpr("*", f"{block_number(time, block)} AS _block")
         .selectExpr(
             "*",
             f"row_number() {inside} AS _position",
@@ -127,7 +117,7 @@ def value_runs(
         .where(f"_opens != _closes OR _position = 1 OR _closes_block OR {min_length} <= 1")
     )
     # Only the first and last point of each piece of a run are left, and become one row.
-    pieces = (
+    return (
         ends.selectExpr(
             "*",
             f"IF(_opens, {time}, lag({time}) {inside}) AS run_start",
@@ -142,6 +132,23 @@ def value_runs(
         )
         .where(f"_inner_block IS NULL OR run_length >= {min_length}")
     )
+
+
+def value_runs(
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    min_length: int = 1,
+    block: timedelta = HOUR,
+) -> DataFrame:
+    """The longest sequences of consecutive points with one value, if `min_length` or longer.
+
+    Returns the keys, `run_start`, `run_end`, `run_length` and `run_value`. A null value belongs to
+    no run and ends the current one. Times must be distinct within a key.
+    """
+    values = points.selectExpr(*keys, time, f"{value} AS run_value")
+    pieces = _run_pieces(values, keys, time, min_length, block)
     across = _across_edges(keys, "run_start")
     continues = f"_start_position = 1 AND run_value = lag(run_value) OVER ({across})"
     return (

@@ -48,14 +48,13 @@ def threshold_sweep(scored: DataFrame, limits: Sequence[float] = SWEEP_LIMITS) -
     return per_component.selectExpr(f"{outcomes} AS outcomes").selectExpr("inline(outcomes)")
 
 
-def calibrate_limits(
-    scored: DataFrame, breakdowns: DataFrame, limits: Sequence[float] = CALIBRATION_LIMITS
+def _level_histogram(
+    scored: DataFrame, breakdowns: DataFrame, limits: Sequence[float]
 ) -> DataFrame:
-    """For every pair of limits, how well alerting component days foretell a breakdown.
+    """One row of `cells`: component days counted by label and by how many limits each score passes.
 
-    The pair with the best F1 score is `chosen`; among equals, the one that alerts least readily.
+    There are at most two cells for each pair of levels, however many days there are.
     """
-    limits = sorted(limits)
 
     def limits_passed(score: str) -> str:
         return " + ".join(f"IF({exceeds(f'max({score})', limit)}, 1, 0)" for limit in limits)
@@ -70,13 +69,23 @@ def calibrate_limits(
             )
         )
     )
-    # At most two cells for each pair of levels, however many days there are.
-    histogram = (
+    return (
         label_days(days, breakdowns)
         .groupBy("temp_level", "vibration_level", "label")
         .count()
         .selectExpr("collect_list(struct(*)) AS cells")
     )
+
+
+def calibrate_limits(
+    scored: DataFrame, breakdowns: DataFrame, limits: Sequence[float] = CALIBRATION_LIMITS
+) -> DataFrame:
+    """For every pair of limits, how well alerting component days foretell a breakdown.
+
+    The pair with the best F1 score is `chosen`; among equals, the one that alerts least readily.
+    """
+    limits = sorted(limits)
+    histogram = _level_histogram(scored, breakdowns, limits)
     grid = records(
         {
             "temp_limit": literal(temp_limit),

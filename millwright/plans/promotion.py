@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +23,10 @@ def promote_landing(
     ingest_date: str | None = ALL_DATES,
     fail_on_missing_column: bool = False,
 ) -> DataFrame:
-    """Rebuild `<feed>_promoted` and `<feed>_rejected`, and return each landed row's outcome.
+    """Rebuild `<feed>_promoted` and its quarantine, and return each landed row's outcome.
 
     Promoted rows keep only their declared columns, typed, and lineage, which includes the names of
-    the columns that were dropped. Rejected rows stay as they were sent. With
+    the columns that were dropped. The others stay as they were sent. With
     `fail_on_missing_column`, a file that lacks a required column stops its feed before any write.
     """
 
@@ -44,19 +45,14 @@ def _refuse_missing_columns(assessed: DataFrame) -> None:
 
 
 def _store_outcomes(lake: Lake, contract: Contract, assessed: DataFrame) -> DataFrame:
-    lineage = (*LINEAGE, "_added_columns AS _dropped_columns")
+    name = f"{contract.name}_promoted"
+    promoted_table = lake.table("bronze", name, "Rows that have the declared shape.")
+    quarantine = lake.table("bronze", f"{name}_quarantine", "Rows that lack a required value.")
+    rows = assessed.withColumnRenamed("_added_columns", "_dropped_columns")
+    passing = rows.where("outcome = 'promoted'").select("typed.*", *LINEAGE, "_dropped_columns")
+    failing = rows.where("outcome != 'promoted'").drop("typed")
     promoted, rejected = together(
-        lake.spark,
-        lambda: store(
-            lake.table("bronze", f"{contract.name}_promoted", "Rows that have the declared shape."),
-            assessed.where("outcome = 'promoted'").selectExpr("typed.*", *lineage),
-        ),
-        lambda: store(
-            lake.table("bronze", f"{contract.name}_rejected", "Rows that lack a required value."),
-            assessed.where("outcome != 'promoted'")
-            .drop("typed")
-            .withColumnRenamed("_added_columns", "_dropped_columns"),
-        ),
+        lake.spark, partial(store, promoted_table, passing), partial(store, quarantine, failing)
     )
     row = (f"{literal(contract.name)} AS feed", "_source_file", "uid")
     dropped = "_dropped_columns AS dropped_columns"

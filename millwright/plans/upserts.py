@@ -134,6 +134,7 @@ class TrackedDimension:
         )
 
     def read(self) -> DataFrame:
+        """The dimension with `first_seen`, `last_changed` and `versions`."""
         return self.table.read().drop(*self._winners)
 
 
@@ -189,7 +190,9 @@ class HoldingFacts:
                 commit_first(self.held, ingest_date, held)
 
     def waiting(self) -> DataFrame:
+        """The readings whose sensor is still unknown."""
         return self.held.read([WAITING])
 
     def released(self) -> DataFrame:
+        """The readings that waited, with the date on which they reached the fact."""
         return self.held.read().where(f"released_on != '{WAITING}'")

@@ -94,6 +94,7 @@ class Telemetry:
 
     @cached_property
     def mapped(self) -> DataFrame:
+        """Those of `readings` whose sensor is registered, with their `component_key`."""
         return attach_components(self.readings, self.sensors)
 
     @cached_property
@@ -102,6 +103,7 @@ class Telemetry:
 
     @cached_property
     def minutes(self) -> DataFrame:
+        """The health columns of `kinds` per component and minute, without descriptions."""
         return align(self.mapped)
 
     def stored_minutes(self, *columns: str) -> DataFrame:

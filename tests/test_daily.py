@@ -9,8 +9,8 @@ from datetime import datetime
 import pytest
 
 from millwright.cli import main
-from millwright.contracts import read_documents
-from millwright.kinds import SPEED, VIBRATION
+from millwright.contracts import parse_contracts, read_documents
+from millwright.kinds import SPEED, VIBRATION, SensorKind
 from millwright.plans.audit import (
     ReconciliationError,
     audit_layers,
@@ -105,6 +105,21 @@ def test_an_interrupted_backfill_is_completed_by_an_ordinary_run(lake, job, land
     assert_rows(minutes(lake), [row for row in MINUTES if row[2] != 9.0])
 
 
+def test_contracts_with_other_column_spellings_reach_gold(spark, lake, tmp_path):
+    def respelled(text):
+        for old, new in (("uid", "UID"), ("path", "Path"), ("event_time", "timestamp")):
+            text = text.replace(old, new)
+        return text
+
+    bundled = read_documents(spark).where("contract_json LIKE '%vibration%'")
+    contracts = {f"{n}.json": respelled(text) for n, (text,) in enumerate(rows_of(bundled))}
+    documents = read_documents(spark, write_files(tmp_path / "contracts", contracts))
+    files = {name: respelled(text) for name, text in FOLDERS.items()}
+    kinds = [SensorKind.from_contracts("vibration", parse_contracts(documents))]
+    DailyJob(lake, write_files(tmp_path / "landing", files), documents, kinds).run("*")
+    assert_rows(minutes(lake), MINUTES)
+
+
 def test_a_full_refresh_releases_what_an_old_parser_quarantined(spark, lake):
     feed = SPEED.readings
     rows = [{"hertz": 1.0}, {"hertz": 2.0, "event_time": "2025-04-01"}]
@@ -144,6 +159,8 @@ def test_the_command_line(spark, lake, landing, tmp_path, capsys):
         assert main(arguments) == status
         return capsys.readouterr().out
 
+    run("ingest", *on_lake, "--landing", str(landing), "--ingest-date", "20250102")
+    assert lake.raw(VIBRATION.readings).partitions() == ["20250102"]
     assert "Call the fitter." in run("daily", *on_job, "--ingest-date", "*")
     assert "Call the fitter." in run("backfill", *on_job, "--ingest-date", "20250103")
     assert "all 3 files" in run("reconcile", *on_lake)
