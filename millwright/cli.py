@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from millwright.contracts import Contract, parse_contracts, read_documents
+from millwright.contracts import Contract, ContractError, parse_contracts, read_documents
 from millwright.kinds import STANDARD_MEASURES, SensorKind
 from millwright.operators.anomalies import (
     DEFAULT_ADVICE,
@@ -23,7 +24,7 @@ from millwright.operators.anomalies import (
 from millwright.operators.deliveries import ingest_freshness
 from millwright.operators.health import latest_minutes
 from millwright.operators.joins import union_all
-from millwright.plans.audit import audit_layers, stored_layers
+from millwright.plans.audit import ReconciliationError, audit_layers, stored_layers
 from millwright.plans.bronze import release_repaired
 from millwright.plans.daily import DailyJob, FullRefresh
 from millwright.plans.ingest import run_ingest
@@ -195,4 +196,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (ContractError, FileNotFoundError, ReconciliationError) as problem:
+        print(f"millwright: {problem}", file=sys.stderr)
+        return 1

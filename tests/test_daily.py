@@ -178,6 +178,11 @@ def test_the_command_line(spark, lake, landing, tmp_path, capsys):
     assert column_tags == {"classification": "telemetry", "role": "measure"}
 
 
+def test_the_command_line_names_a_missing_contract(lake, capsys):
+    assert main(["repair", "--lake", lake.root.path, "--kinds", "pressure"]) == 1
+    assert "needs a contract for 'pressure_readings'" in capsys.readouterr().err
+
+
 def test_running_a_query_from_the_command_line(spark, odd_snapshot, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "registry_conflicts", str(odd_snapshot), "--output", output]) == 0
