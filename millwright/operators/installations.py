@@ -12,6 +12,7 @@ from millwright.kinds import SensorKind
 from millwright.operators.conform import SENSOR
 from millwright.operators.health import with_event_day
 from millwright.operators.joins import lookup_join, union_all
+from millwright.operators.series import with_previous
 
 _PLACED = "sensor_id IS NOT NULL AND path IS NOT NULL"
 
@@ -106,27 +107,30 @@ def replacement_shifts(
         for measure in kind.measures
         if measure.numeric
     )
-    succession = (
-        "PARTITION BY component_key, measurement ORDER BY installation_date NULLS FIRST, sensor_id"
-    )
-    return (
+    per_sensor = (
         readings.groupBy(*SENSOR)
         .agg(*exprs(f"{summaries} AS summaries"))
         .join(sensors, list(SENSOR))
         .selectExpr("component_key", "sensor_id", "installation_date", "inline(summaries)")
         .where("readings > 0")
-        .selectExpr("*", f"lag(struct(sensor_id, readings, mean)) OVER ({succession}) AS old")
-        .where("old IS NOT NULL")
-        .selectExpr(
-            "component_key",
-            "measurement",
-            "sensor_id AS new_sensor_id",
-            "old.sensor_id AS old_sensor_id",
-            "installation_date AS installed_on",
-            "old.readings AS old_readings",
-            "readings AS new_readings",
-            "old.mean AS old_mean",
-            "mean AS new_mean",
-            f"{snapped('mean - old.mean')} AS shift",
-        )
+    )
+    successions = with_previous(
+        per_sensor,
+        keys=("component_key", "measurement"),
+        order="installation_date NULLS FIRST, sensor_id",
+        block="coalesce(string(installation_date), 'undated')",
+        value="struct(sensor_id, readings, mean)",
+        name="old",
+    )
+    return successions.where("old IS NOT NULL").selectExpr(
+        "component_key",
+        "measurement",
+        "sensor_id AS new_sensor_id",
+        "old.sensor_id AS old_sensor_id",
+        "installation_date AS installed_on",
+        "old.readings AS old_readings",
+        "readings AS new_readings",
+        "old.mean AS old_mean",
+        "mean AS new_mean",
+        f"{snapped('mean - old.mean')} AS shift",
     )

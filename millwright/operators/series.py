@@ -70,23 +70,16 @@ def with_running(
     return combined.where(f"{time} IS NOT NULL").drop("_block")
 
 
-def with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    name: str,
-    later: bool = False,
-    block: timedelta = HOUR,
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: str, block: str, value: str, name: str
 ) -> DataFrame:
-    """Add `value` of the key's previous row, or with `later` of its next one, as `name`.
+    """Add `value` of the key's previous row in `order`, which must have no ties, as `name`.
 
-    Times must be distinct within a key.
+    `block` is SQL that is never null and cuts the order into unbroken stretches.
     """
-    order = f"{time} DESC" if later else time
     inside = _within_block(keys, order)
-    opens, closes = (f"{side}({time}) OVER ({inside}) IS NULL" for side in ("lag", "lead"))
-    local = rows.selectExpr("*", f"{block_number(time, block)} AS _block").selectExpr(
+    opens, closes = (f"{side}(_block) OVER ({inside}) IS NULL" for side in ("lag", "lead"))
+    local = rows.selectExpr("*", f"{block} AS _block").selectExpr(
         "*",
         f"lag({value}) OVER ({inside}) AS _neighbour",
         f"{opens} AS _opens_block",
@@ -99,6 +92,23 @@ def with_neighbour(
     )
 
 
+def with_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    later: bool = False,
+    block: timedelta = HOUR,
+) -> DataFrame:
+    """Add `value` of the key's previous row, or with `later` of its next one, as `name`.
+
+    Times must be distinct within a key.
+    """
+    order = f"{time} DESC" if later else time
+    return with_previous(rows, keys, order, block_number(time, block), value, name)
+
+
 def _run_pieces(
     values: DataFrame, keys: Sequence[str], time: str, min_length: int, block: timedelta
 ) -> DataFrame:
