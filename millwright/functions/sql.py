@@ -21,6 +21,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(taken: Iterable[str], name: str) -> str:
+    """`name`, lengthened until it differs from all that are `taken`, in any case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def literal(value: Scalar) -> str:
     """A typed literal. A datetime without a zone is taken as UTC."""
     if value is None:

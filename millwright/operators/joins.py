@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from millwright.functions.sql import unused_name
 from millwright.scratch import materialize
 
 MIN_SALTS = 4
@@ -54,6 +55,7 @@ def lookup_join(
     if size <= limit:
         return rows.join(lookup, list(keys), how)
     salts = _salt_count(rows, size)
-    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name([*rows.columns, *lookup.columns], "_salt")
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS {salt}")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS {salt}")
+    return salted.join(copies, [*keys, salt], how).drop(salt)
