@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.sql import quote
 from millwright.llm.arrays import bounds_of, chunked_udf, find, lists, run_starts, sorted_distinct
-from millwright.llm.frames import text_of
+from millwright.llm.frames import text_of, with_fields
 
 # The pieces that byte-level tokenizers cut a text into. No merge crosses from one to the next.
 _PIECE = regex.compile(
@@ -95,7 +95,7 @@ def encode(
     partition's text.
     """
     encoder = chunked_udf(partial(encode_texts, vocabulary), "array<int>", index_bytes)
-    return docs.withColumn("token_ids", encoder(F.expr(text_of(text_column))))
+    return with_fields(docs, F.struct(encoder(F.expr(text_of(text_column))).alias("token_ids")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
