@@ -82,6 +82,7 @@ def remove_repeats(
         f"make_valid_utf8(CAST({quote(text_column)} AS string)) AS text",
         f"struct({', '.join(others)}) AS others",
     )
+    rows = rows.withColumn("others", rows.others.cast(rows.schema.toNullable()["others"].dataType))
     size = rows.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 64), 0)").first()[0]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, ceil(size / shard_bytes))
