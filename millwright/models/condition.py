@@ -42,11 +42,12 @@ def with_feature_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(columns)})")))
 
 
-def daily_condition(health: DataFrame) -> DataFrame:
+def daily_condition(health: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Per component and day, each level's rise over its earlier days and its step since the last.
 
     Days are summarised by medians, which ignore stops and single spikes. The baseline is a low
-    percentile, so that it stays put while a fault builds up.
+    percentile of the `baseline_days` before, so that it stays put while a fault builds up but
+    follows a lasting change of duty.
     """
     days = (
         with_event_day(health)
@@ -55,7 +56,7 @@ def daily_condition(health: DataFrame) -> DataFrame:
     )
     before = (
         "OVER (PARTITION BY component_key ORDER BY unix_date(event_day) "
-        f"RANGE BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"
+        f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
     )
     rises = (_bounded(f"{name} - percentile({name}, 0.3D) {before}", low=0.0) for name in LEVELS)
     steps = (_bounded(f"{name} - last({name}) IGNORE NULLS {before}") for name in LEVELS)

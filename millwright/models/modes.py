@@ -21,12 +21,10 @@ Centre = tuple[float, float]
 
 AXES = ("z_speed", "z_vibration_velocity")
 
-# At most (2 * 20 / 0.1 + 1)^2 cells; the outermost also take the points beyond them.
-GRID_STEP = 0.1
-GRID_REACH = 20
+# Cells widen with the logarithm of a score, so there are few however far a point lies out.
+GRID_STEP = 0.05
 
 SETTLED_SHIFT = 0.02
-MAX_PASSES = 50
 STARTS = 8
 
 # Means are rounded so that summation order cannot change the centres.
@@ -58,39 +56,46 @@ def _cluster_cells(
         return ((cells[:, None, :] - centres) ** 2).sum(axis=2)
 
     centres = random.choice(cells, 1, p=weights / weights.sum())
-    while len(centres) < count:
-        pull = weights * distances(centres).min(axis=1)
+    while len(centres) < count and (pull := weights * distances(centres).min(axis=1)).any():
         centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
-    for _ in range(MAX_PASSES):
-        nearest = distances(centres).argmin(axis=1)
+    cost_before = math.inf
+    while (cost := float(weights @ distances(centres).min(axis=1))) < cost_before:
+        nearest, cost_before = distances(centres).argmin(axis=1), cost
         for mode in np.unique(nearest):
             centres[mode] = np.average(cells[nearest == mode], 0, weights[nearest == mode])
-    return float(weights @ distances(centres).min(axis=1)), sorted(map(tuple, centres.tolist()))
+    return cost, sorted(map(tuple, centres.tolist()))
 
 
 def _starting_centres(points: DataFrame, count: int) -> list[Centre]:
-    cell = (
-        f"floor(greatest(least({axis}, {GRID_REACH}), -{GRID_REACH}) / {literal(GRID_STEP)})"
-        for axis in AXES
-    )
+    cell = (f"floor(asinh({axis}) / {literal(GRID_STEP)})" for axis in AXES)
     grid = points.groupBy(*exprs(*cell)).agg(*exprs(*_MEANS, "count(*) AS weight"))
-    cells = np.array(sorted(grid.select(*AXES, "weight").collect())).reshape(-1, 3)
-    if len(np.unique(cells[:, :2], axis=0)) < count:
-        distinct = points.select(*AXES).distinct().orderBy(*AXES)
-        return [tuple(point) for point in distinct.take(count)]
+    cells = np.array(sorted(grid.select(*AXES, "weight").collect()))
+    if not len(cells):
+        return []
     return min(_cluster_cells(cells[:, :2], cells[:, 2], count, seed) for seed in range(STARTS))[1]
 
 
-def learn_centres(points: DataFrame, count: int = 4) -> list[Centre]:
-    """Up to `count` centres, slowest first, each within `SETTLED_SHIFT` of its points' mean."""
+def learn_centres(points: DataFrame, count: int = 4, max_passes: int = 200) -> list[Centre]:
+    """`count` centres, slowest first, each within `SETTLED_SHIFT` of its points' mean.
+
+    While too few modes have points, one is split at its two extremes; so there are fewer centres
+    only if there are fewer distinct points. Raises if `max_passes` do not settle them.
+    """
     centres = _starting_centres(points, count)
-    for completed in range(MAX_PASSES if centres else 0):
-        means = points.groupBy(*exprs(f"{_nearest(centres)} AS mode")).agg(*exprs(*_MEANS))
-        moved = {mode: (speed, vibration) for mode, speed, vibration in means.collect()}
-        if completed and all(math.dist(centres[m], at) <= SETTLED_SHIFT for m, at in moved.items()):
-            break
-        centres = sorted(moved.get(mode, centre) for mode, centre in enumerate(centres))
-    return centres
+    extremes = [f"{end}(struct({', '.join(AXES)})) AS {end}" for end in ("min", "max")]
+    for _ in range(max_passes):
+        by_mode = assign_modes(points, centres).groupBy("mode_id")
+        modes = sorted(by_mode.agg(*exprs(*_MEANS, *extremes)).collect())
+        means = {mode.mode_id: tuple(mode[axis] for axis in AXES) for mode in modes}
+        divisible = [mode for mode in modes if mode.min != mode.max]
+        if len(modes) < count and divisible:
+            del means[divisible[0].mode_id]
+            centres = sorted([*means.values(), tuple(divisible[0].min), tuple(divisible[0].max)])
+        elif all(math.dist(centres[mode], mean) <= SETTLED_SHIFT for mode, mean in means.items()):
+            return [centres[mode] for mode in means]
+        else:
+            centres = sorted(means.values())
+    raise RuntimeError(f"the operating modes did not settle in {max_passes} passes")
 
 
 def assign_modes(points: DataFrame, centres: list[Centre]) -> DataFrame:

@@ -1,115 +1,149 @@
-"""Time to the next breakdown, by a Weibull survival model in which wear speeds up the clock."""
+"""Time to the next breakdown, by a piecewise exponential survival model.
+
+The rate of breakdowns is learned for a few levels of wear and a few periods after that wear was
+seen, and is interpolated between the levels. So wear may act in any shape: a worn component can be
+likely to fail within days, and yet be as sound as any other once it has outlasted them.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
-from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 
-from millwright.functions.sql import exprs, literal
-from millwright.functions.times import utc_day
-from millwright.models.condition import RISES, daily_condition, with_feature_vector
+from millwright.functions.sql import exprs, literal, records
+from millwright.functions.times import DAY, day_start, elapsed, utc_day
+from millwright.models.condition import BASELINE_DAYS, RISES, daily_condition
 from millwright.operators.joins import union_all
 
-# With fewer days that ended in a breakdown, only the fleet's overall failure rate is estimated.
-MIN_OBSERVED_FAILURES = 50
+# Wear runs from 0 to 1, and periods are in days.
+WEAR_LEVELS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0)
+PERIODS = tuple(pairwise((0.0, 1.0, 2.0, 4.0, math.inf)))
+PRIOR_DAYS = 2
 
 QUANTILES = {"days_left_p10": 0.1, "days_left_p50": 0.5, "days_left_p90": 0.9}
 PLANNING_DAYS = 7
 
+# Breakdowns per day, by period and then by level of wear.
+Rates = list[list[float]]
 
-@dataclass(frozen=True)
-class LifeModel:
-    """A life in days is Weibull with this `shape` and scale `exp(intercept + slope * wear)`."""
-
-    intercept: float
-    slope: float = 0.0
-    shape: float = 1.0
 
+def life_cases(
+    health: DataFrame, breakdowns: DataFrame, as_of: date, baseline_days: int = BASELINE_DAYS
+) -> DataFrame:
+    """Per component and reporting day before `as_of`: its `wear`, and the days it `lasted` after.
 
-def life_cases(health: DataFrame, breakdowns: DataFrame, as_of: date) -> DataFrame:
-    """Per component and reporting day before `as_of`: its `wear`, and how long it `lasted`.
-
-    `failed` is 0 where no breakdown had followed by `as_of`; the life is then only known to be
+    `failed` is false where no breakdown had followed by `as_of`; the life is then only known to be
     longer. `broke_down` marks the days of breakdowns, whose readings mix wear and repair.
     """
-    wear = daily_condition(health).selectExpr(
+    wear = daily_condition(health, baseline_days).selectExpr(
         "component_key", "event_day", f"greatest({', '.join(RISES)}) AS wear"
     )
-    failures = breakdowns.selectExpr(
-        "component_key", f"{utc_day('opened_at')} AS event_day", "true AS broke_down"
-    )
+    failures = breakdowns.selectExpr("*", f"{utc_day('opened_at')} AS event_day")
     next_failure = (
-        "min(IF(broke_down, event_day, NULL)) OVER (PARTITION BY component_key "
+        "min(opened_at) OVER (PARTITION BY component_key "
         "ORDER BY event_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
+    end = f"coalesce(next_failure, {day_start(literal(as_of))})"
     return (
         union_all([wear, failures])
         .where(f"event_day < {literal(as_of)}")
         .groupBy("component_key", "event_day")
-        .agg(*exprs("max(wear) AS wear", "bool_or(broke_down) IS TRUE AS broke_down"))
+        .agg(*exprs("max(wear) AS wear", "min(opened_at) AS opened_at"))
         .selectExpr("*", f"{next_failure} AS next_failure")
         .where("wear IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (next_failure)",
-            f"datediff(coalesce(next_failure, {literal(as_of)}), event_day) - 0.5D AS lasted",
-            "double(next_failure IS NOT NULL) AS failed",
+            "component_key", "event_day", "wear",
+            "opened_at IS NOT NULL AS broke_down",
+            f"{elapsed(day_start('event_day + 1'), end, DAY)} AS lasted",
+            "next_failure IS NOT NULL AS failed",
         )
     )
 
 
-def fit_life_model(cases: DataFrame, as_of: date, history_days: int = 365) -> LifeModel:
-    """Fit on the last `history_days`, which also keeps out days from clocks that were reset."""
-    training = cases.where(
-        f"NOT broke_down AND datediff({literal(as_of)}, event_day) <= {history_days}"
+def _level_weights() -> list[str]:
+    """SQL for the share that each level has in a row's `wear`; the two nearest share it."""
+    steps = (f"(wear - {low}D) / {high - low}D" for low, high in pairwise(WEAR_LEVELS))
+    passed = ["1D", *(f"greatest(0D, least(1D, {step}))" for step in steps), "0D"]
+    return [f"({reached} - {left})" for reached, left in pairwise(passed)]
+
+
+def _days_within(period: tuple[float, float], start: str, stop: str) -> str:
+    low, high = map(literal, period)
+    return f"greatest(0D, least({stop}, {high}) - greatest({start}, {low}))"
+
+
+def fit_rates(cases: DataFrame, recorded_from: date | None) -> Rates:
+    """Breakdowns over days at risk, from one aggregation of all cases.
+
+    A day before `recorded_from`, the start of the maintenance record, is no case: a breakdown
+    after it might never have been written down. Every rate starts from `PRIOR_DAYS` at the
+    fleet's overall rate, so that it is defined for any fleet and soon follows the data.
+    """
+    cells = records(
+        {
+            "period": str(period),
+            "level": str(level),
+            "failures": f"{weight} * int(failed AND lasted >= {low}D AND lasted < {literal(high)})",
+            "days": f"{weight} * {_days_within((low, high), '0D', 'lasted')}",
+        }
+        for period, (low, high) in enumerate(PERIODS)
+        for level, weight in enumerate(_level_weights())
     )
-    failures, exposure, spread = training.selectExpr(
-        "coalesce(sum(failed), 0)",
-        "coalesce(sum(lasted), 0)",
-        "stddev(IF(failed = 1, lasted, NULL))",
-    ).first()
-    if failures < MIN_OBSERVED_FAILURES or not spread:
-        return LifeModel(intercept=math.log((exposure + 1) / (failures + 0.5)))
-    survival = AFTSurvivalRegression(labelCol="lasted", censorCol="failed")
-    fitted = survival.fit(with_feature_vector(training, ["wear"]))
-    return LifeModel(fitted.intercept, float(fitted.coefficients[0]), 1 / fitted.scale)
+    observed = cases.where(f"NOT broke_down AND event_day + 1 >= date({literal(recorded_from)})")
+    by_cell = observed.selectExpr(f"inline({cells})").groupBy("period", "level")
+    totals = {cell[:2]: cell[2:] for cell in by_cell.sum("failures", "days").collect()}
+    all_failures, all_days = map(math.fsum, zip((0.5, PLANNING_DAYS), *totals.values()))
+
+    def rate(period: int, level: int) -> float:
+        failures, days = totals.get((period, level), (0, 0))
+        return (failures + PRIOR_DAYS * all_failures / all_days) / (days + PRIOR_DAYS)
 
+    return [[rate(p, level) for level in range(len(WEAR_LEVELS))] for p in range(len(PERIODS))]
 
-def estimate_life(cases: DataFrame, model: LifeModel, as_of: date) -> DataFrame:
-    """Per component: quantiles of the days left from `as_of`, and the risk within a week.
+
+def estimate_life(components: DataFrame, cases: DataFrame, rates: Rates, as_of: date) -> DataFrame:
+    """`components` with quantiles of their days left from `as_of`, and the risk within a week.
 
     The estimate starts from the last reporting day and allows for having survived since. A
-    component that has broken down since then counts as repaired, without wear.
+    component that has broken down since then, or has never reported, counts as without wear.
     """
-    last_day = "max(struct(event_day, IF(broke_down OR failed = 1, NULL, wear) AS wear)) AS last"
+    last_day = "max(struct(event_day, IF(broke_down OR failed, NULL, wear) AS wear)) AS last"
+    latest = cases.groupBy("component_key").agg(*exprs(last_day))
+    own_rates = (
+        " + ".join(f"{literal(rate)} * {weight}" for rate, weight in zip(period, _level_weights()))
+        for period in rates
+    )
     state = (
-        cases.groupBy("component_key")
-        .agg(*exprs(last_day))
+        components.join(latest, "component_key", "left")
         .selectExpr(
-            "component_key",
+            *components.columns,
             "last.event_day AS last_reported",
             "coalesce(last.wear, 0D) AS wear",
             f"IF(last.wear IS NULL, 0, datediff({literal(as_of)}, last.event_day) - 1) AS survived",
-            f"exp({literal(model.intercept)} + {literal(model.slope)} * wear) AS scale",
         )
+        .selectExpr("*", *(f"{rate} AS rate_{n}" for n, rate in enumerate(own_rates)))
     )
 
-    def hazard(days: str) -> str:
-        return f"power(({days}) / scale, {literal(model.shape)})"
+    def hazard_until(day: str) -> str:
+        spans = (_days_within(period, "survived", day) for period in PERIODS)
+        return f"({' + '.join(f'rate_{n} * {span}' for n, span in enumerate(spans))})"
 
     def days_left(quantile: float) -> str:
-        target = f"{hazard('survived')} + {literal(-math.log(1 - quantile))}"
-        return f"scale * power({target}, {literal(1 / model.shape)}) - survived"
+        target = literal(-math.log(1 - quantile))
+        return " + ".join(
+            f"least(greatest(0D, ({target} - {hazard_until(literal(period[0]))}) / rate_{n}), "
+            f"{_days_within(period, 'survived', literal(math.inf))})"
+            for n, period in enumerate(PERIODS)
+        )
 
-    risk = f"1 - exp({hazard('survived')} - {hazard(f'survived + {PLANNING_DAYS}')})"
     return state.selectExpr(
-        "component_key",
+        *components.columns,
         f"{literal(as_of)} AS as_of",
         "last_reported",
         "round(wear, 4) AS wear",
         *(f"round({days_left(quantile)}, 3) AS {name}" for name, quantile in QUANTILES.items()),
-        f"round({risk}, 4) AS risk_within_week",
+        f"round(1 - exp(-{hazard_until(f'survived + {PLANNING_DAYS}')}), 4) AS risk_within_week",
     )

@@ -10,11 +10,11 @@ from millwright.functions.sql import literal
 from millwright.functions.times import utc_day
 from millwright.kinds import SPEED, VIBRATION
 from millwright.models.breakdown_risk import risk_cases, score_risk, train_risk_model
+from millwright.models.condition import BASELINE_DAYS
 from millwright.models.fault_cause import cause_cases, predict_causes, train_cause_model
 from millwright.models.modes import assign_modes, learn_centres, relative_points
-from millwright.models.remaining_life import estimate_life, fit_life_model, life_cases
+from millwright.models.remaining_life import estimate_life, fit_rates, life_cases
 from millwright.operators.anomalies import component_baselines
-from millwright.operators.conform import describe_components
 from millwright.operators.work_orders import breakdown_orders
 from millwright.queries.telemetry import Telemetry
 from millwright.scratch import materialize, scratch_folder
@@ -59,13 +59,21 @@ def fault_cause_model(
 
 
 def remaining_life_estimate(
-    spark: SparkSession, folder: str, as_of: date = date(2025, 4, 7)
+    spark: SparkSession,
+    folder: str,
+    as_of: date = date(2025, 4, 7),
+    baseline_days: int = BASELINE_DAYS,
 ) -> DataFrame:
-    """Each component's days until its next breakdown, with an 80% range, as known on `as_of`."""
+    """Each component's days until its next breakdown, with an 80% range, as known on `as_of`.
+
+    The model learns from all days that the maintenance record covers. A day's wear is its rise over
+    the component's own `baseline_days` before it.
+    """
     telemetry = Telemetry(spark, folder)
-    cases = materialize(life_cases(*_history(telemetry), as_of))
-    estimates = estimate_life(cases, fit_life_model(cases, as_of), as_of)
-    return describe_components(estimates, telemetry.dimension, ["path"])
+    cases = materialize(life_cases(*_history(telemetry), as_of, baseline_days))
+    record = telemetry.snapshot.work_orders().selectExpr(f"min({utc_day('opened_at')})")
+    rates = fit_rates(cases, recorded_from=record.first()[0])
+    return estimate_life(telemetry.dimension.select("component_key", "path"), cases, rates, as_of)
 
 
 def operating_modes(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from millwright.models.breakdown_risk import risk_cases, score_risk, train_risk_
 from millwright.models.condition import daily_condition
 from millwright.models.fault_cause import cause_cases, predict_causes, train_cause_model
 from millwright.models.modes import AXES, assign_modes, learn_centres
+from millwright.models.remaining_life import fit_rates
 from millwright.queries.predictions import (
     breakdown_risk_model,
     fault_cause_model,
@@ -106,10 +107,42 @@ def test_short_estimated_lives_are_followed_by_breakdowns(spark, data_dir):
     assert area_under_roc(-lives.days_left_p50, broke_soon) >= 0.7
 
 
-def test_a_tiny_fleet_gets_the_overall_failure_rate(spark, odd_snapshot):
-    lives = remaining_life_estimate(spark, str(odd_snapshot)).toPandas()
-    assert lives.days_left_p50.nunique() == 1
-    assert lives.risk_within_week.between(0, 1).all()
+@pytest.mark.parametrize("as_of", [date(2025, 4, 2), date(2025, 4, 5)])
+def test_the_range_of_days_left_covers_held_out_breakdowns(spark, data_dir, as_of):
+    folder = str(data_dir / "sf0.1")
+    lives = remaining_life_estimate(spark, folder, as_of).toPandas()
+    sql = f"""
+        SELECT sha256(path), min(epoch({OPENED} - TIMESTAMP '{as_of}')) / 86400 FROM work_orders
+        WHERE order_type = 'breakdown' AND {OPENED} >= '{as_of}' GROUP BY ALL"""
+    lasted = lives.component_key.map(dict(select(folder, "registry", sql))).astype(float)
+    recorded_days = (date(2025, 4, 10) - as_of).days
+    for column, quantile, margin in (("days_left_p10", 0.1, 0.05), ("days_left_p50", 0.5, 0.12)):
+        checkable = lives[column] <= recorded_days
+        assert checkable.sum() >= 30
+        assert (lasted < lives[column])[checkable].mean() == pytest.approx(quantile, abs=margin)
+
+
+def test_a_tiny_fleet_gets_estimates_by_wear_for_every_component(spark, data_dir, odd_snapshot):
+    for folder in (odd_snapshot, data_dir / "sf0.001"):
+        lives = remaining_life_estimate(spark, str(folder)).toPandas()
+        registered = select(folder, "dimension", "SELECT path FROM dimension")
+        assert sorted(zip(lives.path)) == sorted(registered)
+        assert lives.risk_within_week.between(0, 1).all()
+    assert lives.days_left_p10.nunique() >= lives.wear.nunique() > 1
+
+
+def test_old_cases_count_as_far_back_as_the_record_goes(spark):
+    schema = "event_day date, wear double, broke_down boolean, lasted double, failed boolean"
+    cases = frame(spark, schema, [(date(2015, 1, 1), 1.0, False, 0.5, True)] * 9)
+    no_cases = fit_rates(cases.limit(0), recorded_from=None)
+    assert fit_rates(cases, date(2015, 1, 3)) == no_cases
+    assert fit_rates(cases, date(2015, 1, 2))[0][-1] > 10 * no_cases[0][-1]
+
+
+def test_unsettled_modes_are_never_returned(spark):
+    points = frame(spark, "z_speed double, z_vibration_velocity double", [(0.0, 0.0), (0.001, 0.0)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        learn_centres(points, max_passes=1)
 
 
 @pytest.mark.parametrize("snapshot", ["plant data", "odd rows"])
