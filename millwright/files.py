@@ -28,6 +28,12 @@ class Folder:
         child.path = f"{self.path}/{name}"
         return child
 
+    def with_suffix(self, suffix: str) -> Folder:
+        """The neighbouring folder whose name goes on with `suffix`."""
+        neighbour = copy(self)
+        neighbour.path += suffix
+        return neighbour
+
     def _locate(self, name: str = "") -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -35,6 +41,10 @@ class Folder:
         """The same folder under its absolute name, scheme included."""
         return Folder(self.spark, self._file_system.makeQualified(self._locate()).toString())
 
+    def resolved(self) -> str:
+        """Where the existing folder really is, behind any mount table."""
+        return self._file_system.resolvePath(self._locate()).toString()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._locate())
 

@@ -7,18 +7,25 @@ import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from millwright.files import Folder
 from millwright.functions.sql import literal
 
+_TIMES = "_archived_times"
+
 
 def restore_landing(archive: DataFrame, landing: str) -> None:
     """Write the archived files into the folder `landing`, from the executors.
 
     On a mounted file system each file gets its archived modification time. Remote stores are
-    written through PyArrow and stamp files with the time of writing.
+    written through PyArrow and stamp files themselves, so there the times are recorded beside them.
     """
-    root = Folder(archive.sparkSession, landing).qualified().path
+    area = Folder(archive.sparkSession, landing)
+    area.create()
+    root = area.resolved()
+    if not root.startswith("file:"):
+        record_archived_times(archive, area)
 
     # Nested, so that it is shipped by value and executors do not need this package.
     def write_files(rows: Iterable[Row]) -> None:
@@ -26,6 +33,8 @@ def restore_landing(archive: DataFrame, landing: str) -> None:
             if posixpath.isabs(file_path) or ".." in file_path.split("/"):
                 raise ValueError(f"archived path {file_path!r} leaves the landing area")
             if root.startswith("file:"):
+                if not os.path.isdir(root.removeprefix("file:")):
+                    raise FileNotFoundError(f"{root} is not shared with this executor")
                 path = posixpath.join(root.removeprefix("file:"), file_path)
                 os.makedirs(posixpath.dirname(path), exist_ok=True)
                 with open(path, "wb") as file:
@@ -44,6 +53,23 @@ def restore_landing(archive: DataFrame, landing: str) -> None:
     files.foreachPartition(write_files)
 
 
+def record_archived_times(archive: DataFrame, area: Folder) -> None:
+    """Note each file's `modified_at` in the landing area, for `with_archived_times`."""
+    times = archive.selectExpr("file_path AS _source_file", "modified_at")
+    times.write.mode("append").parquet((area / _TIMES / "files").path)
+
+
+def with_archived_times(files: DataFrame, area: Folder) -> DataFrame:
+    """`files` with the recorded time, where there is one, as their `_source_file_mod_time`."""
+    if not area.contains(_TIMES):
+        return files
+    recorded = area.spark.read.parquet((area / _TIMES / "files").path)
+    times = recorded.groupBy("_source_file").agg(F.max("modified_at").alias("modified_at"))
+    time = F.coalesce("modified_at", "_source_file_mod_time")
+    dated = files.join(times, "_source_file", "left").withColumn("_source_file_mod_time", time)
+    return dated.drop("modified_at")
+
+
 def first_lines(archive: DataFrame) -> DataFrame:
     """Each archived file's `first_line` that is not empty, or null if it has none."""
     pattern = literal(r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)")

@@ -24,12 +24,19 @@ from millwright.functions.delimited import (
 )
 from millwright.functions.sql import exprs, literal, literals, quote, records
 from millwright.operators.joins import lookup_join
+from millwright.sources.archive import with_archived_times
 from millwright.sources.table import EVERY_FILE_IN_BATCHES
 
 ALL_DATES = "*"
 
 _FILE_FACTS = ("_source_file_mod_time", "_source_file_size")
 
+# Hadoop's usual local file system fails on a colon in a file's name, when it looks for a checksum.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def resolve_ingest_date(ingest_date: str | None) -> str:
     """A folder name or `ALL_DATES`. An empty date means today, in UTC."""
@@ -68,6 +75,7 @@ class LandingFeed:
             "pathGlobFilter": f"{contract.name}*.csv",
             "recursiveFileLookup": "true",
             "lineSep": "\n",
+            **_WITHOUT_CHECKSUM_FILES,
         }
 
     def folders(self) -> list[str]:
@@ -105,11 +113,13 @@ class LandingFeed:
     def headers(self, lines: DataFrame) -> DataFrame:
         """One row per file that has data lines: its header, how that differs, and its lineage."""
         declared = f"array({literals(self.contract.column_names)})"
-        files = (
-            _numbered(lines)
-            .groupBy("file_uri", *_FILE_FACTS)
-            .agg(*exprs("min(struct(split_start, line_id, line)) AS first", "count(*) AS lines"))
+        # Beside a `collect_set`, Spark keeps the minimum in a hash table instead of sorting lines.
+        summary = exprs(
+            "min(struct(split_start, line_id, line)) AS first",
+            "count(*) AS lines",
+            *(f"collect_set({fact})[0] AS {fact}" for fact in _FILE_FACTS),
         )
+        files = _numbered(lines).groupBy("file_uri").agg(*summary)
         if self.contract.has_header:
             files = files.where("lines > 1")
             header, header_id = split_fields("first.line", self.contract.delimiter), "first.line_id"
@@ -128,7 +138,8 @@ class LandingFeed:
             f"{relative_path} AS _source_file",
             *_FILE_FACTS,
         )
-        return described.selectExpr("*", *header_differences("header", declared))
+        dated = with_archived_times(described, self._area)
+        return dated.selectExpr("*", *header_differences("header", declared))
 
     def parse(
         self, lines: DataFrame, headers: DataFrame, added: Mapping[str, str] | None = None

@@ -9,18 +9,20 @@ from datetime import datetime, timezone
 import pytest
 
 from millwright.contracts import ContractError, DeclaredColumn
+from millwright.files import Folder
 from millwright.kinds import SPEED
 from millwright.plans.ingest import added_columns, ingest_feed, reload_date, run_ingest
 from millwright.plans.promotion import promote_landing
 from millwright.scratch import materialize
 from millwright.session import setting
-from millwright.sources.archive import restore_landing
+from millwright.sources.archive import record_archived_times, restore_landing
 from millwright.sources.landing import ALL_DATES, LandingFeed, landing_feeds
 from tests.compare import assert_rows
 from tests.helpers import crash_after_writing, frame, minute, write_files
 
 CONTRACT = SPEED.readings
 HEADER = "uid,sensor_id,event_time,hertz\n"
+ARCHIVE = "file_path string, modified_at timestamp, file_text string"
 
 
 @pytest.fixture
@@ -155,7 +157,33 @@ def test_promotion_can_fail_on_a_missing_column(lake, feed, tmp_path):
 
 
 def test_an_archive_cannot_write_outside_the_landing_area(spark, tmp_path):
-    schema = "file_path string, modified_at timestamp, file_text string"
-    archive = frame(spark, schema, [("../x.csv", minute(0), "")])
+    archive = frame(spark, ARCHIVE, [("../x.csv", minute(0), "")])
     with pytest.raises(Exception, match="leaves the landing area"):
         restore_landing(archive, str(tmp_path / "landing"))
+
+
+def test_a_colon_in_a_file_name_does_not_fail_the_feed(lake, feed, tmp_path):
+    names = ["20250101/speed_readings_10:30.csv", "20250101/speed_readings.csv"]
+    write_files(tmp_path, dict.fromkeys(names, HEADER + "a"))
+    ingest_feed(lake.raw(CONTRACT), feed, ALL_DATES)
+    for rows in (feed.read(ALL_DATES), lake.raw(CONTRACT).read()):
+        assert_rows(rows.select("_source_file"), zip(names))
+
+
+def test_headers_are_found_without_sorting_lines(spark, feed, tmp_path):
+    write_files(tmp_path, {"20250101/speed_readings.csv": HEADER + "a"})
+    plan = feed.headers(feed.read_lines(ALL_DATES))._jdf.queryExecution().executedPlan()
+    assert "Sort" not in plan.toString()
+
+
+def test_archived_times_hold_on_another_file_system(spark, lake, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.archive.link./store", tmp_path.as_uri())
+    landing, name = "viewfs://archive/store/landing", "20250101/speed_readings.csv"
+    feed = LandingFeed(spark, landing, CONTRACT)
+    restore_landing(frame(spark, ARCHIVE, [(name, minute(5), HEADER + "a")]), landing)
+    assert_rows(feed.read(ALL_DATES).select("_source_file_mod_time"), [(minute(5),)])
+
+    record_archived_times(frame(spark, ARCHIVE, [(name, minute(3))]), Folder(spark, landing))
+    ingest_feed(lake.raw(CONTRACT), feed, ALL_DATES)
+    assert_rows(lake.raw(CONTRACT).read().select("_source_file_mod_time"), [(minute(3),)])
