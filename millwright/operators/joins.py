@@ -13,6 +13,7 @@ from millwright.scratch import materialize
 MIN_SALTS = 4
 MAX_SALTS = 32
 _NEGLIGIBLE_BYTES = 64 * 2**20
+_TIMES = ("event_ts", "time_bucket")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,8 +43,9 @@ def lookup_join(
     the rows. Salting also gives both sides a shuffle of their own, which adaptive execution needs
     before it will split a partition that is still too large.
 
-    The salt is the input partition. It spreads even identical rows, and it does not depend on row
-    order, so a recomputed task sends every row where it went before.
+    The salt is a hash of the row's time, which lets later filters still reach the scan. Rows
+    without a time are salted by their input partition. Neither depends on row order, so a
+    recomputed task sends every row where it went before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
@@ -56,6 +58,8 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
     salts = _salt_count(rows, size)
     salt = unused_name([*rows.columns, *lookup.columns], "_salt")
-    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS {salt}")
+    times = [name for name in _TIMES if name in rows.columns and name not in keys]
+    spread = f"xxhash64({times[0]})" if times else "spark_partition_id()"
+    salted = rows.selectExpr("*", f"int(pmod({spread}, {salts})) AS {salt}")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS {salt}")
     return salted.join(copies, [*keys, salt], how).drop(salt)

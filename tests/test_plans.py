@@ -66,6 +66,14 @@ def test_the_measurement_filter_reaches_the_stored_facts(spark, odd_snapshot):
     assert "PushedFilters: [In(measurement" in plan_of(from_long(facts))
 
 
+def test_a_filter_after_a_salted_lookup_reaches_the_scan(spark, odd_snapshot):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        mapped = Telemetry(spark, str(odd_snapshot), [SPEED]).mapped
+        with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+            plan = plan_of(mapped.where("_ingest_date = '20250401'"))
+    assert "_salt" in plan and "EqualTo(_ingest_date,20250401)" in plan
+
+
 @pytest.fixture(scope="module")
 def without_broadcasts(request, spark, odd_snapshot):
     def compare(name):
