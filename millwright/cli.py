@@ -7,7 +7,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -37,10 +37,25 @@ from millwright.sources.table import empty_frame
 Options = argparse.Namespace
 
 _REFRESHABLE = ("bronze", "silver", "gold")
+_FROM_TEXT = {
+    str: str,
+    int: int,
+    float: float,
+    bool: json.loads,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def _lake(options: Options) -> Lake:
-    return Lake(build_session(), options.lake, options.schema_prefix)
+    return Lake(
+        build_session(),
+        options.lake,
+        options.schema_prefix,
+        catalog=options.catalog,
+        schemas=dict(options.schema),
+        state=options.state,
+    )
 
 
 def _contracts(options: Options) -> dict[str, Contract]:
@@ -56,7 +71,8 @@ def _job(options: Options) -> DailyJob:
     lake = _lake(options)
     limits = Limits(options.temp_limit, options.vibration_limit)
     documents = read_documents(lake.spark, options.contracts)
-    return DailyJob(lake, options.landing, documents, _kinds(options), limits, options.advice)
+    kinds = _kinds(options)
+    return DailyJob(lake, options.landing, documents, kinds, limits, options.advice, options.repair)
 
 
 def _read_advice(path: str) -> list[Advice]:
@@ -64,6 +80,17 @@ def _read_advice(path: str) -> list[Advice]:
     return [Advice(tuple(entry["reasons"]), entry["text"]) for entry in entries]
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _query_options(function: Callable) -> dict[str, object]:
+    """The query's parameters that can be given as text, with their defaults."""
+    parameters = inspect.signature(function).parameters.values()
+    return {p.name: p.default for p in parameters if type(p.default) in _FROM_TEXT}
+
+
 def _show(rows: DataFrame, count: int = 50) -> None:
     rows.drop("component_key").show(count, truncate=False)
 
@@ -71,7 +98,8 @@ def _show(rows: DataFrame, count: int = 50) -> None:
 def daily(options: Options) -> None:
     """Take new landing files through raw, bronze, silver and gold, then apply the tags."""
     refresh = FullRefresh(**{layer: layer in options.full_refresh for layer in _REFRESHABLE})
-    _show(top_components(_job(options).run(options.ingest_date, refresh)))
+    advice = _job(options).run(options.ingest_date, refresh, options.fail_on_breaking_change)
+    _show(top_components(advice))
 
 
 def ingest(options: Options) -> None:
@@ -86,6 +114,11 @@ def backfill(options: Options) -> None:
     _show(top_components(_job(options).backfill(options.ingest_date)))
 
 
+def rebuild(options: Options) -> None:
+    """Build bronze, silver and gold anew from the raw tables, as after an edit of the contracts."""
+    _show(top_components(_job(options).rebuild()))
+
+
 def repair(options: Options) -> None:
     """Release quarantined readings that only have sloppy codes or decimal commas."""
     lake = _lake(options)
@@ -117,12 +150,17 @@ def report(options: Options) -> None:
     """Show the components to inspect first, and the newest aligned minutes."""
     lake = _lake(options)
     _show(top_components(lake.recommendations.read()))
-    _show(latest_minutes(lake.health.read()))
+    _show(latest_minutes(lake.health.read(), lake.dimension.read()).orderBy("place"))
 
 
 def query(options: Options) -> None:
-    """Run one ready-made query on a snapshot folder."""
-    rows = QUERIES[options.name](build_session(), options.snapshot)
+    """Run one ready-made query on a snapshot folder, or on the stored layers of a lake."""
+    function, settings = QUERIES[options.name], dict(options.set)
+    defaults = _query_options(function)
+    if unknown := settings.keys() - defaults.keys():
+        raise SystemExit(f"millwright: {options.name} has no option {', '.join(sorted(unknown))}")
+    arguments = {name: _FROM_TEXT[type(defaults[name])](text) for name, text in settings.items()}
+    rows = function(build_session(), options.snapshot or _lake(options), **arguments)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -130,15 +168,23 @@ def query(options: Options) -> None:
 
 
 def queries(options: Options) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries and their options."""
     for name, function in QUERIES.items():
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+        for option, default in _query_options(function).items():
+            print(f"{'':32}--set {option}={default}")
 
 
 def _parser() -> argparse.ArgumentParser:
-    on_lake = argparse.ArgumentParser(add_help=False)
+    pairs = {"type": _assignment, "action": "append", "default": []}
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--catalog", default="spark_catalog", help="where tables are registered")
+    naming.add_argument("--schema-prefix", default="iot", help="as in iot_raw, iot_bronze, ...")
+    naming.add_argument("--schema", metavar="LAYER=NAME", help="one layer's schema", **pairs)
+    naming.add_argument("--state", help="the folder for the jobs' progress; default: LAKE/state")
+
+    on_lake = argparse.ArgumentParser(add_help=False, parents=[naming])
     on_lake.add_argument("--lake", required=True, help="the folder that holds all tables")
-    on_lake.add_argument("--schema-prefix", default="iot", help="as in iot_raw, iot_bronze, ...")
     on_lake.add_argument("--contracts", help="a folder of JSON contracts; default: bundled")
     on_lake.add_argument(
         "--kinds", nargs="+", default=list(STANDARD_MEASURES), help="sensor kinds to take past raw"
@@ -151,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     on_date.add_argument("--ingest-date", help="yyyyMMdd, or * for all folders; default: today")
 
     on_job = argparse.ArgumentParser(add_help=False, parents=[on_landing])
+    on_job.add_argument("--repair", action="store_true", help="release mendable readings as well")
     on_job.add_argument("--temp-limit", type=float, default=DEFAULT_LIMITS.temp_c)
     on_job.add_argument("--vibration-limit", type=float, default=DEFAULT_LIMITS.vibration_velocity)
     on_job.add_argument(
@@ -170,7 +217,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(daily, on_job, on_date).add_argument(
+    for_daily = add(daily, on_job, on_date)
+    for_daily.add_argument(
+        "--fail-on-breaking-change",
+        action="store_true",
+        help="stop after raw if a new file lacks a required column",
+    )
+    for_daily.add_argument(
         "--full-refresh",
         nargs="*",
         choices=_REFRESHABLE,
@@ -179,15 +232,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(ingest, on_landing, on_date)
     add(backfill, on_job).add_argument("--ingest-date", required=True, help="yyyyMMdd")
+    add(rebuild, on_job)
     add(repair, on_lake)
     add(reconcile, on_lake)
     add(freshness, on_lake).add_argument(
         "--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc)
     )
     add(report, on_lake)
-    for_query = add(query)
+    for_query = add(query, naming)
     for_query.add_argument("name", choices=QUERIES, metavar="name")
-    for_query.add_argument("snapshot", help="a folder of <table>.parquet")
+    source = for_query.add_mutually_exclusive_group(required=True)
+    source.add_argument("snapshot", nargs="?", help="a folder of <table>.parquet")
+    source.add_argument("--lake", help="a lake that the daily job has built")
+    for_query.add_argument("--set", metavar="OPTION=VALUE", help="such as a date", **pairs)
     for_query.add_argument("--output", help="a new folder for the result, as Parquet")
     add(queries)
     return parser

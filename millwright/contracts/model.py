@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from millwright.functions.delimited import parse_number
 from millwright.functions.predicates import contains, in_range, matches, one_of
 from millwright.functions.times import ALL_TIME_FORMS, USUAL_DATE_FORMAT, USUAL_TIME_FORMAT
 
@@ -97,6 +98,17 @@ class DeclaredColumn:
         """Whether raw holds a double. Everything else, times included, stays text until bronze."""
         return (self.source_type or self.type) == "double"
 
+    @property
+    def is_measure(self) -> bool:
+        return self.tags.get("role") == "measure"
+
+    def satisfies(self, rule: Rule, value: str) -> str:
+        """SQL for `rule` on a `value` of this column. Text that is no number is in no range."""
+        if rule.name == "between" and self.type != "double":
+            number = parse_number(f"string({value})")
+            return f"IF({value} IS NULL, NULL, {rule.predicate(number)} IS TRUE)"
+        return rule.predicate(value)
+
 
 @dataclass(frozen=True)
 class DerivedColumn:

@@ -57,5 +57,12 @@ def parse_decimal_comma(text: str) -> str:
 
 
 def rescued_entries(payload: str = "_rescued_data") -> str:
-    """A rescued JSON object as a map from column name to text; null if it is unreadable."""
-    return f"from_json({payload}, 'map<string, string>', map('allowSingleQuotes', 'false'))"
+    """A rescued JSON object as a map from column name to text; null if it is unreadable.
+
+    `from_json` ignores whatever follows the first value. So the text is read as the first of two
+    items in a list, which holds only if the second, named by the text's own digest, is reached.
+    """
+    listed = f"""concat('[', {payload}, ',{{"', md5({payload}), '":""}}]')"""
+    items = f"from_json({listed}, 'array<map<string, string>>', map('allowSingleQuotes', 'false'))"
+    whole = f"size(items) = 2 AND map_contains_key(items[1], md5({payload}))"
+    return f"transform(array({items}), items -> IF({whole}, items[0], NULL))[0]"

@@ -10,12 +10,16 @@ from millwright.contracts import Contract, ContractError, bundled_contract
 
 @dataclass(frozen=True)
 class Measure:
-    """One measurement of the long fact and the bronze column that holds its value."""
+    """One measurement of the long fact and the bronze column that holds its value.
+
+    A reading that lacks an `optional` measure gives no fact for it.
+    """
 
     name: str
     column: str
     unit: str | None = None
     numeric: bool = True
+    optional: bool = False
 
 
 # The published measurement names and units of the four standard kinds. The order of the kinds is
@@ -48,8 +52,25 @@ class SensorKind:
             readings, registry = contracts[f"{name}_readings"], contracts[f"{name}_components"]
         except KeyError as feed:
             raise ContractError(f"sensor kind {name!r} needs a contract for {feed}") from None
-        measures = STANDARD_MEASURES.get(name) or _declared_measures(name, readings)
-        return cls(name, readings, registry, measures)
+        if name in STANDARD_MEASURES:
+            return cls(
+                name, readings, registry, STANDARD_MEASURES[name] + _added_measures(readings)
+            )
+        return cls(name, readings, registry, _declared_measures(name, readings))
+
+    @property
+    def feeds(self) -> tuple[Contract, Contract]:
+        return self.readings, self.registry
+
+
+def _added_measures(readings: Contract) -> tuple[Measure, ...]:
+    """A standard kind also publishes the measures that its contract has gained."""
+    standard = bundled_contract(readings.name).column_names
+    return tuple(
+        Measure(c.name, c.name, c.tags.get("unit"), c.type == "double", optional=not c.required)
+        for c in readings.columns
+        if c.is_measure and c.name.lower() not in standard
+    )
 
 
 def _declared_measures(kind: str, readings: Contract) -> tuple[Measure, ...]:
@@ -74,4 +95,4 @@ def _standard_kind(name: str) -> SensorKind:
 
 STANDARD_KINDS = tuple(_standard_kind(name) for name in STANDARD_MEASURES)
 POWER, SPEED, TEMP, VIBRATION = STANDARD_KINDS
-STANDARD_FEEDS = tuple(feed for kind in STANDARD_KINDS for feed in (kind.readings, kind.registry))
+STANDARD_FEEDS = tuple(feed for kind in STANDARD_KINDS for feed in kind.feeds)

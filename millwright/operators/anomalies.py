@@ -67,11 +67,12 @@ DEFAULT_ADVICE = (
     Advice(
         (TEMP_SPIKE,), "Check lubrication/friction points; temperature spike vs baseline detected."
     ),
-    Advice((), "Review component telemetry; anomaly detected."),
+    Advice((), "No specific advice applies; look at the recent readings."),
 )
 
 
-def _has_reason(signal: str) -> str:
+def has_reason(signal: str) -> str:
+    """SQL on an anomaly: whether this signal is among its reasons."""
     return f"array_contains(anomaly_reason, {literal(REASONS[signal])})"
 
 
@@ -110,7 +111,7 @@ def flag_anomalies(scored: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
 
 def summarize_anomalies(anomalies: DataFrame) -> DataFrame:
     """Per component: its anomalous minutes, the latest of them, and every reason it has shown."""
-    seen = labels_where({REASONS[s]: f"bool_or({_has_reason(s)})" for s in SCORED_SIGNALS})
+    seen = labels_where({REASONS[s]: f"bool_or({has_reason(s)})" for s in SCORED_SIGNALS})
     return anomalies.groupBy("component_key").agg(
         *exprs(
             "count(*) AS anomaly_count",
@@ -154,7 +155,7 @@ def episodes(anomalies: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame:
         "time_bucket AS episode_start",
         "time_bucket AS episode_end",
         "1L AS anomalous_minutes",
-        *(f"IF({_has_reason(s)}, {SCORE_COLUMNS[s]}, NULL) AS {peak}" for s, peak in peaks.items()),
+        *(f"IF({has_reason(s)}, {SCORE_COLUMNS[s]}, NULL) AS {peak}" for s, peak in peaks.items()),
     )
     totals = {"anomalous_minutes": "sum", **dict.fromkeys(peaks.values(), "max")}
     merged = merge_spans(minutes, ["component_key"], "episode_start", "episode_end", gap, totals)
@@ -175,7 +176,7 @@ def evidence_by_file(anomalies: DataFrame, mapped: DataFrame) -> DataFrame:
     delivered = mapped.groupBy(*exprs("component_key", minute, "_source_file")).agg(
         *exprs(*(f"count({signal}) AS n_{signal}" for signal in SCORED_SIGNALS))
     )
-    relevant = " + ".join(f"IF({_has_reason(s)}, n_{s}, 0)" for s in SCORED_SIGNALS)
+    relevant = " + ".join(f"IF({has_reason(s)}, n_{s}, 0)" for s in SCORED_SIGNALS)
     evidence = (
         delivered.join(anomalies.selectExpr(*BUCKET, "anomaly_reason"), list(BUCKET))
         .selectExpr(*BUCKET, "_source_file", f"{relevant} AS evidence_rows")

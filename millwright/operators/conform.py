@@ -120,7 +120,7 @@ def to_long(mapped: DataFrame, kinds: Sequence[SensorKind] = STANDARD_KINDS) ->
         f"WHEN {literal(kind.name)} THEN {records(map(_fact_fields, kind.measures))}"
         for kind in kinds
     )
-    return mapped.selectExpr(
+    facts = mapped.selectExpr(
         "event_ts",
         "component_key",
         "sensor_id",
@@ -128,6 +128,10 @@ def to_long(mapped: DataFrame, kinds: Sequence[SensorKind] = STANDARD_KINDS) ->
         "_ingest_date",
         "_source_file",
     )
+    if optional := literals(m.name for kind in kinds for m in kind.measures if m.optional):
+        has_value = "value_double IS NOT NULL OR value_string IS NOT NULL"
+        return facts.where(f"measurement NOT IN ({optional}) OR {has_value}")
+    return facts
 
 
 def from_long(facts: DataFrame, kinds: Sequence[SensorKind] = STANDARD_KINDS) -> DataFrame:

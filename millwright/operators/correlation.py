@@ -26,9 +26,9 @@ MAX_COLLINEARITY = 0.9999
 MAHALANOBIS_LIMIT = 16.27
 
 
-def pairwise_correlations(health: DataFrame) -> DataFrame:
-    """Speed, temperature and vibration per component, each pair over the minutes that have both."""
-    statistics = [
+def correlation_statistics() -> list[str]:
+    """Aggregates: the count and the correlation of each pair of signals."""
+    return [
         statistic
         for (first, x), (second, y) in combinations(_CORRELATED.items(), 2)
         for statistic in (
@@ -36,7 +36,11 @@ def pairwise_correlations(health: DataFrame) -> DataFrame:
             f"{correlation(x, y)} AS corr_{first}_{second}",
         )
     ]
-    return health.groupBy("component_key").agg(*exprs(*statistics))
+
+
+def pairwise_correlations(health: DataFrame) -> DataFrame:
+    """Speed, temperature and vibration per component, each pair over the minutes that have both."""
+    return health.groupBy("component_key").agg(*exprs(*correlation_statistics()))
 
 
 def lagged_correlation(health: DataFrame, max_lag: int = 10) -> DataFrame:

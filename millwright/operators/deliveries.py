@@ -14,6 +14,7 @@ from millwright.functions.sql import exprs, literal, quote
 from millwright.functions.times import DAY, MINUTE, elapsed, folder_day, time_form, utc_day
 from millwright.operators.joins import lookup_join
 from millwright.operators.ranking import exact_medians
+from millwright.operators.standardize import typed_values
 from millwright.scratch import materialize
 
 FEED_DAY = ("feed", "event_day")
@@ -23,8 +24,12 @@ SKETCH_BITS = 14
 
 
 def ingest_freshness(raw: DataFrame, contract: Contract, as_of: datetime) -> DataFrame:
-    """One row: the feed's last load up to `as_of`, against its limit. An empty feed is stale."""
-    clock = quote(contract.freshness_column)
+    """One row: the feed's last load up to `as_of`, against its limit. An empty feed is stale.
+
+    The contract may name a declared column, such as the device's clock, in place of the load time.
+    """
+    name = contract.freshness_column
+    clock = typed_values(raw, contract).get(name, quote(name))
     newest = raw.where(f"{clock} <= {literal(as_of)}").selectExpr(f"max({clock}) AS last_ingest_ts")
     return newest.selectExpr(
         f"{literal(contract.name)} AS feed",

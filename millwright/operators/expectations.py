@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 
 from millwright.contracts import Contract
-from millwright.functions.delimited import parse_number
 from millwright.functions.sql import exprs, literal, quote, records
 from millwright.operators.standardize import typed_values
 from millwright.operators.validation import reading_checks
@@ -60,23 +59,26 @@ def reading_expectations(contract: Contract) -> dict[str, str]:
     return {name: quote(flag) for name, flag in named.items() if flag in flags}
 
 
-def _metrics(totals: DataFrame, rows_checked: str, passed: Mapping[str, str]) -> DataFrame:
+def _metrics(
+    rows: DataFrame, rows_checked: str, passed: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
     passes = records({"expectation": literal(name), "passed": sql} for name, sql in passed.items())
-    return (
-        totals.selectExpr(f"{rows_checked} AS rows_checked", f"{passes} AS passes")
-        .selectExpr("rows_checked", "inline(passes)")
-        .selectExpr(
-            "expectation", "rows_checked", "passed",
-            "rows_checked - passed AS failed",
-            "try_divide(passed, rows_checked) AS pass_rate",
-        )
+    totals = exprs(f"{rows_checked} AS rows_checked", f"{passes} AS passes")
+    counted = rows.groupBy(*by).agg(*totals) if by else rows.select(*totals)
+    return counted.selectExpr("*", "inline(passes)").selectExpr(
+        "expectation", "rows_checked", "passed",
+        "rows_checked - passed AS failed",
+        "try_divide(passed, rows_checked) AS pass_rate",
+        *by,
     )
 
 
-def expectation_metrics(rows: DataFrame, expectations: Mapping[str, str]) -> DataFrame:
-    """One row per expectation, from a single pass. A null result counts as a failure."""
+def expectation_metrics(
+    rows: DataFrame, expectations: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per expectation and group, from a single pass. A null result counts as a failure."""
     passed = {name: f"count_if({predicate})" for name, predicate in expectations.items()}
-    return _metrics(rows, "count(*)", passed)
+    return _metrics(rows, "count(*)", passed, by)
 
 
 def observe_expectations(
@@ -106,14 +108,24 @@ def _rule_failures(raw: DataFrame, contract: Contract) -> dict[tuple[str, str, s
         if column.required:
             failures[column.name, "not_null", "error"].append(f"{typed} IS NULL")
         for rule in column.rules:
-            subject = typed if column.type == "double" else as_sent
-            if rule.name == "between" and column.type != "double":
-                subject = parse_number(as_sent)
-            broken = f"{as_sent} IS NOT NULL AND ({rule.predicate(subject)}) IS NOT TRUE"
+            holds = column.satisfies(rule, typed if column.type == "double" else as_sent)
+            broken = f"{as_sent} IS NOT NULL AND ({holds}) IS NOT TRUE"
             failures[column.name, rule.name, rule.severity].append(broken)
     return {key: " OR ".join(tests) for key, tests in failures.items()}
 
 
+def failed_warnings(raw: DataFrame, contract: Contract) -> DataFrame:
+    """Per raw row, its `feed` and the `warnings` (column and rule) that it fails."""
+    rules = records(
+        {"column_name": literal(column), "rule": literal(rule), "fails": test}
+        for (column, rule, severity), test in _rule_failures(raw, contract).items()
+        if severity == "warn"
+    )
+    typed = f"CAST({rules} AS array<struct<column_name: string, rule: string, fails: boolean>>)"
+    failed = f"filter({typed}, rule -> rule.fails) AS warnings"
+    return raw.selectExpr(f"{literal(contract.name)} AS feed", failed)
+
+
 def rule_results(raw: DataFrame, contract: Contract) -> DataFrame:
     """Rows and files that fail each rule that the contract declares, from a single pass."""
     failures = _rule_failures(raw, contract)

@@ -104,11 +104,14 @@ def signal_series(health: DataFrame, signals: Sequence[str]) -> DataFrame:
     )
 
 
-def latest_minutes(health: DataFrame, count: int = 50) -> DataFrame:
-    """The newest described minutes over all components; ties go to the smaller key."""
+def latest_minutes(health: DataFrame, dimension: DataFrame, count: int = 50) -> DataFrame:
+    """The newest minutes over all components, with their names; ties go to the smaller key."""
     signals = ("avg_speed_hz", "avg_temp_c", "avg_vibration_velocity")
-    shown = health.selectExpr(*BUCKET, "uns_machine", "uns_component", *signals)
-    return top_rows(shown, [F.desc("time_bucket"), F.asc("component_key")], count)
+    names = ("uns_machine", "uns_component")
+    order = [F.desc("time_bucket"), F.asc("component_key")]
+    newest = top_rows(health.select(*BUCKET, *signals), order, count)
+    named = newest.join(dimension, "component_key", "left")
+    return named.select("place", *BUCKET, *names, *signals)
 
 
 def completeness(health: DataFrame) -> DataFrame:

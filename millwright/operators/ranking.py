@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from millwright.functions.sql import exprs
 from millwright.operators.joins import lookup_join
+from millwright.scratch import materialize
 
 SKETCH_ACCURACY = 5_000
 
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows, numbered in `place`. Each task passes on at most `count`."""
@@ -19,6 +23,20 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add `name`, each row's place in `order` from 1.
+
+    Rows are numbered within sorted partitions, and only the partitions' counts meet in one task.
+    """
+    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    parts = ordered.withColumn("_part", F.shiftright("_id", _ROW_BITS))
+    counts = parts.groupBy("_part").count()
+    offsets = counts.selectExpr("_part", "sum(count) OVER (ORDER BY _part) - count AS _before")
+    return parts.join(offsets, "_part").selectExpr(
+        "* EXCEPT (_id, _part, _before)", f"_before + _id % {2**_ROW_BITS} + 1 AS {name}"
+    )
+
+
 def exact_medians(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:

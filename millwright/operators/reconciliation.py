@@ -66,7 +66,10 @@ def reconcile(layers: Layers) -> DataFrame:
     feed_of_fact = _lookup(
         "measurement", {m.name: kind.readings.name for kind in layers.kinds for m in kind.measures}
     )
-    facts_per_reading = _lookup("feed", {k.readings.name: len(k.measures) for k in layers.kinds})
+    most = _lookup("feed", {k.readings.name: len(k.measures) for k in layers.kinds})
+    least = _lookup(
+        "feed", {k.readings.name: sum(not m.optional for m in k.measures) for k in layers.kinds}
+    )
 
     valid = _labelled(layers.valid).groupBy(*SENSOR, *_FILE).count()
     counts = [
@@ -87,7 +90,7 @@ def reconcile(layers: Layers) -> DataFrame:
     totals = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in (*_COUNTS, "components")))
     balanced = (
         "raw_rows = valid_rows + quarantined_rows AND valid_rows = mapped_rows + orphan_rows "
-        f"AND fact_rows <=> mapped_rows * {facts_per_reading}"
+        f"AND (fact_rows BETWEEN mapped_rows * {least} AND mapped_rows * {most}) IS TRUE"
     )
     return union_all(counts).groupBy(*_FILE).agg(*totals).selectExpr("*", f"{balanced} AS balanced")
 

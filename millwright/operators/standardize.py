@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.contracts import LINEAGE, Contract, DeclaredColumn, DerivedColumn
-from millwright.functions.assets import LEVEL_COLUMNS, hierarchy_levels
+from millwright.functions.assets import hierarchy_levels
 from millwright.functions.delimited import parse_number
 from millwright.functions.sql import evaluated_once, labels_where, literal, literals, quote, records
 from millwright.functions.times import parse_date, parse_time
+from millwright.kinds import SensorKind
 from millwright.operators.joins import union_all
 
 # The fields of the `measurements` object that all feeds share.
@@ -79,14 +80,14 @@ def standardize_readings(raw: DataFrame, contract: Contract) -> DataFrame:
 def standardize_registry(raw: DataFrame, contract: Contract) -> DataFrame:
     """Declared columns, typed, with the hierarchy levels, computed columns and lineage.
 
-    Every registry gets the same five levels, whichever of them its contract spells out.
+    Every registry gets all five levels. Where its contract spells one out, that expression wins.
     """
     typed = raw.selectExpr(
         *(f"{sql} AS {quote(name)}" for name, sql in typed_values(raw, contract).items()),
         *hierarchy_levels("path"),
         *LINEAGE,
     )
-    return derive_columns(typed, (e for e in contract.computed if e.name not in LEVEL_COLUMNS))
+    return derive_columns(typed, contract.computed)
 
 
 def enforce_contract(landed: DataFrame, contract: Contract) -> DataFrame:
@@ -132,26 +133,30 @@ def derived_values(raw: DataFrame, contract: Contract) -> DataFrame:
 
 
 def to_canonical(
-    readings: Mapping[str, DataFrame], registries: Mapping[str, DataFrame]
+    readings: Mapping[SensorKind, DataFrame], registries: Mapping[SensorKind, DataFrame]
 ) -> DataFrame:
-    """Standardised rows of all feeds, given by feed name, in one nested record shape."""
+    """Standardised rows of all feeds in one nested record shape.
+
+    Its `measurements` are the shared ones, and any further that a contract tags as a measure.
+    """
+    declared = {c.name: c.type for kind in readings for c in kind.readings.columns if c.is_measure}
 
-    def identity(feed: str) -> tuple[str, ...]:
-        return f"{literal(feed)} AS feed", "uid", "sensor_id"
+    def identity(feed: Contract) -> tuple[str, ...]:
+        return f"{literal(feed.name)} AS feed", "uid", "sensor_id"
 
     def measurements(rows: DataFrame) -> str:
         fields = (
-            f"CAST({name if name in rows.columns else 'NULL'} AS {data_type}) AS {name}"
-            for name, data_type in CANONICAL_MEASUREMENTS.items()
+            f"CAST({quote(name) if name in rows.columns else 'NULL'} AS {data_type}) {quote(name)}"
+            for name, data_type in (CANONICAL_MEASUREMENTS | declared).items()
         )
         return f"struct({', '.join(fields)}) AS measurements"
 
     measured = [
-        rows.selectExpr(*identity(feed), "event_ts", measurements(rows))
-        for feed, rows in readings.items()
+        rows.selectExpr(*identity(kind.readings), "event_ts", measurements(rows))
+        for kind, rows in readings.items()
     ]
     registered = [
-        rows.selectExpr(*identity(feed), "path", "installation_date", "name")
-        for feed, rows in registries.items()
+        rows.selectExpr(*identity(kind.registry), "path", "installation_date", "name")
+        for kind, rows in registries.items()
     ]
     return union_all([*measured, *registered])

@@ -39,7 +39,7 @@ def _rules(column: DeclaredColumn, name: str) -> list[Rule]:
 
 
 def _all_hold(column: DeclaredColumn, rules: Sequence[Rule]) -> str:
-    return " AND ".join(rule.predicate(quote(column.name)) for rule in rules)
+    return " AND ".join(column.satisfies(rule, quote(column.name)) for rule in rules)
 
 
 def _flag(column: DeclaredColumn, suffix: str) -> str:

@@ -1,11 +1,18 @@
-"""Maintenance history as labels for telemetry."""
+"""Maintenance history against telemetry: labels to learn from, and what each order achieved."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from millwright.functions.assets import component_key
-from millwright.functions.times import utc_day
+from millwright.functions.sql import exprs, literal, records
+from millwright.functions.statistics import snapped
+from millwright.functions.times import DAY, shift_time, utc_day, utc_days_between
+from millwright.operators.anomalies import DEFAULT_LIMITS, SCORED_SIGNALS, Limits
+from millwright.operators.health import with_event_day
+from millwright.operators.joins import lookup_join
 
 WARNING_DAYS = 2
 
@@ -26,3 +33,49 @@ def label_days(days: DataFrame, breakdowns: DataFrame, horizon: int = WARNING_DA
         .selectExpr("*", "1 AS label")
     )
     return days.join(warning_days, ["component_key", "event_day"], "left").fillna({"label": 0})
+
+
+def effects_of_orders(
+    work_orders: DataFrame,
+    scored: DataFrame,
+    span: timedelta = 2 * DAY,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Per finished order and signal, the minutes of the `span` before and after it.
+
+    Periods and minutes meet by component and day, so a minute is tried only against nearby orders.
+    """
+    starts = {"before": shift_time("opened_at", -span), "after": "closed_at"}
+    sides = records(
+        {"side": literal(side), "start": start, "stop": shift_time(start, span)}
+        for side, start in starts.items()
+    )
+    order = ("work_order_id", f"{component_key('path')} AS component_key", "order_type")
+    periods = (
+        work_orders.where("closed_at >= opened_at")
+        .selectExpr(*order, f"inline({sides})")
+        .selectExpr("*", f"explode({utc_days_between('start', 'stop')}) AS event_day")
+    )
+    signals = records(
+        {"signal_name": literal(s), "value": f"avg_{s}", "anomalous": limits.exceeded(s)}
+        for s in SCORED_SIGNALS
+    )
+    totals = {"minutes": "count(*)", "mean": "avg(value)", "anomalies": "count_if(anomalous)"}
+    per_side = (
+        f"{total} FILTER (WHERE side = '{side}') AS {name}_{side}"
+        for name, total in totals.items()
+        for side in starts
+    )
+    return (
+        lookup_join(with_event_day(scored), periods, ["component_key", "event_day"])
+        .where("time_bucket >= start AND time_bucket < stop")
+        .selectExpr("*", f"inline({signals})")
+        .where("value IS NOT NULL")
+        .groupBy("work_order_id", "signal_name", "component_key", "order_type")
+        .agg(*exprs(*per_side))
+        .selectExpr(
+            "* EXCEPT (anomalies_before, anomalies_after)",
+            f"{snapped('mean_after - mean_before')} AS mean_change",
+            "anomalies_before", "anomalies_after",
+        )
+    )

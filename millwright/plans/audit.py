@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from millwright.contracts import Contract
 from millwright.functions.sql import exprs, literal
 from millwright.kinds import STANDARD_KINDS, SensorKind
 from millwright.operators.conform import combine_registries, sensor_map
-from millwright.operators.expectations import observe_expectations
+from millwright.operators.expectations import expectation_metrics, observe_expectations
 from millwright.operators.reconciliation import Layers, model_checks, reconcile
 from millwright.session import together
 from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
-from millwright.sources.table import Table, in_batch
+from millwright.sources.table import BATCH, Table, in_batch
 
 logger = logging.getLogger(__name__)
 
@@ -36,13 +37,25 @@ def expecting(
     """
     observed, metrics = observe_expectations(rows, expectations)
     yield observed
-    counts = metrics().selectExpr(
+    _record(lake, table, in_batch(metrics(), batch), afresh=batch == 0)
+
+
+def record_by_partition(
+    lake: Lake, table: Table, expectations: Mapping[str, str], partitions: Sequence[str] | None
+) -> None:
+    """Count `partitions`, or all, of a table whose partitions get replaced; so do their counts."""
+    rows = table.read(partitions).selectExpr("*", f"string({table.partition_by[0]}) AS {BATCH}")
+    _record(lake, table, expectation_metrics(rows, expectations, [BATCH]), partitions is None)
+
+
+def _record(lake: Lake, table: Table, metrics: DataFrame, afresh: bool) -> None:
+    counts = metrics.selectExpr(
         "*", "current_timestamp() AS recorded_at", f"{literal(table.name)} AS table_name"
     )
-    if batch == 0:
-        lake.expectation_metrics.replace_partition(table.name, in_batch(counts, batch))
+    if afresh:
+        lake.expectation_metrics.replace_partition(table.name, counts)
     else:
-        lake.expectation_metrics.append(counts, batch)
+        lake.expectation_metrics.replace_batches(counts)
 
 
 def expectation_totals(lake: Lake) -> DataFrame:
@@ -56,11 +69,16 @@ def expectation_totals(lake: Lake) -> DataFrame:
     )
 
 
-def stored_layers(lake: Lake, kinds: Sequence[SensorKind] = STANDARD_KINDS) -> Layers:
-    """The layers as the lake holds them."""
+def stored_layers(
+    lake: Lake,
+    kinds: Sequence[SensorKind] = STANDARD_KINDS,
+    read_raw: Callable[[Contract], DataFrame] | None = None,
+) -> Layers:
+    """The layers as the lake holds them; `read_raw` gives raw tables that lie elsewhere."""
+    read_raw = read_raw or (lambda feed: lake.raw(feed).read())
     registry = combine_registries({kind: lake.bronze(kind.registry).read() for kind in kinds})
     return Layers(
-        raw={kind: lake.raw(kind.readings).read() for kind in kinds},
+        raw={kind: read_raw(kind.readings) for kind in kinds},
         valid={kind: lake.bronze(kind.readings).read() for kind in kinds},
         quarantined={kind: lake.quarantine(kind.readings).read() for kind in kinds},
         sensors=sensor_map(registry),

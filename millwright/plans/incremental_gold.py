@@ -11,12 +11,11 @@ from millwright.functions.sql import exprs, literal
 from millwright.functions.statistics import snapped
 from millwright.operators.anomalies import BASELINE_SIGNALS
 from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
-from millwright.session import concurrently, together
+from millwright.session import together
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
-from millwright.sources.merge import fold, merged_steps, pending_in_order
+from millwright.sources.merge import finish_step, pending_in_order
 
-_BASELINE = [f"{part}_{signal}" for signal in BASELINE_SIGNALS for part in ("mean", "std")]
 _CHANGES = ("inserted_minutes", "updated_minutes")
 
 
@@ -24,18 +23,21 @@ class IncrementalGold:
     """The minute table and the baselines, with two small tables between them.
 
     `minutes` holds sums beside its means, so that late readings can revise a minute. `days` logs
-    count, mean and variance of each component day that a date touched. A baseline is pooled from
-    the newest entry for each of its days, logged in `history` and merged into `baselines`.
+    count, mean and variance of each component day that a date touched. The baseline of a touched
+    component is pooled from the newest entry for each of its days, logged in `history` and merged
+    into `baselines`. Other minutes and baselines are not written again.
     """
 
     def __init__(self, lake: Lake) -> None:
         by_date = ("_ingest_date",)
-        self.minutes = lake.table(
-            "gold", "component_health_merged", "Sums and means per minute.", ("event_day",)
+        self.minutes = lake.keyed(
+            "gold", "component_health_merged", "Sums and means per minute.", BUCKET, "event_day"
         )
         self.days = lake.table("gold", "component_day_moments", "Moments per day.", by_date)
         self.history = lake.table("audit", "baseline_history", "What each date changed.", by_date)
-        self.baselines = lake.table("gold", "component_stats_merged", "The current baselines.")
+        self.baselines = lake.keyed(
+            "gold", "component_stats_merged", "The current baselines.", ("component_key",)
+        )
         self._spark = lake.spark
 
     def merge(self, deliveries: Mapping[str, DataFrame]) -> None:
@@ -46,30 +48,29 @@ class IncrementalGold:
         are updated while the next one's minutes are merged.
         """
         unfinished = []
-        for date in pending_in_order(self.baselines, deliveries):
+        for date in pending_in_order(self.baselines.versions, deliveries):
             together(self._spark, partial(self._merge_minutes, date, deliveries[date]), *unfinished)
             unfinished = [partial(self._update_baselines, date)]
         together(self._spark, *unfinished)
-        concurrently(self._spark, publish, [self.minutes, self.history, self.baselines])
+        together(self._spark, self.minutes.publish, self.baselines.publish)
+        publish(self.history)
 
     def _merge_minutes(self, ingest_date: str, mapped: DataFrame) -> None:
-        # After a crash the minutes may be a date ahead; this date's days were logged before that.
-        if any(step > ingest_date for step in merged_steps(self.minutes)):
-            return
         date = literal(ingest_date)
         terms = with_event_day(bucket_terms(mapped)).selectExpr(
             "*", f"{date} AS inserted_on", f"{date} AS revised_on"
         )
-        days = self.minutes.partitions_of(terms)
-        fold(self.minutes, ingest_date, terms, _revise_minutes, lambda _: days)
-        self.days.replace_partition(ingest_date, _touched_days(self.minutes.read(days), date))
+        self.minutes.fold(ingest_date, terms, _revise_minutes)
+        touched = self.minutes.written(ingest_date).select("component_key", "event_day").distinct()
+        minutes = self.minutes.after(ingest_date, self.minutes.partitions_of(touched), touched)
+        self.days.replace_partition(ingest_date, _touched_days(minutes, date))
 
     def _update_baselines(self, ingest_date: str) -> None:
-        date = literal(ingest_date)
-        days = self.days.read().where(f"_ingest_date <= {date}")
-        self.history.replace_partition(ingest_date, _touched_baselines(days, date))
-        changed = self.history.read([ingest_date]).drop(*_CHANGES)
-        fold(self.baselines, ingest_date, changed, _newest_baselines)
+        so_far = self.days.read([date for date in self.days.partitions() if date <= ingest_date])
+        days = so_far.join(self.days.read([ingest_date]), "component_key", "left_semi")
+        self.history.replace_partition(ingest_date, _touched_baselines(days, literal(ingest_date)))
+        self.baselines.upsert(ingest_date, self.history.read([ingest_date]).drop(*_CHANGES))
+        finish_step(self.baselines.versions, ingest_date)
 
 
 def _revise_minutes(terms: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _touched_days(minutes: DataFrame, date: str) -> DataFrame:
         for signal in BASELINE_SIGNALS
         for name, function in (("n", "count"), ("mean", "avg"), ("var", "var_pop"))
     )
-    days = minutes.groupBy("component_key", "event_day").agg(
+    return minutes.groupBy("component_key", "event_day").agg(
         *exprs(
             *moments,
             f"count_if(inserted_on = {date}) AS inserted_minutes",
@@ -92,7 +93,6 @@ def _touched_days(minutes: DataFrame, date: str) -> DataFrame:
             f"{date} AS _ingest_date",
         )
     )
-    return days.where("inserted_minutes + updated_minutes > 0")
 
 
 def _touched_baselines(days: DataFrame, date: str) -> DataFrame:
@@ -115,11 +115,4 @@ def _touched_baselines(days: DataFrame, date: str) -> DataFrame:
         .selectExpr("*", *means)
         .groupBy("component_key")
         .agg(*exprs(*changes, *statistics, f"{date} AS _ingest_date"))
-        .where("inserted_minutes + updated_minutes > 0")
     )
-
-
-def _newest_baselines(versions: DataFrame) -> DataFrame:
-    newest = f"max(struct(_ingest_date, {', '.join(_BASELINE)})) AS newest"
-    merged = versions.groupBy("component_key").agg(*exprs(newest))
-    return merged.selectExpr("component_key", "newest.*")

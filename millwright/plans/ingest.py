@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.contracts import LINEAGE, Contract
+from millwright.functions.sql import literals
 from millwright.scratch import materialize_with_totals
 from millwright.session import concurrently, setting
 from millwright.sources.catalog import publish
@@ -59,13 +60,26 @@ def _widen(raw: Table, contract: Contract, header_names: Iterable[str] = ()) ->
     return schema
 
 
-def _raw_rows(raw: Table, feed: LandingFeed, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Widen the raw table for the files in `headers`, and parse their lines to fit it."""
+def breaking_files(raw: Table) -> Table:
+    """The loaded files whose header lacks required columns, with those `missing_columns`."""
+    return raw.companion("_breaking_files", "Files that lack a required column.", (BATCH,))
+
+
+def _raw_rows(
+    raw: Table, feed: LandingFeed, lines: DataFrame, headers: DataFrame, batch: int | str
+) -> DataFrame:
+    """Widen the raw table for the files in `headers`, note those that break, and parse them."""
+    required = literals(column.name for column in feed.contract.columns if column.required)
+    lacking = f"array_intersect(missing_columns, array({required}))"
     headers, files = materialize_with_totals(
         headers,
         added_names="flatten(collect_set(added_columns))",
         size="coalesce(sum(_source_file_size), 0)",
+        breaking=f"count_if(size({lacking}) > 0)",
     )
+    if files["breaking"]:
+        breaks = headers.selectExpr("_source_file", f"{lacking} AS missing_columns")
+        breaking_files(raw).append(breaks.where("size(missing_columns) > 0"), batch)
     schema = _widen(raw, feed.contract, files["added_names"])
     rows = feed.parse(lines, headers, added_columns(raw, feed.contract))
     return rows.to(schema).drop(BATCH).coalesce(1 + files["size"] // MIN_BYTES_PER_TASK)
@@ -82,7 +96,7 @@ def ingest_feed(raw: Table, feed: LandingFeed, ingest_date: str | None = None) -
         if raw.edition:
             reloaded = raw.read().where(f"{BATCH} = '{RELOAD_BATCH}'").select("_source_file")
             headers = headers.join(reloaded.distinct(), "_source_file", "left_anti")
-        raw.append(_raw_rows(raw, feed, lines, headers), batch)
+        raw.append(_raw_rows(raw, feed, lines, headers, batch), batch)
 
     _widen(raw, feed.contract)
     catch_up(feed.stream_lines(ingest_date), raw.checkpoint, load)
@@ -111,7 +125,7 @@ def reload_date(lake: Lake, feeds: Iterable[LandingFeed], ingest_date: str) -> N
         if ingest_date not in feed.folders():
             raise FileNotFoundError(f"no landing folder {ingest_date} to reload the rows from")
         raw, lines = lake.raw(feed.contract), feed.read_lines(ingest_date)
-        rows = _raw_rows(raw, feed, lines, feed.headers(lines))
+        rows = _raw_rows(raw, feed, lines, feed.headers(lines), f"{RELOAD_BATCH}-{raw.edition}")
         raw.start_edition(f"reload of {ingest_date}")
         raw.replace_partition(ingest_date, in_batch(rows, RELOAD_BATCH))
         publish(raw)

@@ -15,100 +15,115 @@ from millwright.contracts import Contract
 from millwright.functions.sql import exprs, literal, quote
 from millwright.kinds import STANDARD_KINDS, SensorKind
 from millwright.operators.conform import (
+    SENSOR,
     attach_components,
     current_sensors,
     dimension_attributes,
+    orphaned_readings,
     sensor_map,
     to_long,
 )
-from millwright.session import persisted
-from millwright.sources.catalog import publish
+from millwright.session import concurrently, persisted, together
+from millwright.sources.catalog import publish, publish_view
 from millwright.sources.lake import Lake
-from millwright.sources.merge import commit_first, commit_merge, fold, has_merges, pending_in_order
-from millwright.sources.table import BATCH
+from millwright.sources.merge import (
+    finish_rewrite,
+    finish_step,
+    finished_steps,
+    pending_in_order,
+    rewrite,
+)
+from millwright.sources.table import BATCH, in_batch
 
-WAITING = "waiting"
+_COMPACTED = "compacted"
 
 
 class UniqueReadings:
     """A feed's valid readings, one per primary key: resends collapse and corrections win.
 
-    A key stays in the partition of the date that first brought it. A day's merge therefore
-    rewrites only its own partition and the few recent ones whose keys were sent again.
+    Looking a day's keys up would mean reading every stored key, since a resend can be of any age.
+    Each date therefore only appends its own `versions`, one per key, and the winners are resolved
+    by `read` and by the catalog view. `compact` stores them, so that reading stays cheap.
     """
 
     def __init__(self, lake: Lake, contract: Contract) -> None:
-        self.table = lake.table(
-            "silver",
-            f"{contract.name}_unique",
-            "The latest delivered version of each reading.",
-            partition_by=("first_ingest_date",),
-        )
-        self._key = list(contract.primary_key)
-        not_compared = (*self._key, contract.time_column.name)
+        self._name = f"{contract.name}_unique"
+        comment = "The latest delivered version of each reading."
+        self.versions = lake.table("silver", f"{self._name}_versions", comment, (BATCH,))
+        self._key = [quote(name) for name in contract.primary_key]
+        not_compared = (*contract.primary_key, contract.time_column.name)
         values = [quote(name) for name in contract.column_names if name not in not_compared]
         self._precedence = ("_ingest_ts", "event_ts", *values)
+        winner = f"max(struct({', '.join(self._precedence)}))"
+        self._resolved = [
+            *(f"{winner}.{name} AS {name}" for name in self._precedence),
+            "min(first_ingest_ts) AS first_ingest_ts",
+            "sum(deliveries) AS deliveries",
+        ]
 
     def merge(self, deliveries: Mapping[str, DataFrame]) -> None:
-        """Merge each date's valid readings. Dates may come in any order."""
-        for ingest_date, valid in deliveries.items():
-            self._merge_date(ingest_date, valid)
-        publish(self.table)
+        """Merge each date's valid readings. Dates may come in any order, and run side by side."""
+        finish_rewrite(self.versions)
+        pending = set(deliveries) - set(finished_steps(self.versions))
+        concurrently(
+            self.versions.spark, lambda date: self._append(date, deliveries[date]), pending
+        )
+        publish(self.versions)
+        key, resolved = ", ".join(self._key), ", ".join(self._resolved)
+        select = f"SELECT {key}, {resolved} FROM {self.versions.catalog_name} GROUP BY {key}"
+        publish_view(self.versions, self._name, select)
 
-    def _merge_date(self, ingest_date: str, valid: DataFrame) -> None:
+    def _append(self, ingest_date: str, valid: DataFrame) -> None:
         versions = valid.selectExpr(
-            *self._key,
-            *self._precedence,
-            "_ingest_ts AS first_ingest_ts",
-            "1L AS deliveries",
-            f"{literal(ingest_date)} AS first_ingest_date",
+            *self._key, *self._precedence, "_ingest_ts AS first_ingest_ts", "1L AS deliveries"
         )
+        self.versions.replace_partition(ingest_date, in_batch(self._latest(versions), ingest_date))
+        finish_step(self.versions, ingest_date)
 
-        def touched(arrivals: DataFrame) -> list[str]:
-            known = self.table.read().join(arrivals.select(self._key).distinct(), self._key)
-            return sorted({ingest_date, *self.table.partitions_of(known)})
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self._key).agg(*exprs(*self._resolved))
 
-        fold(self.table, ingest_date, versions, self._latest, touched)
+    def read(self) -> DataFrame:
+        """One row per key, over all dates whose merge has finished."""
+        return self._latest(self.versions.read([_COMPACTED, *finished_steps(self.versions)]))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        merged = versions.groupBy(*self._key).agg(
-            *exprs(
-                f"max(struct({', '.join(self._precedence)})) AS winner",
-                "min(first_ingest_ts) AS first_ingest_ts",
-                "sum(deliveries) AS deliveries",
-                "min(first_ingest_date) AS first_ingest_date",
-            )
-        )
-        return merged.selectExpr(
-            *self._key, "winner.*", "first_ingest_ts", "deliveries", "first_ingest_date"
-        )
+    def compact(self) -> None:
+        """Replace all versions by their winners. This reads the whole table, so do it seldom."""
+        finish_rewrite(self.versions)
+        rewrite(self.versions, in_batch(self.read(), _COMPACTED), None)
+        publish(self.versions)
 
 
 class TrackedDimension:
     """The component dimension, with when each component first appeared and last changed.
 
     Each row also stores the winning installation per kind, so earlier registry rows are never
-    read again.
+    read again. A date writes only the rows that are new or have a new winner.
     """
 
     def __init__(self, lake: Lake, kinds: Sequence[SensorKind] = STANDARD_KINDS) -> None:
-        self.table = lake.table(
-            "silver", "dim_component_tracked", "One row per component, with its change history."
-        )
+        comment = "One row per component, with its change history."
+        self.table = lake.keyed("silver", "dim_component_tracked", comment, ("path",))
         self._kinds = kinds
         self._winners = [f"current_{kind.name}" for kind in kinds]
 
     def merge(self, deliveries: Mapping[str, DataFrame]) -> None:
         """Apply each date's registry rows, in ascending order."""
-        for ingest_date in pending_in_order(self.table, deliveries):
+        for ingest_date in pending_in_order(self.table.versions, deliveries):
             arrivals = current_sensors(deliveries[ingest_date], self._kinds).selectExpr(
                 "*",
                 f"{literal(ingest_date)} AS first_seen",
                 f"{literal(ingest_date)} AS last_changed",
                 "0L AS versions",
             )
-            fold(self.table, ingest_date, arrivals, self._apply)
-        publish(self.table)
+            if self.table.exists:
+                stored = self.table.before(ingest_date, among=deliveries[ingest_date][["path"]])
+                applied = self._apply(stored.select(arrivals.columns).union(arrivals))
+                self.table.replace(ingest_date, stored, applied)
+            else:
+                self.table.upsert(ingest_date, self._apply(arrivals))
+            finish_step(self.table.versions, ingest_date)
+        self.table.publish()
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         """Reduce a path's stored row and its arriving one, which has no version yet, to one."""
@@ -141,7 +156,9 @@ class TrackedDimension:
 class HoldingFacts:
     """A long fact that keeps the readings of unknown sensors back until they are registered.
 
-    `held` has one partition of the readings still waiting, and one per date of those released.
+    A reading is appended to `held` on the date that brings it, and to `releases` and `facts` on the
+    date that brings its sensor. Nothing is written twice, and held readings are read only from the
+    dates that hold a newly registered sensor.
     """
 
     def __init__(self, lake: Lake, kinds: Sequence[SensorKind] = STANDARD_KINDS) -> None:
@@ -152,10 +169,10 @@ class HoldingFacts:
             partition_by=(BATCH,),
         )
         self.held = lake.table(
-            "silver",
-            "held_readings",
-            "Readings that arrived before their sensor's registration.",
-            partition_by=("released_on",),
+            "silver", "held_readings", "Readings that came before their registration.", (BATCH,)
+        )
+        self.releases = lake.table(
+            "silver", "released_readings", "Held readings that have reached the fact.", (BATCH,)
         )
         self._kinds = kinds
 
@@ -166,33 +183,34 @@ class HoldingFacts:
         """
         for ingest_date in pending_in_order(self.held, deliveries):
             self._merge_date(ingest_date, deliveries[ingest_date], registry)
-        publish(self.facts)
-        publish(self.held)
+        concurrently(registry.sparkSession, publish, [self.facts, self.held, self.releases])
 
     def _merge_date(self, ingest_date: str, readings: DataFrame, registry: DataFrame) -> None:
-        candidates = readings.selectExpr("*", "false AS waited")
-        started = has_merges(self.held)
-        if started:
-            waiting = self.waiting().selectExpr(*map(quote, readings.columns), "true")
-            candidates = candidates.union(waiting)
-        known = sensor_map(registry.where(f"_ingest_date <= {literal(ingest_date)}"))
-        with persisted(attach_components(candidates, known, "left")) as routed:
-            # The facts go first: the date counts as done only once `held` has it.
-            facts = to_long(routed.where("component_key IS NOT NULL"), self._kinds)
-            self.facts.append(facts, ingest_date)
-            held = routed.where("waited OR component_key IS NULL").selectExpr(
-                "* EXCEPT (waited)",
-                f"IF(component_key IS NULL, '{WAITING}', {literal(ingest_date)}) AS released_on",
+        def known_on(date: str) -> DataFrame:
+            return sensor_map(registry.where(f"_ingest_date <= {literal(date)}"))
+
+        done = finished_steps(self.held)
+        self.held.declare(in_batch(readings, ingest_date).schema)
+        with persisted(known_on(ingest_date)) as known:
+            # Filling the cache tells the planner the true size of the map.
+            known.count()
+            new = known.join(known_on(max(done, default="")), list(SENSOR), "left_anti")
+            dates = self.held.partitions_of(self.held.read(done).join(new, list(SENSOR), "semi"))
+            due = self.held.read(dates).drop(BATCH).join(new, list(SENSOR), "semi")
+            facts = to_long(attach_components(readings.unionByName(due), known), self._kinds)
+            together(
+                registry.sparkSession,
+                lambda: self.facts.append(facts, ingest_date),
+                lambda: self.releases.append(attach_components(due, known), ingest_date),
+                lambda: self.held.append(orphaned_readings(readings, known), ingest_date),
             )
-            if started:
-                commit_merge(self.held, ingest_date, held, [WAITING, ingest_date])
-            else:
-                commit_first(self.held, ingest_date, held)
+        finish_step(self.held, ingest_date)
 
     def waiting(self) -> DataFrame:
         """The readings whose sensor is still unknown."""
-        return self.held.read([WAITING])
+        registered = self.releases.read().select(*SENSOR).distinct()
+        return orphaned_readings(self.held.read().drop(BATCH), registered)
 
     def released(self) -> DataFrame:
         """The readings that waited, with the date on which they reached the fact."""
-        return self.held.read().where(f"released_on != '{WAITING}'")
+        return self.releases.read().withColumnRenamed(BATCH, "released_on")

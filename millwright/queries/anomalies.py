@@ -20,42 +20,49 @@ from millwright.operators.fleet import compare_with_peers, hierarchy_rollup, ris
 from millwright.operators.health import signal_series
 from millwright.operators.power import attach_power_state
 from millwright.operators.thresholds import calibrate_limits, threshold_sweep
-from millwright.operators.work_orders import breakdown_orders
+from millwright.operators.work_orders import breakdown_orders, effects_of_orders
 from millwright.queries.telemetry import NUMERIC_KINDS, SCORED_KINDS, Telemetry
 from millwright.scratch import materialize
+from millwright.sources.snapshot import Source
 
 
-def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_episodes(spark: SparkSession, folder: Source) -> DataFrame:
     """Anomalous minutes grouped into episodes, to tell sustained trouble from single spikes."""
     return episodes(flag_anomalies(Telemetry(spark, folder, SCORED_KINDS).scored_minutes()))
 
 
-def anomaly_source_files(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_source_files(spark: SparkSession, folder: Source) -> DataFrame:
     """Anomalies traced back to their files, to see what a suspect file affected."""
     telemetry = Telemetry(spark, folder, SCORED_KINDS)
     return evidence_by_file(flag_anomalies(telemetry.scored_minutes()), telemetry.mapped)
 
 
-def anomalies_with_power_state(spark: SparkSession, folder: str) -> DataFrame:
+def anomalies_with_power_state(spark: SparkSession, folder: Source) -> DataFrame:
     """Each anomaly with the machine's last known power state and how recently it was off."""
     scored = Telemetry(spark, folder, (POWER, *SCORED_KINDS)).scored_minutes("power_on_ratio")
     return attach_power_state(flag_anomalies(scored), scored)
 
 
-def hierarchy_health_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def maintenance_effect(spark: SparkSession, folder: Source) -> DataFrame:
+    """Whether each finished work order brought temperature, vibration and anomalies down."""
+    telemetry = Telemetry(spark, folder, SCORED_KINDS)
+    return effects_of_orders(telemetry.snapshot.work_orders(), telemetry.scored_minutes())
+
+
+def hierarchy_health_rollup(spark: SparkSession, folder: Source) -> DataFrame:
     """Daily health and anomalies rolled up from machine to enterprise."""
     telemetry = Telemetry(spark, folder)
     return hierarchy_rollup(telemetry.scored_minutes(), telemetry.dimension)
 
 
-def maintenance_risk_rank(spark: SparkSession, folder: str) -> DataFrame:
+def maintenance_risk_rank(spark: SparkSession, folder: Source) -> DataFrame:
     """Components ranked by anomaly count within their site and within their machine."""
     telemetry = Telemetry(spark, folder, SCORED_KINDS)
     recommendations = recommend(flag_anomalies(telemetry.scored_minutes()), telemetry.dimension)
     return risk_ranks(materialize(recommendations))
 
 
-def peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+def peer_benchmark(spark: SparkSession, folder: Source) -> DataFrame:
     """Each baseline against the rest of its machine, revealing components that always run high."""
     telemetry = Telemetry(spark, folder, NUMERIC_KINDS)
     baselines = component_baselines(telemetry.minutes)
@@ -63,37 +70,37 @@ def peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return compare_with_peers(materialize(located))
 
 
-def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_threshold_sweep(spark: SparkSession, folder: Source) -> DataFrame:
     """How many anomalies and recommendations each pair of limits would give."""
     return threshold_sweep(Telemetry(spark, folder, SCORED_KINDS).scored_minutes())
 
 
-def threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_calibration(spark: SparkSession, folder: Source) -> DataFrame:
     """The two anomaly limits scored against recorded breakdowns, with the best pair chosen."""
     telemetry = Telemetry(spark, folder)
     breakdowns = breakdown_orders(telemetry.snapshot.work_orders())
     return calibrate_limits(telemetry.scored_minutes(), breakdowns)
 
 
-def _scored_series(spark: SparkSession, folder: str) -> DataFrame:
+def _scored_series(spark: SparkSession, folder: Source) -> DataFrame:
     return signal_series(Telemetry(spark, folder, SCORED_KINDS).minutes, SCORED_SIGNALS)
 
 
-def rolling_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_baseline_scores(spark: SparkSession, folder: Source) -> DataFrame:
     """Each minute scored against its trailing 24 hours instead of the whole history."""
     return rolling_scores(_scored_series(spark, folder))
 
 
-def robust_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def robust_anomalies(spark: SparkSession, folder: Source) -> DataFrame:
     """Spikes against each component's median, so that extreme readings cannot hide the rest."""
     return robust_spikes(materialize(_scored_series(spark, folder)))
 
 
-def clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def clipped_baseline(spark: SparkSession, folder: Source) -> DataFrame:
     """Baselines with outlying minutes removed, so that anomalies do not inflate them."""
     return clipped_baselines(materialize(_scored_series(spark, folder)))
 
 
-def multivariate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def multivariate_anomalies(spark: SparkSession, folder: Source) -> DataFrame:
     """Minutes that break the pattern in which a component's vibration measures move together."""
     return vibration_outliers(materialize(Telemetry(spark, folder, [VIBRATION]).minutes))

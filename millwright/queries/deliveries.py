@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +19,21 @@ from millwright.operators.deliveries import (
 )
 from millwright.operators.joins import union_all
 from millwright.queries.telemetry import Telemetry
-from millwright.sources.snapshot import Snapshot
+from millwright.sources.snapshot import Snapshot, Source
 
 
 def feed_freshness(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 4, 8, tzinfo=timezone.utc)
+    spark: SparkSession, folder: Source, as_of: datetime = datetime(2025, 4, 8, tzinfo=timezone.utc)
 ) -> DataFrame:
     """Which contracted feeds are stale against their ingest lag limit."""
     snapshot = Snapshot(spark, folder)
-    return union_all(
-        ingest_freshness(snapshot.raw_or_empty(contract), contract, as_of)
-        for contract in snapshot.contracts.values()
-    )
+    feeds = (replace(feed, freshness_column="_ingest_ts") for feed in snapshot.contracts.values())
+    return union_all(ingest_freshness(snapshot.raw_or_empty(feed), feed, as_of) for feed in feeds)
 
 
 def missing_deliveries(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     first_day: date = date(2025, 3, 25),
     last_day: date = date(2025, 4, 7),
 ) -> DataFrame:
@@ -47,19 +46,19 @@ def missing_deliveries(
     return missed_drops(deliveries, first_day, last_day)
 
 
-def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, folder: Source) -> DataFrame:
     """How long each day's readings took to arrive, and so how far back reprocessing must reach."""
     columns = ("event_ts", "_ingest_ts", "_ingest_date", "_is_valid")
     return arrival_delays(Telemetry(spark, folder).all_feeds(*columns).where("_is_valid"))
 
 
-def event_time_format_drift(spark: SparkSession, folder: str) -> DataFrame:
+def event_time_format_drift(spark: SparkSession, folder: Source) -> DataFrame:
     """Which time forms each feed sends per day, and how many sensors start using a new one."""
     columns = ("sensor_id", "_ingest_date", "event_time", "event_ts")
     return time_form_drift(Telemetry(spark, folder).all_feeds(*columns))
 
 
-def approx_distinct_daily(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_daily(spark: SparkSession, folder: Source) -> DataFrame:
     """Estimated distinct records and active sensors per feed, by day and trailing week."""
     columns = ("event_ts", "uid", "sensor_id", "_is_valid")
     return distinct_estimates(Telemetry(spark, folder).all_feeds(*columns).where("_is_valid"))

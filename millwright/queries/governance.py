@@ -13,40 +13,39 @@ from millwright.operators.standardize import derived_values, to_canonical
 from millwright.plans.tags import apply_tags
 from millwright.queries.telemetry import Telemetry, for_each_contracted_table
 from millwright.sources.lake import Lake
-from millwright.sources.snapshot import Snapshot
+from millwright.sources.snapshot import Snapshot, Source
 
 
-def apply_governance_tags(spark: SparkSession, folder: str) -> DataFrame:
+def apply_governance_tags(spark: SparkSession, folder: Source) -> DataFrame:
     """Set up the five layers and publish the tags of their schemas, tables and columns."""
     return apply_tags(Lake.temporary(spark), Snapshot(spark, folder).contract_documents())
 
 
-def contract_rule_results(spark: SparkSession, folder: str) -> DataFrame:
+def contract_rule_results(spark: SparkSession, folder: Source) -> DataFrame:
     """How many raw rows and files fail each declared rule."""
     return for_each_contracted_table(spark, folder, rule_results)
 
 
-def contract_derived_columns(spark: SparkSession, folder: str) -> DataFrame:
+def contract_derived_columns(spark: SparkSession, folder: Source) -> DataFrame:
     """The value of every declared expression on every raw row."""
     return for_each_contracted_table(spark, folder, derived_values)
 
 
-def canonical_records(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_records(spark: SparkSession, folder: Source) -> DataFrame:
     """Valid readings and registry rows of all feeds in the one shared record shape."""
     telemetry = Telemetry(spark, folder)
-    return to_canonical(
-        {kind.readings.name: rows for kind, rows in telemetry.valid.items()},
-        {kind.registry.name: rows for kind, rows in telemetry.registries.items()},
-    )
+    return to_canonical(telemetry.valid, telemetry.registries)
 
 
-def retention_report(spark: SparkSession, folder: str, as_of: date = date(2026, 4, 1)) -> DataFrame:
+def retention_report(
+    spark: SparkSession, folder: Source, as_of: date = date(2026, 4, 1)
+) -> DataFrame:
     """Which ingest dates have outlived their table's retention tag."""
     return for_each_contracted_table(spark, folder, partial(retention_status, as_of=as_of))
 
 
 def tagged_column_profile(
-    spark: SparkSession, folder: str, classification: str = "telemetry"
+    spark: SparkSession, folder: Source, classification: str = "telemetry"
 ) -> DataFrame:
     """Value drift and missing data per ingest date, for the numeric columns with that tag."""
     profile = partial(profile_tagged_columns, tags={"classification": classification})

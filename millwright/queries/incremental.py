@@ -12,6 +12,7 @@ from millwright.plans.upserts import HoldingFacts, TrackedDimension, UniqueReadi
 from millwright.queries.telemetry import Telemetry
 from millwright.scratch import materialize
 from millwright.sources.lake import Lake
+from millwright.sources.snapshot import Source
 
 _BY_DATE = ("_ingest_date",)
 
@@ -26,24 +27,24 @@ def _deliveries(rows: DataFrame, *also_dated: DataFrame) -> dict[str, DataFrame]
     return {date: rows.where(f"_ingest_date = {literal(date)}") for date in dates}
 
 
-def readings_upsert_by_uid(spark: SparkSession, folder: str) -> DataFrame:
+def readings_upsert_by_uid(spark: SparkSession, folder: Source) -> DataFrame:
     """Vibration readings merged by uid, so that resends collapse and corrections win."""
     feed = VIBRATION.readings
     columns = (*feed.parsed_names(feed.column_names), "_ingest_ts")
     valid = Telemetry(spark, folder, [VIBRATION]).valid[VIBRATION]
     unique = UniqueReadings(Lake.temporary(spark), feed)
     unique.merge(_deliveries(materialize(valid.selectExpr(*columns, *_BY_DATE), _BY_DATE)))
-    return unique.table.read().selectExpr(*columns, "first_ingest_ts", "deliveries")
+    return unique.read().selectExpr(*columns, "first_ingest_ts", "deliveries")
 
 
-def dim_component_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def dim_component_upsert(spark: SparkSession, folder: Source) -> DataFrame:
     """The dimension merged from each day's registry rows, with when each component changed."""
     dimension = TrackedDimension(Lake.temporary(spark))
     dimension.merge(_deliveries(materialize(Telemetry(spark, folder).registry)))
     return dimension.read()
 
 
-def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+def gold_incremental_merge(spark: SparkSession, folder: Source) -> DataFrame:
     """Per ingest date and component: the minutes inserted and revised, and the baseline after."""
     mapped = Telemetry(spark, folder).mapped.drop("kind", "uid", "sensor_id", "_source_file")
     gold = IncrementalGold(Lake.temporary(spark))
@@ -51,7 +52,7 @@ def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return gold.history.read().selectExpr("_ingest_date", "* EXCEPT (_ingest_date)")
 
 
-def late_registration_repair(spark: SparkSession, folder: str) -> DataFrame:
+def late_registration_repair(spark: SparkSession, folder: Source) -> DataFrame:
     """The readings that had to wait for their sensor's registration, and when they got it."""
     telemetry = Telemetry(spark, folder)
     readings, registry = materialize(telemetry.readings, _BY_DATE), materialize(telemetry.registry)

@@ -14,16 +14,19 @@ from millwright.queries import (
     incremental,
     landing,
     layers,
+    operations,
     predictions,
     quality,
     sensors,
     signals,
     streams,
 )
+from millwright.sources.snapshot import Source
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 _MODULES = (
+    operations,
     landing,
     layers,
     governance,

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract
-from millwright.kinds import STANDARD_FEEDS, STANDARD_KINDS, VIBRATION, SensorKind
+from millwright.kinds import STANDARD_KINDS, VIBRATION, SensorKind
 from millwright.operators.conform import combine_readings, combine_registries
 from millwright.operators.drift import added_column_fill, header_drift, loaded_files, rescued_values
 from millwright.operators.joins import union_all
 from millwright.plans.bronze import run_bronze
-from millwright.plans.daily import DailyJob
 from millwright.plans.ingest import added_columns, import_history, run_ingest
 from millwright.plans.promotion import promote_landing
 from millwright.plans.silver import build_facts
@@ -18,19 +17,11 @@ from millwright.session import concurrently
 from millwright.sources.archive import first_lines
 from millwright.sources.lake import Lake
 from millwright.sources.landing import ALL_DATES
-from millwright.sources.snapshot import Snapshot
+from millwright.sources.snapshot import Snapshot, Source
 from millwright.sources.table import BATCH
 
 
-def daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintenance advice after taking all landing files, on top of the raw history, to gold."""
-    snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
-    job = DailyJob(lake, snapshot.restored_landing(), snapshot.contract_documents(), STANDARD_KINDS)
-    concurrently(spark, lambda feed: import_history(lake, feed, snapshot.raw(feed)), STANDARD_FEEDS)
-    return job.run(ALL_DATES)
-
-
-def ingest_landing_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_landing_to_raw(spark: SparkSession, folder: Source) -> DataFrame:
     """Load every contracted feed's files into its raw table, and account for each file."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
     run_ingest(lake, snapshot.restored_feeds().values(), ALL_DATES)
@@ -40,7 +31,7 @@ def ingest_landing_to_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_one_day(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     ingest_date: str | None = "20250409",
     feed: str = VIBRATION.readings.name,
 ) -> DataFrame:
@@ -51,7 +42,7 @@ def ingest_one_day(
     return lake.raw(contract).read().select(*contract.column_names, "_ingest_date", "_source_file")
 
 
-def raw_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+def raw_schema_evolution(spark: SparkSession, folder: Source) -> DataFrame:
     """Append the landing folders in turn to the raw readings, and show how new columns fill."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
     restored = snapshot.restored_feeds()
@@ -68,7 +59,7 @@ def raw_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(fill, contracts))
 
 
-def rescued_fields(spark: SparkSession, folder: str) -> DataFrame:
+def rescued_fields(spark: SparkSession, folder: Source) -> DataFrame:
     """Every landed value that did not fit its schema, with the text as it was sent."""
     feeds = Snapshot(spark, folder).restored_feeds().values()
     return union_all(
@@ -76,21 +67,21 @@ def rescued_fields(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+def header_drift_report(spark: SparkSession, folder: Source) -> DataFrame:
     """Each landing file's header against its contract, to catch changes and stray files."""
     snapshot = Snapshot(spark, folder)
     return header_drift(first_lines(snapshot.landing_archive()), snapshot.contracts.values())
 
 
 def enforce_contract_columns(
-    spark: SparkSession, folder: str, fail_on_missing_column: bool = False
+    spark: SparkSession, folder: Source, fail_on_missing_column: bool = False
 ) -> DataFrame:
     """Promote the landed rows that have every required value, and give each row's outcome."""
     feeds = Snapshot(spark, folder).restored_feeds().values()
     return promote_landing(Lake.temporary(spark), feeds, ALL_DATES, fail_on_missing_column)
 
 
-def onboard_sensor_kind(spark: SparkSession, folder: str, name: str = "pressure") -> DataFrame:
+def onboard_sensor_kind(spark: SparkSession, folder: Source, name: str = "pressure") -> DataFrame:
     """The numeric facts of a sensor kind that the library knows only from its two contracts."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
     kind = SensorKind.from_contracts(name, snapshot.contracts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,24 +21,25 @@ from millwright.operators.anomalies import (
     score_minutes,
     top_components,
 )
-from millwright.operators.conform import describe_components
+from millwright.operators.conform import DESCRIPTORS, describe_components
+from millwright.operators.findings import period_findings
 from millwright.operators.health import HEALTH_COLUMNS, latest_minutes
 from millwright.operators.joins import union_all
 from millwright.operators.validation import reading_checks
 from millwright.plans.bronze import build_readings, build_registry
-from millwright.plans.gold import store_health
+from millwright.plans.gold import store_findings, store_health
 from millwright.plans.silver import build_facts, store_dimension
 from millwright.queries.telemetry import SCORED_KINDS, Telemetry
 from millwright.session import concurrently
 from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
-from millwright.sources.snapshot import Snapshot
+from millwright.sources.snapshot import Snapshot, Source
 from millwright.sources.table import BATCH
 
 _ORIGIN = ("_ingest_date", "_source_file")
 
 
-def bronze_components(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_components(spark: SparkSession, folder: Source) -> DataFrame:
     """The four registries with parsed installation dates and the levels of their asset paths."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
 
@@ -50,7 +52,7 @@ def bronze_components(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(concurrently(spark, build, STANDARD_KINDS))
 
 
-def _routed_readings(spark: SparkSession, folder: str, kind: SensorKind) -> DataFrame:
+def _routed_readings(spark: SparkSession, folder: Source, kind: SensorKind) -> DataFrame:
     """Stream one feed into bronze and quarantine, and read both tables back together."""
     lake, feed = Lake.temporary(spark), kind.readings
     build_readings(lake, feed, Snapshot(spark, folder).stream(feed))
@@ -66,63 +68,64 @@ def _routed_readings(spark: SparkSession, folder: str, kind: SensorKind) -> Data
     )
 
 
-def bronze_power_readings(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_power_readings(spark: SparkSession, folder: Source) -> DataFrame:
     """Every power reading, valid or quarantined, with its flags and reasons."""
     return _routed_readings(spark, folder, POWER)
 
 
-def bronze_speed_readings(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_speed_readings(spark: SparkSession, folder: Source) -> DataFrame:
     """Every speed reading, valid or quarantined, with its flags and reasons."""
     return _routed_readings(spark, folder, SPEED)
 
 
-def bronze_temp_readings(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_temp_readings(spark: SparkSession, folder: Source) -> DataFrame:
     """Every temperature reading, also in Celsius, with its flags and reasons."""
     return _routed_readings(spark, folder, TEMP)
 
 
-def bronze_vibration_readings(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_vibration_readings(spark: SparkSession, folder: Source) -> DataFrame:
     """Every vibration reading, valid or quarantined, with its flags and reasons."""
     return _routed_readings(spark, folder, VIBRATION)
 
 
-def dim_component(spark: SparkSession, folder: str) -> DataFrame:
+def dim_component(spark: SparkSession, folder: Source) -> DataFrame:
     """One row per physical component, with a stable key and its current sensor of each kind."""
     return store_dimension(Lake.temporary(spark), Telemetry(spark, folder).registry)
 
 
-def fact_measurement_long(spark: SparkSession, folder: str) -> DataFrame:
+def fact_measurement_long(spark: SparkSession, folder: Source) -> DataFrame:
     """The four reading streams as one row per valid, mapped reading and measurement."""
     telemetry, lake = Telemetry(spark, folder, streaming=True), Lake.temporary(spark)
     build_facts(lake, telemetry.readings, telemetry.registry)
     return lake.facts.read().drop("event_day", BATCH)
 
 
-def component_health_1m(spark: SparkSession, folder: str) -> DataFrame:
+def component_health_1m(spark: SparkSession, folder: Source) -> DataFrame:
     """Speed, temperature, vibration and power side by side, per component and minute."""
     telemetry = Telemetry(spark, folder)
     return store_health(Lake.temporary(spark), telemetry.mapped, telemetry.dimension)
 
 
-def component_stats(spark: SparkSession, folder: str) -> DataFrame:
+def component_stats(spark: SparkSession, folder: Source) -> DataFrame:
     """Each component's all-history mean and deviation of speed, temperature and vibration."""
     baselines = component_baselines(Telemetry(spark, folder).minutes)
     return store(Lake.temporary(spark).baselines, baselines)
 
 
 def component_anomalies(
-    spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession, folder: Source, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The minutes in which a component runs hotter or vibrates more than its own baseline."""
     telemetry = Telemetry(spark, folder)
     minutes = telemetry.stored_minutes(*HEALTH_COLUMNS.values())
-    health = describe_components(minutes, telemetry.dimension)
-    anomalies = flag_anomalies(score_minutes(health, component_baselines(minutes)), limits)
-    return store(Lake.temporary(spark).anomalies, anomalies)
+    anomalies = flag_anomalies(score_minutes(minutes, component_baselines(minutes)), limits)
+    columns = dict.fromkeys((*minutes.columns, *DESCRIPTORS, *anomalies.columns))
+    described = describe_components(anomalies, telemetry.dimension).selectExpr(*columns)
+    return store(Lake.temporary(spark).anomalies, described)
 
 
 def _recommendations(
-    spark: SparkSession, folder: str, limits: Limits, advice: Sequence[Advice]
+    spark: SparkSession, folder: Source, limits: Limits, advice: Sequence[Advice]
 ) -> DataFrame:
     anomalies = flag_anomalies(Telemetry(spark, folder, SCORED_KINDS).scored_minutes(), limits)
     return recommend(anomalies, Telemetry(spark, folder).dimension, advice)
@@ -130,7 +133,7 @@ def _recommendations(
 
 def maintenance_recommendations(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     limits: Limits = DEFAULT_LIMITS,
     advice: Sequence[Advice] = DEFAULT_ADVICE,
 ) -> DataFrame:
@@ -139,12 +142,31 @@ def maintenance_recommendations(
     return store(Lake.temporary(spark).recommendations, recommendations)
 
 
-def top_components_report(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
+def top_components_report(spark: SparkSession, folder: Source, count: int = 20) -> DataFrame:
     """The components to inspect first, and why."""
     return top_components(_recommendations(spark, folder, DEFAULT_LIMITS, DEFAULT_ADVICE), count)
 
 
-def latest_health_report(spark: SparkSession, folder: str, count: int = 50) -> DataFrame:
+def latest_health_report(spark: SparkSession, folder: Source, count: int = 50) -> DataFrame:
     """The newest aligned minutes, with speed, temperature and vibration side by side."""
     telemetry = Telemetry(spark, folder)
-    return latest_minutes(describe_components(telemetry.minutes, telemetry.dimension), count)
+    return latest_minutes(telemetry.minutes, telemetry.dimension, count)
+
+
+def lake_findings_report(
+    spark: SparkSession,
+    folder: Source,
+    first_day: date = date(2025, 3, 31),
+    last_day: date = date(2025, 4, 6),
+) -> DataFrame:
+    """A period's behaviour, anomalies, advice and inspection priority per component.
+
+    It reads stored gold tables only: those of a lake, or those that it first builds of a snapshot.
+    """
+    telemetry = Telemetry(spark, folder)
+    if not (lake := telemetry.snapshot.lake):
+        lake = Lake.temporary(spark)
+        dimension = store_dimension(lake, telemetry.registry)
+        store_findings(lake, store_health(lake, telemetry.mapped, dimension))
+    gold = (table.read() for table in (lake.health, lake.anomalies, lake.recommendations))
+    return period_findings(*gold, first_day, last_day)

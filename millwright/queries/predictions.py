@@ -18,6 +18,7 @@ from millwright.operators.anomalies import component_baselines
 from millwright.operators.work_orders import breakdown_orders
 from millwright.queries.telemetry import Telemetry
 from millwright.scratch import materialize, scratch_folder
+from millwright.sources.snapshot import Source
 
 
 def _history(telemetry: Telemetry) -> tuple[DataFrame, DataFrame]:
@@ -26,7 +27,7 @@ def _history(telemetry: Telemetry) -> tuple[DataFrame, DataFrame]:
 
 def breakdown_risk_model(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     train_before: date = date(2025, 3, 31),
     score_from: date = date(2025, 4, 2),
 ) -> DataFrame:
@@ -41,7 +42,7 @@ def breakdown_risk_model(
 
 
 def fault_cause_model(
-    spark: SparkSession, folder: str, predict_from: date = date(2025, 4, 2)
+    spark: SparkSession, folder: Source, predict_from: date = date(2025, 4, 2)
 ) -> DataFrame:
     """The predicted and the recorded cause of each breakdown from `predict_from` on."""
     minutes, breakdowns = _history(Telemetry(spark, folder))
@@ -60,7 +61,7 @@ def fault_cause_model(
 
 def remaining_life_estimate(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     as_of: date = date(2025, 4, 7),
     baseline_days: int = BASELINE_DAYS,
 ) -> DataFrame:
@@ -76,7 +77,7 @@ def remaining_life_estimate(
     return estimate_life(telemetry.dimension.select("component_key", "path"), cases, rates, as_of)
 
 
-def operating_modes(spark: SparkSession, folder: str) -> DataFrame:
+def operating_modes(spark: SparkSession, folder: Source) -> DataFrame:
     """All components' minutes clustered into four modes by relative speed and vibration."""
     telemetry = Telemetry(spark, folder, (SPEED, VIBRATION))
     minutes = telemetry.stored_minutes("avg_speed_hz", "avg_vibration_velocity")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +18,18 @@ from millwright.operators.expectations import (
 from millwright.operators.joins import union_all
 from millwright.operators.keys import resent_records, shared_natural_keys
 from millwright.operators.quarantine import reason_summary, review_sample
-from millwright.operators.reconciliation import Layers
-from millwright.operators.validation import quarantined_rows
-from millwright.plans.audit import audit_layers, expectation_totals
-from millwright.plans.bronze import build_readings, release_repaired, released_readings
+from millwright.plans.audit import audit_layers, expectation_totals, stored_layers
+from millwright.plans.bronze import build_readings, release_repaired, released_readings, run_bronze
 from millwright.plans.gold import refresh_health
-from millwright.plans.silver import build_facts, store_dimension
+from millwright.plans.silver import build_facts, run_silver, store_dimension
 from millwright.queries.telemetry import Telemetry
 from millwright.session import concurrently
 from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
-from millwright.sources.snapshot import Snapshot
+from millwright.sources.snapshot import Snapshot, Source
 
 
-def bronze_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_expectation_metrics(spark: SparkSession, folder: Source) -> DataFrame:
     """Pass and fail counts of every bronze expectation, measured before the quarantine split."""
     telemetry = Telemetry(spark, folder)
 
@@ -52,7 +51,7 @@ def bronze_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return store(table, union_all([*readings, *registries]))
 
 
-def model_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def model_expectation_metrics(spark: SparkSession, folder: Source) -> DataFrame:
     """The pass and fail counts recorded while building the dimension, fact and minute tables."""
     lake, telemetry = Lake.temporary(spark), Telemetry(spark, folder, streaming=True)
     store_dimension(lake, telemetry.registry)
@@ -61,50 +60,52 @@ def model_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return expectation_totals(lake)
 
 
-def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Record ids that arrived more than once, telling plain resends from conflicting versions."""
-    records = union_all(
-        raw.selectExpr(f"{literal(feed.name)} AS feed", "*")
-        for feed, raw in Snapshot(spark, folder).raw_as_stored(STANDARD_FEEDS)
+def primary_key_violations(
+    spark: SparkSession, folder: Source, feeds: Sequence[Contract] = STANDARD_FEEDS
+) -> DataFrame:
+    """Primary keys that arrived more than once, telling plain resends from conflicting versions."""
+    by_key = defaultdict(list)
+    for feed, raw in Snapshot(spark, folder).raw_as_stored(feeds):
+        by_key[feed.primary_key].append(raw.selectExpr(f"{literal(feed.name)} AS feed", "*"))
+    return union_all(
+        resent_records(union_all(tables), ("feed", *key)) for key, tables in by_key.items() if key
     )
-    return resent_records(records, ("feed", "uid"))
 
 
-def natural_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+def natural_key_violations(spark: SparkSession, folder: Source) -> DataFrame:
     """Readings that share their sensor and instant."""
     checked = Telemetry(spark, folder).checked
     return union_all(shared_natural_keys(rows, kind.readings) for kind, rows in checked.items())
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per source file, its rows in each layer. Imbalances and model faults are logged."""
-    telemetry = Telemetry(spark, folder)
-    layers = Layers(
-        raw={kind: telemetry.snapshot.raw(kind.readings) for kind in telemetry.kinds},
-        valid=telemetry.valid,
-        quarantined={kind: quarantined_rows(rows) for kind, rows in telemetry.checked.items()},
-        sensors=telemetry.sensors,
-        dimension=telemetry.dimension,
-        facts=telemetry.facts,
-    )
-    return audit_layers(Lake.temporary(spark), layers).drop("balanced")
+def layer_reconciliation(spark: SparkSession, folder: Source) -> DataFrame:
+    """Per source file, its rows in each stored layer. Imbalances and model faults are logged.
+
+    Of a snapshot, bronze and silver are built first.
+    """
+    snapshot, scratch = Snapshot(spark, folder), Lake.temporary(spark)
+    if not snapshot.lake:
+        run_bronze(scratch, read_raw=snapshot.stream)
+        run_silver(scratch)
+    layers = stored_layers(snapshot.lake or scratch, read_raw=snapshot.raw)
+    return audit_layers(scratch, layers).drop("balanced")
 
 
-def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_reason_summary(spark: SparkSession, folder: Source) -> DataFrame:
     """Why readings are quarantined, per feed and ingest date, and what one fix would release."""
     columns = ("_ingest_date", "sensor_id", "_quarantine_reason")
     return reason_summary(Telemetry(spark, folder).all_feeds(*columns))
 
 
 def quarantine_review_sample(
-    spark: SparkSession, folder: str, size: int = 25, seed: int = 0
+    spark: SparkSession, folder: Source, size: int = 25, seed: int = 0
 ) -> DataFrame:
     """A fair, repeatable sample of quarantined readings for each feed and first reason."""
     columns = ("uid", "sensor_id", "event_time", "_source_file", "_quarantine_reason", "_is_valid")
     return review_sample(Telemetry(spark, folder).all_feeds(*columns), size, seed)
 
 
-def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_repair(spark: SparkSession, folder: Source) -> DataFrame:
     """Build bronze, mend sloppy codes and decimal commas, and return the released readings."""
     snapshot, lake = Snapshot(spark, folder), Lake.temporary(spark)
 

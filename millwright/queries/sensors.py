@@ -18,55 +18,56 @@ from millwright.operators.sensors import (
     silent_sensors,
     summarize_orphans,
 )
-from millwright.plans.silver import store_orphans
+from millwright.plans.silver import build_orphans
 from millwright.queries.telemetry import NUMERIC_KINDS, Telemetry
 from millwright.sources.lake import Lake
+from millwright.sources.snapshot import Source
 
 
 def sensor_freshness(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 4, 7, tzinfo=timezone.utc)
+    spark: SparkSession, folder: Source, as_of: datetime = datetime(2025, 4, 7, tzinfo=timezone.utc)
 ) -> DataFrame:
     """Which installed sensors have gone silent, even while their feed keeps arriving."""
     telemetry = Telemetry(spark, folder)
     return silent_sensors(telemetry.dimension, telemetry.readings, as_of)
 
 
-def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, folder: Source) -> DataFrame:
     """The periods of more than a day in which a sensor sent nothing valid."""
     checked = Telemetry(spark, folder).all_feeds("sensor_id", "event_ts", "_is_valid")
     return gaps_in_reporting(checked)
 
 
-def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, folder: Source) -> DataFrame:
     """Sensors frozen on one value, which pass the range checks but flatten baselines."""
     telemetry = Telemetry(spark, folder, NUMERIC_KINDS)
     return frozen_runs(telemetry.readings, telemetry.sensors, telemetry.kinds)
 
 
-def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_readings(spark: SparkSession, folder: Source) -> DataFrame:
     """Store the valid readings of unregistered sensors, and summarise them per sensor."""
-    telemetry = Telemetry(spark, folder)
-    orphans = store_orphans(Lake.temporary(spark), telemetry.readings, telemetry.registry)
-    return summarize_orphans(orphans)
+    telemetry, lake = Telemetry(spark, folder, streaming=True), Lake.temporary(spark)
+    build_orphans(lake, telemetry.readings, telemetry.registry)
+    return summarize_orphans(lake.orphans.read())
 
 
-def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def registry_conflicts(spark: SparkSession, folder: Source) -> DataFrame:
     """Registry entries that would multiply rows in a naive join."""
     return find_conflicts(Telemetry(spark, folder).registry)
 
 
-def sensor_installation_history(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_installation_history(spark: SparkSession, folder: Source) -> DataFrame:
     """Where each sensor sat from when to when, and when it was replaced."""
     return installation_stays(Telemetry(spark, folder).registry)
 
 
-def readings_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+def readings_point_in_time(spark: SparkSession, folder: Source) -> DataFrame:
     """Each reading with the component that its sensor sat on at the time, and the one now."""
     telemetry = Telemetry(spark, folder)
     return locate_at_reading_time(telemetry.readings, telemetry.registry)
 
 
-def sensor_replacement_shift(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_replacement_shift(spark: SparkSession, folder: Source) -> DataFrame:
     """The jump in a component's readings when its sensor hardware is replaced."""
     telemetry = Telemetry(spark, folder, NUMERIC_KINDS)
     return replacement_shifts(telemetry.readings, telemetry.sensors, telemetry.kinds)

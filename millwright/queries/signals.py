@@ -21,69 +21,70 @@ from millwright.operators.health import (
 from millwright.operators.power import daily_uptime, forward_fill_power
 from millwright.operators.trends import forecast_next_day, level_segments, smooth_vibration
 from millwright.queries.telemetry import NUMERIC_KINDS, SCORED_KINDS, Telemetry
+from millwright.sources.snapshot import Source
 
 
-def component_health_grains(spark: SparkSession, folder: str) -> DataFrame:
+def component_health_grains(spark: SparkSession, folder: Source) -> DataFrame:
     """The signals aligned at five-minute, hourly and daily grain."""
     return align_grains(Telemetry(spark, folder).mapped)
 
 
-def signal_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def signal_completeness(spark: SparkSession, folder: Source) -> DataFrame:
     """How often each signal is present in a component's minutes, per day."""
     return completeness(Telemetry(spark, folder).minutes)
 
 
-def plot_downsample(spark: SparkSession, folder: str) -> DataFrame:
+def plot_downsample(spark: SparkSession, folder: Source) -> DataFrame:
     """Hourly first, last, lowest and highest values of each component's signals."""
     minutes = Telemetry(spark, folder, NUMERIC_KINDS).minutes
     return downsample_hourly(signal_series(minutes, BASELINE_SIGNALS))
 
 
-def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_measure_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     """Median and upper percentiles of every measurement per component, for alarm limits."""
     return measure_quantiles(Telemetry(spark, folder, NUMERIC_KINDS).facts)
 
 
-def signal_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def signal_correlations(spark: SparkSession, folder: Source) -> DataFrame:
     """Pearson correlations between speed, temperature and vibration per component."""
     return pairwise_correlations(Telemetry(spark, folder).minutes)
 
 
-def lagged_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def lagged_correlations(spark: SparkSession, folder: Source) -> DataFrame:
     """By how many minutes temperature follows vibration on each component."""
     return lagged_correlation(Telemetry(spark, folder, SCORED_KINDS).minutes)
 
 
-def temperature_regression(spark: SparkSession, folder: str) -> DataFrame:
+def temperature_regression(spark: SparkSession, folder: Source) -> DataFrame:
     """One model per component of the temperature to expect at a given speed and vibration."""
     columns = (f"avg_{signal}" for signal in BASELINE_SIGNALS)
     return fit_temperature(Telemetry(spark, folder, NUMERIC_KINDS).stored_minutes(*columns))
 
 
-def power_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
+def power_forward_fill(spark: SparkSession, folder: Source) -> DataFrame:
     """The last known power state carried into minutes without a power reading."""
     return forward_fill_power(Telemetry(spark, folder).stored_minutes("power_on_ratio"))
 
 
-def power_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+def power_uptime_daily(spark: SparkSession, folder: Source) -> DataFrame:
     """Each component's daily ON and OFF time, weighted by duration and not by sample count."""
     return daily_uptime(Telemetry(spark, folder, [POWER]).mapped)
 
 
-def _stored_velocities(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_velocities(spark: SparkSession, folder: Source) -> DataFrame:
     return Telemetry(spark, folder, [VIBRATION]).stored_minutes("avg_vibration_velocity")
 
 
-def vibration_ewma(spark: SparkSession, folder: str) -> DataFrame:
+def vibration_ewma(spark: SparkSession, folder: Source) -> DataFrame:
     """Exponentially smoothed vibration, which shows slow wear through the minute noise."""
     return smooth_vibration(_stored_velocities(spark, folder))
 
 
-def vibration_change_points(spark: SparkSession, folder: str) -> DataFrame:
+def vibration_change_points(spark: SparkSession, folder: Source) -> DataFrame:
     """Each component's vibration history, split where its level shifts."""
     return level_segments(_stored_velocities(spark, folder))
 
 
-def vibration_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def vibration_trend_forecast(spark: SparkSession, folder: Source) -> DataFrame:
     """Next-day vibration forecast from the past week's trend, beside what really followed."""
     return forecast_next_day(Telemetry(spark, folder, [VIBRATION]).minutes)

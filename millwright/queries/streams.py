@@ -9,6 +9,7 @@ from millwright.kinds import POWER, SPEED, VIBRATION
 from millwright.operators.health import align
 from millwright.queries.telemetry import SCORED_KINDS, Telemetry
 from millwright.sources.lake import Lake
+from millwright.sources.snapshot import Source
 from millwright.streaming.aggregates import (
     maintain_health,
     maintain_latest_values,
@@ -21,19 +22,19 @@ from millwright.streaming.dedup import append_first_seen
 from millwright.streaming.transitions import PowerTransitions
 
 
-def stream_health_1m(spark: SparkSession, folder: str) -> DataFrame:
+def stream_health_1m(spark: SparkSession, folder: Source) -> DataFrame:
     """The per-minute health table, with minutes revised when late readings come."""
     return maintain_health(Lake.temporary(spark), Telemetry(spark, folder, streaming=True).mapped)
 
 
-def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, folder: Source) -> DataFrame:
     """Each speed reading once, however often and however late it is resent."""
     valid = Telemetry(spark, folder, [SPEED], streaming=True).valid[SPEED]
     return append_first_seen(Lake.temporary(spark), SPEED.readings, valid)
 
 
 def stream_anomaly_alerts(
-    spark: SparkSession, folder: str, frozen_until: str = "20250331"
+    spark: SparkSession, folder: Source, frozen_until: str = "20250331"
 ) -> DataFrame:
     """Alerts on readings ingested after `frozen_until`, against the baseline of those up to it."""
     in_baseline = f"_ingest_date <= {literal(frozen_until)}"
@@ -43,31 +44,31 @@ def stream_anomaly_alerts(
     return alerts.run(arriving.where(f"NOT {in_baseline}"))
 
 
-def stream_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, folder: Source) -> DataFrame:
     """Quarantine rates per sensor and ingest date, flagging sensors that send many bad rows."""
     telemetry = Telemetry(spark, folder, streaming=True)
     checked = telemetry.all_feeds("sensor_id", "_ingest_date", "_is_valid")
     return maintain_quality_alerts(Lake.temporary(spark), checked)
 
 
-def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_values(spark: SparkSession, folder: Source) -> DataFrame:
     """The latest value of every measurement of every component, for a status board."""
     facts = Telemetry(spark, folder, streaming=True).facts
     return maintain_latest_values(Lake.temporary(spark), facts)
 
 
-def stream_power_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_power_transitions(spark: SparkSession, folder: Source) -> DataFrame:
     """Start and stop events per power sensor, with how long the previous state lasted."""
     readings = Telemetry(spark, folder, [POWER], streaming=True).readings
     return PowerTransitions(Lake.temporary(spark)).run(readings)
 
 
-def stream_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_activity_sessions(spark: SparkSession, folder: Source) -> DataFrame:
     """Each component's production runs, as sessions of continuous reporting."""
     return maintain_sessions(Lake.temporary(spark), Telemetry(spark, folder, streaming=True).mapped)
 
 
-def stream_sliding_vibration(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_vibration(spark: SparkSession, folder: Source) -> DataFrame:
     """Each component's vibration level over overlapping quarter-hours."""
     mapped = Telemetry(spark, folder, [VIBRATION], streaming=True).mapped
     return maintain_sliding_vibration(Lake.temporary(spark), mapped)

@@ -1,4 +1,4 @@
-"""The conformed model computed straight from a snapshot's raw tables, without storing layers."""
+"""The conformed model, computed from a snapshot's raw tables or read from a lake's layers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract
-from millwright.functions.sql import literal
+from millwright.functions.sql import literal, literals
 from millwright.kinds import SPEED, STANDARD_KINDS, TEMP, VIBRATION, SensorKind
 from millwright.operators.anomalies import component_baselines, score_minutes
 from millwright.operators.conform import (
@@ -19,12 +19,13 @@ from millwright.operators.conform import (
     sensor_map,
     to_long,
 )
-from millwright.operators.health import BUCKET, align
+from millwright.operators.health import BUCKET, HEALTH_COLUMNS, align
 from millwright.operators.joins import union_all
 from millwright.operators.standardize import standardize_registry
 from millwright.operators.validation import check_readings, valid_rows
 from millwright.scratch import materialize
-from millwright.sources.snapshot import Snapshot
+from millwright.sources.snapshot import Snapshot, Source
+from millwright.sources.table import BATCH, Table
 
 NUMERIC_KINDS = (SPEED, TEMP, VIBRATION)
 
@@ -36,22 +37,34 @@ _SCORED_COLUMNS = ("avg_temp_c", "avg_vibration_velocity")
 class Telemetry:
     """Plans over the tables of `kinds`; no other table is opened.
 
-    With `streaming`, the readings are streams. The registries are always read whole.
+    With `streaming`, the readings are streams. The registries are always read whole. On a lake,
+    each layer is taken as it is stored, so nothing is parsed, validated or aligned again.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: Source,
         kinds: Sequence[SensorKind] = STANDARD_KINDS,
         streaming: bool = False,
     ) -> None:
         self.snapshot = Snapshot(spark, folder)
         self.kinds = kinds
+        self._lake = self.snapshot.lake
         self._read = self.snapshot.stream if streaming else self.snapshot.raw
+        self._streaming = streaming
+
+    def _stored(self, table: Table) -> DataFrame:
+        return (table.stream() if self._streaming else table.read()).drop(BATCH, "event_day")
+
+    @property
+    def _measurements(self) -> list[str]:
+        return [measure.name for kind in self.kinds for measure in kind.measures]
 
     @cached_property
     def registries(self) -> dict[SensorKind, DataFrame]:
+        if self._lake:
+            return {k: self._lake.bronze(k.registry).read().drop(BATCH) for k in self.kinds}
         return {
             kind: standardize_registry(self.snapshot.raw(kind.registry), kind.registry)
             for kind in self.kinds
@@ -72,12 +85,21 @@ class Telemetry:
     @cached_property
     def checked(self) -> dict[SensorKind, DataFrame]:
         """Every raw reading with its flags."""
+        if self._lake:
+            return {
+                kind: valid.selectExpr("*", "true AS _is_valid").union(
+                    self._stored(self._lake.quarantine(kind.readings)).selectExpr("*", "false")
+                )
+                for kind, valid in self.valid.items()
+            }
         return {
             kind: check_readings(self._read(kind.readings), kind.readings) for kind in self.kinds
         }
 
     @cached_property
     def valid(self) -> dict[SensorKind, DataFrame]:
+        if self._lake:
+            return {kind: self._stored(self._lake.bronze(kind.readings)) for kind in self.kinds}
         return {kind: valid_rows(rows) for kind, rows in self.checked.items()}
 
     def all_feeds(self, *columns: str) -> DataFrame:
@@ -99,16 +121,23 @@ class Telemetry:
 
     @cached_property
     def facts(self) -> DataFrame:
+        if self._lake:
+            facts = self._stored(self._lake.facts)
+            return facts.where(f"measurement IN ({literals(self._measurements)})")
         return to_long(self.mapped, self.kinds)
 
     @cached_property
     def minutes(self) -> DataFrame:
         """The health columns of `kinds` per component and minute, without descriptions."""
+        if self._lake:
+            columns = [c for name, c in HEALTH_COLUMNS.items() if name in self._measurements]
+            return self._lake.health.read().select(*BUCKET, *columns).dropna("all", subset=columns)
         return align(self.mapped)
 
     def stored_minutes(self, *columns: str) -> DataFrame:
-        """Some health columns written to scratch, for operators that read them more than once."""
-        return materialize(self.minutes.selectExpr(*BUCKET, *columns))
+        """Some health columns from storage, for operators that read them more than once."""
+        minutes = self.minutes.selectExpr(*BUCKET, *columns)
+        return minutes if self._lake else materialize(minutes)
 
     def scored_minutes(self, *further_columns: str) -> DataFrame:
         """The minutes with their temperature and vibration scores."""
@@ -117,7 +146,7 @@ class Telemetry:
 
 
 def for_each_contracted_table(
-    spark: SparkSession, folder: str, report: Callable[[DataFrame, Contract], DataFrame]
+    spark: SparkSession, folder: Source, report: Callable[[DataFrame, Contract], DataFrame]
 ) -> DataFrame:
     """`report(raw table, contract)` for every contract of the snapshot that has a raw table."""
     snapshot = Snapshot(spark, folder)

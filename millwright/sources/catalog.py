@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,8 @@ from pyspark.sql.types import StructField
 from millwright.functions.sql import literal, quote
 from millwright.sources.table import Table
 
-_OWN_LOCATION = "millwright.location"
-
-
-def catalog_name(schema_name: str, table_name: str) -> str:
-    return f"{quote(schema_name)}.{quote(table_name)}"
+_OWNER = "millwright.location"
+_DATA = "millwright.data"
 
 
 def _column_types(fields: Iterable[StructField]) -> dict[str, str]:
@@ -26,75 +24,93 @@ def _column_list(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quote(name)} {data_type}" for name, data_type in types.items())
 
 
-def create_schema(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(name)} LOCATION {literal(path)}")
+def create_schema(spark: SparkSession, catalog: str, name: str, path: str) -> None:
+    spark.sql(
+        f"CREATE SCHEMA IF NOT EXISTS {quote(catalog)}.{quote(name)} LOCATION {literal(path)}"
+    )
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
 def publish(table: Table) -> None:
-    """Bring the table's catalog entry in line with its stored columns and partitions.
+    """Bring the table's catalog entry in line with its folder, columns and partitions.
 
-    The entry is an external table: dropping it never touches the files.
+    The entry is an external table: dropping it never touches the files. Entries that something
+    else has made are not touched.
     """
-    spark, schema = table.spark, table.stored_schema()
+    spark, name, schema = table.spark, table.catalog_name, table.stored_schema()
     if schema is None:
         return
-    name = catalog_name(table.schema_name, table.name)
     stored = _column_types(schema)
-    listed = _listed_columns(table, name)
+    if not spark.catalog.tableExists(name):
+        _register(table, stored)
+        return
+    properties, listed = table_properties(spark, name), _column_types(spark.table(name).schema)
+    if properties.get(_OWNER) != table.folder.path:
+        raise ValueError(f"{name} belongs to something else; choose another schema prefix")
     if not listed.items() <= stored.items():
         spark.sql(f"DROP TABLE {name}")
-        listed = {}
-    if not listed:
-        _register(table, name, stored)
-    elif added := {column: stored[column] for column in stored if column not in listed}:
+        _register(table, stored)
+        return
+    if added := {column: stored[column] for column in stored if column not in listed}:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
-    if table.partition_by:
-        _sync_partitions(table, name, is_new=not listed)
-    if listed:
-        spark.catalog.refreshTable(name)
+    _follow_files(table, moved=properties.get(_DATA) != table.data.path)
+    spark.catalog.refreshTable(name)
+
+
+def publish_view(beside: Table, name: str, select: str) -> None:
+    """Offer `select` under `name`, in the schema and with the comment of a table."""
+    if beside.stored_schema():
+        view = replace(beside, name=name).catalog_name
+        comment = literal(beside.comment)
+        beside.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {select}")
 
 
 def store(table: Table, rows: DataFrame) -> DataFrame:
-    """Replace and publish a table, and return its stored rows."""
-    table.replace(rows)
+    """Replace and publish a table, and return its stored rows. Until then the old ones stay."""
+    table.draft().replace(rows)
+    table.switch()
     publish(table)
     return table.read()
 
 
-def _listed_columns(table: Table, name: str) -> dict[str, str]:
-    """The columns in the table's catalog entry, if it has one. Others' entries are not touched."""
-    spark = table.spark
-    if not spark.catalog.tableExists(name):
-        return {}
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_OWN_LOCATION}')").first().value != table.data.path:
-        raise ValueError(f"{name} belongs to something else; choose another schema prefix")
-    return _column_types(spark.table(name).schema)
-
-
-def _sync_partitions(table: Table, name: str, is_new: bool) -> None:
+def _follow_files(table: Table, moved: bool) -> None:
     """Add and drop only what changed. `REPAIR TABLE` would list every data file each time."""
-
-    def clauses(folders: Iterable[str]) -> list[str]:
-        specs = ((part.split("=") for part in folder.split("/")) for folder in folders)
-        return [
-            f"PARTITION ({', '.join(f'{key} = {literal(unquote(value))}' for key, value in spec)})"
-            for spec in specs
-        ]
-
-    spark = table.spark
-    stored = set(table.data.glob("/".join(f"{column}=*" for column in table.partition_by)))
-    listed = set() if is_new else {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if gone := clauses(listed - stored):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
-    if new := clauses(stored - listed):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
-
-
-def _register(table: Table, name: str, types: Mapping[str, str]) -> None:
-    create_schema(table.spark, table.schema_name, table.data.path.rpartition("/")[0])
+    spark, name, listed, stored = table.spark, table.catalog_name, set(), set()
+    if table.partition_by:
+        listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        stored = set(table.leaf_folders())
+    unchanged = set() if moved else listed & stored
+    _alter_partitions(table, "DROP IF EXISTS", listed - unchanged, separator=", ")
+    if moved:
+        path = literal(table.data.path)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_DATA}' = {path})")
+    _alter_partitions(table, "ADD IF NOT EXISTS", stored - unchanged)
+
+
+def _alter_partitions(
+    table: Table, action: str, folders: Iterable[str], separator: str = " "
+) -> None:
+    specs = ((part.split("=") for part in folder.split("/")) for folder in folders)
+    clauses = [
+        f"PARTITION ({', '.join(f'{key} = {literal(unquote(value))}' for key, value in spec)})"
+        for spec in specs
+    ]
+    if clauses:
+        table.spark.sql(f"ALTER TABLE {table.catalog_name} {action} {separator.join(clauses)}")
+
+
+def _register(table: Table, types: Mapping[str, str]) -> None:
+    folder, path = table.folder.path, literal(table.data.path)
+    create_schema(table.spark, table.catalog, table.schema_name, folder.rpartition("/")[0])
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(types)}) USING parquet {partitioning} "
-        f"COMMENT {literal(table.comment)} LOCATION {literal(table.data.path)} "
-        f"TBLPROPERTIES ('{_OWN_LOCATION}' = {literal(table.data.path)})"
+        f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({_column_list(types)}) USING parquet "
+        f"{partitioning} COMMENT {literal(table.comment)} LOCATION {path} "
+        f"TBLPROPERTIES ('{_OWNER}' = {literal(folder)}, '{_DATA}' = {path})"
     )
+    if table.partition_by:
+        _alter_partitions(table, "ADD IF NOT EXISTS", table.leaf_folders())

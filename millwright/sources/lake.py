@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from millwright.contracts import Contract
 from millwright.files import Folder
 from millwright.scratch import scratch_folder
 from millwright.sources.catalog import create_schema
+from millwright.sources.keyed import KeyedTable
 from millwright.sources.table import BATCH, Table
 
 LAYERS = ("raw", "bronze", "silver", "gold", "audit")
@@ -18,12 +20,30 @@ _BY_DELIVERY = ("_ingest_date", BATCH)
 
 
 class Lake:
-    """Tables under `<root>/<layer>/`, known to the catalog as `<schema_prefix>_<layer>.<table>`."""
-
-    def __init__(self, spark: SparkSession, root: str, schema_prefix: str = "iot") -> None:
+    """Tables under `<root>/<layer>/`, known to Spark as `<catalog>.<schema>.<table>`.
+
+    A layer's schema is `<schema_prefix>_<layer>` unless `schemas` names another. The progress of
+    the jobs is kept in `state`, by default `<root>/state`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema_prefix: str = "iot",
+        *,
+        catalog: str = "spark_catalog",
+        schemas: Mapping[str, str] | None = None,
+        state: str | None = None,
+    ) -> None:
+        if unknown := set(schemas or ()) - set(LAYERS):
+            raise ValueError(f"there is no layer {', '.join(sorted(unknown))}")
         self.spark = spark
         self.root = Folder(spark, root).qualified()
+        self.state = Folder(spark, state).qualified() if state else self.root / "state"
         self.schema_prefix = schema_prefix
+        self.catalog = catalog
+        self._schemas = dict(schemas or {})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -31,12 +51,13 @@ class Lake:
         return cls(spark, scratch_folder(spark).path, f"iot_{uuid4().hex[:12]}")
 
     def schema_name(self, layer: str) -> str:
-        return f"{self.schema_prefix}_{layer}"
+        return self._schemas.get(layer, f"{self.schema_prefix}_{layer}")
 
     def create_layers(self) -> None:
         """Create the five schemas where they are absent."""
         for layer in LAYERS:
-            create_schema(self.spark, self.schema_name(layer), (self.root / layer).path)
+            folder = self.root / layer
+            create_schema(self.spark, self.catalog, self.schema_name(layer), folder.path)
 
     def table(
         self, layer: str, name: str, comment: str = "", partition_by: tuple[str, ...] = ()
@@ -44,12 +65,21 @@ class Lake:
         return Table(
             schema_name=self.schema_name(layer),
             name=name,
-            data=self.root / layer / name,
-            state=self.root / "state" / layer / name,
+            folder=self.root / layer / name,
+            state=self.state / layer / name,
             comment=comment,
             partition_by=partition_by,
+            catalog=self.catalog,
         )
 
+    def keyed(
+        self, layer: str, name: str, comment: str, key: tuple[str, ...], partition: str = ""
+    ) -> KeyedTable:
+        """A table that is updated by `key`, within the values of a `partition` column if any."""
+        outer = (partition,) if partition else ()
+        versions = self.table(layer, f"{name}_versions", comment, (*outer, BATCH))
+        return KeyedTable(name, (*key, *outer), versions)
+
     def raw(self, feed: Contract) -> Table:
         comment = f"Rows of {feed.name} as received. {feed.description}".strip()
         return self.table("raw", f"{feed.name}_raw", comment, _BY_DELIVERY)
@@ -71,6 +101,11 @@ class Lake:
         comment = "One row per valid, mapped reading and measurement."
         return self.table("silver", "fact_measurement_long", comment, ("event_day", BATCH))
 
+    @property
+    def orphans(self) -> Table:
+        comment = "Valid readings that the fact leaves out, because their sensor is not registered."
+        return self.table("silver", "orphan_readings", comment, (BATCH,))
+
     @property
     def health(self) -> Table:
         comment = "All signals of a component side by side, per minute."
@@ -93,6 +128,19 @@ class Lake:
         comment = "Pass and fail counts per table, batch and expectation."
         return self.table("audit", "expectation_metrics", comment, ("table_name", BATCH))
 
+    @property
+    def run_log(self) -> Table:
+        return self.table("audit", "daily_runs", "Row counts per run and feed.", ("ingest_date",))
+
+    @property
+    def warnings(self) -> Table:
+        comment = "Failures per run, feed and warning rule."
+        return self.table("audit", "rule_warnings", comment, ("ingest_date",))
+
+    @property
+    def contracts(self) -> Table:
+        return self.table("audit", "source_contracts", "The contracts of the last run.")
+
     @property
     def tags(self) -> Table:
         return self.table("audit", "governance_tags", "Tags of schemas, tables and columns.")

@@ -1,15 +1,14 @@
-"""Exactly-once updates of a Parquet table through a staging table.
+"""Remembering finished steps, and rewriting partitions from their own rows.
 
-A merge reads the partitions that it replaces, so it cannot simply be run again after a crash.
-The new content is therefore written to staging first and copied from there. A merge that stopped
-while staging has changed nothing; one that stopped while copying is finished by the next. Each
-merge has a `step` name, such as a batch number or an ingest date, and a finished step is skipped.
+Such a rewrite cannot simply be run again after a crash. The new content is therefore written to
+staging first and copied from there. A rewrite that stopped while staging has changed nothing; one
+that stopped while copying is finished by the next. A `step` is a name such as an ingest date.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -21,65 +20,33 @@ from millwright.sources.table import Table
 Step = int | str
 
 _STAGED = "_staged.json"
+_COPIED = "_copied"
 
 
-def _marker(step: Step) -> str:
-    return f"step-{quote(str(step), safe='')}"
+def finish_step(table: Table, step: Step) -> None:
+    (table.state / "merged").write_text(f"step-{quote(str(step), safe='')}")
 
 
-def _finish_staged_merge(table: Table) -> None:
-    staging, merged = table.state / "staging", table.state / "merged"
-    if not staging.contains(_STAGED):
-        return
-    staged = json.loads(staging.read_text(_STAGED))
-    if merged.contains(_marker(staged["step"])) or staged["edition"] != table.edition:
-        return
-    rows = table.spark.read.schema(StructType.fromJson(staged["schema"])).parquet(staging.path)
-    if staged["partitions"] is None:
-        table.replace(rows)
-    else:
-        table.replace_partitions(staged["partitions"], rows)
-    merged.write_text(_marker(staged["step"]))
-
-
-def begin_merge(table: Table, step: Step) -> bool:
-    """Make the table safe to read, and tell whether `step` still has to be merged."""
-    _finish_staged_merge(table)
-    return not (table.state / "merged").contains(_marker(step))
-
-
-def merged_steps(table: Table) -> list[str]:
-    """The finished steps, after making the table safe to read."""
-    _finish_staged_merge(table)
+def finished_steps(table: Table) -> list[str]:
     return [unquote(name.removeprefix("step-")) for name in (table.state / "merged").names()]
 
 
 def pending_in_order(table: Table, steps: Iterable[str]) -> list[str]:
     """The `steps` still to be merged, ascending. Refuses to go back behind a finished one."""
-    done = merged_steps(table)
+    done = finished_steps(table)
     pending = sorted(set(steps) - set(done))
     if pending and done and pending[0] < max(done):
         raise ValueError(f"{pending[0]} comes after the later date {max(done)} was merged")
     return pending
 
 
-def has_merges(table: Table) -> bool:
-    """Whether any step has been merged. Until then, whatever the table holds is unfinished."""
-    return (table.state / "merged").count() > 0
-
-
-def commit_first(table: Table, step: Step, rows: DataFrame) -> None:
-    """Merge the first step. There is nothing to lose yet, so staging is skipped."""
-    table.replace(rows)
-    (table.state / "merged").write_text(_marker(step))
-
-
-def commit_merge(
-    table: Table, step: Step, rows: DataFrame, partitions: Sequence[str] | None = None
+def rewrite(
+    table: Table, rows: DataFrame, partitions: Sequence[str] | None, step: Step | None = None
 ) -> None:
-    """Replace `partitions`, or the whole table, by `rows`, which may be computed from them."""
+    """Replace `partitions`, or the whole table, by `rows`, and with that finish `step`, if any."""
     staging = table.state / "staging"
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).parquet(staging.path)
+    writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static")
+    writer.partitionBy(*table.partition_by[:1]).parquet(staging.path)
     staged = {
         "step": step,
         "edition": table.edition,
@@ -87,26 +54,22 @@ def commit_merge(
         "schema": rows.schema.jsonValue(),
     }
     staging.write_text(_STAGED, json.dumps(staged))
-    _finish_staged_merge(table)
+    finish_rewrite(table)
 
 
-def fold(
-    table: Table,
-    step: Step,
-    arrivals: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    touched: Callable[[DataFrame], list[str]] | None = None,
-) -> None:
-    """Insert or update: `combine` reduces stored and arriving rows together to one row per key.
-
-    `combine` sees the columns of `arrivals` and has to return at least those. Only the partitions
-    named by `touched(arrivals)` are read and rewritten; by default, those the arrivals fall into.
-    """
-    if not begin_merge(table, step):
+def finish_rewrite(table: Table) -> None:
+    """Make the table safe to read, in case the last `rewrite` was interrupted."""
+    staging = table.state / "staging"
+    if not staging.contains(_STAGED) or staging.contains(_COPIED):
         return
-    if not has_merges(table):
-        commit_first(table, step, combine(arrivals))
+    staged = json.loads(staging.read_text(_STAGED))
+    if staged["edition"] != table.edition:
         return
-    partitions = (touched or table.partitions_of)(arrivals) if table.partition_by else None
-    stored = table.read(partitions).selectExpr(*arrivals.columns)
-    commit_merge(table, step, combine(stored.union(arrivals)), partitions)
+    rows = table.spark.read.schema(StructType.fromJson(staged["schema"])).parquet(staging.path)
+    if staged["partitions"] is None:
+        table.replace(rows)
+    else:
+        table.replace_partitions(staged["partitions"], rows)
+    if staged["step"] is not None and str(staged["step"]) not in finished_steps(table):
+        finish_step(table, staged["step"])
+    staging.write_text(_COPIED)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract, parse_contracts
 from millwright.files import Folder
+from millwright.functions.sql import quote
 from millwright.scratch import scratch_folder
 from millwright.session import concurrently
 from millwright.sources.archive import restore_landing
+from millwright.sources.lake import Lake
 from millwright.sources.landing import LandingFeed, landing_feeds
-from millwright.sources.table import EVERY_FILE_IN_BATCHES, empty_frame
+from millwright.sources.table import BATCH, EVERY_FILE_IN_BATCHES, empty_frame
 
 _DOCUMENTS = "feed string, contract_json string"
 _LANDING_FILES = "file_path string, modified_at timestamp, file_text string"
@@ -22,22 +24,33 @@ _WORK_ORDERS = (
     "opened_at timestamp, closed_at timestamp, note string"
 )
 
+# What a query reads: the path of a snapshot, or a lake that the daily job has built.
+Source = str | Lake
+
 
 class Snapshot:
-    """Read access to the tables in `folder`. Each may be one file or a folder of files."""
+    """Read access to the tables in a folder. Each may be one file or a folder of files.
+
+    A lake serves its own raw tables and contracts, and other exports from its root folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self.folder = Folder(spark, str(folder))
+        self.lake = source if isinstance(source, Lake) else None
+        self.folder = self.lake.root if self.lake else Folder(spark, str(source))
 
     def _path(self, table: str) -> str:
         return f"{self.folder.path}/{table}.parquet"
 
     def has_raw(self, feed: Contract) -> bool:
+        if self.lake:
+            return self.lake.raw(feed).stored_schema() is not None
         return self.folder.contains(f"{feed.name}.parquet")
 
     def raw(self, feed: Contract) -> DataFrame:
         """The declared and lineage columns of a feed's raw table."""
+        if self.lake:
+            return self.lake.raw(feed).read().select(*map(quote, feed.raw_schema.names))
         return self.spark.read.schema(feed.raw_schema).parquet(self._path(feed.name))
 
     def raw_or_empty(self, feed: Contract) -> DataFrame:
@@ -46,18 +59,25 @@ class Snapshot:
 
     def stream(self, feed: Contract) -> DataFrame:
         """The rows of `raw` as a stream."""
+        if self.lake:
+            return self.lake.raw(feed).stream().select(*map(quote, feed.raw_schema.names))
         reader = self.spark.readStream.schema(feed.raw_schema).options(**EVERY_FILE_IN_BATCHES)
         # The file source takes a folder or a glob, so the braces let it take a single file too.
         return reader.parquet(self._path(f"{{{feed.name}}}"))
 
     def raw_as_stored(self, feeds: Iterable[Contract]) -> list[tuple[Contract, DataFrame]]:
         """Those of `feeds` that have a raw table, each with all its columns, declared or not."""
-        present = [feed for feed in feeds if self.has_raw(feed)]
-        return concurrently(
-            self.spark, lambda feed: (feed, self.spark.read.parquet(self._path(feed.name))), present
-        )
+
+        def read(feed: Contract) -> tuple[Contract, DataFrame]:
+            if self.lake:
+                return feed, self.lake.raw(feed).read().drop(BATCH)
+            return feed, self.spark.read.parquet(self._path(feed.name))
+
+        return concurrently(self.spark, read, filter(self.has_raw, feeds))
 
     def contract_documents(self) -> DataFrame:
+        if self.lake:
+            return self.lake.contracts.read()
         return self.spark.read.schema(_DOCUMENTS).parquet(self._path("source_contracts"))
 
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from urllib.parse import unquote
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.files import WRITE_OPTIONS, Folder
-from millwright.functions.sql import exprs, literal
+from millwright.functions.sql import exprs, literal, quote
+from millwright.session import concurrently
 
 BATCH = "_batch"
 
@@ -37,18 +38,54 @@ class Table:
     A "partition" below is a value, as text, of the first column of `partition_by`. Tables that
     are appended to have `BATCH` as their last partition column. Each partition has one writer at
     a time.
+
+    A table that is rebuilt alternates between `folder` and a neighbour of it. The new rows go to
+    the `draft`, and readers get the old ones until the `switch`.
     """
 
     schema_name: str
     name: str
-    data: Folder
+    folder: Folder
     state: Folder
     comment: str = ""
     partition_by: tuple[str, ...] = ()
+    catalog: str = "spark_catalog"
+    is_draft: bool = False
 
     @property
     def spark(self) -> SparkSession:
-        return self.data.spark
+        return self.folder.spark
+
+    @property
+    def catalog_name(self) -> str:
+        return ".".join(map(quote, (self.catalog, self.schema_name, self.name)))
+
+    @property
+    def switches(self) -> int:
+        return (self.state / "switches").count()
+
+    @property
+    def _side(self) -> str:
+        build = self.switches + self.is_draft
+        return ".alt" if build and build % 2 == 0 else ""
+
+    @property
+    def data(self) -> Folder:
+        return self.folder.with_suffix(self._side)
+
+    def draft(self) -> Table:
+        """The table's next build, which may still hold the rows of the one before last."""
+        return replace(self, is_draft=True)
+
+    def switch(self) -> None:
+        """Make the draft the table, in one step."""
+        (self.state / "switches").write_text(f"{self.switches:06d}", str(self.edition))
+
+    def companion(self, suffix: str, comment: str, partition_by: tuple[str, ...]) -> Table:
+        """Another table of the same layer, named after this one."""
+        folder, state = self.folder.with_suffix(suffix), self.state.with_suffix(suffix)
+        name = self.name + suffix
+        return Table(self.schema_name, name, folder, state, comment, partition_by, self.catalog)
 
     @property
     def checkpoint(self) -> Folder:
@@ -61,7 +98,7 @@ class Table:
         They are recorded, not inferred, so that an empty table can be read and an evolving one
         needs no scan of all file footers.
         """
-        schemas = self.state / "schemas"
+        schemas = self.state / f"schemas{self._side}"
         versions = schemas.names()
         if not versions:
             return None
@@ -74,7 +111,7 @@ class Table:
         if schema == self.stored_schema():
             return
         self.data.create()
-        schemas = self.state / "schemas"
+        schemas = self.state / f"schemas{self._side}"
         with _DECLARING:
             schemas.write_text(f"{schemas.count():06d}.json", schema.json())
 
@@ -85,10 +122,10 @@ class Table:
         return schema
 
     def _partition_folders(self) -> dict[str, Folder]:
-        prefix = f"{self.partition_by[0]}="
+        data, prefix = self.data, f"{self.partition_by[0]}="
         return {
-            unquote(name.removeprefix(prefix)): self.data / name
-            for name in self.data.names()
+            unquote(name.removeprefix(prefix)): data / name
+            for name in data.names()
             if name.startswith(prefix)
         }
 
@@ -96,17 +133,28 @@ class Table:
         """The stored partitions, ascending."""
         return sorted(self._partition_folders())
 
+    def leaf_folders(self, last: str = "*") -> list[str]:
+        """The folders of the files, such as `day=1/_batch=0`; or those that end in `last`."""
+        *outer, inner = self.partition_by
+        return self.data.glob("/".join([*(f"{name}=*" for name in outer), f"{inner}={last}"]))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of `partitions`, without listing the others' files."""
-        schema = self._schema()
-        reader = self.spark.read.schema(schema)
         if partitions is None:
-            return reader.parquet(self.data.path)
+            return self.spark.read.schema(self._schema()).parquet(self.data.path)
         folders = self._partition_folders()
-        paths = [folders[value].path for value in partitions if value in folders]
+        return self._read([folders[value].path for value in partitions if value in folders])
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch appended."""
+        data = self.data
+        return self._read([(data / folder).path for folder in self.leaf_folders(batch)])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = self._schema()
         if not paths:
             return empty_frame(self.spark, schema)
-        return reader.option("basePath", self.data.path).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.data.path).parquet(*paths)
 
     def stream(self, options: Mapping[str, str] = EVERY_FILE_IN_BATCHES) -> DataFrame:
         """The rows as they are appended."""
@@ -139,6 +187,11 @@ class Table:
     def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
         """Make `rows` the content of the partitions `values`, emptying those that get no row."""
         self.declare(rows.schema)
+        if len(self.partition_by) > 1:
+            # A dynamic overwrite would leave those of a partition's batches that get no row.
+            own = rows[self.partition_by[0]].cast("string")
+            concurrently(self.spark, lambda v: self.replace_partition(v, rows[own == v]), values)
+            return
         written = Observation()
         filled = exprs(f"collect_set(string({self.partition_by[0]})) AS filled")
         self._write(rows.observe(written, *filled), "dynamic")
@@ -148,7 +201,10 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add a batch, replacing whatever an earlier attempt at the same batch left behind."""
-        rows = in_batch(rows, batch)
+        self.replace_batches(in_batch(rows, batch))
+
+    def replace_batches(self, rows: DataFrame) -> None:
+        """Like `append`, for rows that already name their batches."""
         self.declare(rows.schema)
         self._write(rows, "dynamic")
 
@@ -163,6 +219,13 @@ class Table:
         edition = self.edition
         return (self.state / "editions").read_text(f"{edition - 1:06d}") if edition else None
 
+    @property
+    def is_rebuilding(self) -> bool:
+        """Whether the current edition has been started but not switched to."""
+        switches = self.switches
+        shown = int((self.state / "switches").read_text(f"{switches - 1:06d}")) if switches else 0
+        return shown != self.edition
+
     def start_edition(self, basis: str) -> None:
         """Announce, before doing it, that stored rows are about to be replaced."""
         (self.state / "editions").write_text(f"{self.edition:06d}", basis)

@@ -3,5 +3,5 @@
 No reading may be dropped for lateness, and one wrong device clock would push a watermark years
 ahead, so these jobs use none. Without a watermark Spark's state store could never forget anything.
 The state therefore lives in the stored tables themselves, partitioned by day: each micro-batch is
-reduced to mergeable partial results and folded, exactly once, into the days that it touches.
+reduced to mergeable partial results and folded, exactly once, into the rows that it touches.
 """

@@ -12,50 +12,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.sql import exprs, literal
+from millwright.functions.sql import exprs, literal, literals
 from millwright.functions.times import MINUTE, micros, shift_time, utc_day, utc_days_between
 from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
 from millwright.operators.series import merge_spans
-from millwright.sources.catalog import publish
+from millwright.session import persisted
+from millwright.sources.keyed import KeyedTable
 from millwright.sources.lake import Lake
-from millwright.sources.merge import fold
-from millwright.sources.table import Table
 from millwright.streaming.runner import catch_up, no_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _maintain(
-    table: Table,
-    stream: DataFrame,
-    summarize: Transform,
-    combine: Transform,
-    touched: Callable[[DataFrame], list[str]] | None = None,
-) -> DataFrame:
-    """Fold `summarize(batch)` into `table` with `combine`, for every new micro-batch."""
-    catch_up(
-        stream,
-        table.checkpoint,
-        lambda rows, batch: fold(table, batch, summarize(rows), combine, touched),
-    )
-    if table.stored_schema() is None:
-        table.declare(combine(summarize(no_rows(stream))).schema)
-    publish(table)
+def _maintain(table: KeyedTable, terms: DataFrame, combine: Transform) -> DataFrame:
+    """Fold every new micro-batch of the stream `terms` into `table` with `combine`."""
+    catch_up(terms, table.versions.checkpoint, lambda rows, batch: table.fold(batch, rows, combine))
+    if not table.exists:
+        table.declare(combine(no_rows(terms)))
+    table.publish()
     return table.read()
 
 
 def maintain_health(lake: Lake, mapped: DataFrame) -> DataFrame:
     """Means per component and minute. A late reading revises its own minute."""
-    table = lake.table(
-        "gold", "component_health_live", "Sums and means per component and minute.", ("event_day",)
-    )
+    comment = "Sums and means per component and minute."
+    table = lake.keyed("gold", "component_health_live", comment, BUCKET, "event_day")
 
     def combine(sums: DataFrame) -> DataFrame:
         merged = add_sums(sums, (*BUCKET, "event_day"))
         return merged.selectExpr("*", *mean_columns(merged))
 
-    values = mapped.drop("kind", "uid", "sensor_id", "_ingest_date", "_source_file")
-    minutes = _maintain(table, values, lambda rows: with_event_day(bucket_terms(rows)), combine)
+    minutes = _maintain(table, with_event_day(bucket_terms(mapped)), combine)
     return minutes.drop("event_day", *(c for c in minutes.columns if c.startswith(("sum_", "n_"))))
 
 
@@ -63,9 +50,8 @@ def maintain_sliding_vibration(
     lake: Lake, mapped: DataFrame, length: timedelta = 15 * MINUTE, step: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Mean, root mean square and peak velocity per component over overlapping windows."""
-    table = lake.table(
-        "gold", "vibration_windows", "Vibration velocity over sliding windows.", ("event_day",)
-    )
+    comment, key = "Vibration velocity over sliding windows.", ("component_key", "window_start")
+    table = lake.keyed("gold", "vibration_windows", comment, key, "event_day")
 
     def summarize(readings: DataFrame) -> DataFrame:
         window = F.window("event_ts", *(f"{micros(span)} microseconds" for span in (length, step)))
@@ -80,7 +66,7 @@ def maintain_sliding_vibration(
         return with_event_day(terms, "window_start")
 
     def combine(terms: DataFrame) -> DataFrame:
-        return terms.groupBy("component_key", "window_start", "event_day").agg(
+        return terms.groupBy(*table.key).agg(
             *exprs(
                 "sum(readings) AS readings",
                 "sum(sum_velocity) / sum(readings) AS mean_velocity",
@@ -92,14 +78,14 @@ def maintain_sliding_vibration(
         )
 
     velocities = mapped.selectExpr("component_key", "event_ts", "vibration_velocity AS velocity")
-    windows = _maintain(table, velocities.where("velocity IS NOT NULL"), summarize, combine)
+    windows = _maintain(table, summarize(velocities.where("velocity IS NOT NULL")), combine)
     return windows.drop("sum_velocity", "sum_squares", "event_day")
 
 
 def maintain_latest_values(lake: Lake, facts: DataFrame) -> DataFrame:
     """The newest fact per component and measurement; ties go to the greater sensor, then value."""
-    table = lake.table("gold", "component_status", "The latest value of every measurement.")
     key = ("component_key", "measurement")
+    table = lake.keyed("gold", "component_status", "The latest value of every measurement.", key)
     precedence = ("event_ts", "sensor_id", "value_double", "value_string", "unit")
 
     def combine(candidates: DataFrame) -> DataFrame:
@@ -108,17 +94,16 @@ def maintain_latest_values(lake: Lake, facts: DataFrame) -> DataFrame:
         return merged.selectExpr(*key, "newest.*", "readings")
 
     candidates = facts.selectExpr(*key, *precedence, "1L AS readings")
-    return _maintain(table, candidates, lambda rows: rows, combine)
+    return _maintain(table, candidates, combine)
 
 
 def maintain_quality_alerts(
     lake: Lake, checked: DataFrame, min_readings: int = 20, max_share: float = 0.1
 ) -> DataFrame:
     """Quarantine rates per feed, sensor and ingest date, with an alert above `max_share`."""
-    table = lake.table(
-        "audit", "sensor_quality", "Quarantine rates per sensor and ingest date.", ("_ingest_date",)
-    )
-    key = ("feed", "sensor_id", "_ingest_date")
+    comment = "Quarantine rates per sensor and ingest date."
+    table = lake.keyed("audit", "sensor_quality", comment, ("feed", "sensor_id"), "_ingest_date")
+    key = table.key
 
     def combine(counts: DataFrame) -> DataFrame:
         totals = exprs("sum(readings) AS readings", "sum(quarantined) AS quarantined")
@@ -133,15 +118,19 @@ def maintain_quality_alerts(
         )
 
     counts = checked.selectExpr(*key, "1L AS readings", "IF(_is_valid, 0L, 1L) AS quarantined")
-    rates = _maintain(table, counts, lambda rows: rows, combine)
+    rates = _maintain(table, counts, combine)
     return rates.selectExpr(*key, "readings", "quarantined", "quarantine_share", "alert")
 
 
 def maintain_sessions(lake: Lake, mapped: DataFrame, gap: timedelta = 10 * MINUTE) -> DataFrame:
-    """Each component's runs of readings at most `gap` apart. A late reading may join two."""
-    table = lake.table(
-        "gold", "activity_sessions", "Periods of continuous reporting.", ("end_day",)
-    )
+    """Each component's runs of readings at most `gap` apart. A late reading may join two.
+
+    Sessions are stored under their last day. A small index of first and last days tells which of
+    those partitions reach to the days of a batch, and no others are read.
+    """
+    comment, key = "Periods of continuous reporting.", ("component_key", "session_start")
+    table = lake.keyed("gold", "activity_sessions", comment, key, "end_day")
+    index = lake.keyed("gold", "session_days", "The days of sessions.", ("first_day", "end_day"))
     bounds = ("session_start", "session_end")
     totals = {
         "readings": "sum",
@@ -157,12 +146,22 @@ def maintain_sessions(lake: Lake, mapped: DataFrame, gap: timedelta = 10 * MINUT
             f"{utc_day('session_end')} AS end_day",
         )
 
-    def touched(arrivals: DataFrame) -> list[str]:
-        """The new readings' days, and the end days of stored sessions that reach into those."""
-        days = table.partitions_of(arrivals)
+    def revise(arrivals: DataFrame, batch: int) -> None:
         reach = utc_days_between(shift_time("session_start", -gap), shift_time("session_end", gap))
-        near = table.read().selectExpr("end_day", f"explode({reach}) AS day")
-        return sorted({*days, *table.partitions_of(near.where(near["day"].isin(days)))})
+        days = table.partitions_of(arrivals.selectExpr(f"explode({reach}) AS end_day"))
+        within = f"exists(array({literals(days)}), day -> date(day) BETWEEN first_day AND end_day)"
+        partitions = table.partitions_of(index.before(batch).where(within))
+        near = table.before(batch, partitions, arrivals.select("component_key").distinct())
+        table.replace(batch, near, combine(near.unionByName(arrivals)))
+
+    def update(readings: DataFrame, batch: int) -> None:
+        if batch:
+            with persisted(combine(readings)) as arrivals:
+                revise(arrivals, batch)
+        else:
+            table.upsert(batch, combine(readings))
+        first_day = f"{utc_day('session_start')} AS first_day"
+        index.upsert(batch, table.written(batch).selectExpr(first_day, "end_day").distinct())
 
     points = mapped.selectExpr(
         "component_key",
@@ -171,9 +170,11 @@ def maintain_sessions(lake: Lake, mapped: DataFrame, gap: timedelta = 10 * MINUT
         "speed_hz AS sum_speed",
         "IF(speed_hz IS NULL, 0L, 1L) AS n_speed",
         "vibration_velocity AS max_vibration_velocity",
-        f"{utc_day('event_ts')} AS end_day",
     )
-    sessions = _maintain(table, points, lambda rows: rows, combine, touched)
-    return sessions.selectExpr(
+    table.declare(combine(no_rows(points)))
+    catch_up(points, table.versions.checkpoint, update)
+    index.compact()
+    table.publish()
+    return table.read().selectExpr(
         "component_key", *bounds, "readings", "avg_speed_hz", "max_vibration_velocity"
     )

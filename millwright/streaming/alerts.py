@@ -14,9 +14,8 @@ from millwright.operators.anomalies import (
     score_minutes,
 )
 from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_columns, with_event_day
-from millwright.sources.catalog import publish, store
+from millwright.sources.catalog import store
 from millwright.sources.lake import Lake
-from millwright.sources.merge import fold
 from millwright.streaming.runner import catch_up, no_rows
 
 
@@ -24,10 +23,14 @@ class AnomalyAlerts:
     """Keeps the streamed minutes and, derived from them, the alerts that currently hold."""
 
     def __init__(self, lake: Lake, limits: Limits = DEFAULT_LIMITS) -> None:
-        by_day = ("event_day",)
         self.baselines = lake.table("gold", "frozen_baselines", "The baselines for live alerts.")
-        self.minutes = lake.table("gold", "alert_minutes", "Sums of the streamed minutes.", by_day)
-        self.alerts = lake.table("gold", "anomaly_alerts", "Minutes above their limit.", by_day)
+        self.minutes = lake.keyed(
+            "gold", "alert_minutes", "Sums of the streamed minutes.", BUCKET, "event_day"
+        )
+        key = (*BUCKET, "signal_name")
+        self.alerts = lake.keyed(
+            "gold", "anomaly_alerts", "Minutes over a limit.", key, "event_day"
+        )
         self._limits = limits
 
     def freeze(self, health: DataFrame) -> None:
@@ -37,23 +40,24 @@ class AnomalyAlerts:
     def run(self, mapped: DataFrame) -> DataFrame:
         """Take in what is new in the stream `mapped`, and return the stored alerts.
 
-        The alerts of every touched day are derived anew, which withdraws those that a late reading
-        has pulled back under the limit.
+        The alerts of every touched minute are derived anew, which withdraws those that a late
+        reading has pulled back under the limit.
         """
         readings = mapped.selectExpr("component_key", "event_ts", *SCORE_COLUMNS)
-        catch_up(readings, self.minutes.checkpoint, self._update)
-        if self.alerts.stored_schema() is None:
-            no_minutes = with_event_day(bucket_terms(no_rows(readings)))
-            self.alerts.declare(self._alerts(no_minutes).schema)
-        publish(self.alerts)
+        terms = with_event_day(bucket_terms(readings))
+        self.alerts.declare(self._alerts(no_rows(terms)))
+        catch_up(terms, self.minutes.versions.checkpoint, self._update)
+        self.minutes.compact()
+        self.alerts.publish()
         return self.alerts.read().drop("event_day")
 
-    def _update(self, readings: DataFrame, batch: int) -> None:
-        terms = with_event_day(bucket_terms(readings))
-        days = self.minutes.partitions_of(terms)
-        key = (*BUCKET, "event_day")
-        fold(self.minutes, batch, terms, lambda rows: add_sums(rows, key), lambda _: days)
-        self.alerts.replace_partitions(days, self._alerts(self.minutes.read(days)))
+    def _update(self, terms: DataFrame, batch: int) -> None:
+        self.minutes.fold(batch, terms, lambda rows: add_sums(rows, self.minutes.key))
+        revised = self.minutes.written(batch)
+        raised = self.alerts.before(
+            batch, self.alerts.partitions_of(revised), revised[list(BUCKET)]
+        )
+        self.alerts.replace(batch, raised, self._alerts(revised))
 
     def _alerts(self, sums: DataFrame) -> DataFrame:
         scored = score_minutes(sums.selectExpr("*", *mean_columns(sums)), self.baselines.read())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.files import Folder
+from millwright.sources.catalog import publish
 from millwright.sources.table import BATCH, Table, empty_frame, in_batch
 
 # PySpark sets up its callback channel on the first `foreachBatch`, which is not thread-safe.
@@ -32,24 +34,34 @@ def catch_up(
         query.stop()
 
 
-def prepare_target(
-    target: Table, schema: StructType, sources: Iterable[Table], full_refresh: bool
-) -> Folder:
-    """Ready a table that a stream derives from `sources`, and return the stream's checkpoint.
+def editions_of(*sources: Table) -> str:
+    """A text that changes whenever one of `sources` takes rows back."""
+    return " ".join(f"{source.name}:{source.edition}.{source.switches}" for source in sources)
 
-    On a `full_refresh`, or if a source has taken rows back since the last run, the table is emptied
-    and gets a new edition. That gives its stream a fresh checkpoint and, in turn, makes the tables
-    derived from it start over, even if the job dies before it reaches them.
+
+@contextmanager
+def deriving(
+    target: Table, schema: StructType, basis: str, full_refresh: bool = False
+) -> Iterator[tuple[Table, Folder]]:
+    """Yield where a stream is to write `target`, and the stream's checkpoint; then publish it.
+
+    On a `full_refresh`, or if the `basis` has changed since the last run, the table gets a new
+    edition with a fresh checkpoint. That is built as a draft, so readers keep the old rows until
+    the block has succeeded, and an interrupted build is resumed by the next run.
     """
     if BATCH in target.partition_by:
         schema = StructType([*schema, StructField(BATCH, StringType())])
-    target.declare(schema)
-    basis = " ".join(f"{source.name}:{source.edition}" for source in sources)
     if full_refresh or basis != target.edition_basis:
         target.start_edition(basis)
-        if target.data.names():
-            target.replace(target.read([]))
-    return target.checkpoint / str(target.edition)
+    checkpoint = target.checkpoint / str(target.edition)
+    written = target.draft() if target.is_rebuilding else target
+    written.declare(schema)
+    if written.is_draft and not (checkpoint / "commits").count() and written.data.count():
+        written.replace(written.read([]))
+    yield written, checkpoint
+    if written.is_draft:
+        target.switch()
+    publish(target)
 
 
 def write_batch(target: Table, rows: DataFrame, batch: int) -> None:

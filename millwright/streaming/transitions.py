@@ -9,84 +9,130 @@ from pyspark.sql import DataFrame
 from millwright.functions.sql import exprs
 from millwright.functions.times import elapsed
 from millwright.operators.health import with_event_day
-from millwright.operators.joins import lookup_join
 from millwright.operators.power import power_states
 from millwright.operators.series import value_runs, with_neighbour
-from millwright.scratch import materialize
-from millwright.sources.catalog import publish
+from millwright.session import concurrently, persisted
+from millwright.sources.keyed import KeyedTable
 from millwright.sources.lake import Lake
-from millwright.sources.merge import begin_merge, commit_first, commit_merge, fold, has_merges
 from millwright.streaming.runner import catch_up, no_rows
 
 _STATE = ("sensor_id", "event_ts", "power_state")
+_SENSOR_DAY = ["sensor_id", "event_day"]
+_NO_DAYS = "CAST(array() AS array<date>)"
 
 
 class PowerTransitions:
-    """Keeps each sensor's `states` per time and its `runs` of one state.
+    """Keeps each sensor's `states` per time, its `runs` of one state, and a `calendar` of both.
 
-    A late reading can split a run or join two, but changes nothing before its own time. So a
-    sensor's runs are derived again only from its earliest new reading on, continuing the run that
-    was open then.
+    A new reading can start or end runs only on its own day and on the sensor's next day with a
+    state. Those days are derived again, and linked to the nearest runs before and after them. The
+    calendar names these few days, so a batch costs the same however long the history is.
     """
 
     def __init__(self, lake: Lake) -> None:
-        by_day = ("event_day",)
-        self.states = lake.table("silver", "power_states", "One state per sensor and time.", by_day)
-        self.runs = lake.table(
+        self.states = lake.keyed(
+            "silver",
+            "power_states",
+            "One state per sensor and time.",
+            ("sensor_id", "event_ts"),
+            "event_day",
+        )
+        self.runs = lake.keyed(
             "gold",
             "power_transitions",
             "Changes of power state. A sensor's first state has no previous_since.",
-            by_day,
+            ("sensor_id", "changed_at"),
+            "event_day",
+        )
+        self.calendar = lake.keyed(
+            "silver", "power_calendar", "The days with states and with changes.", ("sensor_id",)
         )
 
     def run(self, readings: DataFrame) -> DataFrame:
         """Take in what is new in the stream of measured `readings`; return the transitions."""
         power = readings.selectExpr(*_STATE)
-        catch_up(power, self.runs.checkpoint, self._update)
-        if self.runs.stored_schema() is None:
-            self.runs.declare(_runs(no_rows(power)).schema)
-        publish(self.runs)
+        catch_up(power, self.runs.versions.checkpoint, self._update)
+        self.runs.declare(_linked(no_rows(power)))
+        concurrently(
+            power.sparkSession, KeyedTable.publish, [self.states, self.runs, self.calendar]
+        )
         return self.runs.read().where("previous_since IS NOT NULL").drop("event_day")
 
     def _update(self, readings: DataFrame, batch: int) -> None:
-        if not begin_merge(self.runs, batch):
+        self.states.fold(batch, readings, _states)
+        arrived = self.states.written(batch)
+        if batch:
+            self._revise(arrived, batch)
             return
-        fold(self.states, batch, _states(readings), _states)
-        if not has_merges(self.runs):
-            commit_first(self.runs, batch, _runs(self.states.read()))
-        else:
-            self._revise_runs(readings, batch)
-
-    def _revise_runs(self, readings: DataFrame, batch: int) -> None:
-        earliest = materialize(readings.groupBy("sensor_id").agg(*exprs("min(event_ts) AS since")))
-
-        def where(rows: DataFrame, condition: str, how: str = "inner") -> DataFrame:
-            return lookup_join(rows, earliest, ["sensor_id"], how).where(condition).drop("since")
-
-        new_days = self.states.partitions_of(with_event_day(earliest, "since"))
-        recent = [day for day in self.states.partitions() if new_days and day >= new_days[0]]
-        states = where(self.states.read(recent), "event_ts >= since").selectExpr(*_STATE)
-        open_runs = (
-            where(self.runs.read(), "changed_at < since")
-            .groupBy("sensor_id")
-            .agg(*exprs("max(changed_at)", "max_by(new_state, changed_at)"))
+        runs = value_runs(arrived, ["sensor_id"], "event_ts", "power_state")
+        self.runs.upsert(batch, _linked(runs.select("sensor_id", "run_start", "run_value")))
+        run_days = _days(self.runs.written(batch), "run_days")
+        self.calendar.upsert(batch, _days(arrived, "state_days").join(run_days, "sensor_id"))
+
+    def _revise(self, arrived: DataFrame, batch: int) -> None:
+        known = self.calendar.before(batch, among=arrived.select("sensor_id"))
+        sensors = _days(arrived, "new_days").join(known, "sensor_id", "left")
+        sensors = sensors.selectExpr(
+            "sensor_id",
+            f"array_union(new_days, nvl(state_days, {_NO_DAYS})) AS state_days",
+            f"nvl(run_days, {_NO_DAYS}) AS run_days",
+            f"{_and_nearest('new_days', 'state_days', later=True)} AS redone_days",
         )
-        fresh = materialize(where(_runs(states.union(open_runs)), "changed_at >= since"))
-        stale = where(self.runs.read(), "changed_at >= since")
-
-        days = self.runs.partitions_of(fresh.unionByName(stale))
-        kept = where(self.runs.read(days), "(changed_at >= since) IS NOT TRUE", "left")
-        commit_merge(self.runs, batch, kept.unionByName(fresh), days)
+        with persisted(sensors), persisted(_scope(sensors)) as scope:
+            days, redone = self.runs.partitions_of(scope), scope.where("redone").select(_SENSOR_DAY)
+            stored = self.runs.before(batch, days, scope.select(_SENSOR_DAY))
+            anchors = stored.join(redone, _SENSOR_DAY, "left_anti")
+            fresh = _runs_between(anchors, self.states.after(batch, days, redone))
+            relinked = scope.where("relinked")
+            old, new = (runs.join(relinked, _SENSOR_DAY, "left_semi") for runs in (stored, fresh))
+            self.runs.replace(batch, old, new)
+
+            found = _days(self.runs.after(batch, days, redone), "found_days")
+            run_days = f"concat(array_except(run_days, redone_days), nvl(found_days, {_NO_DAYS}))"
+            calendar = sensors.join(found, "sensor_id", "left")
+            self.calendar.upsert(
+                batch, calendar.selectExpr("sensor_id", "state_days", f"{run_days} AS run_days")
+            )
 
 
 def _states(readings: DataFrame) -> DataFrame:
     return with_event_day(power_states(readings, "sensor_id"), "event_ts")
 
 
-def _runs(states: DataFrame) -> DataFrame:
-    runs = value_runs(states, ["sensor_id"], "event_ts", "power_state").selectExpr(
-        "sensor_id", "run_start AS changed_at", "run_value AS new_state"
+def _days(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("sensor_id").agg(*exprs(f"collect_set(event_day) AS {name}"))
+
+
+def _and_nearest(days: str, others: str, later: bool) -> str:
+    """SQL for `days` together with the next later, or next earlier, one of `others` to each."""
+    pick, side = ("array_min", ">") if later else ("array_max", "<")
+    nearest = f"transform({days}, day -> {pick}(filter({others}, other -> other {side} day)))"
+    return f"array_union({days}, array_compact({nearest}))"
+
+
+def _scope(sensors: DataFrame) -> DataFrame:
+    """The sensor days to read. Runs may change on `redone` ones, their links on `relinked` ones."""
+    relinked = _and_nearest("redone_days", "run_days", later=True)
+    needed = f"array_union(relinked_days, {_and_nearest('redone_days', 'run_days', later=False)})"
+    days = sensors.selectExpr("*", f"{relinked} AS relinked_days")
+    return days.selectExpr("*", f"explode({needed}) AS event_day").selectExpr(
+        *_SENSOR_DAY,
+        "array_contains(redone_days, event_day) AS redone",
+        "array_contains(relinked_days, event_day) AS relinked",
+    )
+
+
+def _runs_between(anchors: DataFrame, states: DataFrame) -> DataFrame:
+    """The runs `anchors`, which stand, and those that the `states` among them start."""
+    timeline = states.selectExpr(*_STATE, "false AS stands").union(
+        anchors.selectExpr("sensor_id", "changed_at", "new_state", "true")
     )
+    compared = with_neighbour(timeline, ["sensor_id"], "event_ts", "power_state", "previous_state")
+    return _linked(compared.where("stands OR NOT power_state <=> previous_state").select(*_STATE))
+
+
+def _linked(starts: DataFrame) -> DataFrame:
+    runs = starts.toDF("sensor_id", "changed_at", "new_state")
     linked = with_neighbour(runs, ["sensor_id"], "changed_at", "changed_at", "previous_since")
     seconds = elapsed("previous_since", "changed_at", timedelta(seconds=1))
     return with_event_day(linked.selectExpr("*", f"{seconds} AS previous_seconds"), "changed_at")

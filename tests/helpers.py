@@ -62,7 +62,7 @@ def crash_after_writing(table: Table, lose_rows: bool = False) -> Iterator[None]
     write = Table._write
 
     def dying(self: Table, rows: DataFrame, *arguments: Any) -> None:
-        doomed = self.data.path == table.data.path
+        doomed = self.folder.path == table.folder.path
         write(self, rows.where("hash(*) % 2 = 0") if doomed and lose_rows else rows, *arguments)
         if doomed:
             raise RuntimeError("made-up crash")

@@ -19,8 +19,12 @@ from millwright.plans.audit import (
 )
 from millwright.plans.bronze import build_readings, release_repaired, released_readings, run_bronze
 from millwright.plans.daily import DailyJob, FullRefresh
+from millwright.plans.gate import BreakingChange
 from millwright.plans.ingest import import_history, reload_date
-from millwright.sources.lake import LAYERS
+from millwright.plans.tags import apply_tags
+from millwright.queries.telemetry import Telemetry
+from millwright.sources.catalog import publish, table_properties
+from millwright.sources.lake import LAYERS, Lake
 from tests.compare import assert_rows, rows_of
 from tests.helpers import crash_after_writing, raw_rows, write_files
 
@@ -81,6 +85,15 @@ def test_folder_by_folder_with_a_crash_in_every_layer(lake, job):
             job.run("20250103", EXTEND)
     job.run("20250104", EXTEND)
     assert_rows(minutes(lake), MINUTES[:-1])
+    checked = expectation_totals(lake).where("expectation = 'time_bucket_not_null'")
+    assert_rows(checked.select("rows_checked"), [(4,)])
+    assert_rows(lake.orphans.read().select("sensor_id", "_ingest_date"), [("late", "20250102")])
+
+    for table, facts in ((lake.facts, 15), (lake.health, 18)):
+        with crash_after_writing(table, lose_rows=True):
+            job.run("20250104")
+        assert lake.spark.table(lake.facts.catalog_name).count() == facts
+        assert_rows(minutes(lake), MINUTES[:-1])
 
     advice = job.run("20250104")
     assert_rows(minutes(lake), MINUTES)
@@ -94,6 +107,50 @@ def test_folder_by_folder_with_a_crash_in_every_layer(lake, job):
     assert recorded["component_health_1m", "time_bucket_not_null"] == [5, 0]
 
 
+def test_a_breaking_file_holds_the_run_until_one_lets_it_through(lake, job, landing):
+    job.run("20250102")
+    write_files(landing, {"20250103/vibration_readings_b.csv": "uid,sensor_id,event_time\nu,s,t"})
+    for ingest_date in ("20250103", "20250104"):
+        with pytest.raises(BreakingChange, match="vibration_readings lack acceleration, peak"):
+            job.run(ingest_date, fail_on_breaking_change=True)
+    assert lake.bronze(VIBRATION.readings).partitions() == ["20250102"]
+    job.run("20250103")
+    log = rows_of(lake.run_log.read())
+    job.run("20250103", fail_on_breaking_change=True)
+    assert_rows(minutes(lake), MINUTES)
+    assert_rows(lake.run_log.read(), log)
+    assert ("vibration_readings", 4, 1, 4, 3, 1, 6, "20250102") in log
+    assert ("vibration_readings", "uid", "regex", 4, "20250102") in rows_of(lake.warnings.read())
+
+
+def test_repairs_last_and_analytics_read_the_stored_layers(spark, job, landing, tmp_path):
+    names = {"schemas": {"gold": "plant_findings"}, "state": str(tmp_path / "progress")}
+    lake = Lake(spark, str(tmp_path / "lake"), "plant", **names)
+    repairing = DailyJob(lake, str(landing), job.documents, job.kinds, repair=True)
+    repairing.run("*")
+    repairing.backfill("20250103")
+    assert lake.quarantine(VIBRATION.readings).read().isEmpty()
+    assert spark.table("plant_findings.component_health_1m").count() == 6
+    assert not (tmp_path / "lake" / "state").exists()
+
+    stored = Telemetry(spark, lake, job.kinds)
+    layers = {"bronze": stored.checked, "silver": stored.facts, "gold": stored.minutes}
+    assert [rows.count() for rows in layers.values()] == [7, 21, 6]
+    assert all(f"/{layer}/" in file for layer in layers for file in layers[layer].inputFiles())
+
+
+def test_tags_that_leave_a_contract_are_taken_off(spark, lake, job):
+    raw = lake.raw(VIBRATION.readings)
+    import_history(lake, VIBRATION.readings, raw_rows(spark, VIBRATION.readings))
+    publish(raw)
+    apply_tags(lake, job.documents)
+    assert "tag.retention" in table_properties(spark, raw.catalog_name)
+    edited = "regexp_replace(contract_json, '\"(retention|tags)\"', '\"former $1\"')"
+    apply_tags(lake, job.documents.selectExpr(f"{edited} AS contract_json"))
+    assert "tag.retention" not in table_properties(spark, raw.catalog_name)
+    assert not spark.table(raw.catalog_name).schema["velocity"].metadata.get("comment")
+
+
 def test_an_interrupted_backfill_is_completed_by_an_ordinary_run(lake, job, landing):
     job.run("*")
     write_files(landing, {"20250103/vibration_readings.csv": readings(("early", "01 10:01", 3))})
@@ -169,6 +226,9 @@ def test_the_command_line(spark, lake, landing, tmp_path, capsys):
     run("repair", *on_lake)
     assert lake.quarantine(VIBRATION.readings).read().isEmpty()
     assert "daily_run" in run("queries")
+    period = ["--set", "first_day=2025-01-02", "--set", "last_day=2025-01-02"]
+    findings = run("query", "lake_findings_report", *on_lake[:4], *period)
+    assert "e/s/a/m/early" in findings and "e/s/a/m/late" not in findings
 
     assert all(spark.catalog.databaseExists(lake.schema_name(layer)) for layer in LAYERS)
     raw = f"{lake.schema_name('raw')}.vibration_readings_raw"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 from functools import partial
+from itertools import groupby, pairwise
+from random import Random
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -133,3 +135,19 @@ def test_a_late_reading_removes_transitions_on_later_days(lake, deliver):
     assert transitions.run(deliver(schema, *states)).count() == 3
     corrected = transitions.run(deliver(schema, ("s", days[1], "OFF")))
     assert_rows(corrected, [("s", days[3], "ON", days[0], 3 * 86400.0)])
+
+
+def test_transitions_of_sparse_sensors_fed_in_random_order(lake, deliver):
+    schema = "sensor_id string, event_ts timestamp, power_state string"
+    random, states = Random(0), {}
+    for size in (8, 3, 1, 2):
+        batch = [
+            (f"s{sensor}", minute(720 * random.randrange(30)), random.choice(["ON", "ON", "OFF"]))
+            for sensor in random.sample(range(60), 50) * size
+        ]
+        for sensor, time, state in batch:
+            states[sensor, time] = min(state, states.get((sensor, time), "ON"))
+        stored = PowerTransitions(lake).run(deliver(schema, *batch))
+    runs = [next(run) for _, run in groupby(sorted(states), lambda key: (key[0], states[key]))]
+    expected = [(*b, states[b], a[1]) for a, b in pairwise(runs) if a[0] == b[0]]
+    assert_rows(stored.drop("previous_seconds"), expected)

@@ -11,7 +11,6 @@ from millwright.scratch import scratch_folder
 from millwright.session import concurrently
 from millwright.sources.catalog import publish, store
 from millwright.sources.lake import Lake
-from millwright.sources.merge import fold
 from millwright.sources.table import BATCH
 from tests.compare import assert_rows
 from tests.helpers import crash_after_writing, frame
@@ -42,25 +41,64 @@ def test_reading_a_table_that_was_never_written_fails(lake):
         lake.dimension.read()
 
 
+def test_replacing_a_partition_drops_its_batches_that_get_no_row(spark, lake):
+    table = lake.table("raw", "counts", partition_by=("day", BATCH))
+    for batch in (0, 1):
+        table.append(frame(spark, COUNTS, [(batch, 1, "a")]), batch)
+    table.replace_partitions(["a"], frame(spark, f"{COUNTS}, {BATCH} string", [(1, 1, "a", "1")]))
+    assert_rows(table.read(), [(1, 1, "a", "1")])
+
+
+@pytest.fixture
+def counts(lake):
+    return lake.keyed("gold", "counts", "", ("key",), "day")
+
+
 @pytest.mark.parametrize("crashing_step", [0, 1])
-def test_a_merge_that_dies_halfway_is_applied_exactly_once(spark, lake, crashing_step):
-    table = lake.table("gold", "counts", partition_by=("day",))
-    ones = frame(spark, COUNTS, [(key, 1, "ab"[key % 2]) for key in range(20)])
+def test_a_merge_that_dies_halfway_is_applied_exactly_once(spark, counts, crashing_step):
+    keys = [*range(20), None]
+    ones = frame(spark, COUNTS, [(key, 1, "ab"[n % 2]) for n, key in enumerate(keys)])
     for step in (0, 1):
         if step == crashing_step:
-            with crash_after_writing(table, lose_rows=True):
-                fold(table, step, ones, add_up)
-        fold(table, step, ones, add_up)
-    fold(table, 0, ones, add_up)
-    assert_rows(table.read().select("key", "n"), [(key, 2) for key in range(20)])
-
-
-def test_a_merge_leaves_untouched_partitions_alone(spark, lake):
+            with crash_after_writing(counts.versions, lose_rows=True):
+                counts.fold(step, ones, add_up)
+        counts.fold(step, ones, add_up)
+    counts.fold(0, ones, add_up)
+    assert_rows(counts.read().select("key", "n"), [(key, 2) for key in keys])
+
+
+def test_a_merge_writes_only_its_own_keys(spark, counts):
+    counts.fold(0, frame(spark, COUNTS, [(1, 1, "a"), (2, 1, "b"), (3, 1, "b")]), add_up)
+    files = set(counts.versions.read().inputFiles())
+    counts.fold(1, frame(spark, COUNTS, [(2, 1, "b")]), add_up)
+    assert files < set(counts.versions.read().inputFiles())
+    assert_rows(counts.written(1), [(2, 2, "b")])
+
+
+@pytest.mark.parametrize("partition", ["day", ""])
+def test_compaction_keeps_the_current_rows_even_if_interrupted(spark, lake, partition):
+    table = lake.keyed("gold", "counts", "", ("key",), partition)
+    table.upsert(9, frame(spark, COUNTS, [(key, 1, "a") for key in range(9)]))
+    current = [(0, 1, "a"), *((key, 2, "a") for key in range(2, 9))]
+    table.replace(10, table.before(10), frame(spark, COUNTS, current))
+    assert table.versions.read().count() == 9 + 8
+    with crash_after_writing(table.versions, lose_rows=True):
+        table.compact(least_batches=2)
+    table.fold(11, frame(spark, COUNTS, [(1, 5, "a")]), add_up)
+    table.publish()
+    assert table.versions.read().count() == 9
+    assert_rows(spark.table(f"{lake.schema_name('gold')}.counts"), [*current, (1, 5, "a")])
+
+
+def test_a_stored_table_keeps_its_rows_until_the_new_ones_are_complete(spark, lake):
     table = lake.table("gold", "counts", partition_by=("day",))
-    fold(table, 0, frame(spark, COUNTS, [(1, 1, "a"), (2, 1, "b")]), add_up)
-    files = table.read(["a"]).inputFiles()
-    fold(table, 1, frame(spark, COUNTS, [(2, 1, "b")]), add_up)
-    assert table.read(["a"]).inputFiles() == files
+    for build in range(3):
+        rows = frame(spark, COUNTS, [(key, build, "a") for key in range(9)])
+        store(table, rows)
+        with crash_after_writing(table, lose_rows=True):
+            store(table, rows)
+        assert_rows(table.read(), rows)
+        assert_rows(spark.table(table.catalog_name), rows)
 
 
 def test_the_catalog_follows_columns_and_partitions(spark, lake):

@@ -37,27 +37,40 @@ def test_unique_readings(lake, telemetry, odd_snapshot):
     unique = UniqueReadings(lake, VIBRATION.readings)
     deliveries = by_date(telemetry.valid[VIBRATION])
     unique.merge(only(deliveries, THIRD))
-    with crash_after_writing(unique.table, lose_rows=True):
+    with crash_after_writing(unique.versions, lose_rows=True):
         unique.merge(only(deliveries, SECOND))
     unique.merge(only(deliveries, FOURTH, FIRST, SECOND, THIRD))
     columns, expected = run_duckdb(duckdb_sql("readings_upsert_by_uid"), odd_snapshot)
-    assert_rows(unique.table.read().select(columns), expected)
+    assert_rows(unique.read().select(columns), expected)
+
+    with crash_after_writing(unique.versions, lose_rows=True):
+        unique.compact()
+    unique.merge(deliveries)
+    view = lake.spark.table(f"{lake.schema_name('silver')}.vibration_readings_unique")
+    for rows in (view, unique.versions.read()):
+        assert_rows(rows.select(columns), expected)
 
 
 def test_tracked_dimension(lake, telemetry, odd_snapshot):
     dimension, deliveries = TrackedDimension(lake), by_date(telemetry.registry)
     dimension.merge(only(deliveries, FIRST))
-    with crash_after_writing(dimension.table, lose_rows=True):
+    with crash_after_writing(dimension.table.versions, lose_rows=True):
         dimension.merge(deliveries)
     dimension.merge(deliveries)
     dimension.merge(only(deliveries, SECOND))
     assert_matches_sql(dimension.read(), duckdb_sql("dim_component_upsert"), odd_snapshot)
 
 
+def test_resent_registry_rows_write_no_dimension_row(lake, telemetry):
+    dimension = TrackedDimension(lake)
+    dimension.merge({FIRST: telemetry.registry, SECOND: telemetry.registry})
+    assert dimension.table.versions.read().count() == telemetry.dimension.count()
+
+
 def test_every_reading_ends_in_the_fact_once_or_keeps_waiting(lake, telemetry):
     holding, deliveries = HoldingFacts(lake), by_date(telemetry.readings)
     holding.merge(only(deliveries, FIRST), telemetry.registry)
-    for table in (holding.facts, holding.held):
+    for table in (holding.facts, holding.held, holding.releases):
         with crash_after_writing(table, lose_rows=True):
             holding.merge(deliveries, telemetry.registry)
     holding.merge(deliveries, telemetry.registry)
@@ -72,7 +85,7 @@ def test_every_reading_ends_in_the_fact_once_or_keeps_waiting(lake, telemetry):
 def test_incremental_gold_ends_like_a_rebuild(lake, telemetry, odd_snapshot):
     gold, deliveries = IncrementalGold(lake), by_date(telemetry.mapped)
     gold.merge(only(deliveries, FIRST))
-    for table in (gold.minutes, gold.days, gold.history, gold.baselines):
+    for table in (gold.minutes.versions, gold.days, gold.history, gold.baselines.versions):
         with crash_after_writing(table, lose_rows=True):
             gold.merge(deliveries)
     gold.merge(deliveries)
@@ -83,5 +96,7 @@ def test_incremental_gold_ends_like_a_rebuild(lake, telemetry, odd_snapshot):
     assert_rows(gold.baselines.read().select(baselines.columns), baselines)
     columns, expected = run_duckdb(duckdb_sql("gold_incremental_merge"), odd_snapshot)
     assert_rows(gold.history.read().select(columns), expected)
+    gold.merge({"20990101": telemetry.mapped.orderBy("event_ts", "component_key").limit(1)})
+    assert [table.written("20990101").count() for table in (gold.minutes, gold.baselines)] == [1, 1]
     with pytest.raises(ValueError, match="later date"):
         gold.merge({"20250101": deliveries[FIRST]})
