@@ -133,6 +133,8 @@ class PageComposer:
             body += self._passage(style)
             if self._style != "bare":
                 body += self._some(0.025, "advert", "sidebar", "sharing", "form", "notice")
+        if self._style != "bare" and self._chance(0.2):
+            body = self._pick(body, "") + self._verse(style)
         inside = title * self._chance(0.85) + self._frame(body)
         if self._style != "bare":
             inside += self._some(0.12, "sharing", "footer", "sidebar", "comments", "menu")
@@ -141,10 +143,21 @@ class PageComposer:
         name = self._name("content") * self._chance(0.75 if self._style == "named" else 0.25)
         return _element("table" * (tag == "td"), _element(tag, inside, name))
 
+    def _verse(self, style: str) -> str:
+        """Many short lines, often repeated, which only their markup tells from a menu."""
+        distinct = self._random.choice([1, 20])
+        lines = [self._text(1, 6) + self._pick(".", "") for _ in range(distinct)]
+        chosen = self._random.choices(lines, k=self._random.randint(3, 40))
+        return "".join(style.format(_MAIN + line) for line in chosen)
+
     def _passage(self, style: str) -> str:
         """A paragraph in the article's style, or now and then another of its elements."""
         if self._chance(0.78):
             text = self._text(15, 200) if self._chance(0.75) else self._text(1, 15)
+            if self._style != "bare" and self._chance(0.12):
+                # Where markup shows the article, even odd or stock wording belongs to it.
+                stock = self._pick(*_FURNITURE[self._pick(*_FURNITURE)][1], *[self._text(1, 2)] * 4)
+                text = " ".join([stock] * int(100 ** self._random.random()))
             link = f" {_link(self._text(1, 5))}" * self._chance(0.15)
             return style.format(f"{_MAIN}{text}{link}{'.' * self._chance(0.8)}")
         outer, inner, most = self._random.choice(_INSERTS)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import compress, islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,7 @@ class BlockLabeller:
 
 
 def fit_block_labeller(
-    pages: Sequence[str], composed_pages: int = 1500, steps: int = 500, seed: int = 0
+    pages: Sequence[str], composed_pages: int = 1500, steps: int = 700, seed: int = 0
 ) -> BlockLabeller:
     """Learn from those `pages` that have landmarks, and from pages composed of their words."""
     parsed = [leaf_blocks(page) for page in pages]
@@ -87,8 +89,21 @@ def learn_block_labeller(
     table, or only null pages, the labeller learns from composed pages alone.
     """
     sample = bounded_sample(pages.selectExpr(f"{text_of(html_column)} AS html"), sample_size)
-    rows = sample.where(f"length(html) <= {max_chars}").collect()
-    return fit_block_labeller(list(dict.fromkeys(row.html for row in rows)))
+    gathered = sample.where(f"length(html) <= {max_chars}").selectExpr("collect_set(html) AS pages")
+
+    # Trained in a task, where NumPy has one thread; more only contend on matrices this small.
+    def train(samples: pa.Array) -> pa.Array:
+        packed = BytesIO()
+        np.savez(packed, **fit_block_labeller(sorted(samples[0].as_py(), key=_turn)).weights)
+        return pa.array([packed.getvalue()])
+
+    trained = gathered.select(F.arrow_udf(train, "binary")("pages")).collect()[0][0]
+    return BlockLabeller(dict(np.load(BytesIO(trained))))
+
+
+def _turn(page: str) -> tuple[int, str]:
+    """An order of pages that is fixed, yet does not put similar ones together."""
+    return crc32(page.encode()), page
 
 
 def extract_main_text(

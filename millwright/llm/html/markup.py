@@ -36,19 +36,20 @@ _ENDS = {
 }
 
 # Words in class, id and role attributes by which sites commonly name the parts of a page.
-HINTS = {
-    "content": "article body content entry main post story text".split(),
-    "frame": "box col container inner item layout list page row site wrap wrapper".split(),
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination".split(),
-    "header": "header logo masthead toolbar topbar".split(),
-    "footer": "bottom colophon contentinfo copyright foot footer legal".split(),
-    "sidebar": "aside complementary popular rail recommended related side sidebar widget".split(),
-    "sharing": "share sharing social tags".split(),
-    "notice": "alert consent cookie cookies gdpr modal notice overlay paywall popup".split(),
-    "advert": "ad ads adv advert advertisement banner promo sponsor sponsored".split(),
-    "form": "form login newsletter search signup subscribe".split(),
-    "comments": "comment comments discussion replies reply respond responses".split(),
+_NAMES_OF_PARTS = {
+    "content": "article blog body content entry main post primary prose story text",
+    "frame": "block box col column container inner item layout list page row site wrap wrapper",
+    "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination",
+    "header": "hdr header logo masthead toolbar topbar topnav",
+    "footer": "bottom colophon contentinfo copyright disclaimer foot footer ftr legal",
+    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
+    "sharing": "follow share sharing social tags",
+    "notice": "alert announcement consent cookie cookies gdpr modal notice overlay paywall popup",
+    "advert": "ad ads adv advert adverts advertisement advertising banner promo sponsor sponsored",
+    "form": "cta form login newsletter search signup subscribe",
+    "comments": "comment commentlist comments discussion feedback replies reply respond responses",
 }
+HINTS = {part: names.split() for part, names in _NAMES_OF_PARTS.items()}
 _TERMS = [*(f"<{tag}>" for tag in TAGS), *(word for words in HINTS.values() for word in words)]
 _BIT = {term: 1 << place for place, term in enumerate(_TERMS)}
 PATH_BITS = len(_TERMS)
