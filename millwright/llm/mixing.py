@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from millwright.functions.sql import literal, literals, quote, unused_name
 from millwright.llm.frames import WORD, text_of, uniform, with_fields
 from millwright.operators.joins import lookup_join
-from millwright.scratch import materialize, materialize_with_totals
+from millwright.operators.ranking import numbered
+from millwright.scratch import materialize_with_totals
 
 # Takes one row per source (`source`, `source_size`) and adds a non-negative `weight`.
 Weights = Callable[[DataFrame], DataFrame]
 
-# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by source name; other sources get `default`."""
@@ -34,16 +32,9 @@ def cyclic_weights(*cycle: float) -> Weights:
         raise ValueError("give at least one weight, and no negative one")
 
     def deal(sources: DataFrame) -> DataFrame:
-        # Sources are numbered within sorted partitions; only the partitions' counts meet.
-        ordered = sources.orderBy(F.asc_nulls_last("source"))
-        numbered = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
-        numbered = numbered.withColumn("part", F.shiftright("place", _ROW_BITS))
-        counts = numbered.groupBy("part").count()
-        offsets = counts.selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS before")
-        turn = f"int((before + place % {2**_ROW_BITS}) % {len(cycle)})"
-        return numbered.join(offsets, "part").selectExpr(
-            "source", "source_size", f"array({literals(map(float, cycle))})[{turn}] AS weight"
-        )
+        ranked = numbered(sources, [F.asc_nulls_last("source")], "place")
+        weight = f"array({literals(map(float, cycle))})[int((place - 1) % {len(cycle)})]"
+        return ranked.selectExpr("source", "source_size", f"{weight} AS weight")
 
     return deal
 

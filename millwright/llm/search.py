@@ -84,7 +84,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     both = _matrix(pa.chunked_array(queries["vector"].chunks + candidates["vector"].chunks))
-    weights, vectors = both[: len(queries)], both[len(queries) :]
+    weights, vectors = _narrowed(both[: len(queries)], both[len(queries) :])
     found = []
     # One more is asked for, since one of the best may be the query's own row.
     for asked, rows in best_rows(weights, SortedLists(vectors), min(k + 1, len(ids))):
@@ -95,14 +95,18 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows, in the fastest type that holds every score and bound exactly."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), max(1, lengths.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    largest = np.square(matrix, dtype=float).max() * matrix.shape[1]
+    return matrix
+
+
+def _narrowed(weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the fastest type that holds every score and bound exactly."""
+    largest = (np.abs(weights, dtype=float) @ np.abs(vectors, dtype=float).max(axis=0)).max()
     for kind, limit in ((np.float32, 2**23), (np.float64, 2**52), (np.int64, 2**62)):
         if largest <= limit:
-            return matrix.astype(kind)
+            return weights.astype(kind), vectors.astype(kind)
     raise ValueError("scores might not fit 64 bits; quantize with a smaller scale")
 
 
