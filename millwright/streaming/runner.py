@@ -56,10 +56,11 @@ def deriving(
     checkpoint = target.checkpoint / str(target.edition)
     written = target.draft() if target.is_rebuilding else target
     written.declare(schema)
-    if written.is_draft and not (checkpoint / "commits").count() and written.data.count():
-        written.replace(written.read([]))
     yield written, checkpoint
     if written.is_draft:
+        if not (checkpoint / "commits").count():
+            # No batch came, so the new edition has no rows.
+            written.replace(written.read([]))
         target.switch()
     publish(target)
 
