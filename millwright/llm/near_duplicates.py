@@ -143,23 +143,27 @@ def _contenders(
 ) -> DataFrame:
     """The members with their `component`, less the crowded buckets in which they cannot link.
 
-    `reach` counts a crowded member's shingles that crowded members of other components have too.
-    It bounds what any two of them share.
+    `reach` is a crowded member's shingles, less some that no other component of the crowd holds,
+    and so bounds what two of them share. Such a shingle is charged to its first and its last holder
+    only. That takes one aggregation, in which a shingle of very many holders is combined early.
     """
     placed = members.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     crowd = placed.where("size(crowded) > 0").select("node", "component").join(shingles, "node")
     held = crowd.selectExpr("node", "component", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
-    common = materialize(holders.where("several").select("shingle"))
-    reaches = held.join(common, "shingle", "left_semi").groupBy("node").count()
-    hopeless = f"100 * nvl(count, 0) < {minhash.percent} * n_shingles"
+    holders = held.groupBy("shingle").agg(
+        *exprs("min(component) = max(component) AS own", "array(min(node), max(node)) AS ends")
+    )
+    own = holders.where("own").selectExpr("explode(array_distinct(ends)) AS node", "-1 AS shingles")
+    balance = own.union(crowd.select("node", F.size("shingles")))
+    reaches = balance.groupBy("node").agg(F.sum("shingles").alias("reach"))
+    hopeless = f"100 * reach < {minhash.percent} * n_shingles"
     contenders = placed.join(reaches, "node", "left").selectExpr(
         "node",
         "component",
         "n_shingles",
         "signature",
-        "IF(size(crowded) > 0, nvl(count, 0), NULL) AS reach",
+        "reach",
         f"IF({hopeless}, array_except(buckets, crowded), buckets) AS buckets",
     )
     return materialize(contenders)
