@@ -6,9 +6,9 @@ A bucket is never expanded into its pairs:
 
 1. Each member is tried against the bucket's most central one. That joins most of a group of copies,
    however large, in linear work.
-2. Only pairs that are still in different components can change the result. Members of crowded
-   buckets that share too few shingles with other components, such as pages with a common footer,
-   cannot be in one. What is left is screened in tiles of bounded size.
+2. Only pairs that are still in different components can change the result. Members that share too
+   few shingles with other components, such as pages with a common footer, cannot be in one.
+3. What is left is screened and confirmed within tiles of bounded size, which emit only links.
 
 Per-bucket figures are stored before they are joined back, so adaptive execution can split hot keys.
 """
@@ -26,7 +26,6 @@ from millwright.llm.minhash import SKETCH, MinHash
 from millwright.scratch import materialize
 from millwright.session import setting
 
-_CROWDED_BUCKET = 100
 _TILE_SIDE = 500
 # Each step ends in a stored table, after which nothing needs its shuffle files.
 _DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -91,116 +90,118 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
     shingle = chunked_udf(minhash.shingle_sets, "array<long>")
     needed = texts.join(members, "node", "left_semi")
     shingles = materialize(needed.select("node", shingle("text").alias("shingles")))
-    links = _confirmed(_pairs_with_centres(members, minhash), shingles, minhash)
+    links = _links_to_centres(members, shingles, minhash)
     components = connected_components(copies.union(links))
 
     contenders = _contenders(members, components, shingles, minhash)
-    links = materialize(_confirmed(_pairs_across(contenders, minhash), shingles, minhash))
+    links = materialize(_links_across(contenders, shingles, minhash))
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The sets that share a bucket: those `buckets`, the `crowded` ones, and their summed sizes."""
+    """The sets that share a bucket, with those `buckets` and their summed sizes as `centrality`."""
     entries = sets.selectExpr("node", "explode(buckets) AS bucket")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    summary = exprs(
-        "collect_set(bucket) AS buckets",
-        f"collect_set(IF(count > {_CROWDED_BUCKET}, bucket, NULL)) AS crowded",
-        "sum(count) AS centrality",
-    )
-    members = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node").agg(*summary)
+    summary = exprs("collect_set(bucket) AS buckets", "sum(count) AS centrality")
+    members = entries.join(shared, "bucket").groupBy("node").agg(*summary)
     return materialize(members.join(sets.select("node", "n_shingles", "signature"), "node"))
 
 
-def _promising(minhash: MinHash) -> str:
-    """SQL for whether the sizes and the signatures of rows `a` and `b` allow a link."""
-    sizes = ("a.n_shingles", "b.n_shingles")
+def _promising(minhash: MinHash, most_shared: str) -> str:
+    """SQL for whether members `a` and `b` may be alike, by a bound on each and their signatures."""
+    bound = f"least(a.{most_shared}, b.{most_shared})"
     return (
-        f"{minhash.suffices('least(a.n_shingles, b.n_shingles)', *sizes)} "
+        f"{minhash.suffices(bound, 'a.n_shingles', 'b.n_shingles')} "
         f"AND {minhash.estimate('a.signature', 'b.signature')} >= {minhash.least_estimate}D"
     )
 
 
-def _pairs_with_centres(members: DataFrame, minhash: MinHash) -> DataFrame:
+def _alike(minhash: MinHash) -> str:
+    """SQL for whether the full sets `a_set` and `b_set` are."""
+    return minhash.suffices("size(array_intersect(a_set, b_set))", "size(a_set)", "size(b_set)")
+
+
+def _links_to_centres(members: DataFrame, shingles: DataFrame, minhash: MinHash) -> DataFrame:
     entries = members.selectExpr(
         "explode(buckets) AS bucket", "struct(centrality, node, n_shingles, signature) AS a"
     )
     centres = materialize(entries.groupBy("bucket").agg(F.max("a").alias("b")))
-    pairs = entries.join(centres, "bucket").where(f"a.node != b.node AND {_promising(minhash)}")
-    return pairs.selectExpr("a.node AS node", "b.node AS other").distinct()
+    tried = entries.join(centres, "bucket").where("a.node != b.node")
+    pairs = tried.where(_promising(minhash, "n_shingles")).selectExpr("a.node", "b.node AS centre")
+    # The centre is joined last, so that the pairs of a hub are split by their full size.
+    with_own = pairs.distinct().join(shingles.toDF("node", "a_set"), "node")
+    both = with_own.join(shingles.toDF("centre", "b_set"), "centre")
+    return both.where(_alike(minhash)).select("node", "centre")
 
 
-def _confirmed(pairs: DataFrame, shingles: DataFrame, minhash: MinHash) -> DataFrame:
-    """Those `pairs` whose full sets are alike. `other`, which may be a hub, is joined last."""
-    both = pairs.join(shingles, "node").join(shingles.toDF("other", "others"), "other")
-    shared = "size(array_intersect(shingles, others))"
-    alike = minhash.suffices(shared, "size(shingles)", "size(others)")
-    return both.where(alike).select("node", "other")
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """Each `member` of each `bucket` that holds several components, with the bucket's tiling.
+
+    A pair of different components has a member outside the `largest` one. So the tiles are `height`
+    stripes of such outsiders against `width` stripes of all members.
+    """
+    entries = members.selectExpr("explode(buckets) AS bucket", "struct(*) AS member")
+    parts = entries.groupBy("bucket", "member.component").count()
+    tiling = exprs(
+        "max_by(component, count) AS largest",
+        f"ceil((sum(count) - max(count)) / {_TILE_SIDE}) AS height",
+        f"ceil(sum(count) / {_TILE_SIDE}) AS width",
+    )
+    tilings = materialize(parts.groupBy("bucket").agg(*tiling).where("height > 0"))
+    return entries.join(tilings, "bucket")
 
 
 def _contenders(
     members: DataFrame, components: DataFrame, shingles: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """The members with their `component`, less the crowded buckets in which they cannot link.
+    """The members that might still link to another `component`, with their `reach`.
 
-    `reach` is a crowded member's shingles, less some that no other component of the crowd holds,
-    and so bounds what two of them share. Such a shingle is charged to its first and its last holder
-    only. That takes one aggregation, in which a shingle of very many holders is combined early.
+    That is a member's shingles, less some that no other component holds, and so bounds what it can
+    share. Such a shingle is charged to its first and its last holder only. That takes one
+    aggregation, in which a shingle of very many holders is combined before the shuffle.
     """
     placed = members.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    crowd = placed.where("size(crowded) > 0").select("node", "component").join(shingles, "node")
-    held = crowd.selectExpr("node", "component", "explode(shingles) AS shingle")
+    unsettled = _in_mixed_buckets(placed).select("member.node", "member.component").distinct()
+    sets = unsettled.join(shingles, "node")
+    held = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
     holders = held.groupBy("shingle").agg(
         *exprs("min(component) = max(component) AS own", "array(min(node), max(node)) AS ends")
     )
     own = holders.where("own").selectExpr("explode(array_distinct(ends)) AS node", "-1 AS shingles")
-    balance = own.union(crowd.select("node", F.size("shingles")))
+    balance = own.union(sets.select("node", F.size("shingles")))
     reaches = balance.groupBy("node").agg(F.sum("shingles").alias("reach"))
-    hopeless = f"100 * reach < {minhash.percent} * n_shingles"
-    contenders = placed.join(reaches, "node", "left").selectExpr(
-        "node",
-        "component",
-        "n_shingles",
-        "signature",
-        "reach",
-        f"IF({hopeless}, array_except(buckets, crowded), buckets) AS buckets",
-    )
-    return materialize(contenders)
+    hopeful = placed.join(reaches, "node").where(f"100 * reach >= {minhash.percent} * n_shingles")
+    return materialize(hopeful.drop("centrality"))
 
 
-def _pairs_across(contenders: DataFrame, minhash: MinHash) -> DataFrame:
-    """The promising pairs of different components, each from the first bucket that it shares.
+def _links_across(contenders: DataFrame, shingles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links between components. A pair is tried only in the first bucket that it shares.
 
-    One of such a pair lies outside the bucket's largest component, so only outsiders ask.
+    A member's full set goes to a tile once, and only if it has a promising partner there.
     """
-    entries = contenders.selectExpr("explode(buckets) AS bucket", "struct(*) AS member")
-    parts = entries.groupBy("bucket", "member.component").count()
-    tiling = exprs(
-        "max_by(component, count) AS largest",
-        f"ceil((sum(count) - max(count)) / {_TILE_SIDE}) AS height",
-        f"ceil(sum(count) / {_TILE_SIDE}) AS width",
-    )
-    tilings = materialize(parts.groupBy("bucket").agg(*tiling).where("height > 0"))
-    mixed = entries.join(tilings, "bucket")
+    mixed = _in_mixed_buckets(contenders)
     asking = mixed.where("member.component != largest").selectExpr(
-        "bucket",
-        "pmod(xxhash64(member.node), height) AS y",
-        "explode(sequence(0, width - 1)) AS x",
         "member AS a",
+        "explode(transform(sequence(0, width - 1), "
+        "x -> array(bucket, x, pmod(xxhash64(member.node), height)))) AS a_tile",
     )
     offered = mixed.selectExpr(
-        "bucket",
-        "explode(sequence(0, height - 1)) AS y",
-        "pmod(xxhash64(member.node), width) AS x",
         "member AS b",
         "largest",
+        "explode(transform(sequence(0, height - 1), "
+        "y -> array(bucket, pmod(xxhash64(member.node), width), y))) AS b_tile",
     )
-    within_reach = minhash.suffices("least(a.reach, b.reach)", "a.n_shingles", "b.n_shingles")
-    pairs = asking.join(offered, ["bucket", "y", "x"]).where(
-        f"""(b.component = largest OR b.component < a.component)
-        AND (a.reach IS NULL OR b.reach IS NULL OR {within_reach})
-        AND {_promising(minhash)}
-        AND bucket = array_min(array_intersect(a.buckets, b.buckets))"""
+    worth_trying = F.expr(
+        f"""a_tile = b_tile AND (b.component = largest OR b.component < a.component)
+        AND {_promising(minhash, "reach")}
+        AND a_tile[0] = array_min(array_intersect(a.buckets, b.buckets))"""
     )
-    return pairs.selectExpr("b.node AS node", "a.node AS other")
+
+    def with_sets(side: str, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        sets = shingles.toDF(f"{side}_node", f"{side}_set")
+        needed = rows.join(partners, worth_trying, "left_semi")
+        return needed.join(sets, F.expr(f"{side}.node = {side}_node"))
+
+    tried = with_sets("a", asking, offered).join(with_sets("b", offered, asking), worth_trying)
+    return tried.where(_alike(minhash)).select("a.component", "b.component").toDF("a", "b")
