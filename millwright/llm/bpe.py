@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -18,9 +18,18 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millwright.functions.sql import quote
-from millwright.llm.arrays import bounds_of, chunked_udf, find, lists, run_starts, sorted_distinct
+from millwright.llm.arrays import (
+    bounds_of,
+    chunked_udf,
+    chunks,
+    find,
+    lists,
+    run_starts,
+    sorted_distinct,
+)
 from millwright.llm.frames import text_of, with_fields
 
 # The pieces that byte-level tokenizers cut a text into. No merge crosses from one to the next.
@@ -108,6 +117,34 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return rows.withColumn("decoded", decoder(quote(ids_column)))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", index_bytes: int = 2**22
+) -> DataFrame:
+    """Replace the text by its `token_ids` and their `decoded` text, as `encode` and `decode` give.
+
+    Also adds `token_bytes`, the ids as little-endian unsigned 32-bit integers, as trainers read
+    them. One worker does all this and returns it chunk by chunk, which takes less memory.
+    """
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in chunks(batch.columns[-1], index_bytes):
+                ids = encode_texts(vocabulary, texts)
+                packed = pa.array(row.values.to_numpy().astype("<u4").tobytes() for row in ids)
+                columns = [*batch.slice(done, len(texts)).columns[:-1], ids, packed]
+                yield pa.record_batch([*columns, decode_ids(vocabulary, ids)], schema.names)
+                done += len(texts)
+
+    added = StructType.fromDDL("token_ids array<int>, token_bytes binary, decoded string")
+    kept = docs.drop(text_column, *added.names).columns
+    # `mapInArrow` cannot take every column name, such as one with a dot.
+    plain = (f"{quote(name)} AS c{place}" for place, name in enumerate(kept))
+    rows = docs.selectExpr(*plain, f"{text_of(text_column)} AS text")
+    schema = StructType([*rows.drop("text").schema, *added])
+    return rows.mapInArrow(convert, schema).toDF(*kept, *added.names)
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     special = [[token_id] for token_id in vocabulary.special_ids.values()]
     numbering = count()

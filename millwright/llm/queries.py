@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import os
-from hashlib import sha256
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.sql import literal, literals
-from millwright.llm import bpe
-from millwright.llm.arrays import chunked_udf
+from millwright.llm.bpe import Vocabulary, round_trip
 from millwright.llm.frames import SPACE
 from millwright.llm.html.extraction import extract_main_text, learn_block_labeller
 from millwright.llm.language import identify_language, learn_languages
@@ -54,22 +51,18 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add `token_ids` by the 50k byte vocabulary, their number, and digests of them and their text.
+    """Replace the text by its `token_ids`, their number, and digests of them and of their decoding.
 
-    The vocabulary is read from `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    The 50k byte vocabulary is read from `tokenizer_dir`, by default the folder in TOKENIZER_DIR.
     """
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    vocabulary = bpe.Vocabulary.load(folder / "byte_bpe_50k.json")
+    encoded = round_trip(docs, Vocabulary.load(folder / "byte_bpe_50k.json"))
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": chunked_udf(_id_digests, "string")("token_ids"),
+        "ids_sha256": F.sha2("token_bytes", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
-
-
-def _id_digests(sequences: pa.ListArray) -> pa.Array:
-    return pa.array(sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in sequences)
+    return encoded.withColumns(digests).drop("token_bytes", "decoded")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
