@@ -53,7 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens, and the copies that the mix made each keep their row.
     """
-    return with_token_digests(docs).drop("text")
+    return with_token_digests(docs)
 
 
 STAGES = [
