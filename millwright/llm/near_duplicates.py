@@ -94,7 +94,7 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
     components = connected_components(copies.union(links))
 
     contenders = _contenders(members, components, shingles, minhash)
-    links = materialize(_links_across(contenders, shingles, minhash))
+    links = _links_across(contenders, shingles, minhash)
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
@@ -203,5 +203,9 @@ def _links_across(contenders: DataFrame, shingles: DataFrame, minhash: MinHash)
         needed = rows.join(partners, worth_trying, "left_semi")
         return needed.join(sets, F.expr(f"{side}.node = {side}_node"))
 
-    tried = with_sets("a", asking, offered).join(with_sets("b", offered, asking), worth_trying)
-    return tried.where(_alike(minhash)).select("a.component", "b.component").toDF("a", "b")
+    # A full tile is split by its askers only: an inner join would be split on both sides, and so
+    # read each set many times over.
+    tried = with_sets("a", asking, offered).join(
+        with_sets("b", offered, asking), worth_trying & F.expr(_alike(minhash)), "left"
+    )
+    return materialize(tried.selectExpr("a.component AS a", "b.component AS b")).dropna()
