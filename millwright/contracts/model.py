@@ -35,6 +35,9 @@ LINEAGE = {
 COLUMN_TYPES = ("string", "double", "date", "timestamp")
 ENCODINGS = ("utf-8", "us-ascii", "iso-8859-1")
 
+# An undeclared column either joins the raw table, or has its values kept in `_rescued_data`.
+ON_UNEXPECTED_COLUMNS = ("capture", "rescue")
+
 # Failing an error rule quarantines a reading; failing a warning rule is only reported.
 RULE_SEVERITIES = {"between": "error", "in": "error", "regex": "warn", "contains": "warn"}
 
@@ -134,6 +137,7 @@ class Contract:
     delimiter: str = DEFAULT_DELIMITER
     has_header: bool = True
     encoding: str = "utf-8"
+    on_unexpected_columns: str = "capture"
     time_zone: str = "UTC"
     time_format: str = USUAL_TIME_FORMAT
     time_forms: tuple[str, ...] = ALL_TIME_FORMS
@@ -149,6 +153,10 @@ class Contract:
         _require(len(set(names)) == len(names), f"{self.name} repeats a column name")
         _require(len(self.delimiter) == 1, f"{self.name} needs a one-character delimiter")
         _require(self.encoding in ENCODINGS, f"{self.name} must be encoded as one of {ENCODINGS}")
+        _require(
+            self.on_unexpected_columns in ON_UNEXPECTED_COLUMNS,
+            f"{self.name} must treat unexpected columns by one of {ON_UNEXPECTED_COLUMNS}",
+        )
         _require(
             self.time_forms and set(self.time_forms) <= set(ALL_TIME_FORMS),
             f"{self.name} must take its time forms from {ALL_TIME_FORMS}",
@@ -224,6 +232,7 @@ def _contract(document: Mapping[str, Any]) -> Contract:
     name = document["name"]
     csv_options = document.get("csv_options", {})
     parsing = document.get("parsing", {})
+    evolution = document.get("schema_evolution", {})
     freshness = document.get("freshness", {})
     _require(document.get("file_format", "csv") == "csv", f"{name}: only CSV feeds are supported")
     _require(not csv_options.get("multiLine"), f"{name}: fields cannot span lines")
@@ -238,6 +247,7 @@ def _contract(document: Mapping[str, Any]) -> Contract:
         delimiter=csv_options.get("delimiter", DEFAULT_DELIMITER),
         has_header=csv_options.get("header", True),
         encoding=csv_options.get("encoding", "utf-8").lower(),
+        on_unexpected_columns=evolution.get("on_unexpected_columns", "capture"),
         time_zone=parsing.get("timezone", "UTC"),
         time_format=parsing.get("timestamp_format", USUAL_TIME_FORMAT),
         time_forms=tuple(parsing.get("time_forms", ALL_TIME_FORMS)),

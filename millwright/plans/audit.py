@@ -45,7 +45,10 @@ def record_by_partition(
 ) -> None:
     """Count `partitions`, or all, of a table whose partitions get replaced; so do their counts."""
     rows = table.read(partitions).selectExpr("*", f"string({table.partition_by[0]}) AS {BATCH}")
-    _record(lake, table, expectation_metrics(rows, expectations, [BATCH]), partitions is None)
+    # The zero counts keep a table without partitions in the totals.
+    zeros = in_batch(expectation_metrics(table.read([]), expectations), 0)
+    metrics = expectation_metrics(rows, expectations, [BATCH]).union(zeros)
+    _record(lake, table, metrics, afresh=partitions is None)
 
 
 def _record(lake: Lake, table: Table, metrics: DataFrame, afresh: bool) -> None:

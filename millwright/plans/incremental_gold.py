@@ -14,7 +14,7 @@ from millwright.operators.health import BUCKET, add_sums, bucket_terms, mean_col
 from millwright.session import together
 from millwright.sources.catalog import publish
 from millwright.sources.lake import Lake
-from millwright.sources.merge import finish_step, pending_in_order
+from millwright.sources.merge import finish_step, finished_steps, pending_in_order
 
 _CHANGES = ("inserted_minutes", "updated_minutes")
 
@@ -52,7 +52,9 @@ class IncrementalGold:
             together(self._spark, partial(self._merge_minutes, date, deliveries[date]), *unfinished)
             unfinished = [partial(self._update_baselines, date)]
         together(self._spark, *unfinished)
-        together(self._spark, self.minutes.publish, self.baselines.publish)
+        done_through = max(finished_steps(self.baselines.versions), default="")
+        for table in (self.minutes, self.baselines):
+            table.publish(done_through)
         publish(self.history)
 
     def _merge_minutes(self, ingest_date: str, mapped: DataFrame) -> None:

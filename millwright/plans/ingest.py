@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millwright.contracts import LINEAGE, Contract
-from millwright.functions.sql import literals
+from millwright.functions.sql import literal, literals
 from millwright.scratch import materialize_with_totals
 from millwright.session import concurrently, setting
 from millwright.sources.catalog import publish
@@ -71,9 +71,10 @@ def _raw_rows(
     """Widen the raw table for the files in `headers`, note those that break, and parse them."""
     required = literals(column.name for column in feed.contract.columns if column.required)
     lacking = f"array_intersect(missing_columns, array({required}))"
+    captures = feed.contract.on_unexpected_columns == "capture"
     headers, files = materialize_with_totals(
         headers,
-        added_names="flatten(collect_set(added_columns))",
+        added_names=f"flatten(collect_set(IF({literal(captures)}, added_columns, NULL)))",
         size="coalesce(sum(_source_file_size), 0)",
         breaking=f"count_if(size({lacking}) > 0)",
     )

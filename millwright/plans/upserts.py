@@ -123,7 +123,7 @@ class TrackedDimension:
             else:
                 self.table.upsert(ingest_date, self._apply(arrivals))
             finish_step(self.table.versions, ingest_date)
-        self.table.publish()
+        self.table.publish(done_through=max(finished_steps(self.table.versions), default=""))
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         """Reduce a path's stored row and its arriving one, which has no version yet, to one."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millwright.functions.sql import literal
 from millwright.kinds import STANDARD_FEEDS, STANDARD_KINDS
@@ -16,6 +17,7 @@ from millwright.session import concurrently
 from millwright.sources.lake import Lake
 from millwright.sources.landing import ALL_DATES
 from millwright.sources.snapshot import Snapshot, Source
+from millwright.sources.table import empty_frame
 
 _BREAKS = "feed string, breaking_files bigint, missing_columns array<string>"
 
@@ -50,7 +52,7 @@ def breaking_change_gate(spark: SparkSession, folder: Source) -> DataFrame:
     Per attempt and feed: the outcome, the files that break, and the rows stored afterwards.
     """
     job = _job_with_history(Snapshot(spark, folder))
-    no_breaks = spark.createDataFrame([], _BREAKS).limit(0)
+    no_breaks = empty_frame(spark, StructType.fromDDL(_BREAKS))
 
     def state(ingest_date: str, attempt: int, outcome: str, breaks: DataFrame) -> DataFrame:
         stored = materialize(stored_rows(job.lake, job.kinds).join(breaks, "feed", "left"))

@@ -122,23 +122,29 @@ class KeyedTable:
             changes = changes.select(schema.names[:-1])
         self.versions.append(changes.hint("rebalance", *self._partition), _batch(step))
 
-    def compact(self, least_batches: int = COMPACT_AT) -> None:
-        """Keep only the current rows of the partitions with so many batches. Call between runs."""
+    def compact(self, least_batches: int = COMPACT_AT, done_through: Step | None = None) -> None:
+        """Keep only the current rows of the partitions with so many batches.
+
+        After this no step can be repeated, so it waits while one beyond `done_through` has rows.
+        """
         finish_rewrite(self.versions)
         folders = [
             [unquote(part.partition("=")[2]) for part in folder.split("/")]
             for folder in self.versions.leaf_folders()
         ]
+        newest = max((folder[-1] for folder in folders), default="")
+        if done_through is not None and newest > _batch(done_through):
+            return
         counts = Counter(tuple(folder[:-1]) for folder in folders)
         if crowded := [partition for partition, count in counts.items() if count >= least_batches]:
             partitions = [value for (value,) in crowded] if self._partition else None
             current = self._current(self.versions.read(partitions))
             current = current.withColumn(_WITHDRAWN, F.lit(False))
-            rewrite(self.versions, in_batch(current, max(f[-1] for f in folders)), partitions)
+            rewrite(self.versions, in_batch(current, newest), partitions)
 
-    def publish(self) -> None:
+    def publish(self, done_through: Step | None = None) -> None:
         """Compact where that is due, and offer the current rows in the catalog as a view."""
-        self.compact()
+        self.compact(COMPACT_AT, done_through)
         publish(self.versions)
         aged = f"SELECT *, {self._age} FROM {self.versions.catalog_name}"
         publish_view(

@@ -147,7 +147,8 @@ class LandingFeed:
         """Raw rows: declared columns, `added` ones (header name to column name), and lineage.
 
         Text that is no number where one is declared, and fields beyond the header, go to
-        `_rescued_data`. `_added_columns` and `_missing_columns` describe the row's header.
+        `_rescued_data`; so do undeclared columns, if the contract says so. `_added_columns` and
+        `_missing_columns` describe the row's header.
         """
         declared = self.contract.columns
         columns = {**{column.name: column.name for column in declared}, **(added or {})}
@@ -158,7 +159,7 @@ class LandingFeed:
             f"int(array_position(header, {literal(name)})) AS at_{n}" for name, n in slots.items()
         )
         layouts = headers.selectExpr(
-            "* EXCEPT (header)",
+            "*",
             "size(header) AS width",
             "substring_index(_source_file, '/', 1) AS _ingest_date",
             *positions,
@@ -179,7 +180,7 @@ class LandingFeed:
             .selectExpr("*", *parsed)
             .selectExpr(
                 *values,
-                f"{_rescued_data(numbers)} AS _rescued_data",
+                f"{_rescued_data(numbers, self.contract)} AS _rescued_data",
                 "current_timestamp() AS _ingest_ts",
                 "_ingest_date", "_source_file", *_FILE_FACTS,
                 "added_columns AS _added_columns",
@@ -210,13 +211,20 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
 
 
-def _rescued_data(numbers: Mapping[str, int]) -> str:
+def _rescued_data(numbers: Mapping[str, int], contract: Contract) -> str:
     misfits = {name: f"IF(number_{n} IS NULL, text_{n}, NULL)" for name, n in numbers.items()}
     not_numbers = records({"name": literal(name), "text": text} for name, text in misfits.items())
-    surplus = (
+    name, is_extra, has_extra = "concat('_c', at)", "at >= width", "size(fields) > width"
+    if contract.on_unexpected_columns == "rescue":
+        sent = "get(header, at)"
+        is_first = f"array_position(header, {sent}) = at + 1"
+        name = f"IF(at >= width OR {sent} RLIKE '^_c[0-9]', {name}, {sent})"
+        is_extra += f" OR array_contains(added_columns, {sent}) AND {is_first}"
+        has_extra += " OR size(added_columns) > 0"
+    extras = (
         "transform(fields, (field, at) -> "
-        f"struct(concat('_c', at) AS name, IF(at >= width, {unquoted('field')}, NULL) AS text))"
+        f"struct({name} AS name, IF({is_extra}, {unquoted('field')}, NULL) AS text))"
     )
-    entries = f"filter(concat({not_numbers}, {surplus}), entry -> entry.text != '')"
-    suspect = " OR ".join(["size(fields) > width", *(f"{t} IS NOT NULL" for t in misfits.values())])
+    entries = f"filter(concat({not_numbers}, {extras}), entry -> entry.text != '')"
+    suspect = " OR ".join([has_extra, *(f"{text} IS NOT NULL" for text in misfits.values())])
     return f"IF({suspect}, nullif(to_json(map_from_entries({entries})), '{{}}'), NULL)"

@@ -41,19 +41,24 @@ def editions_of(*sources: Table) -> str:
 
 @contextmanager
 def deriving(
-    target: Table, schema: StructType, basis: str, full_refresh: bool = False
+    target: Table,
+    schema: StructType,
+    basis: str,
+    full_refresh: bool = False,
+    checkpoint: Folder | None = None,
 ) -> Iterator[tuple[Table, Folder]]:
     """Yield where a stream is to write `target`, and the stream's checkpoint; then publish it.
 
     On a `full_refresh`, or if the `basis` has changed since the last run, the table gets a new
     edition with a fresh checkpoint. That is built as a draft, so readers keep the old rows until
-    the block has succeeded, and an interrupted build is resumed by the next run.
+    the block has succeeded, and an interrupted build is resumed by the next run. A second table of
+    the same stream is given the first one's `checkpoint`.
     """
     if BATCH in target.partition_by:
         schema = StructType([*schema, StructField(BATCH, StringType())])
     if full_refresh or basis != target.edition_basis:
         target.start_edition(basis)
-    checkpoint = target.checkpoint / str(target.edition)
+    checkpoint = checkpoint or target.checkpoint / str(target.edition)
     written = target.draft() if target.is_rebuilding else target
     written.declare(schema)
     yield written, checkpoint

@@ -219,6 +219,9 @@ def write_odd_snapshot(folder: Path, source_contracts: Path, seed: int = 7) -> N
         }
         for number in range(40)
     ]
+    for number, order in enumerate(orders):
+        duration = timedelta(hours=number % 6 - 1)
+        order["closed_at"] = order["opened_at"] + duration if number % 7 else None
     pq.write_table(pa.Table.from_pylist(files), folder / "landing_files.parquet")
     pq.write_table(pa.Table.from_pylist(orders), folder / "work_orders.parquet")
     shutil.copyfile(source_contracts, folder / "source_contracts.parquet")

@@ -134,7 +134,7 @@ def test_repairs_last_and_analytics_read_the_stored_layers(spark, job, landing,
     assert not (tmp_path / "lake" / "state").exists()
 
     stored = Telemetry(spark, lake, job.kinds)
-    layers = {"bronze": stored.checked, "silver": stored.facts, "gold": stored.minutes}
+    layers = {"bronze": stored.checked[VIBRATION], "silver": stored.facts, "gold": stored.minutes}
     assert [rows.count() for rows in layers.values()] == [7, 21, 6]
     assert all(f"/{layer}/" in file for layer in layers for file in layers[layer].inputFiles())
 

@@ -126,6 +126,16 @@ def test_an_added_column_can_be_declared_later(spark, lake, feed, tmp_path):
     assert_rows(raw.read().selectExpr("uid", "double(battery)"), [("a", 80.0), ("b", 75.0)])
 
 
+def test_a_contract_can_rescue_unexpected_columns_instead(spark, lake, tmp_path):
+    contract, raw = replace(CONTRACT, on_unexpected_columns="rescue"), lake.raw(CONTRACT)
+    text = "uid,battery,battery,_c4\na,80,81,x,y\nb"
+    landing = write_files(tmp_path, {"20250101/speed_readings.csv": text})
+    ingest_feed(raw, LandingFeed(spark, landing, contract), ALL_DATES)
+    assert not added_columns(raw, contract)
+    expected = [("a", '{"battery":"80","_c3":"x","_c4":"y"}'), ("b", None)]
+    assert_rows(raw.read().select("uid", "_rescued_data"), expected)
+
+
 def test_reloading_a_date(lake, feed, tmp_path):
     raw = lake.raw(CONTRACT)
     for name in ("20250101/speed_readings.csv", "20250102/speed_readings_1.csv"):

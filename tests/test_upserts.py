@@ -51,11 +51,15 @@ def test_unique_readings(lake, telemetry, odd_snapshot):
         assert_rows(rows.select(columns), expected)
 
 
-def test_tracked_dimension(lake, telemetry, odd_snapshot):
+def test_tracked_dimension(lake, telemetry, odd_snapshot, monkeypatch):
+    monkeypatch.setattr("millwright.sources.keyed.COMPACT_AT", 2)
     dimension, deliveries = TrackedDimension(lake), by_date(telemetry.registry)
     dimension.merge(only(deliveries, FIRST))
     with crash_after_writing(dimension.table.versions, lose_rows=True):
         dimension.merge(deliveries)
+    with crash_after_writing(dimension.table.versions):
+        dimension.merge(deliveries)
+    dimension.merge(only(deliveries, FIRST))
     dimension.merge(deliveries)
     dimension.merge(only(deliveries, SECOND))
     assert_matches_sql(dimension.read(), duckdb_sql("dim_component_upsert"), odd_snapshot)
