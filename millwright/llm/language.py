@@ -26,7 +26,7 @@ _LEAST_SHARE = 1e-5
 _DOMINANCE = 4
 _SLOT_BITS = 20
 _PROBES = 3
-_CHUNK_BYTES = 2**16
+_AT_A_TIME = 2**15
 
 
 @dataclass(frozen=True)
@@ -56,19 +56,18 @@ class LanguageFilters:
     def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the share of its n-grams that each language holds, and their number."""
         codes, bounds = _letters(texts)
-
-        def popcounts(flags: np.ndarray) -> np.ndarray:
-            per_byte = np.bitwise_count(np.packbits(flags))
-            return np.add.reduceat(per_byte, bounds[:-1] // 8, dtype=np.int64)
-
-        hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for hashes, valid in _grams(codes):
-            masks = valid * np.uint8(255)
-            for places in _slots_of(hashes):
-                masks = masks & self.slots.take(places, axis=1)
-            totals += popcounts(valid)
-            for language in range(len(self.languages)):
-                hits[:, language] += popcounts(masks[language // 8] & (1 << language % 8))
+        # Popcounts per eight places: a row for each language, and a last one for all n-grams.
+        counts = np.zeros((len(self.languages) + 1, len(codes) // 8), np.uint8)
+        for start in range(0, len(codes), _AT_A_TIME):
+            stretch = counts[:, start // 8 : (start + _AT_A_TIME) // 8]
+            for hashes, valid in _grams(codes[start:], _AT_A_TIME):
+                masks = valid * np.uint8(255)
+                for places in _slots_of(hashes):
+                    masks = masks & self.slots.take(places, axis=1)
+                held = (masks[n // 8] & (1 << n % 8) for n in range(len(self.languages)))
+                stretch += np.bitwise_count([np.packbits(flags) for flags in (*held, valid)])
+        sums = np.add.reduceat(counts, bounds[:-1] // 8, axis=1, dtype=np.int64)
+        hits, totals = sums[:-1].T, sums[-1]
         # A language also claims a known share of the n-grams that it does not hold.
         claimed, chance = hits / np.maximum(totals, 1)[:, None], self.false_positive_rates
         return ((claimed - chance) / (1 - chance)).clip(0, 1), totals
@@ -89,13 +88,13 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes * np.strings.isalpha(codes.view("<U1")), bounds_of(list(map(len, padded)))
 
 
-def _grams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length, the hash of the n-gram at each place, and whether it stays within one word.
+def _grams(codes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the hashes of the n-grams at the first `size` places, and which are valid.
 
-    The gaps on either side of a word count as its characters.
+    A valid one stays within a word, of which the gaps on either side count as characters.
     """
-    size = len(codes)
-    codes = np.pad(codes, (0, _LONGEST_GRAM)).astype(np.uint64)
+    size = min(size, len(codes))
+    codes = np.pad(codes[: size + _LONGEST_GRAM], (0, _LONGEST_GRAM)).astype(np.uint64)
     letter = codes > 0
     hashes, inside = np.ones(size, np.uint64), np.ones(size, bool)
     for last in range(_LONGEST_GRAM):
@@ -117,7 +116,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language)), 2**20):
-                for hashes, valid in _grams(_letters(texts)[0]):
+                codes, _ = _letters(texts)
+                for hashes, valid in _grams(codes, len(codes)):
                     grams, counts = np.unique(hashes[valid].view(np.int64), return_counts=True)
                     names = pa.repeat(language, len(grams))
                     yield pa.record_batch({"lang": names, "gram": grams, "n": counts})
@@ -174,7 +174,7 @@ def identify_language(
     that is null or has no letter is "und" with score 0, as is every text if no language is known.
     Only the text is read, row by row and without a shuffle; an empty table stays empty.
     """
-    predict = chunked_udf(filters.predict, "lang_pred string, score double", _CHUNK_BYTES)
+    predict = chunked_udf(filters.predict, "lang_pred string, score double", 2**19)
     return with_fields(docs, predict(F.expr(text_of(text_column))))
 
 
