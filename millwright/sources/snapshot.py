@@ -42,6 +42,11 @@ class Snapshot:
     def _path(self, table: str) -> str:
         return f"{self.folder.path}/{table}.parquet"
 
+    def _export(self, table: str, schema: str) -> DataFrame:
+        if not self.folder.contains(f"{table}.parquet"):
+            raise FileNotFoundError(f"this query needs {self._path(table)}")
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
     def has_raw(self, feed: Contract) -> bool:
         if self.lake:
             return self.lake.raw(feed).stored_schema() is not None
@@ -78,14 +83,14 @@ class Snapshot:
     def contract_documents(self) -> DataFrame:
         if self.lake:
             return self.lake.contracts.read()
-        return self.spark.read.schema(_DOCUMENTS).parquet(self._path("source_contracts"))
+        return self._export("source_contracts", _DOCUMENTS)
 
     @cached_property
     def contracts(self) -> dict[str, Contract]:
         return parse_contracts(self.contract_documents())
 
     def landing_archive(self) -> DataFrame:
-        return self.spark.read.schema(_LANDING_FILES).parquet(self._path("landing_files"))
+        return self._export("landing_files", _LANDING_FILES)
 
     def restored_landing(self) -> str:
         """Lay the archived landing area out as real files in scratch, and return its path."""
@@ -98,4 +103,4 @@ class Snapshot:
         return landing_feeds(self.spark, self.restored_landing(), self.contracts)
 
     def work_orders(self) -> DataFrame:
-        return self.spark.read.schema(_WORK_ORDERS).parquet(self._path("work_orders"))
+        return self._export("work_orders", _WORK_ORDERS)
