@@ -25,6 +25,7 @@ PRIOR_DAYS = 2
 
 QUANTILES = {"days_left_p10": 0.1, "days_left_p50": 0.5, "days_left_p90": 0.9}
 PLANNING_DAYS = 7
+WORN = 0.3
 
 # Breakdowns per day, by period and then by level of wear.
 Rates = list[list[float]]
@@ -112,20 +113,43 @@ def estimate_life(components: DataFrame, cases: DataFrame, rates: Rates, as_of:
     """
     last_day = "max(struct(event_day, IF(broke_down OR failed, NULL, wear) AS wear)) AS last"
     latest = cases.groupBy("component_key").agg(*exprs(last_day))
-    own_rates = (
-        " + ".join(f"{literal(rate)} * {weight}" for rate, weight in zip(period, _level_weights()))
-        for period in rates
+    state = components.join(latest, "component_key", "left").selectExpr(
+        *components.columns,
+        f"{literal(as_of)} AS as_of",
+        "last.event_day AS last_reported",
+        "round(coalesce(last.wear, 0D), 4) AS wear",
+        f"IF(last.wear IS NULL, 0, datediff({literal(as_of)}, last.event_day) - 1) AS survived",
     )
-    state = (
-        components.join(latest, "component_key", "left")
-        .selectExpr(
-            *components.columns,
-            "last.event_day AS last_reported",
-            "coalesce(last.wear, 0D) AS wear",
-            f"IF(last.wear IS NULL, 0, datediff({literal(as_of)}, last.event_day) - 1) AS survived",
-        )
-        .selectExpr("*", *(f"{rate} AS rate_{n}" for n, rate in enumerate(own_rates)))
+    return _with_forecast(state, rates).drop("survived")
+
+
+def backtest(cases: DataFrame, recorded_from: date | None, cut: date, as_of: date) -> DataFrame:
+    """Fit on what was known at `cut`, and count how often later breakdowns beat each quantile.
+
+    `cases` reach up to `as_of`. One counts only for the quantiles that end before that day, which
+    is settled by its forecast and not by its outcome. Ideally each `share` equals its `quantile`.
+    """
+    until_cut = f"(datediff({literal(cut)}, event_day) - 1)"
+    known_then = cases.where(f"event_day < {literal(cut)}").selectExpr(
+        "* EXCEPT (lasted, failed)",
+        f"failed AND lasted < {until_cut} AS failed",
+        f"least(lasted, {until_cut}) AS lasted",
     )
+    later = cases.where(f"event_day >= {literal(cut)} AND NOT broke_down")
+    rates = fit_rates(known_then, recorded_from)
+    claims = records({"quantile": literal(q), "days": name} for name, q in QUANTILES.items())
+    broke = "count_if(failed AND lasted < days)"
+    return (
+        _with_forecast(later.selectExpr("*", "0 AS survived"), rates)
+        .selectExpr("*", f"inline({claims})", f"wear >= {WORN}D AS worn")
+        .where(f"days < datediff({literal(as_of)}, event_day) - 1")
+        .groupBy("worn", "quantile")
+        .agg(*exprs("count(*) AS cases", f"{broke} AS broke", f"{broke} / count(*) AS share"))
+    )
+
+
+def _with_forecast(state: DataFrame, rates: Rates) -> DataFrame:
+    """Add the `QUANTILES` and the risk, for rows that have `survived` some days since `wear`."""
 
     def hazard_until(day: str) -> str:
         spans = (_days_within(period, "survived", day) for period in PERIODS)
@@ -139,11 +163,13 @@ def estimate_life(components: DataFrame, cases: DataFrame, rates: Rates, as_of:
             for n, period in enumerate(PERIODS)
         )
 
-    return state.selectExpr(
-        *components.columns,
-        f"{literal(as_of)} AS as_of",
-        "last_reported",
-        "round(wear, 4) AS wear",
+    own_rates = (
+        " + ".join(f"{literal(rate)} * {weight}" for rate, weight in zip(period, _level_weights()))
+        for period in rates
+    )
+    rated = state.selectExpr("*", *(f"{rate} AS rate_{n}" for n, rate in enumerate(own_rates)))
+    return rated.selectExpr(
+        *state.columns,
         *(f"round({days_left(quantile)}, 3) AS {name}" for name, quantile in QUANTILES.items()),
         f"round(1 - exp(-{hazard_until(f'survived + {PLANNING_DAYS}')}), 4) AS risk_within_week",
     )

@@ -13,18 +13,22 @@ from millwright.models.breakdown_risk import risk_cases, score_risk, train_risk_
 from millwright.models.condition import BASELINE_DAYS
 from millwright.models.fault_cause import cause_cases, predict_causes, train_cause_model
 from millwright.models.modes import assign_modes, learn_centres, relative_points
-from millwright.models.remaining_life import estimate_life, fit_rates, life_cases
+from millwright.models.remaining_life import backtest, estimate_life, fit_rates, life_cases
 from millwright.operators.anomalies import component_baselines
 from millwright.operators.work_orders import breakdown_orders
 from millwright.queries.telemetry import Telemetry
 from millwright.scratch import materialize, scratch_folder
-from millwright.sources.snapshot import Source
+from millwright.sources.snapshot import Snapshot, Source
 
 
 def _history(telemetry: Telemetry) -> tuple[DataFrame, DataFrame]:
     return telemetry.minutes, breakdown_orders(telemetry.snapshot.work_orders())
 
 
+def _first_day(work_orders: DataFrame) -> date | None:
+    return work_orders.selectExpr(f"min({utc_day('opened_at')})").first()[0]
+
+
 def breakdown_risk_model(
     spark: SparkSession,
     folder: Source,
@@ -72,11 +76,23 @@ def remaining_life_estimate(
     """
     telemetry = Telemetry(spark, folder)
     cases = materialize(life_cases(*_history(telemetry), as_of, baseline_days))
-    record = telemetry.snapshot.work_orders().selectExpr(f"min({utc_day('opened_at')})")
-    rates = fit_rates(cases, recorded_from=record.first()[0])
+    rates = fit_rates(cases, _first_day(telemetry.snapshot.work_orders()))
     return estimate_life(telemetry.dimension.select("component_key", "path"), cases, rates, as_of)
 
 
+def remaining_life_backtest(
+    spark: SparkSession,
+    folder: Source,
+    train_before: date = date(2024, 10, 1),
+    as_of: date = date(2025, 3, 24),
+) -> DataFrame:
+    """Whether the remaining-life range holds on held-out months, for worn and sound parts."""
+    snapshot = Snapshot(spark, folder)
+    orders = snapshot.work_order_history()
+    cases = materialize(life_cases(snapshot.health_history(), breakdown_orders(orders), as_of))
+    return backtest(cases, _first_day(orders), train_before, as_of)
+
+
 def operating_modes(spark: SparkSession, folder: Source) -> DataFrame:
     """All components' minutes clustered into four modes by relative speed and vibration."""
     telemetry = Telemetry(spark, folder, (SPEED, VIBRATION))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.contracts import Contract, parse_contracts
 from millwright.files import Folder
+from millwright.functions.assets import component_key
 from millwright.functions.sql import quote
 from millwright.scratch import scratch_folder
 from millwright.session import concurrently
@@ -23,6 +24,10 @@ _WORK_ORDERS = (
     "work_order_id bigint, path string, order_type string, fault_cause string, "
     "opened_at timestamp, closed_at timestamp, note string"
 )
+_HEALTH_HISTORY = (
+    "path string, day_start timestamp, avg_temp_c double, avg_vibration_velocity double, "
+    "avg_vibration_acceleration double, avg_vibration_peak_to_peak double"
+)
 
 # What a query reads: the path of a snapshot, or a lake that the daily job has built.
 Source = str | Lake
@@ -104,3 +109,14 @@ class Snapshot:
 
     def work_orders(self) -> DataFrame:
         return self._export("work_orders", _WORK_ORDERS)
+
+    def work_order_history(self) -> DataFrame:
+        """The orders before those of `work_orders`."""
+        return self._export("work_order_history", _WORK_ORDERS)
+
+    def health_history(self) -> DataFrame:
+        """Daily means whose readings are gone, shaped like minutes; NaN becomes null."""
+        days = self._export("health_history", _HEALTH_HISTORY).where("path IS NOT NULL")
+        means = (f"nanvl({name}, NULL) AS {name}" for name in days.columns[2:])
+        key = f"{component_key('path')} AS component_key"
+        return days.selectExpr(key, "day_start AS time_bucket", *means)

@@ -17,6 +17,7 @@ from millwright.queries.predictions import (
     breakdown_risk_model,
     fault_cause_model,
     operating_modes,
+    remaining_life_backtest,
     remaining_life_estimate,
 )
 from tests.compare import assert_rows, rows_of, select
@@ -122,6 +123,12 @@ def test_the_range_of_days_left_covers_held_out_breakdowns(spark, data_dir, as_o
         assert (lasted < lives[column])[checkable].mean() == pytest.approx(quantile, abs=margin)
 
 
+def test_the_whole_range_holds_on_held_out_months(spark, data_dir):
+    coverage = remaining_life_backtest(spark, str(data_dir / "sf0.1")).toPandas()
+    assert len(coverage) == 6 and coverage.cases.min() >= 500
+    assert (coverage.share - coverage["quantile"]).abs().max() <= 0.07
+
+
 def test_a_tiny_fleet_gets_estimates_by_wear_for_every_component(spark, data_dir, odd_snapshot):
     for folder in (odd_snapshot, data_dir / "sf0.001"):
         lives = remaining_life_estimate(spark, str(folder)).toPandas()
