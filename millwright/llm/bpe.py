@@ -38,6 +38,8 @@ _PIECE = regex.compile(
 )
 _UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 _NONE = -1
+# So many symbols are looked up, or ids decoded, in one go.
+_AT_A_TIME = 2**17
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def _byte_letters() -> list[str]:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", index_bytes: int = 2**22
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", index_bytes: int = 2**21
 ) -> DataFrame:
     """Add `token_ids`, the encoding of the whole text. Nothing is added, truncated or padded.
 
@@ -113,12 +115,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    decoder = chunked_udf(partial(decode_ids, vocabulary), "string", 2**19)
+    decoder = chunked_udf(partial(decode_ids, vocabulary), "string", _AT_A_TIME)
     return rows.withColumn("decoded", decoder(quote(ids_column)))
 
 
 def round_trip(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", index_bytes: int = 2**22
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", index_bytes: int = 2**21
 ) -> DataFrame:
     """Replace the text by its `token_ids` and their `decoded` text, as `encode` and `decode` give.
 
@@ -133,7 +135,8 @@ def round_trip(
                 ids = encode_texts(vocabulary, texts)
                 packed = pa.array(row.values.to_numpy().astype("<u4").tobytes() for row in ids)
                 columns = [*batch.slice(done, len(texts)).columns[:-1], ids, packed]
-                yield pa.record_batch([*columns, decode_ids(vocabulary, ids)], schema.names)
+                decoded = [decode_ids(vocabulary, some) for some in chunks(ids, _AT_A_TIME)]
+                yield pa.record_batch([*columns, pa.concat_arrays(decoded)], schema.names)
                 done += len(texts)
 
     added = StructType.fromDDL("token_ids array<int>, token_bytes binary, decoded string")
@@ -157,8 +160,8 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     symbols = vocabulary.byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
     merged = PairIndex(vocabulary, symbols, bounds_of(list(map(len, spelt)))).merge_all()
     encodings = pa.concat_arrays([pa.array(special, merged.type), merged])
-    tokens = encodings.take(np.concatenate(sequences))
-    return lists(tokens.values, tokens.offsets.to_numpy()[bounds_of(list(map(len, sequences)))])
+    tokens = [encodings.take(sequence).values for sequence in sequences]
+    return lists(pa.concat_arrays(tokens), bounds_of(list(map(len, tokens))))
 
 
 def decode_ids(vocabulary: Vocabulary, sequences: pa.ListArray) -> pa.Array:
@@ -208,7 +211,8 @@ class PairIndex:
         self._rank_at = np.full(outside + 1, _NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._index(np.arange(outside, dtype=np.int32))
+        for start in range(0, outside, _AT_A_TIME):
+            self._index(np.arange(start, min(start + _AT_A_TIME, outside), dtype=np.int32))
 
     def merge_all(self) -> pa.ListArray:
         """The token ids of each piece."""
