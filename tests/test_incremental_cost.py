@@ -55,7 +55,9 @@ def rows_moved(spark, action):
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    attempts = map(context.statusStore().lastStageAttempt, stages)
+    # Spark soon forgets the stages that it skipped, which wrote nothing.
+    remembered = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    attempts = map(context.statusStore().lastStageAttempt, remembered)
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in attempts)
 
 
