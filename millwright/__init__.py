@@ -1,3 +1,3 @@
 """Governed analytics for industrial sensor time series, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -22,9 +23,11 @@ from millwright.plans.daily import DailyJob, FullRefresh
 from millwright.plans.gate import BreakingChange
 from millwright.plans.ingest import import_history, reload_date
 from millwright.plans.tags import apply_tags
+from millwright.queries.quality import layer_reconciliation
 from millwright.queries.telemetry import Telemetry
 from millwright.sources.catalog import publish, table_properties
 from millwright.sources.lake import LAYERS, Lake
+from millwright.sources.table import Table
 from tests.compare import assert_rows, rows_of
 from tests.helpers import crash_after_writing, raw_rows, write_files
 
@@ -162,6 +165,19 @@ def test_an_interrupted_backfill_is_completed_by_an_ordinary_run(lake, job, land
     assert_rows(minutes(lake), [row for row in MINUTES if row[2] != 9.0])
 
 
+def test_reconciling_a_snapshot_notices_rows_lost_in_a_write(spark, odd_snapshot, caplog):
+    write = Table._write
+
+    def lossy(table, rows, *arguments):
+        write(table, rows.limit(9) if table.name == "speed_readings" else rows, *arguments)
+
+    with mock.patch.object(Table, "_write", lossy):
+        counts = layer_reconciliation(spark, str(odd_snapshot))
+    short = counts.where("raw_rows > valid_rows + quarantined_rows")
+    assert_rows(short.select("feed").distinct(), [("speed_readings",)])
+    assert "the layers disagree" in caplog.text
+
+
 def test_contracts_with_other_column_spellings_reach_gold(spark, lake, tmp_path):
     def respelled(text):
         for old, new in (("uid", "UID"), ("path", "Path"), ("event_time", "timestamp")):
