@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from millwright.kinds import POWER, VIBRATION
 from millwright.plans.upserts import HoldingFacts, UniqueReadings
@@ -54,11 +57,13 @@ def rows_moved(spark, action):
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    # Spark soon forgets the stages that it skipped, which wrote nothing.
-    remembered = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    attempts = map(context.statusStore().lastStageAttempt, remembered)
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in attempts)
+    rows = 0
+    for number in range(first, context.dagScheduler().nextStageId()):
+        # In a long session Spark soon forgets the stages that it skipped, which wrote nothing.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            rows += stage.shuffleWriteRecords() + stage.outputRecords()
+    return rows
 
 
 @pytest.mark.parametrize("job", JOBS)
