@@ -11,7 +11,8 @@ block. Documents are dealt into shards, and the steps are joined by Spark shuffl
    extension confirmed are therefore compared with each other, by a 128-bit fingerprint.
 
 A shard sends each hash, request and window once, however often it holds it, and a hit meets only
-one reference. The work is thus linear in the text, also where a third of it is one passage.
+one reference. The work is thus linear in the text, also where a third of it is one passage. Rows
+that share an id are dealt by their text, and mere copies of a row never enter a shard.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millwright.functions.sql import quote
+from millwright.functions.sql import literal, quote
 from millwright.llm.arrays import (
     MULTIPLIERS,
     Words,
@@ -38,7 +40,9 @@ from millwright.llm.arrays import (
     sorted_distinct,
     window_hashes,
 )
-from millwright.llm.frames import WORD
+from millwright.llm.frames import SPACE, WORD
+from millwright.operators.joins import lookup_join
+from millwright.scratch import materialize
 
 _SHARDS_PER_BUCKET = 4
 # References travel in segments of so many blocks, with enough words around them to extend each.
@@ -70,9 +74,9 @@ def remove_repeats(
     the white space after it. Replaces the text, and adds `n_words` (before), `n_removed` and
     `removed`, the maximal spans in words, end exclusive.
 
-    Null, empty and short texts stay as they are. Rows that share an id follow each other by text,
-    so the second of two repeated rows is a repeat. Rows with a null id have no place in the order:
-    they stay whole and are no reference. An empty table stays empty.
+    Null, empty and short texts stay as they are. Rows that share an id follow each other by the
+    MD5 digest of "<id> <text>", and the second of two repeated rows is a repeat. Rows with a null
+    id have no place in the order: they stay whole and are no reference. An empty table stays empty.
     """
     added = ["n_words", "n_removed", "removed"]
     kept = [name for name in docs.columns if name.lower() not in added]
@@ -83,13 +87,55 @@ def remove_repeats(
         f"struct({', '.join(others)}) AS others",
     )
     rows = rows.withColumn("others", rows.others.cast(rows.schema.toNullable()["others"].dataType))
+    originals, copies = _split_off_copies(rows.where("doc IS NOT NULL"))
+    settled = _settle(copies.union(rows.where("doc IS NULL")), window)
+    cleaned = _search(originals, window, shard_bytes).union(settled)
+    restored = (f"others.{name}" if name in others else "text" for name in map(quote, kept))
+    return cleaned.selectExpr(*restored, *added).toDF(*kept, *added)
+
+
+def _split_off_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row of each id and text, and the others. Only rows that share an id are stored."""
+    shared_ids = materialize(rows.groupBy("doc").count().where("count > 1").select("doc"))
+    if shared_ids.isEmpty():
+        return rows, rows.where("false")
+    sharing = lookup_join(rows, shared_ids, ["doc"], "left_semi")
+    sharing = materialize(sharing.withColumn("serial", F.monotonically_increasing_id()))
+    first = F.expr("min_by(serial, to_json(others)) AS serial")
+    firsts = materialize(sharing.groupBy("doc", F.sha2("text", 256)).agg(first).select("serial"))
+    originals, copies = (
+        sharing.join(firsts, "serial", how).drop("serial") for how in ("left_semi", "left_anti")
+    )
+    return lookup_join(rows, shared_ids, ["doc"], "left_anti").union(originals), copies
+
+
+def _settle(rows: DataFrame, window: int) -> DataFrame:
+    """A row without an id stays whole, and a copy loses all its words if they fill a window."""
+    n_words = f"bigint(regexp_count(nvl(text, ''), {literal(WORD)})) AS n_words"
+    gone = f"doc IS NOT NULL AND n_words >= {window}"
+    return rows.selectExpr("*", n_words).selectExpr(
+        f"IF({gone}, regexp_extract(text, {literal(f'^{SPACE}')}, 0), text) AS text",
+        "others",
+        "n_words",
+        f"IF({gone}, n_words, 0) AS n_removed",
+        f"IF({gone}, array(struct(0 AS start, int(n_words) AS `end`)), array()) AS removed",
+    )
+
+
+def _deal(rows: DataFrame, shards: int) -> DataFrame:
+    """Add each row's `turn` among those of its id, and its `shard`, which rises with the turn."""
+    turn = "bigint(conv(left(md5(concat_ws(' ', doc, text)), 15), 16, 10)) AS turn"
+    shard = f"int(turn div {16**15 // shards + 1}) AS shard"
+    return rows.selectExpr("*", turn).selectExpr("*", shard)
+
+
+def _search(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     size = rows.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 64), 0)").first()[0]
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, ceil(size / shard_bytes))
     anchors = _Anchors(window, buckets=max(tasks, shards // _SHARDS_PER_BUCKET))
-    owner = "IF(doc IS NULL, xxhash64(text, to_json(others)), xxhash64(doc))"
     # Every step reads this one shuffle of the texts.
-    texts = rows.selectExpr("*", f"int(pmod({owner}, {shards})) AS shard").groupBy("shard")
+    texts = _deal(rows, shards).groupBy("shard")
 
     keys = texts.applyInArrow(lambda shard: anchors.list_keys(shard), _KEYS)
     requests = keys.groupBy("bucket").applyInArrow(_look_up, _REQUESTS).distinct()
@@ -102,13 +148,11 @@ def remove_repeats(
         lambda shard, references: anchors.extend(shard, references), _SPANS
     )
     # Confirmed spans have no fingerprint, and pass through spread by shard.
-    turn = "row_number() OVER (PARTITION BY nvl(high, shard), low ORDER BY doc, start) AS turn"
-    repeats = spans.selectExpr("*", turn).where("high IS NULL OR turn > 1")
-    cleaned = texts.cogroup(repeats.select("shard", "start", "stop").groupBy("shard")).applyInArrow(
+    nth = "row_number() OVER (PARTITION BY nvl(high, shard), low ORDER BY doc, shard, start) AS nth"
+    repeats = spans.selectExpr("*", nth).where("high IS NULL OR nth > 1")
+    return texts.cogroup(repeats.select("shard", "start", "stop").groupBy("shard")).applyInArrow(
         _cut_out, f"{rows.drop('doc').schema.toNullable().toDDL()}, {_ADDED}"
     )
-    restored = (f"others.{name}" if name in others else "text" for name in map(quote, kept))
-    return cleaned.selectExpr(*restored, *added).toDF(*kept, *added)
 
 
 class _Layout:
@@ -117,16 +161,16 @@ class _Layout:
     def __init__(self, rows: pa.Table) -> None:
         self.words = Words.split(rows["text"].fill_null("").combine_chunks())
         counts, bounds = self.words.counts, self.words.bounds.astype(np.int32)
-        self.ids = rows["doc"].fill_null(0).to_numpy()
+        self.ids = rows["doc"].to_numpy()
         self.row = np.repeat(np.arange(len(rows), dtype=np.int32), counts)
         places = np.arange(bounds[-1], dtype=np.int32)
         # The words of the same text before each place, and from it on.
         self.behind = places - bounds[self.row]
-        self.ahead = (bounds[1:][self.row] - places) * rows["doc"].is_valid().to_numpy()[self.row]
+        self.ahead = bounds[1:][self.row] - places
 
 
 def _in_order(shard: pa.Table) -> pa.Table:
-    return shard.sort_by([("doc", "ascending"), ("text", "ascending")])
+    return shard.sort_by([(name, "ascending") for name in ("doc", "turn", "text")])
 
 
 @dataclass(frozen=True)
@@ -191,7 +235,7 @@ class _Anchors:
         both = [rows.select(["doc", "text"]) for rows in (_in_order(shard), passages)]
         layout = _Layout(pa.concat_tables(both, promote_options="default"))
         hashes, codes = layout.words.hashes(), layout.words.codes
-        hits, anchors = self._hits(layout, self._keys(hashes), passages)
+        hits, anchors = self._hits(shard["shard"][0].as_py(), layout, self._keys(hashes), passages)
 
         room = np.minimum(layout.behind[hits], self.block - 1)
         left = _agreement(codes, hits - 1, anchors - 1, -1, room.clip(max=layout.behind[anchors]))
@@ -225,7 +269,7 @@ class _Anchors:
         return pa.table(columns)
 
     def _hits(
-        self, layout: _Layout, keys: np.ndarray, passages: pa.Table
+        self, shard: int, layout: _Layout, keys: np.ndarray, passages: pa.Table
     ) -> tuple[np.ndarray, np.ndarray]:
         """The shard's places that come after a block of their hash, and the earliest such block."""
         own_rows = len(layout.ids) - len(passages)
@@ -234,7 +278,9 @@ class _Anchors:
         inset = layout.behind[own_words:] - passages["lead"].to_numpy()[passage]
         whole = (inset < self.segment) & (layout.ahead[own_words:] >= self.block)
         blocks = np.flatnonzero(whole & (inset % self.block == 0))
-        home = passages["segment"].to_numpy()[passage[blocks]] + inset[blocks]
+        # Within one id, all places of a lower shard come before this shard's, and higher ones after.
+        shift = (passages["source"].to_numpy().astype(np.int64) - shard) << 32
+        home = (shift + passages["segment"].to_numpy())[passage[blocks]] + inset[blocks]
         blocks += own_words
         docs = layout.ids[layout.row[blocks]]
         order = np.lexsort((home, docs, keys[blocks]))
@@ -257,7 +303,7 @@ def _look_up(bucket: pa.Table) -> pa.Table:
     askers, sources = (
         np.repeat(shards, pc.list_value_length(bucket[name])) for name in ("probes", "blocks")
     )
-    order = np.lexsort((docs, blocks))
+    order = np.lexsort((sources, docs, blocks))
     first = run_starts(blocks[order])
     index, later = order[first], order[~first]
     hits, found = find(blocks[index], np.concatenate([probes, blocks[later]]))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import md5
 from random import Random
+from unittest import mock
 
 import pytest
 
+from millwright.llm import repeats
 from millwright.llm.queries import repeated_passages
 from millwright.llm.repeats import remove_repeats
 from millwright.llm.sql import restatement
@@ -71,6 +74,21 @@ def test_spans_are_maximal_and_other_white_space_stays(spark):
     assert_rows(cleaned, expected)
 
 
+def test_rows_that_share_an_id_are_ordered_and_spread(spark):
+    rows = [(seed % 3 and seed, prose(seed, 30, 4)) for seed in range(600)]
+    rows += [(0, f"\n {prose(1000, 30, 4)}"), (0, "too short"), (0, None)] * 200
+    rows.sort(key=lambda row: (row[0], md5(f"{row[0]} {row[1]}".encode()).digest()))
+    docs = frame(spark, "doc_id long, text string", rows + [(None, "no id")] * 600).repartition(5)
+    with mock.patch.object(repeats, "_deal", wraps=repeats._deal) as deal:
+        cleaned = remove_repeats(docs, window=7).where("doc_id IS NOT NULL")
+    found = rows_of(cleaned.selectExpr("doc_id", "text", "n_words - n_removed"))
+    ids, texts = zip(*rows)
+    expected = [(n, words, len(words)) for n, words in zip(ids, kept_words(texts, 7))]
+    assert sorted((n, words_of(text), left) for n, text, left in found) == sorted(expected)
+    shards = repeats._deal(*deal.call_args.args).groupBy("shard").count()
+    assert max(size for _, size in rows_of(shards)) < 120
+
+
 def test_odd_rows(spark):
     text = prose(0, 25)
     unchanged = [*enumerate(ODD_TEXTS), (None, text), (None, text), (-5, text)]
