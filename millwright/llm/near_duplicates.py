@@ -10,6 +10,7 @@ A bucket is never expanded into its pairs:
    few shingles with other components, such as pages with a common footer, cannot be in one.
 3. What is left is screened and confirmed within tiles of bounded size, which emit only links.
 
+A set is known by its own `serial` number, so joins stay one to one however many rows share an id.
 Per-bucket figures are stored before they are joined back, so adaptive execution can split hot keys.
 """
 
@@ -46,6 +47,7 @@ def group_near_duplicates(
     table gives no rows.
     """
     texts = docs.selectExpr(f"bigint({quote(id_column)}) node", f"{text_of(text_column)} text")
+    texts = texts.withColumn("wording", F.xxhash64("text"))
     with setting(docs.sparkSession, _DROP_SPENT_SHUFFLES, True):
         sketch = chunked_udf(minhash.sketches, SKETCH)
         sketches = materialize(with_fields(texts, sketch("text")).drop("text"))
@@ -82,14 +84,18 @@ def drop_near_duplicates(
 def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     filled = sketches.where("node IS NOT NULL AND n_shingles > 0")
     by_set = filled.groupBy("set_id", "n_shingles", "signature", "buckets")
-    sets = materialize(by_set.agg(F.min("node").alias("node")))
+    sets = by_set.agg(F.expr("min(struct(node, wording)) AS first"))
+    sets = materialize(
+        sets.selectExpr("* EXCEPT (first)", "first.*", "monotonically_increasing_id() AS serial")
+    )
     firsts = sets.selectExpr("set_id", "node AS other")
     copies = filled.join(firsts, "set_id").select("node", "other")
 
     members = _bucket_members(sets)
     shingle = chunked_udf(minhash.shingle_sets, "array<long>")
-    needed = texts.join(members, "node", "left_semi")
-    shingles = materialize(needed.select("node", shingle("text").alias("shingles")))
+    origins = materialize(members.select("serial", "node", "wording"))
+    needed = texts.join(origins, ["node", "wording"]).select("serial", "text").distinct()
+    shingles = materialize(needed.select("serial", shingle("text").alias("shingles")))
     links = _links_to_centres(members, shingles, minhash)
     components = connected_components(copies.union(links))
 
@@ -100,11 +106,11 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """The sets that share a bucket, with those `buckets` and their summed sizes as `centrality`."""
-    entries = sets.selectExpr("node", "explode(buckets) AS bucket")
+    entries = sets.selectExpr("serial", "explode(buckets) AS bucket")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     summary = exprs("collect_set(bucket) AS buckets", "sum(count) AS centrality")
-    members = entries.join(shared, "bucket").groupBy("node").agg(*summary)
-    return materialize(members.join(sets.select("node", "n_shingles", "signature"), "node"))
+    members = entries.join(shared, "bucket").groupBy("serial").agg(*summary)
+    return materialize(members.join(sets.drop("set_id", "buckets"), "serial"))
 
 
 def _promising(minhash: MinHash, most_shared: str) -> str:
@@ -123,14 +129,16 @@ def _alike(minhash: MinHash) -> str:
 
 def _links_to_centres(members: DataFrame, shingles: DataFrame, minhash: MinHash) -> DataFrame:
     entries = members.selectExpr(
-        "explode(buckets) AS bucket", "struct(centrality, node, n_shingles, signature) AS a"
+        "explode(buckets) AS bucket", "struct(centrality, node, serial, n_shingles, signature) AS a"
     )
     centres = materialize(entries.groupBy("bucket").agg(F.max("a").alias("b")))
-    tried = entries.join(centres, "bucket").where("a.node != b.node")
-    pairs = tried.where(_promising(minhash, "n_shingles")).selectExpr("a.node", "b.node AS centre")
+    tried = entries.join(centres, "bucket").where("a.serial != b.serial")
+    pairs = tried.where(_promising(minhash, "n_shingles")).selectExpr(
+        "a.node", "b.node AS centre", "a.serial AS a_serial", "b.serial AS b_serial"
+    )
     # The centre is joined last, so that the pairs of a hub are split by their full size.
-    with_own = pairs.distinct().join(shingles.toDF("node", "a_set"), "node")
-    both = with_own.join(shingles.toDF("centre", "b_set"), "centre")
+    with_own = pairs.distinct().join(shingles.toDF("a_serial", "a_set"), "a_serial")
+    both = with_own.join(shingles.toDF("b_serial", "b_set"), "b_serial")
     return both.where(_alike(minhash)).select("node", "centre")
 
 
@@ -162,17 +170,17 @@ def _contenders(
     """
     placed = members.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    unsettled = _in_mixed_buckets(placed).select("member.node", "member.component").distinct()
-    sets = unsettled.join(shingles, "node")
-    held = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
+    unsettled = _in_mixed_buckets(placed).select("member.serial", "member.component").distinct()
+    sets = unsettled.join(shingles, "serial")
+    held = sets.selectExpr("serial", "component", "explode(shingles) AS shingle")
     holders = held.groupBy("shingle").agg(
-        *exprs("min(component) = max(component) AS own", "array(min(node), max(node)) AS ends")
+        *exprs("min(component) = max(component) AS own", "array(min(serial), max(serial)) AS ends")
     )
-    own = holders.where("own").selectExpr("explode(array_distinct(ends)) AS node", "-1 AS shingles")
-    balance = own.union(sets.select("node", F.size("shingles")))
-    reaches = balance.groupBy("node").agg(F.sum("shingles").alias("reach"))
-    hopeful = placed.join(reaches, "node").where(f"100 * reach >= {minhash.percent} * n_shingles")
-    return materialize(hopeful.drop("centrality"))
+    own = holders.where("own").selectExpr("explode(array_distinct(ends)) AS serial", "-1 AS change")
+    balance = own.union(sets.select("serial", F.size("shingles")))
+    reaches = balance.groupBy("serial").agg(F.sum("change").alias("reach"))
+    hopeful = placed.join(reaches, "serial").where(f"100 * reach >= {minhash.percent} * n_shingles")
+    return materialize(hopeful.drop("centrality", "node", "wording"))
 
 
 def _links_across(contenders: DataFrame, shingles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -184,13 +192,13 @@ def _links_across(contenders: DataFrame, shingles: DataFrame, minhash: MinHash)
     asking = mixed.where("member.component != largest").selectExpr(
         "member AS a",
         "explode(transform(sequence(0, width - 1), "
-        "x -> array(bucket, x, pmod(xxhash64(member.node), height)))) AS a_tile",
+        "x -> array(bucket, x, pmod(xxhash64(member.serial), height)))) AS a_tile",
     )
     offered = mixed.selectExpr(
         "member AS b",
         "largest",
         "explode(transform(sequence(0, height - 1), "
-        "y -> array(bucket, pmod(xxhash64(member.node), width), y))) AS b_tile",
+        "y -> array(bucket, pmod(xxhash64(member.serial), width), y))) AS b_tile",
     )
     worth_trying = F.expr(
         f"""a_tile = b_tile AND (b.component = largest OR b.component < a.component)
@@ -199,9 +207,9 @@ def _links_across(contenders: DataFrame, shingles: DataFrame, minhash: MinHash)
     )
 
     def with_sets(side: str, rows: DataFrame, partners: DataFrame) -> DataFrame:
-        sets = shingles.toDF(f"{side}_node", f"{side}_set")
+        sets = shingles.toDF(f"{side}_serial", f"{side}_set")
         needed = rows.join(partners, worth_trying, "left_semi")
-        return needed.join(sets, F.expr(f"{side}.node = {side}_node"))
+        return needed.join(sets, F.expr(f"{side}.serial = {side}_serial"))
 
     # A full tile is split by its askers only: an inner join would be split on both sides, and so
     # read each set many times over.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations, pairwise
 from random import Random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -60,6 +61,18 @@ def test_crowds_chains_and_pairs_at_the_limit(spark, monkeypatch):
     assert_rows(found, groups_from_all_pairs(texts))
 
 
+def test_rows_that_share_an_id_are_not_paired_with_each_other(spark):
+    text = prose(0, 104)
+    rows = [(1, text), (2, f"{text} more")] * 300
+    rows += [(n, prose(seed, 100 + n)) for n in (4, 5) for seed in range(1, 101)]
+    docs = frame(spark, "doc_id long, text string", rows)
+    with mock.patch.object(grouping, "_links_to_centres", wraps=grouping._links_to_centres) as link:
+        found = grouping.group_near_duplicates(docs)
+    expected = [(1, 100, 1, True), (2, 101, 1, False)] * 300
+    assert_rows(found, expected + [(4, 100, 4, True), (5, 101, 4, False)] * 100)
+    assert grouping._links_to_centres(*link.call_args.args).count() == 101
+
+
 @pytest.mark.parametrize("bits", [1, 4])
 def test_estimates_are_corrected_for_chance(spark, bits):
     minhash, rows = MinHash(bits=bits), []
