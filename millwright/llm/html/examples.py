@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from millwright.llm.html.markup import HINTS, LANDMARKS, Block, leaf_blocks, path_of
+from millwright.llm.html.markup import HINTS, Block, leaf_blocks, path_of
 
 Example = tuple[list[Block], list[bool]]
 
@@ -50,16 +50,18 @@ _MAIN = "\ue000"
 
 
 def label_by_landmarks(blocks: list[Block]) -> Example | None:
-    """Main text is what stands in a landmark and in no furniture; none if there is no such text.
+    """Main text stands in no furniture and in `<article>`, or failing that in `<main>`.
 
-    A headline counts even within the article's own header.
+    A headline counts even within the article's own header. A page without such text gives None.
     """
-    labels = []
+    paths = []
     for block in blocks:
         path, is_headline = block.element.path, not _HEADLINE_PATH & ~block.element.inner
-        furniture = path & _FURNITURE_PATH & ~(_HEADER_PATH * is_headline)
-        labels.append(bool(path & LANDMARKS) and not furniture)
-    return (blocks, labels) if any(labels) else None
+        paths.append(0 if path & _FURNITURE_PATH & ~(_HEADER_PATH * is_headline) else path)
+    for landmark in map(path_of, ("<article>", "<main>")):
+        if any(labels := [bool(path & landmark) for path in paths]):
+            return blocks, labels
+    return None
 
 
 def _element(tag: str, inside: str, attributes: str = "") -> str:
@@ -71,13 +73,16 @@ def _link(text: str) -> str:
 
 
 class PageComposer:
-    """Random pages in three styles: semantic elements, named divisions, and bare divisions."""
+    """Random pages in three styles: semantic elements, named divisions, and bare divisions.
+
+    Where the article itself is marked, some of the furniture around it may be left anonymous.
+    """
 
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self._random = Random(seed)
         phrases = " ".join(phrase for _, typical in _FURNITURE.values() for phrase in typical)
         self._words = [escape(word.replace(_MAIN, "")) for word in words or phrases.split()]
-        self._style = ""
+        self._style, self._anonymous_share = "", 0.0
 
     def example(self) -> Example:
         blocks = leaf_blocks(self._page())
@@ -110,24 +115,43 @@ class PageComposer:
 
     def _page(self) -> str:
         self._style = self._random.choices(["semantic", "named", "bare"], [5, 4, 1.5])[0]
-        before = self._some(0.55, "notice", "header", "menu", "advert") + self._some(0.2, "sidebar")
-        after = self._some(0.4, "sharing", "comments", "sidebar", "form", "advert")
-        middle = self._some(0.15, "menu", "advert", "notice") + self._article()
+        self._anonymous_share = 0.0
+        article, is_marked = self._article() if self._chance(0.95) else ("", False)
+        careless = 0.6 * self._chance(0.6)
+        self._anonymous_share = careless * is_marked
+        middle = self._some(0.15, "menu", "advert", "notice") + article
+        following = self._random.sample(["sharing", "comments", "sidebar", "form", "advert"], 5)
         if self._chance(0.5):
-            middle, after = middle + after, self._some(0.3, "sidebar")
-        if self._style == "semantic" and ("<article" not in middle or self._chance(0.4)):
-            middle = _element("main", middle)
-        if self._chance(0.06):
-            return middle
-        end = self._some(0.8, "footer") + self._some(0.15, "notice")
+            middle, following = middle + self._some(0.4, *following), ["sidebar"]
+        if self._style == "semantic" and ("<article" not in article or self._chance(0.4)):
+            middle, self._anonymous_share = _element("main", middle), careless * bool(article)
+        before = self._some(0.55, "notice", "header", "menu", "advert") + self._some(0.2, "sidebar")
+        after = self._some(0.4, *following)
+        if self._chance(0.06 if article else 0.3):
+            return middle if article else self._furniture(self._pick(*_FURNITURE))
+        end = self._some(0.8 if article else 1, "footer") + self._some(0.15, "notice")
+        if self._style != "semantic" and self._chance(0.15):
+            rows = [[before], [self._some(0.7, "menu"), middle, after], [end]]
+            cells = ("".join(_element("td", self._unwrapped(cell)) for cell in row) for row in rows)
+            return _element("table", "".join(_element("tr", row) for row in cells))
         page = self._frame(before + self._frame(middle) + after + end)
-        return _element("form" * self._chance(0.04), page)
+        # Some sites put the whole page into a form, or name its wrapper after one of its parts.
+        name = self._name(self._pick("form", "form", *_FURNITURE)) * self._chance(0.7)
+        return _element(self._pick("form", "form", "div") * self._chance(0.15), page, name)
+
+    def _unwrapped(self, part: str) -> str:
+        """The cell of a layout table often takes the place of a plain division."""
+        is_plain = part.startswith("<div>") and part.count("<div") == 1
+        return part.replace("<div>", "").replace("</div>", "") if is_plain else part
 
-    def _article(self) -> str:
+    def _article(self) -> tuple[str, bool]:
+        """The article, and whether its element or name marks it as one."""
         tag = "article" if self._style == "semantic" and self._chance(0.8) else "div"
         title = _element(self._pick("h1", "h1", "h1", "h2"), _MAIN + self._text(1, 14))
         title = _element("header" * (tag == "article" and self._chance(0.25)), title)
         style = self._pick(*["<p>{}</p>"] * 6, "<p>{}", "<div>{}</div>", "{}<br><br>")
+        while self._style != "bare" and self._chance(0.2):
+            style = _element(self._pick("div", "section"), self._frame(style))
         body = ""
         for _ in range(int(30 ** self._random.random())):
             body += self._passage(style)
@@ -135,13 +159,16 @@ class PageComposer:
                 body += self._some(0.025, "advert", "sidebar", "sharing", "form", "notice")
         if self._style != "bare" and self._chance(0.2):
             body = self._pick(body, "") + self._verse(style)
+        if self._chance(0.15):
+            title = _element("div", title + self._passage(style) * (tag == "article"))
         inside = title * self._chance(0.85) + self._frame(body)
         if self._style != "bare":
             inside += self._some(0.12, "sharing", "footer", "sidebar", "comments", "menu")
         if self._style != "semantic" and self._chance(0.3):
             tag = self._pick("section", "td", "")
         name = self._name("content") * self._chance(0.75 if self._style == "named" else 0.25)
-        return _element("table" * (tag == "td"), _element(tag, inside, name))
+        article = _element("table" * (tag == "td"), _element(tag, inside, name))
+        return article, tag == "article" or bool(tag and name)
 
     def _verse(self, style: str) -> str:
         """Many short lines, often repeated, which only their markup tells from a menu."""
@@ -169,7 +196,12 @@ class PageComposer:
         return "".join(self._furniture(part) for part in parts if self._chance(probability))
 
     def _furniture(self, part: str) -> str:
-        inside = self._frame(self._comments() if part == "comments" else self._filling(part))
+        anonymous = self._chance(self._anonymous_share)
+        inside = self._comments(anonymous) if part == "comments" else self._filling(part)
+        if anonymous:
+            name = self._name("frame") * self._chance(0.3)
+            return _element(self._pick("div", "div", "section"), inside, name)
+        inside = self._frame(inside)
         has_element = self._style == "semantic" and part not in ("advert", "comments", "sharing")
         if (has_element or part == "form") and self._chance(0.75):
             return _element(_FURNITURE[part][0], inside, self._name(part) * self._chance(0.3))
@@ -188,9 +220,10 @@ class PageComposer:
         tag = "h1" if part == "header" else self._pick("h2", "h3", "h4")
         return _element(tag, self._phrase(part, 4)) * self._chance(0.4)
 
-    def _comments(self) -> str:
-        tag = self._pick("div", "li", "article" if self._style == "semantic" else "div")
-        name = self._name("comments") * self._chance(0.5)
+    def _comments(self, anonymous: bool) -> str:
+        is_semantic = self._style == "semantic" and not anonymous
+        tag = self._pick("div", "li", "article" if is_semantic else "div")
+        name = self._name("comments") * (not anonymous and self._chance(0.5))
         signed = self._style == "bare" or self._chance(0.5)
         thread = self._caption("comments")
         for _ in range(self._random.randint(1, 6)):
@@ -207,4 +240,5 @@ class PageComposer:
         if self._chance(0.5):
             return self._phrase(part, 40) + f" {_link(self._text(1, 3))}" * self._chance(0.3)
         texts = (self._phrase(part, 90) for _ in range(self._random.randint(1, 3)))
-        return self._caption(part) + "".join(_element("p", text) for text in texts)
+        card = self._pick("", "div", "article" * (self._style == "semantic")) * (part == "sidebar")
+        return self._caption(part) + "".join(_element(card, _element("p", text)) for text in texts)

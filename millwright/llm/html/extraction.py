@@ -26,13 +26,16 @@ _COMPOSER_WORDS = 50_000
 _CHUNK_BYTES = 2**19
 
 
+def _paths(block: Block) -> bytes:
+    """The whole, inner and own tag path. The inner one leaves out what wraps the entire page."""
+    element = block.element
+    inner = element.inner & ~block.page_path
+    return (element.path | inner << PATH_BITS | element.own << 2 * PATH_BITS).to_bytes(_PATH_BYTES)
+
+
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
-    """Per block: its tag paths (whole, inner and own), its hashed words, and its shape."""
-    elements = (block.element for block in blocks)
-    packed = b"".join(
-        (e.path | e.inner << PATH_BITS | e.own << 2 * PATH_BITS).to_bytes(_PATH_BYTES)
-        for e in elements
-    )
+    """Per block: its tag paths, its hashed words, its shape and its place in the tree."""
+    packed = b"".join(map(_paths, blocks))
     paths = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, _PATH_BYTES), axis=1)
 
     words = Words.split(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
@@ -41,9 +44,11 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     slots += np.repeat(np.arange(len(blocks)) * _WORD_SLOTS, words.counts)
     bags = np.bincount(slots, minlength=len(blocks) * _WORD_SLOTS).reshape(-1, _WORD_SLOTS)
 
-    shape = [(b.link_share, b.climb == 0, b.climb > 1, b.text[-1:] in ".!?") for b in blocks]
-    size = np.log(counts.clip(max=200)) / 3
-    return np.hstack([paths, bags / counts, np.reshape(shape, (-1, 4)), size], dtype=np.float32)
+    traits = [(b.link_share, b.text[-1:] in ".!?", b.climb, b.rise) for b in blocks]
+    linked, ends_sentence, climb, rise = np.reshape(traits, (-1, 4)).T[..., None]
+    shape = [linked, ends_sentence, np.log(counts.clip(max=200)) / 3]
+    place = [climb > np.arange(3), rise > np.arange(-1, 4)]
+    return np.hstack([paths, bags / counts, *shape, *place], dtype=np.float32)
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ class BlockLabeller:
 
 
 def fit_block_labeller(
-    pages: Sequence[str], composed_pages: int = 1500, steps: int = 700, seed: int = 0
+    pages: Sequence[str], composed_pages: int = 2500, steps: int = 1000, seed: int = 0
 ) -> BlockLabeller:
     """Learn from those `pages` that have landmarks, and from pages composed of their words."""
     parsed = [leaf_blocks(page) for page in pages]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 from html import unescape
+from operator import and_
 
 # Elements that start a new block of text. Those of the first list are told apart in tag paths.
 TAGS = (
@@ -44,15 +46,20 @@ _NAMES_OF_PARTS = {
     "footer": "bottom colophon contentinfo copyright disclaimer foot footer ftr legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "sharing": "follow share sharing social tags",
-    "notice": "alert announcement consent cookie cookies gdpr modal notice overlay paywall popup",
+    "notice": "alert announcement consent cookie cookies dialog gdpr modal notice overlay paywall "
+    "popup",
     "advert": "ad ads adv advert adverts advertisement advertising banner promo sponsor sponsored",
     "form": "cta form login newsletter search signup subscribe",
-    "comments": "comment commentlist comments discussion feedback replies reply respond responses",
+    "comments": "comment comments discussion disqus feedback replies reply respond responses",
 }
 HINTS = {part: names.split() for part, names in _NAMES_OF_PARTS.items()}
-_TERMS = [*(f"<{tag}>" for tag in TAGS), *(word for words in HINTS.values() for word in words)]
+_PART_OF = {word: f"[{part}]" for part, words in HINTS.items() for word in words}
+_TERMS = [*(f"<{tag}>" for tag in TAGS), *(f"[{part}]" for part in HINTS), *_PART_OF]
 _BIT = {term: 1 << place for place, term in enumerate(_TERMS)}
 PATH_BITS = len(_TERMS)
+# Words that sites run together with those above, as in "rightsidebar" or "cookiebar".
+_QUALIFIERS = "area bar global left panel right section slot sub top user".split()
+_JOINED = re.compile(f"({'|'.join([*_PART_OF, *_QUALIFIERS])})" * 2)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -63,16 +70,19 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as "has-sidebar" or "tag-cookies" do not say what the element itself is.
-_ASIDE_REMARK = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+# Class names such as "has-sidebar", "text-sm" or "comments-open" do not say what an element is.
+_ASIDE_REMARK = re.compile(
+    r"\b(?:has|no|with|without|tag|text|category)[-_]\S*"
+    r"|\b[a-z]++[-_](?:open|closed|enabled|disabled)\b"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A decimal reference of thousands of digits would make `unescape` raise.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def path_of(*terms: str) -> int:
-    """The tag path, as a set of bits, that holds these `<tags>` and hint words."""
-    return sum({_BIT.get(term, 0) for term in terms})
+    """The tag path, as a set of bits, that holds these `<tags>`, hint words and their parts."""
+    return sum({_BIT.get(term, 0) for term in (*terms, *map(_PART_OF.get, terms))})
 
 
 LANDMARKS = path_of("<article>", "<main>")
@@ -96,13 +106,17 @@ class Element:
 class Block:
     """A run of text between block boundaries, under the deepest `element` that holds all of it.
 
-    `climb` is the number of elements around the previous block that ended before this one.
+    `climb` is the number of elements around the previous block that ended before this one, and
+    `rise` the same for the latest `<h1>`; it is -1 before the first. `page_path` is what the paths
+    of all the page's blocks have in common.
     """
 
     text: str
     element: Element
     link_share: float
     climb: int
+    rise: int
+    page_path: int = 0
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -118,16 +132,25 @@ def leaf_blocks(page: str) -> list[Block]:
         if text:
             reader.text(text)
     reader.finish_block()
+    page_path = reduce(and_, (block.element.path for block in reader.blocks), -1)
+    for block in reader.blocks:
+        block.page_path = page_path
     return reader.blocks
 
 
+def _hints_in(word: str) -> int:
+    joined = None if word in _BIT else _JOINED.fullmatch(word)
+    return path_of(*joined.groups()) if joined else path_of(word)
+
+
 def _describe(attributes: str) -> tuple[int, bool]:
     """The hints among an element's attributes, and whether they hide it."""
     hints, hidden = 0, False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            hints |= path_of(*map(str.lower, _NAME_WORD.findall(_ASIDE_REMARK.sub("", value))))
+            for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", value)):
+                hints |= _hints_in(word.lower())
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             hidden = True
     return hints, hidden
@@ -142,7 +165,8 @@ class _Reader:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._holder = self._stack[0]
-        self._linked = self._climb = self._shallowest = 0
+        self._linked = self._climb = self._shallowest = self._rise = 0
+        self._headline_depth, self._shallowest_since_headline = -1, 0
 
     def start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK
@@ -169,6 +193,8 @@ class _Reader:
         )
         self._stack.append(element)
         self._depths[tag].append(depth)
+        if tag == "h1":
+            self._headline_depth = self._shallowest_since_headline = depth
 
     def end(self, tag: str) -> None:
         """Stray end tags close nothing, and that of an inline element closes no block."""
@@ -182,6 +208,7 @@ class _Reader:
         while len(self._stack) > depth:
             self._depths[self._stack.pop().tag].pop()
         self._shallowest = min(self._shallowest, depth - 1)
+        self._shallowest_since_headline = min(self._shallowest_since_headline, depth - 1)
 
     def text(self, text: str) -> None:
         element = self._stack[-1]
@@ -197,6 +224,7 @@ class _Reader:
             self._holder = self._stack[min(self._shallowest, self._holder.depth)]
         else:
             self._climb = max(0, self._holder.block_depth - self._shallowest)
+            self._rise = self._headline_depth - self._shallowest_since_headline
             self._holder = element
         self._shallowest = element.depth
         self._linked += element.linked * len(text)
@@ -205,6 +233,6 @@ class _Reader:
     def finish_block(self) -> None:
         if self._pieces:
             text = "".join(self._pieces)
-            link_share = self._linked / len(text)
-            self.blocks.append(Block(" ".join(text.split()), self._holder, link_share, self._climb))
+            spaced, link_share = " ".join(text.split()), self._linked / len(text)
+            self.blocks.append(Block(spaced, self._holder, link_share, self._climb, self._rise))
             self._pieces, self._linked = [], 0

@@ -278,7 +278,7 @@ class _Anchors:
         inset = layout.behind[own_words:] - passages["lead"].to_numpy()[passage]
         whole = (inset < self.segment) & (layout.ahead[own_words:] >= self.block)
         blocks = np.flatnonzero(whole & (inset % self.block == 0))
-        # Within one id, all places of a lower shard come before this shard's, and higher ones after.
+        # Within one id, the places of lower shards come before this shard's own.
         shift = (passages["source"].to_numpy().astype(np.int64) - shard) << 32
         home = (shift + passages["segment"].to_numpy())[passage[blocks]] + inset[blocks]
         blocks += own_words

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millwright.llm.html.examples import PageComposer
+from millwright.llm.html.examples import PageComposer, label_by_landmarks
 from millwright.llm.html.extraction import block_features, extract_main_text, learn_block_labeller
 from millwright.llm.html.lstm import Pass, initial_weights
 from millwright.llm.html.markup import leaf_blocks
@@ -45,6 +45,17 @@ LAYOUTS = {
     "unnamed": f'<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{ARTICLE}</div>'
     f'<div class="x3"><ul>{LINKS}</ul></div><div>© All rights reserved.</div>',
     "article alone": ARTICLE,
+    "anonymous": f"<nav>{LINKS}</nav><main><div>{CHATTER}</div><article>{ARTICLE}</article>"
+    f"<section>{f'<div>{CHATTER}</div>' * 3}</section></main>",
+    "joined names": f'<div id="mainmenu">{LINKS}</div><div class="cookiebar">{CHATTER}</div>'
+    f'<div id="maincontent">{ARTICLE}<div id="usercomments">{CHATTER * 3}</div></div>',
+    "states and styles": f'<article class="post comments-open">{ARTICLE}</article>'
+    f'<div class="text-sm"><div>{CHATTER}</div></div>',
+    "one form": f'<form id="pageForm"><ul id="menu">{LINKS}</ul><div id="content">{ARTICLE}</div>'
+    '<div id="footer">Imprint</div></form>',
+    "table": f"<table><tr><td>The Gazette<tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>© Gazette",
+    "sections": f"<nav>{LINKS}</nav><article><header><h1>{STORY[0]}</h1></header>"
+    + "".join(f"<section><div><p>{line}</p></div></section>" for line in STORY[1:]),
 }
 MARKUP = [*"<>/=\"' &x", "<p", "</p>", "<li>", "<b>", "</b>", "<div>", "</div>", "<!--", "<script>"]
 
@@ -119,6 +130,19 @@ def test_handwritten_pages(labeller, layout):
     assert labeller.main_texts(pa.array([LAYOUTS[layout]])).to_pylist() == ["\n".join(STORY)]
 
 
+def test_a_page_of_furniture_alone_has_no_text(labeller):
+    page = f"<header><h1>The Gazette</h1></header><nav>{LINKS}</nav><aside>{CHATTER}</aside>"
+    pages = pa.array([page, f"<nav>{LINKS}</nav>", f"<footer>{CHATTER}</footer>"])
+    assert labeller.main_texts(pages).to_pylist() == [""] * 3
+
+
+def test_an_article_outranks_main_as_a_label():
+    _, labels = label_by_landmarks(leaf_blocks("<main>a<article>b</article><nav>c</nav></main>"))
+    assert labels == [False, True, False]
+    _, labels = label_by_landmarks(leaf_blocks("<main>a<aside><article>b</aside></main>c"))
+    assert labels == [True, False, False]
+
+
 def test_the_query_finds_the_article_of_every_page(spark, data_dir):
     folder, expected = str(data_dir / "sf0.1"), []
     for page_id, url, html in spark.read.parquet(f"{folder}/pages.parquet").collect():
