@@ -19,6 +19,8 @@ from millwright.scratch import materialize
 
 # Weights grow like exp(this) within a block, which stays far from overflowing a double.
 _MAX_LOG_WEIGHT = 500
+# A factor below exp(-this) is zero as a double.
+_LOG_UNDERFLOW = 746
 
 # A segment holds the positions above `start` up to `stop`; the totals are the running sums there.
 _SEGMENT = ("component_key", "start", "start_total", "stop", "stop_total")
@@ -57,20 +59,35 @@ def smooth_vibration(health: DataFrame, weight: float = 0.1) -> DataFrame:
             f"{literal(weight)} * memory * sum((value - level) / memory) OVER ({in_block}) AS own",
         )
     )
-    chain = """aggregate(ends, array(ends[0].level), (carries, last) -> array_append(
-        carries, last.level + last.own + last.memory * (element_at(carries, -1) - last.level)))"""
-    carries = (
-        local.where("closes_block")
-        .groupBy("component_key")
-        .agg(*exprs("sort_array(collect_list(struct(block, level, own, memory))) AS ends"))
-        .selectExpr("component_key", "ends.block AS block", f"{chain} AS carry")
-        .selectExpr("component_key", "inline(arrays_zip(block, carry))")
-    )
+    carries = _carries(local.where("closes_block"), weight)
     return local.join(carries, ["component_key", "block"]).selectExpr(
-        *BUCKET, "value AS avg_vibration_velocity", "level + own + memory * (carry - level) AS ewma"
+        *BUCKET, "value AS avg_vibration_velocity", "level + own + memory * carry AS ewma"
     )
 
 
+def _carries(ends: DataFrame, weight: float) -> DataFrame:
+    """The `carry` into each block, relative to the block's level, by a prefix scan.
+
+    Each step doubles the blocks taken in, until the weight of all earlier ones is exactly zero.
+    The steps share one shuffle and one sort.
+    """
+    across = "OVER (PARTITION BY component_key ORDER BY block)"
+    carries = ends.selectExpr(
+        "component_key",
+        "block",
+        f"coalesce(lag(level) {across} - level + lag(own) {across}, 0) AS carry",
+        f"lag(memory, 1, 0D) {across} AS factor",
+    )
+    for step in range(math.ceil(math.log2(_LOG_UNDERFLOW / -math.log(1 - weight)))):
+        carries = carries.selectExpr(
+            "component_key",
+            "block",
+            f"carry + factor * lag(carry, {2**step}, 0D) {across} AS carry",
+            f"factor * lag(factor, {2**step}, 0D) {across} AS factor",
+        )
+    return carries.drop("factor")
+
+
 def level_segments(
     health: DataFrame, depth: int = 3, min_length: int = 15, min_gain: float = 0.05
 ) -> DataFrame:

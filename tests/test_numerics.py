@@ -83,6 +83,13 @@ def test_smoothing_over_whole_days_of_minutes(spark, weight):
     assert_rows(smooth_vibration(health, weight), smoothed("c", times, values, weight))
 
 
+def test_smoothing_over_years_of_one_value_a_day(spark):
+    values = np.random.default_rng(2).uniform(0, 100, 9000).tolist()
+    times = [minute(1440 * n) for n in range(len(values))]
+    found = smooth_vibration(frame(spark, VELOCITIES, [("c", *at) for at in zip(times, values)]))
+    assert_rows(found, smoothed("c", times, values, 0.1))
+
+
 def test_segments_with_ties_and_flat_stretches(spark):
     shapes = {
         "symmetric": [0.1] * 20 + [7.3] * 20 + [0.1] * 20,
