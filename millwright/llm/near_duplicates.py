@@ -93,7 +93,8 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
 
     members = _bucket_members(sets)
     shingle = chunked_udf(minhash.shingle_sets, "array<long>")
-    origins = materialize(members.select("serial", "node", "wording"))
+    # Members grow with the corpus, so they are never broadcast.
+    origins = members.select("serial", "node", "wording").hint("merge")
     needed = texts.join(origins, ["node", "wording"]).select("serial", "text").distinct()
     shingles = materialize(needed.select("serial", shingle("text").alias("shingles")))
     links = _links_to_centres(members, shingles, minhash)
