@@ -132,23 +132,26 @@ def _running(values: str, combine: str) -> str:
     return let(f"aggregate(sequence(0, int(log2(size(items)))), items, {scan})", items=values)
 
 
-def _spans(kind: str, pattern: str, group: int, accepts: str) -> str:
+def _spans(kind: str, pattern: str, group: int, accepts: str, whole_matches: bool = False) -> str:
     """SQL for the spans in `body` of those leftmost matches whose `m.token` is accepted."""
     regex, turn = literal(pattern), [*SHAPES, RANDOM].index(kind)
     strides = (
-        f"zip_with(split(body, {regex}), regexp_extract_all(body, {regex}, 0), "
+        f"zip_with(split(body, {regex}), hits, "
         "(gap, hit) -> length(gap) + coalesce(length(hit), 0))"
     )
-    matches = (
-        f"zip_with(regexp_extract_all(body, {regex}, {group}), {_running(strides, '{} + {}')}, "
-        "(token, stop) -> struct(token AS token, stop AS stop))"
+    start = f"stops[nth] - length({'hits[nth]' if whole_matches else 'token'})"
+    matches = let(
+        f"transform(regexp_extract_all(body, {regex}, {group}), "
+        f"(token, nth) -> struct(token AS token, {start} AS start, stops[nth] AS stop))",
+        hits=f"regexp_extract_all(body, {regex}, 0)",
+        stops=_running(strides, "{} + {}"),
     )
-    span = f"m.stop - length(m.token) AS start, {turn} AS turn, '{kind}' AS kind, m.stop AS stop"
+    span = f"m.start AS start, {turn} AS turn, '{kind}' AS kind, m.stop AS stop"
     found = f"transform(filter({matches}, m -> {accepts}), m -> struct({span}))"
     return f"IF(body RLIKE {regex}, {found}, array())"
 
 
-def _secrets(docs: DataFrame, text: str, rate: float) -> str:
+def _secrets(docs: DataFrame, text: str, rate: float, whole_matches: bool = False) -> str:
     cutoffs = _structure_cutoffs(docs, text, rate)
     entries = ", ".join(f"'{stratum}', {grade}" for stratum, grade in cutoffs.items())
     cutoff = f"CAST(map({entries}) AS map<string, int>)[concat_ws(' ', t.encoding, t.length_class)]"
@@ -157,7 +160,7 @@ def _secrets(docs: DataFrame, text: str, rate: float) -> str:
         t=randomness_test("m.token"),
     )
     spans = [
-        _spans(kind, pattern, group, f"length(m.token) >= {least}")
+        _spans(kind, pattern, group, f"length(m.token) >= {least}", whole_matches)
         for kind, (pattern, group, least) in SHAPES.items()
     ]
     ordered = f"sort_array(concat({', '.join(spans)}, {_spans(RANDOM, _TOKEN, 0, looks_random)}))"
@@ -168,7 +171,10 @@ def _secrets(docs: DataFrame, text: str, rate: float) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.05, text_column: str = "text"
+    docs: DataFrame,
+    false_discovery_rate: float = 0.05,
+    text_column: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: spans (`kind`, `start`, `end`) in code points, by start and then kind.
 
@@ -178,10 +184,12 @@ def find_secrets(
     is truly random stays below `false_discovery_rate`. Tests on longer tokens have more power, so
     the rate is halved from each length class to the next. Spans of different kinds may overlap.
 
+    The span of an assignment is its value. With `whole_matches` it starts at the name before it.
+
     A null or empty text has no spans. Other nulls do not matter, repeated rows get the same spans,
     and an empty table stays empty. Texts are scanned twice; only distinct tokens are shuffled.
     """
-    secrets = _secrets(docs, text_of(text_column), false_discovery_rate)
+    secrets = _secrets(docs, text_of(text_column), false_discovery_rate, whole_matches)
     return with_fields(docs, F.expr(f"struct({secrets} AS secrets)"))
 
 

@@ -34,7 +34,7 @@ def made_up_token(seed, encoding, length):
 
 def known_spans(text):
     found = [
-        (match.start(group), turn, kind, match.end(group))
+        (match.start(), turn, kind, match.end())
         for turn, (kind, (pattern, group, least)) in enumerate(PLAIN_SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,14 @@ def test_known_shapes_against_plain_python(spark, tmp_path):
         assert [s for s in spans.split(",") if s and not s.startswith("random")] == expected
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, ['é Token = "abcdefgh" secret=short'])
+    reported = secret_spans(spark, stored(docs, tmp_path)).select("spans", "base_sha256")
+    assert_rows(reported, [("assign:2:19", sha256(b"assign:2:19").hexdigest())])
+    assert_rows(find_secrets(docs).selectExpr("inline(secrets)"), [("assign", 11, 19)])
+    assert_rows(redact_secrets(docs, "#").select("text"), [('é Token = "#" secret=short',)])
+
+
 def test_p_values_of_random_tokens_are_honest(spark):
     tokens = [
         (made_up_token(seed, encoding, length), encoding, length)
