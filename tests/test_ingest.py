@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 from datetime import datetime, timezone
+from unittest import mock
 
 import pytest
 
@@ -17,6 +18,7 @@ from millwright.scratch import materialize
 from millwright.session import setting
 from millwright.sources.archive import record_archived_times, restore_landing
 from millwright.sources.landing import ALL_DATES, LandingFeed, landing_feeds
+from millwright.sources.table import Table
 from tests.compare import assert_rows
 from tests.helpers import crash_after_writing, frame, minute, write_files
 
@@ -197,3 +199,24 @@ def test_archived_times_hold_on_another_file_system(spark, lake, tmp_path):
     record_archived_times(frame(spark, ARCHIVE, [(name, minute(3))]), Folder(spark, landing))
     ingest_feed(lake.raw(CONTRACT), feed, ALL_DATES)
     assert_rows(lake.raw(CONTRACT).read().select("_source_file_mod_time"), [(minute(3),)])
+
+
+def appended(lake, feed, describe):
+    """`describe(rows)` for the one batch that ingesting `feed` appends."""
+    seen, append = [], Table.append
+
+    def noting(table, rows, batch):
+        seen.append(describe(rows))
+        append(table, rows, batch)
+
+    with mock.patch.object(Table, "append", noting):
+        run_ingest(lake, [feed], ALL_DATES)
+    (description,) = seen
+    return description
+
+
+def test_a_task_joins_the_headers_once_for_all_its_splits(lake, feed, tmp_path):
+    write_files(tmp_path, {f"20250101/speed_readings_{n}.csv": f"{HEADER}{n}" for n in range(40)})
+    plan = appended(lake, feed, lambda rows: rows._jdf.queryExecution().executedPlan().toString())
+    assert plan.index("Join") < plan.index("Coalesce")
+    assert_rows(lake.raw(CONTRACT).read().select("uid"), [(str(n),) for n in range(40)])
