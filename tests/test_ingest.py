@@ -220,3 +220,9 @@ def test_a_task_joins_the_headers_once_for_all_its_splits(lake, feed, tmp_path):
     plan = appended(lake, feed, lambda rows: rows._jdf.queryExecution().executedPlan().toString())
     assert plan.index("Join") < plan.index("Coalesce")
     assert_rows(lake.raw(CONTRACT).read().select("uid"), [(str(n),) for n in range(40)])
+
+
+def test_many_tiny_files_are_shared_between_tasks(lake, feed, tmp_path):
+    write_files(tmp_path, {f"20250101/speed_readings_{n}.csv": f"{HEADER}{n}" for n in range(600)})
+    assert appended(lake, feed, lambda rows: rows.rdd.getNumPartitions()) == 2
+    assert_rows(lake.raw(CONTRACT).read().select("uid"), [(str(n),) for n in range(600)])
