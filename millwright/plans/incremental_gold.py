@@ -64,7 +64,7 @@ class IncrementalGold:
         )
         self.minutes.fold(ingest_date, terms, _revise_minutes)
         touched = self.minutes.written(ingest_date).select("component_key", "event_day").distinct()
-        minutes = self.minutes.after(ingest_date, self.minutes.partitions_of(touched), touched)
+        minutes = self.minutes.around(ingest_date, touched)
         self.days.replace_partition(ingest_date, _touched_days(minutes, date))
 
     def _update_baselines(self, ingest_date: str) -> None:
@@ -87,7 +87,7 @@ def _touched_days(minutes: DataFrame, date: str) -> DataFrame:
         for signal in BASELINE_SIGNALS
         for name, function in (("n", "count"), ("mean", "avg"), ("var", "var_pop"))
     )
-    return minutes.groupBy("component_key", "event_day").agg(
+    days = minutes.groupBy("component_key", "event_day").agg(
         *exprs(
             *moments,
             f"count_if(inserted_on = {date}) AS inserted_minutes",
@@ -95,6 +95,7 @@ def _touched_days(minutes: DataFrame, date: str) -> DataFrame:
             f"{date} AS _ingest_date",
         )
     )
+    return days.where("inserted_minutes + updated_minutes > 0")
 
 
 def _touched_baselines(days: DataFrame, date: str) -> DataFrame:
