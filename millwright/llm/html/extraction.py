@@ -18,12 +18,13 @@ from millwright.llm.arrays import Words, chunked_udf
 from millwright.llm.frames import bounded_sample, text_of
 from millwright.llm.html.examples import PageComposer, label_by_landmarks
 from millwright.llm.html.lstm import Pass, Weights, fit
-from millwright.llm.html.markup import PATH_BITS, Block, leaf_blocks
+from millwright.llm.html.markup import PATH_BITS, Block, leaf_blocks, path_of
 
 _WORD_SLOTS = 128
 _PATH_BYTES = -(-3 * PATH_BITS // 8)
 _COMPOSER_WORDS = 50_000
 _CHUNK_BYTES = 2**19
+_ARTICLE_PATH = path_of("<article>")
 
 
 def _paths(block: Block) -> bytes:
@@ -51,6 +52,14 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     return np.hstack([paths, bags / counts, *shape, *place], dtype=np.float32)
 
 
+def up_to_article_end(accepted: list[Block]) -> list[Block]:
+    """Where most of the `accepted` text stands in `<article>`, what follows it is not main text."""
+    inside = [n for n, block in enumerate(accepted) if block.element.path & _ARTICLE_PATH]
+    if 2 * sum(len(accepted[n].text) for n in inside) > sum(len(block.text) for block in accepted):
+        return accepted[: inside[-1] + 1]
+    return accepted
+
+
 @dataclass(frozen=True)
 class BlockLabeller:
     """A trained network. Its size, about 150 kB, is fixed."""
@@ -63,7 +72,7 @@ class BlockLabeller:
         features = block_features([block for blocks in parsed for block in blocks])
         is_main = Pass(self.weights, features, lengths).logits > 0
         texts = (
-            "\n".join(block.text for block in compress(blocks, labels))
+            "\n".join(block.text for block in up_to_article_end(list(compress(blocks, labels))))
             for blocks, labels in zip(parsed, np.split(is_main, np.cumsum(lengths)))
         )
         return pa.array(texts, pa.string())

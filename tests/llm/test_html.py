@@ -12,7 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millwright.llm.html.examples import PageComposer, label_by_landmarks
-from millwright.llm.html.extraction import block_features, extract_main_text, learn_block_labeller
+from millwright.llm.html.extraction import (
+    block_features,
+    extract_main_text,
+    learn_block_labeller,
+    up_to_article_end,
+)
 from millwright.llm.html.lstm import Pass, initial_weights
 from millwright.llm.html.markup import leaf_blocks
 from millwright.llm.queries import page_main_text
@@ -130,6 +135,13 @@ def test_handwritten_pages(labeller, layout):
     assert labeller.main_texts(pa.array([LAYOUTS[layout]])).to_pylist() == ["\n".join(STORY)]
 
 
+def test_a_marked_article_ends_with_its_element_but_a_teaser_ends_nothing():
+    marked = leaf_blocks(f"<h1>Rivers</h1><article>{ARTICLE}</article>{CHATTER}")
+    assert [block.text for block in up_to_article_end(marked)] == ["Rivers", *STORY]
+    teased = leaf_blocks(f"<article>Rivers</article><div>{ARTICLE}</div>")
+    assert [block.text for block in up_to_article_end(teased)] == ["Rivers", *STORY]
+
+
 def test_a_page_of_furniture_alone_has_no_text(labeller):
     page = f"<header><h1>The Gazette</h1></header><nav>{LINKS}</nav><aside>{CHATTER}</aside>"
     pages = pa.array([page, f"<nav>{LINKS}</nav>", f"<footer>{CHATTER}</footer>"])
