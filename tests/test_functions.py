@@ -44,6 +44,17 @@ def test_text_that_is_no_real_time_gives_null(spark):
     assert_maps(spark, parse_time("text"), dict.fromkeys(texts))
 
 
+def test_plain_times_are_added_up_to_what_the_general_parser_reads(spark):
+    days = ("0001-01-01", "1582-10-10", "1969-12-31", "2024-02-29", "2025-02-29", "2025-13-01")
+    clocks = ("00:00", "19:07", "23:59", "24:00", "10:60", "09:08:07", "23:59:59", "23:59:60")
+    spellings = [*days, *("/".join(reversed(day.split("-"))) for day in days)]
+    texts = [(day + gap + clock,) for day in spellings for gap in " T" for clock in clocks]
+    texts = frame(spark, "text string", texts)
+    added_up, general = (parse_time("text", zone) for zone in ("UTC", "Etc/UTC"))
+    assert "timestamp_seconds" in added_up and "timestamp_seconds" not in general
+    assert_rows(texts.selectExpr("text", added_up), texts.selectExpr("text", general))
+
+
 def test_the_declared_zone_applies_only_without_an_offset(spark):
     cases = {
         "01/01/2025 12:00": datetime(2025, 1, 1, 11),
