@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
+
 from millwright.session import shared_settings
 from millwright.sources.table import MAX_OPEN_FILES
 from tests.compare import assert_rows
@@ -28,6 +30,17 @@ def test_a_task_can_write_more_partitions_than_it_keeps_open(spark, lake):
     assert_rows(table.read(), rows)
 
 
+def test_bounds_are_kept_for_numbers_and_times_but_not_for_text(spark, lake):
+    table = lake.table("silver", "numbers")
+    rows = spark.range(9, numPartitions=1).selectExpr("id", "timestamp(id) at", "hex(id) key")
+    table.replace(rows)
+    (file,) = table.read().inputFiles()
+    group = pq.read_metadata(file.removeprefix("file://")).row_group(0)
+    statistics = (group.column(number).statistics for number in range(3))
+    assert [bool(kept and kept.has_min_max) for kept in statistics] == [True, True, False]
+    assert_rows(table.read().where("key > '3'"), rows.where("id > 3"))
+
+
 def test_shared_settings_last_until_the_last_block_ends(spark):
     key = "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(key, None)
