@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+import pytest
+
 from millwright.operators.joins import lookup_join
+from millwright.session import setting
+from tests.compare import assert_rows
 
 
 def test_rows_that_seem_smaller_than_their_lookup_stay_in_their_tasks(spark):
@@ -10,3 +16,16 @@ def test_rows_that_seem_smaller_than_their_lookup_stay_in_their_tasks(spark):
     lookup = spark.range(4000, numPartitions=1).selectExpr("id AS key", "-id AS value")
     tasks = lookup_join(rows, lookup, ["key"]).selectExpr("spark_partition_id() AS task")
     assert [size for _, size in tasks.groupBy("task").count().collect()] == [100] * 4
+
+
+@pytest.mark.parametrize(("room", "is_sorted"), [(1000, False), (50, False), (10, True)])
+def test_shuffled_rows_are_sorted_only_if_the_lookup_fits_no_hash_table(spark, room, is_sorted):
+    rows = spark.range(3000).selectExpr("nullif(id % 70, 7) AS key")
+    lookup = spark.range(50).selectExpr("nullif(id div 2, 3) AS key", "-id AS value")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        mock.patch("millwright.operators.joins.MAX_HASHED_ROWS", room, create=True),
+    ):
+        joined = lookup_join(rows, lookup, ["key"], "left")
+        assert ("Sort" in joined._jdf.queryExecution().executedPlan().toString()) == is_sorted
+        assert_rows(joined, rows.join(lookup, "key", "left"))
