@@ -11,7 +11,7 @@ from millwright.operators.joins import union_all
 from millwright.plans.daily import DailyJob
 from millwright.plans.gate import BreakingChange
 from millwright.plans.ingest import import_history
-from millwright.plans.run_log import stored_rows
+from millwright.plans.run_log import count_new_files, stored_rows
 from millwright.scratch import materialize
 from millwright.session import concurrently
 from millwright.sources.lake import Lake
@@ -55,6 +55,7 @@ def breaking_change_gate(spark: SparkSession, folder: Source) -> DataFrame:
     no_breaks = empty_frame(spark, StructType.fromDDL(_BREAKS))
 
     def state(ingest_date: str, attempt: int, outcome: str, breaks: DataFrame) -> DataFrame:
+        count_new_files(job.lake, job.kinds)
         stored = materialize(stored_rows(job.lake, job.kinds).join(breaks, "feed", "left"))
         return stored.selectExpr(
             f"{literal(ingest_date)} AS ingest_date",
