gold_incremental_merge: read the touched days once per date

Symptom: For every date, the stored days that late readings reach were scanned to revise their minutes and again for the baselines, and the minutes just written were read back three times.
Evidence: In Spark's event log at ten times sf0.1, the day statistics alone read 7.9 million of the query's 23.6 million rows, on top of 5.9 million for the merge itself.
Fix: The touched component days are read once and shuffled once with the arriving minutes. That result waits on the executors' disks for the date and gives both the revised minutes and the day statistics.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1864 -> 1766 s, shuffle 7.23 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 14.51 -> 8.71 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 177 -> 151 MB; at 6 GB of input CPU 5374 -> 5068 s, shuffle 56.22 -> 37.72 GB, spill 0.00 -> 0.00 GB, read 96.33 -> 54.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 340 -> 336 MB; with hot keys, at 1 GB of input CPU 1632 -> 1665 s, shuffle 6.50 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 13.65 -> 8.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 177 -> 151 MB.

@@ -17,6 +17,7 @@ from millwright.sources.lake import Lake
 from millwright.sources.merge import finish_step, finished_steps, pending_in_order
 
 _CHANGES = ("inserted_minutes", "updated_minutes")
+_COMPONENT_DAY = ("component_key", "event_day")
 
 
 class IncrementalGold:
@@ -62,10 +63,11 @@ class IncrementalGold:
         terms = with_event_day(bucket_terms(mapped)).selectExpr(
             "*", f"{date} AS inserted_on", f"{date} AS revised_on"
         )
-        self.minutes.fold(ingest_date, terms, _revise_minutes)
-        touched = self.minutes.written(ingest_date).select("component_key", "event_day").distinct()
-        minutes = self.minutes.around(ingest_date, touched)
-        self.days.replace_partition(ingest_date, _touched_days(minutes, date))
+
+        def log_days(minutes: DataFrame) -> None:
+            self.days.replace_partition(ingest_date, _touched_days(minutes, date))
+
+        self.minutes.fold(ingest_date, terms, _revise_minutes, log_days, _COMPONENT_DAY)
 
     def _update_baselines(self, ingest_date: str) -> None:
         so_far = self.days.read([date for date in self.days.partitions() if date <= ingest_date])
@@ -87,7 +89,7 @@ def _touched_days(minutes: DataFrame, date: str) -> DataFrame:
         for signal in BASELINE_SIGNALS
         for name, function in (("n", "count"), ("mean", "avg"), ("var", "var_pop"))
     )
-    days = minutes.groupBy("component_key", "event_day").agg(
+    days = minutes.groupBy(*_COMPONENT_DAY).agg(
         *exprs(
             *moments,
             f"count_if(inserted_on = {date}) AS inserted_minutes",

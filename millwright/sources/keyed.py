@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.sql import exprs, quote
 from millwright.operators.joins import broadcast_limit
-from millwright.session import persisted
+from millwright.session import persisted, shared_settings
 from millwright.sources.catalog import publish, publish_view
 from millwright.sources.merge import Step, finish_rewrite, rewrite
 from millwright.sources.table import BATCH, Table, in_batch
@@ -22,16 +24,31 @@ from millwright.sources.table import BATCH, Table, in_batch
 COMPACT_AT = 24
 
 _BYTES_PER_HASH = 16
+_ARRIVES = "_arrives"
 _WITHDRAWN = "_withdrawn"
 _IS_CURRENT = f"_age = 1 AND NOT {_WITHDRAWN}"
 _VISIBLE = f"* EXCEPT (_age, {_WITHDRAWN}, {BATCH})"
 
+# Otherwise a cache keeps one task per shuffle partition, however few rows it has.
+_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _batch(step: Step) -> str:
     """Batch numbers and ingest dates as text that sorts like them."""
     return str(step).zfill(12)
 
 
+@contextmanager
+def _on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `persisted`, but without taking the executors' memory."""
+    with shared_settings(rows.sparkSession, _SIZED_CACHE):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Each step appends only the rows that it changes to `versions`; the newest of a key counts.
@@ -52,9 +69,13 @@ class KeyedTable:
     def _partition(self) -> tuple[str, ...]:
         return self.versions.partition_by[:-1]
 
+    @property
+    def _newest_first(self) -> str:
+        return f"PARTITION BY {', '.join(self.key)} ORDER BY {BATCH} DESC"
+
     @property
     def _age(self) -> str:
-        return f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {BATCH} DESC) _age"
+        return f"row_number() OVER ({self._newest_first}) _age"
 
     def declare(self, like: DataFrame) -> None:
         """Create the table with the columns of `like`, unless it exists."""
@@ -80,13 +101,19 @@ class KeyedTable:
         so_far = self.versions.read(partitions).where(f"{BATCH} <= '{_batch(step)}'")
         return self._current(so_far, among)
 
-    def around(self, step: Step, groups: DataFrame) -> DataFrame:
-        """The rows of `groups` as `step` left them, and perhaps those of other groups, each whole.
+    def around(self, step: Step, arrivals: DataFrame, by: Sequence[str]) -> DataFrame:
+        """`arrivals` with the rows that `step` finds in their groups, and perhaps in others.
 
-        `groups` has some of the key's columns, the partition column among them.
+        `by` has some of the key's columns, the partition column among them. Each group is whole and
+        lies in one task. `_arrives` marks all rows of the keys that `arrivals` has.
         """
-        so_far = self._candidates(groups).where(f"{BATCH} <= '{_batch(step)}'")
-        return self._current(so_far.repartition(*groups.columns))
+        earlier = self._candidates(arrivals.select(*by)).where(f"{BATCH} < '{_batch(step)}'")
+        dealt = earlier.unionByName(arrivals, allowMissingColumns=True).repartition(*by)
+        is_arrival = f"{BATCH} IS NULL"
+        # In the order of `_age`, so that one sort serves both.
+        whole_key = f"{self._newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        marked = dealt.selectExpr("*", f"bool_or({is_arrival}) OVER ({whole_key}) AS {_ARRIVES}")
+        return self._current(marked, also=is_arrival).select(*arrivals.columns, _ARRIVES)
 
     def _candidates(self, wanted: DataFrame) -> DataFrame:
         """The versions that may match a row of `wanted`, found without shuffling any.
@@ -97,16 +124,19 @@ class KeyedTable:
         if not self._partition:
             return self.versions.read()
         partition = F.col(self._partition[0]).cast("string")
-        counts = dict(wanted.groupBy(partition).count().collect())
+        types = {field.name: field.dataType for field in self.versions.stored_schema()}
+        digest = F.xxhash64(*(F.col(name).cast(types[name]) for name in wanted.columns))
+        hashed = wanted.select(*self._partition, digest.alias("_hash"))
+        if len(wanted.columns) < len(self.key):
+            hashed = hashed.distinct()
+        counts = dict(hashed.groupBy(partition).count().collect())
         values = sorted(counts, key=counts.get)
         room = broadcast_limit(wanted.sparkSession) // _BYTES_PER_HASH
         fitting = sum(total <= room for total in accumulate(map(counts.get, values)))
         whole = self.versions.read(values[fitting:])
         if not fitting:
             return whole
-        types = {field.name: field.dataType for field in whole.schema}
-        digest = F.xxhash64(*(F.col(name).cast(types[name]) for name in wanted.columns))
-        hashes = wanted.where(partition.isin(values[:fitting])).select(digest.alias("_hash"))
+        hashes = hashed.where(partition.isin(values[:fitting])).select("_hash")
         sparse = self.versions.read(values[:fitting])
         return sparse.join(F.broadcast(hashes), digest == F.col("_hash"), "left_semi").union(whole)
 
@@ -115,12 +145,15 @@ class KeyedTable:
         rows = self.versions.read_batch(_batch(step))
         return rows.where(f"NOT {_WITHDRAWN}").drop(_WITHDRAWN, BATCH)
 
-    def _current(self, versions: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, versions: DataFrame, among: DataFrame | None = None, also: str = "false"
+    ) -> DataFrame:
         if among is not None:
             wanted = among.toDF(*(f"_wanted_{name}" for name in among.columns))
             same = " AND ".join(f"{name} <=> _wanted_{name}" for name in among.columns)
             versions = versions.join(wanted, F.expr(same), "left_semi")
-        return versions.selectExpr("*", self._age).where(_IS_CURRENT).selectExpr(_VISIBLE)
+        aged = versions.selectExpr("*", self._age)
+        return aged.where(f"({_IS_CURRENT}) OR {also}").selectExpr(_VISIBLE)
 
     def upsert(self, step: Step, rows: DataFrame) -> None:
         """Make `rows` the current ones of their keys."""
@@ -137,17 +170,31 @@ class KeyedTable:
         self._append(step, changes.selectExpr(*self.key, "row.*", f"new IS NULL AS {_WITHDRAWN}"))
 
     def fold(
-        self, step: Step, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        step: Step,
+        arrivals: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        summarize: Callable[[DataFrame], None] | None = None,
+        by: Sequence[str] = (),
     ) -> None:
         """Insert or update: `combine` reduces stored and arriving rows together to one per key.
 
-        `combine` sees the columns of `arrivals` and has to return at least those.
+        `combine` sees the columns of `arrivals` and has to return at least those. `summarize` is
+        given the groups `around` the arrivals as the step leaves them, from the same read.
         """
         if not self.exists:
             self.upsert(step, combine(arrivals))
+            if summarize:
+                summarize(self.written(step))
             return
         finish_rewrite(self.versions)
         with persisted(combine(arrivals)) as reduced:
+            if summarize:
+                with _on_disk(self.around(step, reduced.select(arrivals.columns), by)) as groups:
+                    # In this order, since writing to a table drops whatever was cached from it.
+                    summarize(combine(groups.drop(_ARRIVES)))
+                    self.upsert(step, combine(groups.where(_ARRIVES).drop(_ARRIVES)))
+                return
             keys = reduced.select(*self.key)
             earlier = self._candidates(keys).where(f"{BATCH} < '{_batch(step)}'")
             stored = self._current(earlier, keys)

@@ -9,6 +9,7 @@ from millwright.operators.health import align
 from millwright.plans.incremental_gold import IncrementalGold
 from millwright.session import setting
 from tests.compare import assert_rows
+from tests.test_count_cost import rows_read
 from tests.test_incremental_cost import rows_moved
 
 STORED = 40 * 1440
@@ -33,3 +34,22 @@ def test_late_minutes_whose_keys_do_not_fit_a_broadcast(spark, lake, threshold,
     assert_rows(changes, [(0, 100)])
     baselines = component_baselines(align(early.union(late)))
     assert_rows(gold.baselines.read().select(baselines.columns), baselines)
+
+
+def test_a_touched_day_is_read_once_for_its_minutes_and_baselines(spark, lake):
+    gold, late = IncrementalGold(lake), readings(spark, 100)
+    gold.merge({"20250101": readings(spark, STORED)})
+    assert 0 < rows_read(spark, lambda: gold.merge({"20250102": late})) < 1.1 * STORED
+
+
+def test_null_keys_repeats_and_empty_dates(spark, lake):
+    sound = readings(spark, 3)
+    keyless = sound.selectExpr("string(NULL) AS component_key", "* EXCEPT (component_key)")
+    rows, gold = sound.union(keyless), IncrementalGold(lake)
+    gold.merge({"1": rows.limit(0), "2": rows, "3": rows.limit(0), "4": rows.union(rows)})
+    changes = gold.history.read().select("_ingest_date", "inserted_minutes", "updated_minutes")
+    assert_rows(changes, [("2", 3, 0), ("4", 0, 3)])
+    assert_rows(gold.minutes.read().select("readings"), [(3,)] * 6)
+    # Readings without a component have minutes, but no baseline.
+    baselines = component_baselines(align(sound))
+    assert_rows(gold.baselines.read().select(baselines.columns), baselines)

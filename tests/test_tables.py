@@ -12,7 +12,7 @@ from millwright.session import concurrently
 from millwright.sources.catalog import publish, store
 from millwright.sources.lake import Lake
 from millwright.sources.table import BATCH
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.helpers import crash_after_writing, frame
 
 COUNTS = "key int, n bigint, day string"
@@ -75,6 +75,17 @@ def test_a_merge_writes_only_its_own_keys(spark, counts):
     assert_rows(counts.written(1), [(2, 2, "b")])
 
 
+def test_a_merge_summarizes_whole_groups_but_writes_only_its_own_keys(spark, counts):
+    kept = [(1, 1, "a"), (2, 1, "b"), (None, 1, "b")]
+    counts.upsert(0, frame(spark, COUNTS, [*kept, (3, 1, "b"), (4, 1, "b")]))
+    counts.replace(1, counts.before(1), frame(spark, COUNTS, kept))
+    arrivals, seen = frame(spark, COUNTS, [(None, 1, "b"), (None, 1, "b"), (3, 7, "b")]), []
+    for _ in range(2):
+        counts.fold(2, arrivals, add_up, lambda rows: seen.append(set(rows_of(rows))), ["day"])
+    assert seen == [{(2, "b", 1), (None, "b", 3), (3, "b", 7)}] * 2
+    assert_rows(counts.written(2), [(None, 3, "b"), (3, 7, "b")])
+
+
 @pytest.mark.parametrize("partition", ["day", ""])
 def test_compaction_keeps_the_current_rows_even_if_interrupted(spark, lake, partition):
     table = lake.keyed("gold", "counts", "", ("key",), partition)
